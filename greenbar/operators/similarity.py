@@ -1,0 +1,255 @@
+"""Exact similarity joins that do not compare everything with everything.
+
+Both joins deal texts into buckets such that every true pair shares one, and check only the pairs
+within a bucket. A bucket that is crowded, by a common first name or a large postcode, is neither
+capped nor compared in full: its members are dealt into finer buckets that keep the guarantee.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from greenbar.functions.names import character_grams
+from greenbar.functions.numbers import quotient
+from greenbar.operators.grouping import group_totals
+from greenbar.operators.joins import join_lookup
+from greenbar.operators.reshape import expand_range
+from greenbar.operators.unions import union_all
+from greenbar.workspace import materialize, shuffle_partitions
+
+CROWD = 64
+TILE_ROWS = 500
+
+_UNEDITED_SEGMENTS = 3
+_MAX_SHARED_GRAMS = 3
+# Keeps a product such as 0.6 * 15 from landing just above its whole number.
+_TOLERANCE = 1e-9
+
+
+def edit_distance_pairs(
+    probes: DataFrame,
+    targets: DataFrame,
+    probe: str,
+    target: str,
+    max_edits: int,
+    within: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Return every pair of a probe and a target text at a ``distance`` of at most ``max_edits``.
+
+    Only texts with equal ``within`` columns are paired, and the other columns of both sides come
+    along. Each side should hold a text once.
+
+    A target is cut into ``max_edits`` + 3 segments. The edits miss at least three of them, and a
+    matching probe holds these unchanged in nearly the same places; they name the bucket. In a
+    bucket, only the rest of the texts can differ, so a crowded one is split by cutting that rest
+    in the same way.
+    """
+    bucket = F.xxhash64(F.lit(0), *within).alias("_bucket")
+    left = probes.select("*", bucket, F.col(probe).alias("_rest"))
+    right = targets.select("*", bucket, F.col(target).alias("_rest"))
+    probe_shapes = _segment_shapes(max_edits, growths=(-1, 0, 1))
+    target_shapes = _segment_shapes(max_edits, growths=(0,))
+
+    candidates = []
+    must_split = not within
+    while True:
+        if must_split:
+            left = _segment_buckets(left, probe_shapes, max_edits)
+            right = _segment_buckets(right, target_shapes, max_edits)
+        # Targets that differ in no more than ``max_edits`` places cannot be told apart further.
+        crowded = _crowded_buckets(right.where(F.length("_rest") > max_edits), crowd)
+        must_split = not crowded.isEmpty()
+        roomy = right.join(crowded, "_bucket", "left_anti") if must_split else right
+        candidates.append(_bucket_pairs(left, roomy, within).drop("_bucket", "_rest"))
+        if not must_split:
+            break
+        left = left.join(crowded, "_bucket", "left_semi").distinct()
+        right = right.join(crowded, "_bucket", "left_semi")
+
+    near = union_all(*candidates).where(F.levenshtein(probe, target, max_edits) >= 0)
+    return near.distinct().withColumn("distance", F.levenshtein(probe, target, max_edits))
+
+
+def _segment_shapes(max_edits: int, growths: Sequence[int]) -> list[tuple[int, ...]]:
+    """List the ways in which the unedited segments of a target can lie in an edited text.
+
+    A shape is the text's change in length, then the number and displacement of each such segment.
+    Several edits in one segment displace the others just as if they fell in adjacent segments.
+    """
+    segments = range(max_edits + _UNEDITED_SEGMENTS)
+    shapes = set()
+    for edited in combinations(segments, max_edits):
+        for changes in product(growths, repeat=max_edits):
+            growth = dict(zip(edited, changes))
+            shape = [sum(changes)]
+            for segment in segments:
+                if segment not in growth:
+                    shape += [segment, sum(growth.get(before, 0) for before in range(segment))]
+            shapes.add(tuple(shape))
+    return sorted(shapes)
+
+
+def _segment_buckets(texts: DataFrame, shapes: list[tuple[int, ...]], max_edits: int) -> DataFrame:
+    """Put each row in one finer bucket per shape, and keep what the shape leaves as ``_rest``."""
+    n_segments = max_edits + _UNEDITED_SEGMENTS
+    text, shape, size = F.col("_rest"), F.col("_shape"), F.col("_size")
+    key, rest, position = [F.col("_bucket"), size], [], F.lit(1)
+    for index in range(1, 2 * _UNEDITED_SEGMENTS, 2):
+        segment, displacement = shape[index], shape[index + 1]
+        offset = quotient(segment * size, n_segments)
+        width = quotient((segment + 1) * size, n_segments) - offset
+        start = offset + displacement + 1
+        key += [segment, F.substr(text, start, width)]
+        rest.append(F.substr(text, position, start - position))
+        position = start + width
+
+    all_shapes = F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>")
+    shaped = _spread(texts).withColumn("_shape", F.explode(all_shapes))
+    sized = shaped.withColumn("_size", F.length(text) - shape[0])
+    finer = {"_bucket": F.xxhash64(*key), "_rest": F.concat(*rest, F.substr(text, position))}
+    return sized.withColumns(finer).drop("_shape", "_size")
+
+
+def jaccard_pairs(
+    texts: DataFrame,
+    text: str,
+    threshold: float,
+    within: Sequence[str] = (),
+    gram_size: int = 3,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Return every pair of different texts whose gram sets reach a Jaccard ``similarity``.
+
+    Only texts with equal ``within`` columns are paired, the lesser as ``<text>_a`` and the other as
+    ``<text>_b``. The input should hold each text once.
+
+    With every text's grams listed rarest first, the first gram that two similar texts share must
+    come early in both lists, and names their bucket. A crowded bucket is split by the second
+    shared gram, and then by the third.
+    """
+    size, used = F.size("_grams"), F.col("_used")
+    least_overlap = F.ceil(size * threshold - _TOLERANCE).cast("int")
+    start = {"_bucket": F.xxhash64(F.lit(0), *within), "_used": F.lit(0)}
+    rows = _grams_rarest_first(texts, text, within, gram_size).withColumns(start)
+
+    found = []
+    for n_shared in range(1, _MAX_SHARED_GRAMS + 1):
+        early = F.slice("_grams", used + 1, size - least_overlap + n_shared - used)
+        finer = {"_bucket": F.xxhash64("_bucket", "_gram"), "_used": used + F.col("_skipped") + 1}
+        rows = materialize(rows).select("*", F.posexplode(early).alias("_skipped", "_gram"))
+        rows = rows.withColumns(finer).drop("_skipped", "_gram")
+        if n_shared == _MAX_SHARED_GRAMS or (crowded := _crowded_buckets(rows, crowd)).isEmpty():
+            found.append(_similar_in_buckets(rows, text, within, threshold, n_shared))
+            break
+        # Very short texts may share nothing more, so they are compared here in any case.
+        marked = rows.join(crowded.withColumn("_crowded", F.lit(True)), "_bucket", "left")
+        settled = marked.where(F.col("_crowded").isNull() | (least_overlap <= n_shared))
+        found.append(_similar_in_buckets(settled, text, within, threshold, n_shared))
+        rows = rows.join(crowded, "_bucket", "left_semi")
+    return union_all(*found).distinct()
+
+
+def _grams_rarest_first(
+    texts: DataFrame, text: str, within: Sequence[str], gram_size: int
+) -> DataFrame:
+    """Add ``_grams``: the 64-bit hashes of the text's grams, in one order common to all texts."""
+    spread = texts.select(*within, text).repartition(shuffle_partitions(texts), *within, text)
+    grams = spread.withColumn("_gram", F.explode(character_grams(text, gram_size)))
+    grams = grams.withColumn("_gram", F.xxhash64("_gram"))
+    counted = join_lookup(grams, group_totals(grams, ["_gram"], "_n_texts"), ["_gram"], "inner")
+    ordered = F.sort_array(F.collect_list(F.struct("_n_texts", "_gram")))
+    return counted.groupBy(*within, text).agg(ordered["_gram"].alias("_grams"))
+
+
+def _similar_in_buckets(
+    rows: DataFrame, text: str, within: Sequence[str], threshold: float, n_shared: int
+) -> DataFrame:
+    """Check the pairs in each bucket, skipping those with too few grams left to be similar."""
+
+    def side(suffix: str) -> DataFrame:
+        return rows.select(
+            "_bucket",
+            *within,
+            F.col(text).alias(f"{text}_{suffix}"),
+            F.col("_grams").alias(f"_grams_{suffix}"),
+            (F.size("_grams") - F.col("_used")).alias(f"_left_{suffix}"),
+        )
+
+    sizes = F.size("_grams_a") + F.size("_grams_b")
+    best_overlap = F.least("_left_a", "_left_b") + n_shared
+    promising = (F.col(f"{text}_a") < F.col(f"{text}_b")) & (
+        best_overlap >= sizes * (threshold / (1 + threshold)) - _TOLERANCE
+    )
+    overlap = F.size(F.array_intersect("_grams_a", "_grams_b"))
+    similarity = F.when(promising, overlap / (sizes - overlap))
+    pairs = _bucket_pairs(side("a"), side("b"), within).where(similarity >= threshold)
+    return pairs.select(*within, f"{text}_a", f"{text}_b", similarity.alias("similarity"))
+
+
+def member_pairs(
+    links: DataFrame,
+    members: DataFrame,
+    group: str,
+    member: str,
+    within: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Spell out links between groups as the pairs of their members, each pair once.
+
+    ``links`` names the groups in ``<group>_a`` and ``<group>_b``, which may be the same. The result
+    has ``<member>_a`` and the greater ``<member>_b`` in their place. Large groups are cut into tiles
+    of about ``tile_rows``, and the pairs of tiles are dealt out to all tasks.
+    """
+    keys = [*within, group]
+    n_tiles = F.ceil(F.count("*") / tile_rows).alias("_n_tiles")
+    large = members.groupBy(*keys).agg(n_tiles).where(F.col("_n_tiles") > 1)
+    sized = join_lookup(members, large, keys).fillna({"_n_tiles": 1})
+    tile = F.pmod(F.xxhash64(member), F.col("_n_tiles")).alias("_tile")
+    tiles = materialize(
+        sized.groupBy(*keys, "_n_tiles", tile).agg(F.collect_list(member).alias("_members"))
+    )
+
+    def side(suffix: str) -> DataFrame:
+        names = (group, "_n_tiles", "_tile", "_members")
+        return tiles.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
+
+    pairs = links
+    for suffix in "ab":
+        counts = side(suffix).where(f"_tile_{suffix} = 0 AND _n_tiles_{suffix} > 1")
+        on = [*within, f"{group}_{suffix}"]
+        pairs = join_lookup(pairs, counts.select(*on, f"_n_tiles_{suffix}"), on)
+    pairs = pairs.fillna({"_n_tiles_a": 1, "_n_tiles_b": 1})
+    across, cell = F.col("_n_tiles_b"), F.col("_cell")
+    pairs = expand_range(pairs, F.lit(0), F.col("_n_tiles_a") * across - 1, "_cell", step=1)
+    pairs = pairs.withColumns({"_tile_a": quotient(cell, across), "_tile_b": cell % across})
+    for suffix in "ab":
+        on = [*within, f"{group}_{suffix}", f"_tile_{suffix}"]
+        pairs = join_lookup(pairs, side(suffix).drop(f"_n_tiles_{suffix}"), on, "inner")
+
+    a, b = F.col("_a"), F.col("_b")
+    carried = [name for name in links.columns if name not in (f"{group}_a", f"{group}_b")]
+    return (
+        pairs.repartition(shuffle_partitions(pairs), f"{group}_a", f"{group}_b", "_cell")
+        .withColumn("_a", F.explode("_members_a"))
+        .withColumn("_b", F.explode("_members_b"))
+        .where((F.col(f"{group}_a") != F.col(f"{group}_b")) | (a < b))
+        .select(F.least(a, b).alias(f"{member}_a"), F.greatest(a, b).alias(f"{member}_b"), *carried)
+    )
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Store rows that are about to multiply, dealt out to all tasks however few they are."""
+    return materialize(texts.repartition(shuffle_partitions(texts), *texts.columns))
+
+
+def _crowded_buckets(rows: DataFrame, crowd: int) -> DataFrame:
+    sizes = group_totals(rows, ["_bucket"])
+    return materialize(sizes.where(F.col("n_records") > crowd).select("_bucket"))
+
+
+def _bucket_pairs(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
+    # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast them.
+    return join_lookup(left, right.hint("merge"), ["_bucket", *within], "inner")
