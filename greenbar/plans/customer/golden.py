@@ -196,6 +196,7 @@ def _facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
         on_file(lines, ADDRESS_LINES.name, 1),
         on_file(clean_columns(sources.master, MASTER_FIELDS), ADDRESS_MASTER.name, 0),
         _namings(lines, staff),
+        sources.phones.select(clean_text("custno").alias("custno")),
         _real_numbers(sources).select("custno", phone, F.lit(1).alias("n_phones")),
         staff.select("custno", F.when(F.col("staffid") != "", employment).alias("employment")),
     )

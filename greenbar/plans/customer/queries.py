@@ -10,7 +10,7 @@ from greenbar.plans.customer.golden import CustomerSources, golden_records, merg
 from greenbar.plans.customer.links import duplicate_customers, link_groups
 from greenbar.plans.customer.worklist import worklist
 from greenbar.plans.phone.anniversary import anniversary_extract
-from greenbar.plans.staff.exceptions import StaffFeeds, current_exceptions
+from greenbar.plans.staff.exceptions import feed_paths, read_exceptions
 from greenbar.sources.tables import ADDRESS_LINES, ADDRESS_MASTER, PARTY_WIDE, PHONE_RECORDS
 
 
@@ -21,7 +21,7 @@ def customer_worklist(
     return worklist(
         address_updates(PARTY_WIDE.load(spark, data_dir), ADDRESS_MASTER.load(spark, data_dir)),
         anniversary_extract(PHONE_RECORDS.load(spark, data_dir), run_date),
-        current_exceptions(StaffFeeds.load(spark, data_dir), run_date),
+        read_exceptions(spark, *feed_paths(data_dir), run_date),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.staff.exceptions import EXCEPTION_COLUMNS, in_batches, name_discrepancies
-from greenbar.sources.parquet import scan_output, scan_partition, sink_days
-from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND, Table
+from greenbar.sources.parquet import scan_output, sink_days
+from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND
 
 DATED_FEEDS = (STAFF_NOT_FOUND, STAFF_MATCHED)
 
@@ -31,11 +31,6 @@ def run_batch_delivery(
     return stored_batch_counts(spark, output)
 
 
-def read_batch(spark: SparkSession, store: str, feed: Table, batch_date: date) -> DataFrame:
-    """Read one stored batch of a feed, and no file of the others."""
-    return scan_partition(spark, feed.path(store), feed.schema, batch_date=batch_date)
-
-
 def stored_batch_counts(spark: SparkSession, store: str) -> DataFrame:
     """Count the rows and the distinct staff of every stored batch."""
     feeds = (

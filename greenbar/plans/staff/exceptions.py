@@ -1,6 +1,5 @@
 """Merging the three exception feeds into one list."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,31 +44,6 @@ ORDER_IN_REASON = (
 )
 
 
-@dataclass(frozen=True)
-class StaffFeeds:
-    """The three feeds, as tables or as streams. The first two have a ``batch_date``."""
-
-    not_found: DataFrame
-    matched: DataFrame
-    tag_errors: DataFrame
-
-    @classmethod
-    def read(
-        cls, spark: SparkSession, not_found_path: str, matched_path: str, tag_errors_path: str
-    ) -> "StaffFeeds":
-        """Read the feeds; the dated ones may be plain tables or have a folder per batch."""
-        return cls(
-            STAFF_NOT_FOUND.read(spark, not_found_path),
-            STAFF_MATCHED.read(spark, matched_path),
-            TAG_ERRORS.read(spark, tag_errors_path),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "StaffFeeds":
-        """Read the feeds from a data folder."""
-        return cls.read(spark, *feed_paths(data_dir))
-
-
 def feed_paths(data_dir: str) -> tuple[str, str, str]:
     """Name the three feeds in a data folder."""
     return STAFF_NOT_FOUND.path(data_dir), STAFF_MATCHED.path(data_dir), TAG_ERRORS.path(data_dir)
@@ -85,22 +59,37 @@ def name_discrepancies(matched: DataFrame) -> DataFrame:
     return flag_mismatch(matched, "hrname", "custname", NAME_DISCREPANCY)
 
 
-def exceptions_by_batch(feeds: StaffFeeds, run_date: date) -> DataFrame:
-    """Return the distinct exceptions of every batch; the undated feed belongs to the run's."""
+def exceptions_by_batch(
+    not_found: DataFrame, matched: DataFrame, tag_errors: DataFrame, run_date: date
+) -> DataFrame:
+    """Return the distinct exceptions of each batch in the feeds, which may be streams.
+
+    The tag errors have no date and belong to the run's batch.
+    """
     constants = {"remarks": FAILED_TAG_REMOVAL, "batch_date": batch_date_of(run_date)}
-    failed_removals = project_constants(feeds.tag_errors, constants)
-    merged = union_aligned_distinct(
-        feeds.not_found, name_discrepancies(feeds.matched), failed_removals
-    )
+    failed_removals = project_constants(tag_errors, constants)
+    merged = union_aligned_distinct(not_found, name_discrepancies(matched), failed_removals)
     return merged.select("batch_date", *EXCEPTION_COLUMNS)
 
 
-def current_exceptions(feeds: StaffFeeds, run_date: date) -> DataFrame:
-    """Return the distinct exceptions of the run's batch."""
-    batches = exceptions_by_batch(feeds, run_date)
-    return in_batches(batches, batch_date_of(run_date)).drop("batch_date")
+def read_exceptions(
+    spark: SparkSession,
+    not_found_path: str,
+    matched_path: str,
+    tag_errors_path: str,
+    run_date: date,
+) -> DataFrame:
+    """Return the distinct exceptions of the run's batch.
+
+    The two dated feeds may be plain tables or have a folder per batch.
+    """
+    batch_date = batch_date_of(run_date)
+    not_found = STAFF_NOT_FOUND.read_batch(spark, not_found_path, batch_date)
+    matched = STAFF_MATCHED.read_batch(spark, matched_path, batch_date)
+    tag_errors = TAG_ERRORS.read(spark, tag_errors_path)
+    return exceptions_by_batch(not_found, matched, tag_errors, run_date).drop("batch_date")
 
 
-def sorted_exceptions(feeds: StaffFeeds, run_date: date) -> DataFrame:
-    """Return the exceptions of the run's batch with their ``pos`` in the report."""
-    return number_rows(current_exceptions(feeds, run_date), ["remarks", *ORDER_IN_REASON], "pos")
+def in_report_order(exceptions: DataFrame) -> DataFrame:
+    """Give each exception its ``pos`` in the report."""
+    return number_rows(exceptions, ["remarks", *ORDER_IN_REASON], "pos")

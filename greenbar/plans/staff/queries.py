@@ -8,12 +8,7 @@ from greenbar.functions.dates import batch_date_of
 from greenbar.operators.report import report_page_headers
 from greenbar.plans import DEFAULT_RUN_DATE
 from greenbar.plans.staff import batches, follow_up, report
-from greenbar.plans.staff.exceptions import (
-    StaffFeeds,
-    current_exceptions,
-    feed_paths,
-    sorted_exceptions,
-)
+from greenbar.plans.staff.exceptions import feed_paths, in_report_order, read_exceptions
 from greenbar.plans.staff.name_model import scored_name_pairs
 from greenbar.sources.tables import (
     ADDRESS_LINES,
@@ -29,7 +24,7 @@ def staff_exceptions(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The three exception feeds of a batch as one sorted list without repeats."""
-    return sorted_exceptions(StaffFeeds.load(spark, data_dir), run_date)
+    return in_report_order(read_exceptions(spark, *feed_paths(data_dir), run_date))
 
 
 def staff_exception_report(
@@ -60,7 +55,7 @@ def staff_report_index(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The report's table of contents: each reason's total and pages."""
-    reasons = report.reason_pages(current_exceptions(StaffFeeds.load(spark, data_dir), run_date))
+    reasons = report.reason_pages(read_exceptions(spark, *feed_paths(data_dir), run_date))
     return reasons.select("remarks", "n_records", "first_page", "last_page")
 
 

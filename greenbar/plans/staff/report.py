@@ -12,12 +12,7 @@ from greenbar.functions.text import trim_equals
 from greenbar.operators.grouping import group_totals
 from greenbar.operators.pagination import Pagination, page_ranges, paginate
 from greenbar.operators.report import ReportTemplate, report_empty_notice, report_lines
-from greenbar.plans.staff.exceptions import (
-    NAME_DISCREPANCY,
-    ORDER_IN_REASON,
-    StaffFeeds,
-    current_exceptions,
-)
+from greenbar.plans.staff.exceptions import NAME_DISCREPANCY, ORDER_IN_REASON, read_exceptions
 from greenbar.sources.tables import STAFF_NOT_FOUND
 from greenbar.sources.text import report_path, sink_report, sink_unit_reports
 from greenbar.workspace import materialize
@@ -97,8 +92,8 @@ def run_exception_report(
     template: ReportTemplate = STAFF_REPORT,
 ) -> DataFrame:
     """Write the report as ``staff_exceptions_<batch date>``, replacing that date's earlier one."""
-    feeds = StaffFeeds.read(spark, not_found_path, matched_path, tag_errors_path)
-    lines = materialize(exception_report(current_exceptions(feeds, run_date), run_date, template))
+    exceptions = read_exceptions(spark, not_found_path, matched_path, tag_errors_path, run_date)
+    lines = materialize(exception_report(exceptions, run_date, template))
     sink_report(lines, output, REPORT_NAME, batch_date_of(run_date))
     return lines
 
@@ -113,8 +108,7 @@ def run_unit_reports(
     template: ReportTemplate = STAFF_REPORT,
 ) -> DataFrame:
     """Write a report per organisation unit, each in a folder of ``unit_reports_<batch date>``."""
-    feeds = StaffFeeds.read(spark, not_found_path, matched_path, tag_errors_path)
-    exceptions = current_exceptions(feeds, run_date)
+    exceptions = read_exceptions(spark, not_found_path, matched_path, tag_errors_path, run_date)
     lines = materialize(exception_report(exceptions, run_date, template, ["orgid"]))
     sink_unit_reports(lines, report_path(output, "unit_reports", batch_date_of(run_date)), "orgid")
     return lines

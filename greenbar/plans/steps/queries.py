@@ -193,7 +193,8 @@ def exceptions_of_all_batches(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The three staff feeds in one shape and without repeats, before a batch is picked."""
-    return exceptions.exceptions_by_batch(exceptions.StaffFeeds.load(spark, data_dir), run_date)
+    feeds = (tables.STAFF_NOT_FOUND, tables.STAFF_MATCHED, tables.TAG_ERRORS)
+    return exceptions.exceptions_by_batch(*(feed.load(spark, data_dir) for feed in feeds), run_date)
 
 
 def two_line_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,4 +294,4 @@ def written_branch_report(
 
 
 def _exceptions(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return exceptions.current_exceptions(exceptions.StaffFeeds.load(spark, data_dir), run_date)
+    return exceptions.read_exceptions(spark, *exceptions.feed_paths(data_dir), run_date)

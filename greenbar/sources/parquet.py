@@ -22,14 +22,10 @@ def scan_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
 
 
-def scan_partition(
-    spark: SparkSession, root: str, schema: StructType | str, **partition: object
-) -> DataFrame:
-    """Read the rows with the given column values, skipping the folders of all other values."""
-    df = scan_output(spark, root, schema)
-    for column, value in partition.items():
-        df = df.where(F.col(column) == F.lit(value))
-    return df
+def scan_partition(spark: SparkSession, root: str, **partition: object) -> DataFrame:
+    """Read one folder of a partitioned table, named by its column values from the outside in."""
+    folder = "/".join([root, *(f"{column}={value}" for column, value in partition.items())])
+    return spark.read.option("basePath", root).parquet(folder)
 
 
 def with_source_order(scanned: DataFrame, name: str = "rec_no") -> DataFrame:

@@ -2,10 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from greenbar.sources.parquet import scan_parquet, with_source_order
+from pyspark.sql import functions as F
+
+from greenbar.sources.files import exists, list_entries
+from greenbar.sources.parquet import (
+    day_folder,
+    scan_output,
+    scan_parquet,
+    scan_partition,
+    with_source_order,
+)
 
 N_SLOTS = 5
 SLOT_TEXT = ("custno", "town", "postcode", "state_id")
@@ -44,13 +53,23 @@ class Table:
         A job that needs a missing column fails rather than reading nulls. Only ``rec_no`` is
         supplied, from the order of the rows in the files.
         """
-        df = scan_parquet(spark, path)
+        return self._as_declared(scan_parquet(spark, path))
+
+    def read_batch(self, spark: SparkSession, path: str, batch_date: date) -> DataFrame:
+        """Read one batch. If it has a folder of its own, no other folder is even listed."""
+        folder = day_folder(path, "batch_date", batch_date)
+        if not exists(spark, folder):
+            return self.read(spark, path).where(F.col("batch_date") == batch_date)
+        if not list_entries(spark, folder):
+            return scan_output(spark, folder, self.schema)
+        return self._as_declared(scan_partition(spark, path, batch_date=batch_date))
+
+    def _as_declared(self, df: DataFrame) -> DataFrame:
         if "rec_no" in self.columns and "rec_no" not in map(str.lower, df.columns):
             df = with_source_order(df)
         stored = {name.lower() for name in df.columns}
-        return df.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items() if name in stored)
-        )
+        present = {name: kind for name, kind in self.columns.items() if name in stored}
+        return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in present.items()))
 
 
 def _text(*names: str) -> dict[str, str]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from greenbar.operators.grouping import group_totals
-from greenbar.plans.staff.exceptions import StaffFeeds, exceptions_by_batch
+from greenbar.plans.staff.exceptions import exceptions_by_batch
 from greenbar.sources.stored import KeyedTable
 from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND, TAG_ERRORS
 from greenbar.streaming.runner import StreamJob, arriving, upserting
@@ -21,12 +21,12 @@ def exception_totals_stream(
     max_files: int | None = None,
 ) -> StreamJob:
     """Keep in ``exception_totals`` the number of distinct exceptions per batch and reason."""
-    feeds = StaffFeeds(
+    feeds = (
         arriving(spark, STAFF_NOT_FOUND, not_found_path, max_files),
         arriving(spark, STAFF_MATCHED, matched_path, max_files),
         arriving(spark, TAG_ERRORS, tag_errors_path, max_files),
     )
     keys = ["batch_date", "remarks"]
-    totals = group_totals(exceptions_by_batch(feeds, run_date), keys)
+    totals = group_totals(exceptions_by_batch(*feeds, run_date), keys)
     table = KeyedTable(spark, f"{output}/exception_totals", totals.schema, keys)
     return StreamJob(spark, [upserting(totals, table)], table.read)

@@ -1,19 +1,98 @@
 """Helpers for building small inputs and for comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+RUN_DATE = date(2024, 4, 1)
+BATCH_DATE = date(2024, 3, 31)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(schema, rows):
+    """Build a table from DDL and rows, which are tuples or dicts; what a dict lacks is null."""
+    columns = dict(column.split() for column in schema.split(","))
+    records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
+    fields = {name: _ARROW_TYPES[kind] for name, kind in columns.items()}
+    return pa.Table.from_pylist(records, pa.schema(fields))
+
+
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_table(folder, table, rows, part=0):
+    """Add one file to a table of a data folder, and return the table's path."""
+    path = Path(table.path(str(folder)))
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table.schema, rows), path / f"part-{part}.parquet")
+    return str(path)
+
+
+def party_row(rec_no, *slots, load_date=date(2024, 3, 1), captured_at=None):
+    """Build a party record from slots of (custno, town, postcode, state_id, addref)."""
+    row = {"rec_no": rec_no, "load_date": load_date, "captured_at": captured_at}
+    for number, slot in enumerate(slots, 1):
+        names = ("custno", "town", "postcode", "state_id", "addref")
+        row |= {f"{name}{number}": value for name, value in zip(names, slot)}
+    return row
+
+
+def host_record(*slots, filler=b"\x40"):
+    """Build a raw party record from such slots. A reference is a number or its six bytes."""
+    record = bytearray(filler * 8254)
+    for index, (*texts, addref) in enumerate([*slots, *[("", "", "", "", 0)] * (5 - len(slots))]):
+        for text, start, width in zip(texts, (0, 406, 456, 466), (11, 30, 5, 2)):
+            at = start + 621 * index
+            record[at : at + width] = (text or "")[:width].ljust(width).encode("cp037", "replace")
+        if isinstance(addref, int):
+            addref = bytes.fromhex(f"{abs(addref) % 10**11:011d}{'D' if addref < 0 else 'C'}")
+        record[8224 + 6 * index : 8230 + 6 * index] = addref or b"\x40" * 6
+    return bytes(record)
+
+
+def address_line(custno="", addref="", name="", house="", street="", city="", state="", postcode=""):
+    """Build a line of the address file; ``state`` is the code followed by the id."""
+    widths = (12, 12, 40, 164, 15, 25, 5, 9, 10)
+    values = (custno, addref, name, house, street, city, state, postcode, "MALAYSIA")
+    return "".join((value or "")[:width].ljust(width) for value, width in zip(values, widths))
+
+
+def file_bytes(path):
+    """Return an output as its reader sees it: the part files joined in name order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(path).glob("part-*")))
+
+
+def file_lines(path):
+    return file_bytes(path).decode().split("\n")[:-1]
+
+
+def visible(folder):
+    """List what a folder holds besides the entries that Spark hides."""
+    return sorted(entry.name for entry in Path(folder).iterdir() if entry.name[0] not in "._")
 
 
 def run_sql(sql, data_dir):
     """Return the column types and the rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -33,3 +112,42 @@ def assert_matches_sql(df, sql, data_dir):
     dtypes, rows = run_sql(sql, data_dir)
     assert df.dtypes == dtypes
     assert_same_rows(df, rows)
+
+
+def executed_plan(df):
+    """Run a query and return the plan that adaptive execution ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def check_together(request, check):
+    """Run ``check`` on the ``query`` of every selected test that uses the requesting fixture.
+
+    On small tables Spark mostly waits for its own planning, so the checks share the cores. Returns
+    a future per query.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = [item.callspec.params["query"] for item in users]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
+
+def edit_distance(a, b):
+    costs = list(range(len(b) + 1))
+    for i, left in enumerate(a, 1):
+        above, costs = costs, [i]
+        for j, right in enumerate(b):
+            costs.append(min(above[j] + (left != right), above[j + 1] + 1, costs[j] + 1))
+    return costs[-1]
+
+
+def components(edges):
+    """Return (node, least node of its component, size) by growing sets."""
+    groups = {}
+    for a, b in edges:
+        small, large = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    least = {id(group): min(group) for group in {id(g): g for g in groups.values()}.values()}
+    return [(node, least[id(group)], len(group)) for node, group in groups.items()]

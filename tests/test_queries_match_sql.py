@@ -2,7 +2,7 @@
 
 import pytest
 
-from greenbar.catalog import queries_of
+from greenbar.catalog import QUERIES, queries_of
 from greenbar.plans.address import queries as address
 from greenbar.plans.address import sql as address_sql
 from greenbar.plans.batch import queries as batch
@@ -21,7 +21,7 @@ from greenbar.plans.steps import queries as steps
 from greenbar.plans.steps import sql as steps_sql
 from greenbar.streaming import queries as streams
 from greenbar.streaming import sql as streams_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_together
 
 JOB_SQL = {
     host.party_records_convert: host_sql.DECODED_PARTY_RECORDS,
@@ -84,13 +84,46 @@ JOB_SQL = {
     streams.stream_phone_current: phone_sql.CURRENT_PHONES,
 }
 STEP_SQL = {query: getattr(steps_sql, name.upper()) for name, query in queries_of(steps).items()}
+ALL_SQL = JOB_SQL | STEP_SQL
+
+# What is left of the results that have a fixed part when all tables are empty.
+ROWS_WITHOUT_INPUT = {
+    address.address_field_profile: 12,
+    staff.staff_exception_report: 11,
+    phone.phone_anniversary_calendar: 365,
+    batch.daily_batch_run: 5,
+}
+
+
+def comparison(spark, data_dir):
+    return lambda query: assert_matches_sql(query(spark, data_dir), ALL_SQL[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    return check_together(request, comparison(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, scattered, odd_dir):
+    return check_together(request, comparison(scattered, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return check_together(request, lambda query: query(spark, empty_dir).collect())
+
+
+@pytest.mark.parametrize("query", ALL_SQL)
+def test_sample_tables(on_sample_tables, query):
+    on_sample_tables[query].result()
 
 
 @pytest.mark.parametrize("query", JOB_SQL)
-def test_job_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), JOB_SQL[query], data_dir)
+def test_odd_tables_split_over_many_tasks(on_odd_tables, query):
+    on_odd_tables[query].result()
 
 
-@pytest.mark.parametrize("query", STEP_SQL)
-def test_step_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STEP_SQL[query], data_dir)
+@pytest.mark.parametrize("query", [query for query in QUERIES.values() if query not in STEP_SQL])
+def test_empty_tables(on_empty_tables, query):
+    assert len(on_empty_tables[query].result()) == ROWS_WITHOUT_INPUT.get(query, 0)
