@@ -1,7 +1,8 @@
 """Record layouts: one description of a positional record serves to read it and to write it."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from greenbar.functions.host import EBCDIC, decode_packed, decode_text
 from greenbar.functions.text import Align, ColumnOrName, fit_text, pad_text, zero_fill
 
+_STRETCH = 60
+
 
 @dataclass(frozen=True)
 class Field:
@@ -80,6 +83,7 @@ class Layout:
             if field.start <= end or field.width < 1:
                 raise ValueError(f"Field {field.name} is empty or overlaps what lies before it")
             end = field.end
+        self.end = end
         self.length = end if length is None else length
         if self.length < end:
             raise ValueError(f"The fields end at {end}, past the record length {length}")
@@ -93,8 +97,19 @@ class Layout:
         return list(self._by_name)
 
     def read_text(self, line: ColumnOrName) -> list[Column]:
-        """Split a line into one column per field."""
-        return [field.read_text(line).alias(field.name) for field in self.fields]
+        """Split a line into one column per field.
+
+        Finding a position in UTF-8 means walking up to it. So neighbouring fields are cut from a
+        common stretch of the line, which Spark finds only once.
+        """
+        columns = {}
+        for _, neighbours in groupby(self._by_position, lambda field: field.start // _STRETCH):
+            fields = list(neighbours)
+            skipped = fields[0].start - 1
+            stretch = F.substring(line, skipped + 1, fields[-1].end - skipped)
+            for field in fields:
+                columns[field.name] = replace(field, start=field.start - skipped).read_text(stretch)
+        return [columns[name].alias(name) for name in self.names]
 
     def read_binary(self, record: ColumnOrName, code_page: str = EBCDIC) -> list[Column]:
         """Decode a binary record into one column per field."""

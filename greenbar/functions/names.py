@@ -42,4 +42,6 @@ def sorted_words(col: ColumnOrName) -> Column:
 
 def character_grams(col: ColumnOrName, size: int) -> Column:
     """Return the distinct substrings of ``size`` code points; shorter text has none."""
-    return F.array_distinct(F.regexp_extract_all(col, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
+    n_grams = F.length(col) - (size - 1)
+    starts = F.when(n_grams > 0, F.sequence(F.lit(1), n_grams)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda start: F.substr(col, start, F.lit(size))))

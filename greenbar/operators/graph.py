@@ -6,12 +6,12 @@ over only what is left. Every pass is stored, so a lost executor costs at most t
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenbar.operators.graph_chunks import chunk_paths, chunk_roots, in_chunks
-from greenbar.operators.joins import join_lookup
+from greenbar.operators.joins import broadcast_if_small, join_lookup, measured_bytes
 from greenbar.workspace import materialize
 
 CHUNK_ROWS = 1_000_000
@@ -48,15 +48,16 @@ def connected_components(
 def _contract(links: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
     """Return each node's ``root`` in every chunk that has it, and the least one as ``label``."""
 
-    def find_roots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (chunk_roots(chunk, seed) for chunk in in_chunks(batches, chunk_rows))
+    def find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(chunk_roots, in_chunks(batches, chunk_rows))
 
     node_type = links.schema["a"].dataType.simpleString()
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
     # Rebalancing keeps a node's neighbours together but splits those of a hub. Sorting makes a
     # retried task cut the same chunks.
     neighbours = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
-    roots = neighbours.mapInPandas(find_roots, f"node {node_type}, root {node_type}")
+    lots = {f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    roots = neighbours.withColumns(lots).mapInArrow(find_roots, f"node {node_type}, root {node_type}")
     # Even a hub has only one row per chunk here.
     same_node = Window.partitionBy("node").orderBy("root")
     choice = {"label": F.first("root").over(same_node), "is_first": F.row_number().over(same_node) == 1}
@@ -72,22 +73,24 @@ def follow_pointers(
     end of the walk and adds its ``hops``. If the walk never ends, both are null and ``in_loop``.
     """
 
-    def find_paths(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(in_chunks(batches, chunk_rows)):
-            yield chunk_paths(chunk).assign(chunk=number)
+            yield chunk_paths(chunk, number)
 
     named = pointers.select(scope, node, target).toDF("scope", "node", "target")
     by_scope = named.hint("rebalance", "scope").sortWithinPartitions("scope")
-    found = by_scope.mapInPandas(
+    found = by_scope.mapInArrow(
         find_paths, f"{named.schema.toDDL()}, hops bigint, in_loop boolean, chunk bigint"
     )
-    paths = materialize(found.withColumn("task", F.spark_partition_id()))
+    task = F.spark_partition_id().cast("bigint")
+    paths = materialize(found.withColumn("chunk", F.shiftleft(task, 32) + F.col("chunk")))
 
     # A walk is complete unless its scope was too large, or badly placed, for one chunk.
-    chunks = paths.groupBy("scope").agg(F.count_distinct("task", "chunk").alias("n_chunks"))
-    divided = materialize(chunks.where("n_chunks > 1").select("scope"))
-    paths = paths.drop("task", "chunk")
-    if not divided.isEmpty():
+    chunks = paths.groupBy("scope").agg((F.min("chunk") < F.max("chunk")).alias("is_divided"))
+    divided = materialize(chunks.where("is_divided").select("scope"))
+    paths = paths.drop("chunk")
+    if n_bytes := measured_bytes(divided):
+        divided = broadcast_if_small(divided, n_bytes)
         whole = join_lookup(paths, divided, ["scope"], "left_anti")
         paths = whole.unionByName(_join_paths(join_lookup(paths, divided, ["scope"], "left_semi")))
 

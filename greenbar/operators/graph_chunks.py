@@ -4,60 +4,74 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Send these functions along with their tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def in_chunks(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup a partition's batches into chunks of ``n_rows``; the last may be shorter."""
-    held: list[pd.DataFrame] = []
-    n_held = 0
+    held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
         while n_held >= n_rows:
-            rows = pd.concat(held, ignore_index=True)
+            rows = pa.concat_batches(held)
             yield rows[:n_rows]
             held, n_held = [rows[n_rows:]], n_held - n_rows
     if n_held:
-        yield pd.concat(held, ignore_index=True)
+        yield pa.concat_batches(held)
 
 
-def chunk_roots(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Give each node of edges ``a``-``b`` the ``root`` of its component within this chunk.
+def chunk_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each ``node`` of the edges ``a``-``b`` the ``root`` of its component in this chunk.
 
-    The root is the member with the lowest seeded hash, so overlapping chunks tend to agree on it.
+    The root is the member with the lowest ``lot``, so overlapping chunks tend to agree on it.
     """
-    codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) ^ seed))
-    nodes = nodes[by_hash]
-    a, b = np.split(np.argsort(by_hash)[codes], 2)
-    root = np.arange(len(nodes))
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    lots = np.empty(len(ends.dictionary), dtype=np.int64)
+    lots[codes] = np.concatenate([edges["lot_a"], edges["lot_b"]])
+    by_lot = np.argsort(lots)
+    a, b = np.split(np.argsort(by_lot)[codes], 2)
+    root = np.arange(len(lots))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(higher := root[root], root):
             root = higher
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    nodes = ends.dictionary.take(by_lot)
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
-def chunk_paths(pointers: pd.DataFrame) -> pd.DataFrame:
-    """Follow each ``node`` to the last ``target`` that this chunk's pointers lead to.
+def chunk_paths(pointers: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    """Follow each ``node`` to the last ``target`` that the pointers of its ``scope`` here lead to.
 
     Pointers are doubled until the longest possible path is covered; what still moves is a loop.
     """
-    nodes = pd.MultiIndex.from_frame(pointers[["scope", "node"]])
-    onward = nodes.get_indexer(pd.MultiIndex.from_frame(pointers[["scope", "target"]]))
-    last = np.arange(len(pointers))
-    hops = np.ones(len(pointers), dtype=np.int64)
-    for _ in range(len(pointers).bit_length()):
+    size = len(pointers)
+    scopes = pointers["scope"].dictionary_encode().indices.to_numpy().astype(np.int64) << 32
+    ends = pa.concat_arrays([pointers["node"], pointers["target"]]).dictionary_encode()
+    nodes, targets = (pa.array(scopes + codes) for codes in np.split(ends.indices.to_numpy(), 2))
+    onward = np.array(pc.index_in(targets, nodes).fill_null(-1))
+    last, hops = np.arange(size), np.ones(size, dtype=np.int64)
+    for _ in range(size.bit_length()):
         moving = np.flatnonzero(onward >= 0)
         via = onward[moving]
         hops[moving] += hops[via]
         last[moving] = last[via]
         onward[moving] = onward[via]
-    return pointers.assign(target=pointers["target"].to_numpy()[last], hops=hops, in_loop=onward >= 0)
+    return pa.record_batch(
+        {
+            "scope": pointers["scope"],
+            "node": pointers["node"],
+            "target": pointers["target"].take(last),
+            "hops": hops,
+            "in_loop": onward >= 0,
+            "chunk": np.full(size, number),
+        }
+    )

@@ -1,4 +1,4 @@
-"""Equi-joins. None forces a broadcast: Spark picks one only for a side that it finds small."""
+"""Equi-joins that hold up under hot keys, and broadcasts behind a measurement."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def join_left(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left outer join as SQL has it: repeated keys multiply rows, and null matches nothing."""
@@ -42,3 +44,19 @@ def join_lookup(
     same_keys = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     condition = reduce(operator.and_, same_keys, same_hash)
     return facts.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def measured_bytes(stored: DataFrame) -> int:
+    """Add up the size of a stored table of numbers and text; it is 0 only without rows."""
+    texts = (name for name, kind in stored.dtypes if kind == "string")
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return stored.agg(F.sum(sum(lengths, F.lit(16 * len(stored.columns))))).first()[0] or 0
+
+
+def broadcast_if_small(stored: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Broadcast a stored table whose ``measured_bytes`` are within the limit; shuffle a larger one.
+
+    Left to itself, Spark learns that such a table is small only after shuffling the other side.
+    """
+    n_bytes = measured_bytes(stored) if n_bytes is None else n_bytes
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")

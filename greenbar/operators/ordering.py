@@ -52,8 +52,13 @@ def top_n(df: DataFrame, keys: Sequence[str], n: int, position: str | None = Non
 
 
 def first_n(df: DataFrame, n: int, seq: Sequence[str] = ("rec_no",)) -> DataFrame:
-    """Return the first ``n`` rows in source order, which the ``seq`` columns record."""
-    return top_n(df, seq, n)
+    """Return the first ``n`` rows in source order, which the never-null ``seq`` columns record.
+
+    A look at the first of them finds where these rows end. Parquet's statistics then spare reading
+    the other columns of nearly all files.
+    """
+    last = top_n(df.select(seq[0]), seq[:1], n).agg(F.max(seq[0])).first()[0]
+    return top_n(df.where(F.col(seq[0]) <= last), seq, n)
 
 
 def ordered_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -65,14 +70,6 @@ def ordered_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(sort_rows(df, order_by).withColumns(marks))
 
 
-def join_to_blocks(blocks: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Give each row the summary of its block and group.
-
-    Without groups the summary has one row per task of the sort, and is broadcast.
-    """
-    return join_lookup(blocks, summary if group else F.broadcast(summary), [BLOCK, *group], "inner")
-
-
 def group_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     """Describe the part of each group that lies in each block.
 
@@ -101,7 +98,7 @@ def number_rows(
     blocks = ordered_blocks(df, [*group, *order_by])
     shifts = group_spans(blocks, group).select(BLOCK, *group, "_shift")
     number = F.col(SEQ) + F.col("_shift") + 1
-    return join_to_blocks(blocks, shifts, group).select(number.alias(name), *df.columns)
+    return _join_to_blocks(blocks, shifts, group).select(number.alias(name), *df.columns)
 
 
 def control_breaks(df: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -124,5 +121,13 @@ def running_total(blocks: DataFrame, value: Column, group: Sequence[str] = ()) -
         F.sum(subtotal).over(whole_group).alias("_total"),
     )
     in_block = sum_before(value, Window.partitionBy(BLOCK, *group).orderBy(SEQ))
-    joined = join_to_blocks(blocks.withColumn("_before", in_block), carries, group)
+    joined = _join_to_blocks(blocks.withColumn("_before", in_block), carries, group)
     return joined.withColumn("_before", F.col("_before") + F.col("_carried")).drop("_carried")
+
+
+def _join_to_blocks(blocks: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each row the summary of its block and group.
+
+    Without groups the summary has one row per task of the sort, and is broadcast.
+    """
+    return join_lookup(blocks, summary if group else F.broadcast(summary), [BLOCK, *group], "inner")

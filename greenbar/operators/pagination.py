@@ -12,16 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.numbers import quotient
-from greenbar.operators.joins import join_lookup
-from greenbar.operators.ordering import (
-    BLOCK,
-    SEQ,
-    group_spans,
-    join_to_blocks,
-    number_rows,
-    ordered_blocks,
-    running_total,
-)
+from greenbar.operators.joins import broadcast_if_small, join_lookup
+from greenbar.operators.ordering import BLOCK, SEQ, group_spans, ordered_blocks, running_total
 from greenbar.workspace import materialize
 
 FAN_IN = 256
@@ -117,7 +109,7 @@ def paginate(
     spans = materialize(
         _with_page_ranges(group_spans(blocks, keys), end, F.col("_closes"), rule, report_by)
     )
-    rows = join_to_blocks(blocks, spans.select(BLOCK, *keys, "_shift", "first_page"), keys)
+    rows = _look_up(blocks, spans, [BLOCK, *keys], "_shift", "first_page")
     cursor = rule.cursor_after(F.col(SEQ) + F.col("_shift"), row_height)
     return Pagination(
         rows=rows.select(*_place(cursor, rule), *df.columns),
@@ -134,22 +126,26 @@ def paginate_varying(
     fan_in: int = FAN_IN,
 ) -> Pagination:
     """Paginate rows whose heights vary within a group, so that each break depends on the last."""
-    numbered = number_rows(df, order_by, "_row_no", group)
-    items = numbered.select(
-        *group,
-        (F.col("_row_no") - 1).alias("_index"),
-        row_height.alias("_move"),
-        F.struct(*df.columns).alias("_row"),
+    blocks = ordered_blocks(df, [*group, *order_by])
+    spans = materialize(group_spans(blocks, group))
+    largest_group = spans.agg(F.max("n_records")).first()[0] or 0
+    items = _look_up(blocks, spans, [BLOCK, *group], "_shift").withColumns(
+        {"_index": F.col(SEQ) + F.col("_shift"), "_move": row_height}
     )
-    placed = materialize(_scan_cursors(items, group, items.count(), rule.advance, rule, fan_in))
+    placed = materialize(_scan_cursors(items, group, largest_group, rule.advance, rule, fan_in))
     ends = placed.groupBy(*group).agg(
         F.count("*").alias("n_records"),
         F.max(rule.advance(F.col("_cursor"), F.col("_move"))).alias("_end"),
+        *(F.max(mark).alias(mark) for mark in (BLOCK, SEQ)),
     )
-    ranges = _with_page_ranges(ordered_blocks(ends, group), F.col("_end"), F.lit(True), rule, ())
+    ranges = _with_page_ranges(ends, F.col("_end"), F.lit(True), rule, ())
     groups = materialize(ranges.select(*group, *_RANGE_COLUMNS))
-    rows = join_lookup(placed, groups.select(*group, "first_page"), group, "inner")
-    return Pagination(rows.select(*_place(F.col("_cursor"), rule), "_row.*"), groups)
+    rows = _look_up(placed, groups, group, "first_page")
+    return Pagination(rows.select(*_place(F.col("_cursor"), rule), *df.columns), groups)
+
+
+def _look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
+    return join_lookup(rows, broadcast_if_small(stored.select(*on, *columns)), on, "inner")
 
 
 def _place(cursor: Column, rule: PageRule) -> tuple[Column, Column]:

@@ -33,6 +33,11 @@ def unpivot_slots(
     return slots if key is None else filter_nonblank(slots, key, mode)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal distinct rows that are about to multiply out to all tasks, however few they are yet."""
+    return df.repartition(shuffle_partitions(df), *df.columns)
+
+
 def expand_range(
     df: DataFrame, first: Column, last: Column, name: str, step: int = RANGE_STEP
 ) -> DataFrame:
@@ -43,6 +48,5 @@ def expand_range(
     """
     start = F.col("_piece_start")
     pieces = df.withColumn("_piece_start", F.explode(F.sequence(first, last, F.lit(step))))
-    spread = pieces.repartition(shuffle_partitions(df), *pieces.columns)
     numbers = F.sequence(start, F.least(start + (step - 1), last))
-    return spread.withColumn(name, F.explode(numbers)).drop("_piece_start")
+    return spread(pieces).withColumn(name, F.explode(numbers)).drop("_piece_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from greenbar.operators.joins import join_lookup
 from greenbar.operators.ordering import BLOCK, sum_before
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize, shuffle_partitions
 
 
 def collapse_runs(
@@ -41,7 +41,10 @@ def _pieces(df: DataFrame, key: str, order_by: Sequence[str], values: Sequence[s
     part = Window.partitionBy(BLOCK, key).orderBy(*order_by)
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value = F.struct(*values)
-    blocks = df.repartitionByRange(key, *order_by).withColumn(BLOCK, F.spark_partition_id())
+    n_blocks = shuffle_partitions(df)
+    ranges = df.repartitionByRange(n_blocks, key, *order_by)
+    # Told that each block has a task of its own, the window does not hash several into one.
+    blocks = ranges.withColumn(BLOCK, F.spark_partition_id()).repartitionById(n_blocks, BLOCK)
     openers = blocks.select(
         BLOCK,
         key,

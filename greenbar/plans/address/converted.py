@@ -19,10 +19,11 @@ from greenbar.plans.address.rules import (
     UPDATE_LINE,
     AddressRules,
 )
-from greenbar.plans.address.slots import run_converted_slot_extract
+from greenbar.plans.address.slots import sink_converted_slots, stored_slots
 from greenbar.sources.parquet import scan_output, sink_parquet
-from greenbar.sources.tables import ADDRESS_MASTER, SLOT_FIELDS
+from greenbar.sources.tables import ADDRESS_MASTER, PARTY_WIDE
 from greenbar.sources.text import sink_padded_text
+from greenbar.workspace import side_by_side
 
 
 def feed_addresses(slots: DataFrame, rules: AddressRules = STANDARD_RULES) -> DataFrame:
@@ -59,11 +60,14 @@ def run_converted_address_job(
     output: str,
     rules: AddressRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Write the slot extract, then the updates as the table ``updates`` and as ``update_lines``."""
-    extract = run_converted_slot_extract(spark, party_path, output)
-    slots = scan_output(spark, f"{output}/slots", extract.select(*SLOT_FIELDS).schema)
+    """Write the slot extract, and the updates as the table ``updates`` and as ``update_lines``."""
+    slots = stored_slots(PARTY_WIDE.read(spark, party_path))
     updates = converted_updates(slots, ADDRESS_MASTER.read(spark, master_path), rules)
-    sink_parquet(updates, f"{output}/updates")
+    side_by_side(
+        spark,
+        lambda: sink_converted_slots(slots, output),
+        lambda: sink_parquet(updates, f"{output}/updates"),
+    )
     stored = scan_output(spark, f"{output}/updates", updates.schema)
     sink_padded_text(stored, f"{output}/update_lines", UPDATE_LINE)
     return stored.withColumn("line", UPDATE_LINE.padded_line())

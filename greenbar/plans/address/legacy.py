@@ -44,8 +44,9 @@ MASTER_ALIASES = {"custno": "master_custno", "country": "master_country"}
 
 def kept_slots(slots: DataFrame, rules: AddressRules = STANDARD_RULES) -> DataFrame:
     """Reduce cleaned slots to the first eligible one per reference, ready to be compared."""
-    first = dedup_keep_first(rules.eligible(slots), ["addref"], SOURCE_ORDER)
-    return rules.completed(with_text_key(first))
+    # Keyed as the master is, the slots need no second shuffle for the join.
+    keyed = with_text_key(rules.eligible(slots))
+    return rules.completed(dedup_keep_first(keyed, ["addref"], SOURCE_ORDER))
 
 
 def kept_master(master: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from greenbar.functions.names import ascii_upper
 from greenbar.functions.text import clean_text
 from greenbar.operators.columns import clean_columns
+from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.grouping import dedup_keep_first, dedup_keep_last, group_totals
 from greenbar.operators.joins import join_lookup, join_match_merge
 from greenbar.operators.reshape import unpivot_slots
-from greenbar.operators.similarity import edit_distance_pairs
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.address.legacy import kept_master
 from greenbar.plans.address.rules import SLOT_RECORD, STANDARD_RULES, UPDATE_RECORD, AddressRules
@@ -163,7 +163,7 @@ def spelling_fixes(party: DataFrame, master: DataFrame, max_edits: int = 2) -> D
     cities = master.select(
         clean_text("zip").alias("postcode"), ascii_upper(clean_text("city")).alias("suggested_town")
     ).where((F.col("postcode") != "") & (F.col("suggested_town") != ""))
-    spellings = materialize(group_totals(cities, cities.columns, "n_master"))
+    spellings = group_totals(cities, cities.columns, "n_master")
 
     sought = ["postcode", "upper_town"]
     near = edit_distance_pairs(

@@ -17,7 +17,7 @@ from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.records import decode_records, short_records, sink_fixed_records, whole_records
 from greenbar.sources.tables import N_SLOTS, PARTY_WIDE, SLOT_FIELDS, SLOT_TEXT
 from greenbar.sources.text import sink_padded_text
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize, side_by_side
 
 SOURCE_ORDER = ("rec_no", "slot")
 SLOT_ADDRESS = ("town", "postcode", "state_id")
@@ -85,9 +85,17 @@ def run_legacy_slot_extract(
     return slots.select(*SOURCE_ORDER, SLOT_RECORD.fixed_line().alias("line"))
 
 
+def sink_converted_slots(slots: DataFrame, output: str) -> None:
+    """Write slots as the table ``slots`` and as the text ``slot_lines``, in any order."""
+    side_by_side(
+        slots.sparkSession,
+        lambda: sink_parquet(slots.select(*SLOT_FIELDS), f"{output}/slots"),
+        lambda: sink_padded_text(slots, f"{output}/slot_lines", SLOT_LINE),
+    )
+
+
 def run_converted_slot_extract(spark: SparkSession, party_path: str, output: str) -> DataFrame:
     """Write the party table's slots as the table ``slots`` and the text ``slot_lines``."""
     slots = stored_slots(PARTY_WIDE.read(spark, party_path))
-    sink_parquet(slots.select(*SLOT_FIELDS), f"{output}/slots")
-    sink_padded_text(slots, f"{output}/slot_lines", SLOT_LINE)
+    sink_converted_slots(slots, output)
     return slots.withColumn("line", SLOT_LINE.padded_line())

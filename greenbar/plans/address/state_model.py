@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from greenbar.functions.names import normal_name
 from greenbar.operators.columns import clean_columns
 from greenbar.operators.grouping import group_totals
-from greenbar.operators.joins import join_lookup
+from greenbar.operators.joins import broadcast_if_small, join_lookup
 from greenbar.plans.address.rules import STATE_CODES
 from greenbar.plans.address.slots import SOURCE_ORDER, cleaned_slots
 from greenbar.sources.tables import SLOT_TEXT
+from greenbar.workspace import materialize
 
 # How much each clue counts. The last is the same for all addresses and only settles ties.
 CLUE_WEIGHTS = {"postcode": 1.0, "district": 1.0, "town": 1.0, "anywhere": 0.001}
@@ -67,8 +68,8 @@ def proposed_states(party: DataFrame, master: DataFrame) -> DataFrame:
     """Return each used slot's own state beside the one that its town and postcode suggest."""
     slots = cleaned_slots(party, fields=SLOT_TEXT)
     places = cleaned_slots(party, (), ["custno", "town", "postcode"])
-    predicted = train_state_model(master).predict(places)
-    return join_lookup(slots, predicted, ["town", "postcode"]).select(
+    predicted = materialize(train_state_model(master).predict(places))
+    return join_lookup(slots, broadcast_if_small(predicted), ["town", "postcode"]).select(
         *SOURCE_ORDER, F.col("state_id").alias("stated_id"), "predicted_id"
     )
 

@@ -1,80 +1,41 @@
 """One best record per real person, across the customer numbers that were opened for them.
 
 A similar name alone never merges two customers, and neither does a shared address or phone, which
-relatives have. It takes both: nearly the same name, and the same home, current phone number or
-identity document. Such merges are transitive.
+relatives have. It takes both: nearly the same name, and the same *anchor*, which is a home, a
+current phone number or an identity document. Such merges are transitive.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.names import normal_name, plain_name
-from greenbar.functions.text import clean_text
-from greenbar.operators.columns import clean_columns
+from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.graph import connected_components
-from greenbar.operators.joins import join_lookup
-from greenbar.operators.similarity import edit_distance_pairs
+from greenbar.operators.grouping import group_totals
+from greenbar.operators.joins import broadcast_if_small, join_lookup
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.address.rules import STANDARD_RULES, AddressRules
-from greenbar.plans.address.slots import cleaned_slots, with_text_key
-from greenbar.plans.host.layouts import CUSTOMER_LINE
-from greenbar.plans.phone.numbers import current_numbers
-from greenbar.sources.tables import (
-    ADDRESS_LINES,
-    ADDRESS_MASTER,
-    MASTER_FIELDS,
-    PARTY_WIDE,
-    PHONE_RECORDS,
-    STAFF_MATCHED,
+from greenbar.plans.customer.facts import (
+    ADDRESS_SOURCES,
+    CustomerSources,
+    best_facts,
+    customer_facts,
 )
-from greenbar.sources.text import split_lines
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize, materialize_all
 
 MAX_NAME_EDITS = 2
 # Short names are all close to one another, so each edit needs this many characters of name.
 CHARACTERS_PER_EDIT = 5
 
 
-@dataclass(frozen=True)
-class CustomerSources:
-    """The five tables that say something about a customer."""
-
-    party: DataFrame
-    master: DataFrame
-    address_lines: DataFrame
-    phones: DataFrame
-    staff: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "CustomerSources":
-        """Read the tables from a data folder."""
-        tables = (PARTY_WIDE, ADDRESS_MASTER, ADDRESS_LINES, PHONE_RECORDS, STAFF_MATCHED)
-        return cls(*(table.load(spark, data_dir) for table in tables))
-
-
 def merged_customers(sources: CustomerSources) -> DataFrame:
     """Return the customer numbers that share a person, with ``person_id`` and ``n_custnos``.
 
     A person goes by their least customer number.
     """
-    bearers = filter_nonblank(materialize(_evidence(sources)), "name")
-    keys = ["anchor", "name"]
-    spellings = materialize(bearers.groupBy(*keys).agg(F.min("custno").alias("other")))
-    same_spelling = join_lookup(bearers, spellings, keys, "inner")
-    near_spelling = edit_distance_pairs(
-        spellings.toDF("anchor", "own_name", "custno"),
-        spellings,
-        "own_name",
-        "name",
-        MAX_NAME_EDITS,
-        within=["anchor"],
-    ).where(F.col("distance") * CHARACTERS_PER_EDIT <= F.length("name"))
-    links = union_all(*(pairs.select("custno", "other") for pairs in (same_spelling, near_spelling)))
-    people = connected_components(links.where(F.col("custno") != F.col("other")), "custno", "other")
-    return people.toDF("custno", "person_id", "n_custnos")
+    names = customer_facts(sources, STANDARD_RULES).select("custno", "naming")
+    return _merge(*materialize_all(names, _shared_anchors(sources)))
 
 
 def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULES) -> DataFrame:
@@ -85,28 +46,23 @@ def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULE
     incomplete one, then the feed's latest capture before the address file before the older master.
     The *phone* is the most recently updated current number that is no placeholder.
     """
-    facts = _facts(sources, rules)
-    combined = [
-        F.min("naming").alias("naming"),
-        F.max("address").alias("address"),
-        F.max("phone").alias("phone"),
-        F.max("employment").alias("employment"),
-        F.sum("n_feed_slots").alias("n_feed_slots"),
-        F.sum("n_phones").alias("n_phones"),
-    ]
-    customers = filter_nonblank(facts, "custno").groupBy("custno").agg(*combined)
-    merged = merged_customers(sources).select("custno", "person_id")
-    people = (
-        customers.join(merged, "custno", "left")
-        .groupBy(F.coalesce("person_id", "custno").alias("person_id"))
-        .agg(F.count("*").alias("n_custnos"), *combined)
+    customers, anchors = materialize_all(customer_facts(sources, rules), _shared_anchors(sources))
+    merged = materialize(_merge(customers, anchors).select("custno", "person_id"))
+    # Few customers are duplicates, and only these need to be brought together.
+    tagged = customers.join(broadcast_if_small(merged), "custno", "left")
+    several = tagged.dropna(subset=["person_id"]).groupBy("person_id")
+    single = tagged.where(F.col("person_id").isNull())
+    people = union_aligned(
+        several.agg(F.count("*").alias("n_custnos"), *best_facts()),
+        single.withColumns({"person_id": F.col("custno"), "n_custnos": F.lit(1)}),
     )
-    address_fields = ("addref", "town", "postcode", "state_code", "address_source", "captured_at")
     return people.select(
         "person_id",
         "n_custnos",
-        "naming.name",
-        *(f"address.{name}" for name in address_fields),
+        normal_name("naming.name").alias("name"),
+        *(f"address.{name}" for name in ("addref", "town", "postcode", "state_code")),
+        F.get(F.lit(list(ADDRESS_SOURCES)), "address.source").alias("address_source"),
+        F.col("address.captured_at").alias("address_captured_at"),
         "phone.phone_number",
         "phone.phonetype",
         F.col("phone.upddate").alias("phone_updated"),
@@ -116,87 +72,33 @@ def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULE
     ).fillna(0)
 
 
-def _lines(sources: CustomerSources) -> DataFrame:
-    return filter_nonblank(split_lines(sources.address_lines, CUSTOMER_LINE), "custno")
-
-
-def _staff(sources: CustomerSources) -> DataFrame:
-    names = ["custno", "custname", "staffid", "alias", "aliaskey"]
-    return filter_nonblank(clean_columns(sources.staff, names), "custno")
-
-
-def _real_numbers(sources: CustomerSources) -> DataFrame:
-    """Leave out placeholders, which repeat a single digit."""
-    return current_numbers(sources.phones).where(~F.col("phone_number").rlike(r"^(.)\1*+$"))
-
-
-def _evidence(sources: CustomerSources) -> DataFrame:
-    """Return each customer's plain ``name`` with every ``anchor`` that could tie it to another."""
+def _shared_anchors(sources: CustomerSources) -> DataFrame:
+    """Return ``custno`` and ``anchor`` for the anchors that more than one customer has."""
 
     def anchor(kind: str, *parts: Column | str) -> Column:
         return F.concat_ws("\t", F.lit(kind), *parts).alias("anchor")
 
-    lines, staff = _lines(sources), _staff(sources)
-    homes = lines.where((F.col("zip") != "") & (F.concat("house", "street") != ""))
+    homes = sources.lines().where((F.col("zip") != "") & (F.concat("house", "street") != ""))
+    documents = filter_nonblank(sources.staff(), "alias")
     anchors = union_all(
         homes.select("custno", anchor("home", "zip", normal_name("house"), normal_name("street"))),
-        _real_numbers(sources).select("custno", anchor("phone", "phone_number")),
-        filter_nonblank(staff, "alias").select("custno", anchor("document", "aliaskey", "alias")),
+        sources.numbers().select("custno", anchor("phone", "phone_number")),
+        documents.select("custno", anchor("document", "aliaskey", "alias")),
     ).distinct()
-    # Nearly all anchors belong to one customer and can tie nothing.
-    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1)
-    anchors = join_lookup(anchors, shared, ["anchor"], "left_semi")
-    best_name = F.min("naming")["name"]
-    names = _namings(lines, staff).groupBy("custno").agg(best_name.alias("name"))
-    return join_lookup(anchors, names, ["custno"], "inner").withColumn("name", plain_name("name"))
-
-
-def _namings(lines: DataFrame, staff: DataFrame) -> DataFrame:
-    """Return every name on file as a ``naming`` that sorts lower the more it is trusted."""
-
-    def naming(df: DataFrame, trust: int, place: Column, name: str) -> DataFrame:
-        fields = F.lit(trust).alias("trust"), "custno", place.alias("place"), normal_name(name).alias("name")
-        return filter_nonblank(df, name).select("custno", F.struct(*fields).alias("naming"))
-
-    newest_first = -F.unix_date("batch_date").cast("bigint")
-    return union_all(
-        naming(lines, 0, F.col("rec_no"), "name"), naming(staff, 1, newest_first, "custname")
-    )
-
-
-def _facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
-    """Bring all sources into one shape, in which the best of each kind of fact is an extreme."""
-
-    def address(source: str, trust: int, place: Column, captured_at: Column) -> Column:
-        return F.struct(
-            ((F.col("town") != "") & (F.col("postcode") != "")).alias("is_located"),
-            (F.col("state_code") != "").alias("has_state"),
-            F.lit(trust).alias("trust"),
-            captured_at.alias("captured_at"),
-            place.alias("place"),
-            "addref",
-            "town",
-            "postcode",
-            "state_code",
-            F.lit(source).alias("address_source"),
-        ).alias("address")
-
-    def on_file(df: DataFrame, source: str, trust: int) -> DataFrame:
-        renamed = df.withColumnsRenamed({"city": "town", "zip": "postcode", "statex": "state_code"})
-        undated = F.lit(None).cast("timestamp_ntz")
-        return renamed.select("custno", address(source, trust, F.bitwise_not("rec_no"), undated))
-
-    lines, staff = _lines(sources), _staff(sources)
-    slots = with_text_key(cleaned_slots(sources.party, ["rec_no", "captured_at"]))
-    reported = address(PARTY_WIDE.name, 2, F.col("rec_no"), F.col("captured_at"))
-    phone = F.struct("upddate", "updtime", "phone_number", "phonetype").alias("phone")
-    employment = F.struct("batch_date", "staffid").alias("employment")
-    return union_aligned(
-        rules.completed(slots).select("custno", reported, F.lit(1).alias("n_feed_slots")),
-        on_file(lines, ADDRESS_LINES.name, 1),
-        on_file(clean_columns(sources.master, MASTER_FIELDS), ADDRESS_MASTER.name, 0),
-        _namings(lines, staff),
-        sources.phones.select(clean_text("custno").alias("custno")),
-        _real_numbers(sources).select("custno", phone, F.lit(1).alias("n_phones")),
-        staff.select("custno", F.when(F.col("staffid") != "", employment).alias("employment")),
-    )
+    shared = group_totals(anchors, ["anchor"], "n_customers").where(F.col("n_customers") > 1)
+    return join_lookup(anchors, shared, ["anchor"], "left_semi")
+
+
+def _merge(customers: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Link the bearers of one name at an anchor to the least of them, and these to each other."""
+    named = join_lookup(anchors, customers, ["custno"], "inner")
+    plain = materialize(named.select("custno", "anchor", plain_name("naming.name").alias("name")))
+    bearers = filter_nonblank(plain, "name")
+    spellings = bearers.groupBy("anchor", "name").agg(F.min("custno").alias("other"))
+    same = join_lookup(bearers, spellings, ["anchor", "name"], "inner")
+    probes = spellings.toDF("anchor", "own_name", "custno")
+    near = edit_distance_pairs(probes, spellings, "own_name", "name", MAX_NAME_EDITS, ["anchor"])
+    near_enough = near.where(F.col("distance") * CHARACTERS_PER_EDIT <= F.length("name"))
+    links = union_all(*(pairs.select("custno", "other") for pairs in (same, near_enough)))
+    people = connected_components(links.where(F.col("custno") != F.col("other")), "custno", "other")
+    return people.toDF("custno", "person_id", "n_custnos")

@@ -5,14 +5,10 @@ from pyspark.sql import functions as F
 
 from greenbar.functions.names import normal_name
 from greenbar.operators.graph import connected_components
-from greenbar.operators.grouping import group_totals
+from greenbar.operators.jaccard import jaccard_pairs
 from greenbar.operators.reshape import unpivot_slots
-from greenbar.operators.similarity import jaccard_pairs, member_pairs
 from greenbar.plans.customer.profiles import customer_lines
 from greenbar.sources.tables import N_SLOTS
-from greenbar.workspace import materialize
-
-GRAM_SIZE = 3
 
 
 def link_groups(party: DataFrame) -> DataFrame:
@@ -33,11 +29,6 @@ def duplicate_customers(address_lines: DataFrame, threshold: float = 0.6) -> Dat
 
     No pair is missed. Names are compared once per postcode, however many customers bear them.
     """
-    lines = customer_lines(address_lines, ["zip", "name"]).withColumn("name", normal_name("name"))
-    customers = materialize(lines.where((F.col("zip") != "") & (F.length("name") >= GRAM_SIZE)))
-    names = group_totals(customers, ["zip", "name"], "n_customers")
-    alike = jaccard_pairs(names, "name", threshold, ["zip"], GRAM_SIZE)
-    equal = names.where(F.col("n_customers") > 1).selectExpr(
-        "zip", "name AS name_a", "name AS name_b", "1D AS similarity"
-    )
-    return member_pairs(alike.unionByName(equal), customers, "name", "custno", ["zip"])
+    customers = customer_lines(address_lines, ["zip", "name"])
+    named = customers.withColumn("name", normal_name("name")).where(F.col("zip") != "")
+    return jaccard_pairs(named, "custno", "name", threshold, within=["zip"])

@@ -59,16 +59,22 @@ def name_discrepancies(matched: DataFrame) -> DataFrame:
     return flag_mismatch(matched, "hrname", "custname", NAME_DISCREPANCY)
 
 
-def exceptions_by_batch(
+def exception_feeds(
     not_found: DataFrame, matched: DataFrame, tag_errors: DataFrame, run_date: date
-) -> DataFrame:
-    """Return the distinct exceptions of each batch in the feeds, which may be streams.
+) -> list[DataFrame]:
+    """Return the exceptions in each feed, which may be a stream, with their reason and batch.
 
     The tag errors have no date and belong to the run's batch.
     """
     constants = {"remarks": FAILED_TAG_REMOVAL, "batch_date": batch_date_of(run_date)}
-    failed_removals = project_constants(tag_errors, constants)
-    merged = union_aligned_distinct(not_found, name_discrepancies(matched), failed_removals)
+    return [not_found, name_discrepancies(matched), project_constants(tag_errors, constants)]
+
+
+def exceptions_by_batch(
+    not_found: DataFrame, matched: DataFrame, tag_errors: DataFrame, run_date: date
+) -> DataFrame:
+    """Return the distinct exceptions of each batch in the feeds."""
+    merged = union_aligned_distinct(*exception_feeds(not_found, matched, tag_errors, run_date))
     return merged.select("batch_date", *EXCEPTION_COLUMNS)
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from greenbar.functions.names import normal_name, sorted_words
 from greenbar.operators.columns import clean_columns
+from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.grouping import distinct_rows, group_totals
 from greenbar.operators.joins import join_lookup
-from greenbar.operators.similarity import edit_distance_pairs
 from greenbar.operators.unions import union_aligned
 from greenbar.plans.customer.profiles import customer_lines
 from greenbar.plans.staff.exceptions import in_batches, name_discrepancies

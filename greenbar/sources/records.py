@@ -88,17 +88,19 @@ def sink_fixed_records(
     Without a ``code_page`` they are UTF-8 lines. With one they are host records: a byte per
     character and no terminators.
     """
-    lines = df.select(*order_by, layout.fixed_line().alias("line"))
+    if code_page is not None and layout.end == layout.length:
+        raise ValueError("A host record must end in at least one unused position")
+    # Sorted before they are printed, the rows are shuffled without their padding.
+    rows = sort_rows(df, order_by)
     if code_page is None:
-        sink_lines(lines, path, order_by)
+        sink_lines(rows.select(layout.fixed_line().alias("line")), path)
         return
-    if any(field.end == layout.length for field in layout.fields):
-        raise ValueError("A host record must end in at least one unused position")
     # The text writer passes bytes through but insists on a terminator: the record's last blank.
-    body = encode_text(F.substring("line", 1, layout.length - 1), code_page).cast("string")
-    blank = " ".encode(code_page).decode("ascii")
+    blank = " ".encode(code_page)
+    fields = encode_text(Layout(*layout.fields).fixed_line(), code_page)
+    body = F.concat(fields, F.lit(blank * (layout.length - layout.end - 1)))
     with publishing(df.sparkSession, path) as staged:
-        sort_rows(lines, order_by).select(body).write.text(staged, lineSep=blank)
+        rows.select(body.cast("string")).write.text(staged, lineSep=blank.decode("ascii"))
 
 
 def _list_record_files(spark: SparkSession, path: str, record_length: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from greenbar.functions.dates import hour_start
 from greenbar.functions.host import EBCDIC
@@ -16,7 +17,15 @@ from greenbar.sources.parquet import scan_output, sink_parquet
 from greenbar.sources.records import decode_records, short_records, whole_records
 from greenbar.sources.stored import KeyedTable
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_RECORDS, PARTY_WIDE, SLOT_COLUMNS
-from greenbar.streaming.runner import StreamJob, append_batch, arriving, upserting, with_progress
+from greenbar.streaming.runner import (
+    StreamJob,
+    accumulating,
+    append_batch,
+    arriving,
+    first_sights,
+    upserting,
+    with_progress,
+)
 
 
 def slot_extract_stream(
@@ -103,12 +112,13 @@ def feed_volume_stream(
     hour = hour_start("captured_at").alias("hour_start")
     is_late = F.col("load_date") > F.col("captured_at").cast("date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*SLOT_COLUMNS)), 256)).alias("digest")
-    first_sights = party.select("captured_at", digest).dropDuplicates()
-    counters = ("n_records", "n_late", "n_resent")
+    contents = first_sights(party.select("captured_at", digest))
     steps = union_all(
-        party.select(hour, F.lit(1), is_late.cast("int"), F.lit(1)).toDF("hour_start", *counters),
-        first_sights.select(hour, F.lit(0), F.lit(0), F.lit(-1)),
+        party.select(hour, F.lit(1), is_late.cast("int"), F.lit(1)),
+        contents.select(hour, F.lit(0), F.lit(0), F.lit(-1)),
     )
-    volumes = steps.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counters))
-    table = KeyedTable(spark, f"{output}/feed_volumes", volumes.schema, ["hour_start"])
-    return StreamJob(spark, [upserting(volumes, table)], table.read)
+    schema = StructType.fromDDL(
+        "hour_start timestamp_ntz, n_records bigint, n_late bigint, n_resent bigint"
+    )
+    table = KeyedTable(spark, f"{output}/feed_volumes", schema, ["hour_start"])
+    return StreamJob(spark, [accumulating(steps.toDF(*schema.names), table)], table.read)

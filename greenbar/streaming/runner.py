@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from greenbar.operators.joins import join_lookup
 from greenbar.sources.files import exists
 from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.stored import KeyedTable
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -82,6 +85,29 @@ def upserting(
     return with_progress(changes.writeStream.outputMode("update").foreachBatch(store), table.path)
 
 
+def first_sights(stream: DataFrame) -> DataFrame:
+    """Give each distinct row once, in the micro-batch that first brings it, to ``accumulating``.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation reduces the
+    copies beforehand, and a row is new as long as only one micro-batch has seen it.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
+def accumulating(steps: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Add the numbers in each micro-batch's rows to those that the table holds for their keys."""
+    counters = [name for name in steps.columns if name not in table.keys]
+
+    def new_totals(batch: DataFrame) -> DataFrame:
+        added = batch.groupBy(*table.keys).agg(*(F.sum(name).alias(f"_{name}") for name in counters))
+        totals = {name: F.zeroifnull(name) + F.col(f"_{name}") for name in counters}
+        return join_lookup(added, table.read(), table.keys).withColumns(totals)
+
+    return upserting(steps, table, new_totals)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch to a table as a folder of its own, unless it is there already."""
     folder = f"{path}/batch_id={batch_id}"

@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from greenbar.operators.grouping import group_totals
-from greenbar.plans.staff.exceptions import exceptions_by_batch
+from greenbar.operators.unions import union_aligned
+from greenbar.plans.staff.exceptions import exception_feeds
 from greenbar.sources.stored import KeyedTable
 from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND, TAG_ERRORS
-from greenbar.streaming.runner import StreamJob, arriving, upserting
+from greenbar.streaming.runner import StreamJob, accumulating, arriving, first_sights
 
 
 def exception_totals_stream(
@@ -27,6 +28,7 @@ def exception_totals_stream(
         arriving(spark, TAG_ERRORS, tag_errors_path, max_files),
     )
     keys = ["batch_date", "remarks"]
-    totals = group_totals(exceptions_by_batch(*feeds, run_date), keys)
-    table = KeyedTable(spark, f"{output}/exception_totals", totals.schema, keys)
-    return StreamJob(spark, [upserting(totals, table)], table.read)
+    exceptions = first_sights(union_aligned(*exception_feeds(*feeds, run_date)))
+    steps = exceptions.select(*keys, F.lit(1).cast("bigint").alias("n_records"))
+    table = KeyedTable(spark, f"{output}/exception_totals", steps.schema, keys)
+    return StreamJob(spark, [accumulating(steps, table)], table.read)

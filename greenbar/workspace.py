@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return side_by_side(dfs[0].sparkSession, *(partial(materialize, df) for df in dfs))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """Return the session's shuffle width, for work that outweighs the bytes of its input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

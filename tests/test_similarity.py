@@ -5,7 +5,8 @@ from itertools import combinations, product
 
 import pytest
 
-from greenbar.operators.similarity import edit_distance_pairs, jaccard_pairs, member_pairs
+from greenbar.operators.edit_distance import edit_distance_pairs
+from greenbar.operators.jaccard import jaccard_pairs
 from tests.support import assert_same_rows, edit_distance, frame
 
 LETTERS = "abcé𠮷 "
@@ -24,7 +25,7 @@ def variants(seed, n):
     return sorted(rows, key=str)
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(1, 2), (2, 2), (3, 20), (2, 1000)])
+@pytest.mark.parametrize(("max_edits", "crowd"), [(1, 2), (2, 2), (3, 8), (2, 1000)])
 def test_edit_distance_pairs(spark, max_edits, crowd):
     probes, targets = variants(1, 120), variants(2, 200)
     expected = [
@@ -38,28 +39,14 @@ def test_edit_distance_pairs(spark, max_edits, crowd):
 
 @pytest.mark.parametrize(("threshold", "crowd"), [(0.6, 2), (0.6, 1000), (0.3, 8), (0.9, 2)])
 def test_jaccard_pairs(spark, threshold, crowd):
-    rows = [*variants(3, 300), (3, "aaa"), (3, "aaaa"), (3, "aaaaa"), (3, "abab"), (3, "baba")]
+    few_grams = [(3, text) for text in ("aaa", "aaaa", "aaaaa", "abab", "baba", "ab", "ab", None)]
+    copies = [(3, "a common name")] * 25 + [(3, "a common names")] * 9
+    rows = [(key, *row) for key, row in enumerate(variants(3, 300) + few_grams + copies)]
     expected = []
-    for (group, a), (other, b) in combinations(rows, 2):
-        x, y = ({text[at : at + 3] for at in range(len(text) - 2)} for text in (a, b))
+    for (key_a, group, a), (key_b, other, b) in combinations(rows, 2):
+        x, y = ({text[at : at + 3] for at in range(len(text or "") - 2)} for text in (a, b))
         if group == other and x and (similarity := len(x & y) / len(x | y)) >= threshold:
-            expected.append((group, min(a, b), max(a, b), similarity))
-    df = frame(spark, "g int, name string", rows)
-    assert_same_rows(jaccard_pairs(df, "name", threshold, ["g"], crowd=crowd), expected)
-
-
-def test_members_of_large_groups_are_paired_once(scattered):
-    groups = {"big": range(0, 60, 2), "other": range(1, 20, 2), "one": [99], "apart": [100, 101]}
-    members = [(group, member) for group, numbers in groups.items() for member in numbers]
-    links = [("big", "big", 1), ("big", "other", 2), ("one", "other", 3)]
-    expected = {
-        (min(x, y), max(x, y), tag) for a, b, tag in links for x in groups[a] for y in groups[b] if x != y
-    }
-    pairs = member_pairs(
-        frame(scattered, "g_a string, g_b string, tag int", links),
-        frame(scattered, "g string, m int", members),
-        "g",
-        "m",
-        tile_rows=4,
-    )
+            expected.append((key_a, key_b, group, similarity))
+    df = frame(spark, "key int, g int, name string", rows)
+    pairs = jaccard_pairs(df, "key", "name", threshold, ["g"], crowd, tile_rows=4)
     assert_same_rows(pairs, expected)
