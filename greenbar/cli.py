@@ -65,10 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     kinds = parser.add_subparsers(required=True)
     for kind, summary, functions, parents, finish in (
         ("job", "run a job and publish its outputs", JOBS, [], _finish_job),
-        ("stream", "process the files that have arrived", STREAMS, [stream_options], _finish_stream),
+        ("stream", "process arriving files", STREAMS, [stream_options], _finish_stream),
         ("query", "compute a result from a data folder", QUERIES, [query_options], _finish_query),
     ):
-        commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
+        group = kinds.add_parser(kind, help=summary)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             about = inspect.getdoc(function)
             command = commands.add_parser(
@@ -87,7 +88,7 @@ def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     """Describe the option for a parameter. Settings and layouts are given as JSON."""
-    default = parameter.default
+    default = date.today() if parameter.name == "run_date" else parameter.default
     if parameter.annotation is bool:
         return {"action": "store_true"}
     if isinstance(default, Layout):
@@ -104,7 +105,5 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         }
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if default is parameter.empty:
-        if parameter.name != "run_date":
-            return {"type": _PLAIN_TYPES[kind], "required": True}
-        default = date.today()
+        return {"type": _PLAIN_TYPES[kind], "required": True}
     return {"type": _PLAIN_TYPES[kind], "default": default, "help": f"default: {default}"}

@@ -42,6 +42,8 @@ def sorted_words(col: ColumnOrName) -> Column:
 
 def character_grams(col: ColumnOrName, size: int) -> Column:
     """Return the distinct substrings of ``size`` code points; shorter text has none."""
-    n_grams = F.length(col) - (size - 1)
-    starts = F.when(n_grams > 0, F.sequence(F.lit(1), n_grams)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(col, start, F.lit(size))))
+    grams = characters = F.split(col, "")
+    for skipped in range(1, size):
+        later = F.slice(characters, skipped + 1, F.length(col))
+        grams = F.zip_with(grams, later, lambda gram, character: F.concat(gram, character))
+    return F.array_compact(F.array_distinct(grams))

@@ -74,7 +74,8 @@ def trim_equals(col: ColumnOrName, value: str) -> Column:
 
 def concat_line(*parts: Column | str) -> Column:
     """Join columns and literal strings into one line, in which nulls print as nothing."""
-    return F.concat(*(F.lit(part) if isinstance(part, str) else blank_nulls(part) for part in parts))
+    texts = (F.lit(part) if isinstance(part, str) else blank_nulls(part) for part in parts)
+    return F.concat(*texts)
 
 
 def recode_values(

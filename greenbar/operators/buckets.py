@@ -43,8 +43,8 @@ def fingerprint(gram_hashes: Column) -> Column:
 
 def crowded_buckets(rows: DataFrame, is_crowded: Column) -> DataFrame | None:
     """Return the buckets for which the aggregate ``is_crowded`` holds, or None if there is none."""
-    judged = rows.groupBy(BUCKET).agg(is_crowded.alias("_crowded"))
-    crowded = materialize(judged.where("_crowded"))
+    counted = rows.groupBy(BUCKET).agg(is_crowded.alias("_crowded"))
+    crowded = materialize(counted.where("_crowded"))
     n_bytes = measured_bytes(crowded)
     return broadcast_if_small(crowded, n_bytes) if n_bytes else None
 

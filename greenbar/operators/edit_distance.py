@@ -10,7 +10,7 @@ import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.numbers import quotient
@@ -47,10 +47,6 @@ def edit_distance_pairs(
     """
     left = _prepared(probes, probe, within, "_probe_bits")
     right = _prepared(targets, target, within, "_target_bits")
-    # An edit destroys at most as many grams as a gram has characters.
-    promising = (_only_in("_probe_bits", "_target_bits") <= max_edits * _GRAM_SIZE) & (
-        _only_in("_target_bits", "_probe_bits") <= max_edits * _GRAM_SIZE
-    )
 
     candidates = []
     must_split = not within
@@ -61,7 +57,7 @@ def edit_distance_pairs(
             right = _finer_buckets(right, max_edits, growths=(0,))
         crowded = _crowded_on_both_sides(left, right, max_edits, crowd)
         roomy = right if crowded is None else right.join(crowded, BUCKET, "left_anti")
-        candidates.append(bucket_pairs(left, roomy, within, promising))
+        candidates.append(_near_in_buckets(left, roomy, within, max_edits))
         if crowded is None:
             break
         left = spread(left.join(crowded, BUCKET, "left_semi")).distinct()
@@ -84,8 +80,16 @@ def _prepared(texts: DataFrame, text: str, within: Sequence[str], bits: str) ->
     )
 
 
-def _only_in(bits: str, other_bits: str) -> Column:
-    return F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(other_bits)))
+def _near_in_buckets(
+    left: DataFrame, right: DataFrame, within: Sequence[str], max_edits: int
+) -> DataFrame:
+    """Pair the rows of a bucket whose rests are near, after a look at their fingerprints."""
+    # An edit destroys at most as many grams as a gram has characters.
+    a, b = F.col("_probe_bits"), F.col("_target_bits")
+    lost = F.greatest(F.bit_count(a), F.bit_count(b)) - F.bit_count(a.bitwiseAND(b))
+    others = right.withColumnRenamed("_rest", "_other_rest")
+    pairs = bucket_pairs(left, others, within, lost <= max_edits * _GRAM_SIZE)
+    return pairs.where(F.levenshtein("_rest", "_other_rest", max_edits) >= 0)
 
 
 def _crowded_on_both_sides(

@@ -57,11 +57,12 @@ def _contract(links: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
     # retried task cut the same chunks.
     neighbours = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
     lots = {f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    roots = neighbours.withColumns(lots).mapInArrow(find_roots, f"node {node_type}, root {node_type}")
+    schema = f"node {node_type}, root {node_type}"
+    roots = neighbours.withColumns(lots).mapInArrow(find_roots, schema)
     # Even a hub has only one row per chunk here.
     same_node = Window.partitionBy("node").orderBy("root")
-    choice = {"label": F.first("root").over(same_node), "is_first": F.row_number().over(same_node) == 1}
-    return materialize(roots.withColumns(choice))
+    label, is_first = F.first("root").over(same_node), F.row_number().over(same_node) == 1
+    return materialize(roots.withColumns({"label": label, "is_first": is_first}))
 
 
 def follow_pointers(
@@ -125,6 +126,7 @@ def _join_paths(paths: DataFrame) -> DataFrame:
             "coalesce(rest.in_loop, false) AS in_loop",
             "coalesce(rest.is_open, false) AS is_open",
         )
-        paths = materialize(paths.where("NOT is_open").unionByName(longer).hint("rebalance", "node"))
+        closed = paths.where("NOT is_open")
+        paths = materialize(closed.unionByName(longer).hint("rebalance", "node"))
         n_open_before, n_open = n_open, paths.where("is_open").count()
     return paths.withColumn("in_loop", F.col("in_loop") | F.col("is_open")).drop("is_open")

@@ -95,8 +95,9 @@ def _tiles(df: DataFrame, key: str, text: str, within: Sequence[str], tile_rows:
 
 def _fingerprint_word(word: int) -> Column:
     """Fingerprint one share of the grams; all of a long name's would fill up a single word."""
-    share = F.filter("_grams", lambda gram: F.shiftrightunsigned(gram, 6) % _FINGERPRINT_WORDS == word)
-    return fingerprint(share)
+    return fingerprint(
+        F.filter("_grams", lambda gram: F.shiftrightunsigned(gram, 6) % _FINGERPRINT_WORDS == word)
+    )
 
 
 def _similar_tiles(

@@ -100,7 +100,8 @@ def _seams(pieces: DataFrame, key: str) -> DataFrame:
         (offset + F.when(continues, F.col("_head._n_rows")).otherwise(0)).alias("offset"),
         F.when(continues, F.col("_head._next_start")).otherwise(F.col("_head._start")).alias("at"),
     )
-    later = Window.partitionBy(key).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc(BLOCK))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     next_run = F.last(F.when(n_new_runs > 0, first_new_run), ignorenulls=True).over(later)
     return parts.select(
         BLOCK,

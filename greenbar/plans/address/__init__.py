@@ -1,5 +1,5 @@
 """Reconciling the addresses in the party feed with the address master.
 
 The job exists in two forms that give different results: the *legacy* rules of the mainframe, and
-those of its *converted* SQL version. ``controls.rule_parity`` shows where they part.
+those of its *converted* SQL version. ``parity`` shows where they part.
 """

@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from greenbar.functions.names import ascii_upper
 from greenbar.functions.text import clean_text, cut_text
 from greenbar.operators.columns import project_rename
-from greenbar.operators.filters import any_differs
-from greenbar.operators.joins import join_left
 from greenbar.operators.ordering import top_n
 from greenbar.operators.reshape import unpivot_slots
-from greenbar.operators.unions import union_aligned, union_all
-from greenbar.plans.address.converted import converted_updates
+from greenbar.operators.unions import union_all
 from greenbar.plans.address.legacy import (
-    address_updates,
     kept_master,
     kept_slots,
     match_addresses,
@@ -27,10 +23,10 @@ from greenbar.plans.address.rules import (
     UPDATE_RECORD,
     AddressRules,
 )
-from greenbar.plans.address.slots import cleaned_slots, stored_slots, with_text_key
+from greenbar.plans.address.slots import cleaned_slots
 from greenbar.sources.parquet import stage_table
 from greenbar.sources.tables import N_SLOTS
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize_all
 
 PREVIEW_ROWS = {"master": 5, "feed": 5, "updates": 50}
 
@@ -52,8 +48,8 @@ def stage_previews(
 
     The whole stages stay available as the views ``address_stage_<stage>``.
     """
-    known = materialize(kept_master(master))
-    feed = materialize(kept_slots(cleaned_slots(party), rules).select(*UPDATE_FIELDS))
+    slots = kept_slots(cleaned_slots(party), rules).select(*UPDATE_FIELDS)
+    feed, known = materialize_all(slots, kept_master(master))
     stages = {
         "master": project_rename(known, MASTER_AS_UPDATE),
         "feed": feed,
@@ -102,12 +98,12 @@ def control_totals(
         F.count_if(has_state & ~is_excluded).alias("n_eligible"),
     )
 
-    outcomes = {f"n_{outcome}": outcome for outcome in ("new", "changed", "unchanged")}
+    outcomes = {f"n_{name}": F.col("outcome") == name for name in ("new", "changed", "unchanged")}
     kept = kept_slots(cleaned_slots(party, ["rec_no", "load_date"]), rules)
     compared = (
         match_addresses(kept, kept_master(master))
         .groupBy("load_date")
-        .agg(*(F.count_if(F.col("outcome") == value).alias(name) for name, value in outcomes.items()))
+        .agg(*(F.count_if(test).alias(name) for name, test in outcomes.items()))
     )
     n_repeated = F.col("n_eligible") - sum(map(F.col, outcomes))
     totals = screened.join(compared, "load_date", "left").fillna(0)
@@ -129,8 +125,8 @@ def update_rates(
             F.count_if(F.col("outcome") == "changed").alias("n_changed"),
         )
     )
-    rate = ((F.col("n_new") + F.col("n_changed")) / F.col("n_addresses")).alias("update_rate")
-    return counts.select("grain", "state_code", "postcode", "n_addresses", "n_new", "n_changed", rate)
+    rate = (F.col("n_new") + F.col("n_changed")) / F.col("n_addresses")
+    return counts.select("grain", *counts.drop("grain").columns, rate.alias("update_rate"))
 
 
 def change_details(
@@ -165,29 +161,3 @@ def change_details(
         .where(~old_value.eqNullSafe(new_value))
         .select("addref", "field_name", old_value, new_value, kind.alias("kind"))
     )
-
-
-def rule_parity(
-    party: DataFrame, master: DataFrame, rules: AddressRules = STANDARD_RULES
-) -> DataFrame:
-    """Compare the legacy and the converted job reference by reference, to judge the migration."""
-    values = ("custno", "town", "state_code", "postcode")
-    aliases = {name: f"legacy_{name}" for name in values}
-    legacy = materialize(address_updates(party, master, rules).select("addref", *values))
-    converted = with_text_key(converted_updates(stored_slots(party), master, rules))
-    judged = join_left(converted, legacy.withColumnsRenamed(aliases), ["addref"])
-    rows = union_aligned(
-        legacy.select("addref", F.lit(True).alias("is_legacy")),
-        judged.select("addref", (~any_differs(aliases.items())).alias("agrees")),
-    )
-    legacy_rows, sql_rows = F.count("is_legacy"), F.count("agrees")
-    verdict = (
-        F.when(sql_rows == 0, "legacy_only")
-        .when(legacy_rows == 0, "sql_only")
-        .when(~F.bool_or("agrees"), "different")
-        .when(sql_rows == 1, "same")
-        .otherwise("extra_rows")
-    )
-    return rows.groupBy("addref").agg(
-        legacy_rows.alias("legacy_rows"), sql_rows.alias("sql_rows"), verdict.alias("verdict")
-    )

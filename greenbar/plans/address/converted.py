@@ -48,7 +48,8 @@ def converted_updates(
             *(F.max(old).alias(f"greatest_{old}") for old in COMPARED.values()),
         )
     )
-    pairs = [(new, f"{end}_{old}") for new, old in COMPARED.items() for end in ("least", "greatest")]
+    ends = ("least", "greatest")
+    pairs = [(new, f"{end}_{old}") for new, old in COMPARED.items() for end in ends]
     joined = join_left(feed_addresses(slots, rules), bounds, ["addref"])
     return filter_changed(joined, pairs, Mode.SQL).select(*UPDATE_FIELDS)
 

@@ -113,7 +113,8 @@ def run_host_match(
     code_page: str = EBCDIC,
 ) -> DataFrame:
     """Reconcile a slot file with positional master lines and write ``update_file`` for the host."""
-    slots = scan_binary_records(spark, slot_file, SLOT_RECORD, code_page).withColumn("slot", F.lit(1))
+    records = scan_binary_records(spark, slot_file, SLOT_RECORD, code_page)
+    slots = records.withColumn("slot", F.lit(1))
     master = split_lines(read_address_lines(spark, lines_path, text_file), ADDRESS_LINE)
     matched = match_addresses(kept_slots(slots, rules), kept_master(master))
     return _publish(only_updates(matched).select(*UPDATE_FIELDS), output, code_page)

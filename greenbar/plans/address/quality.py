@@ -122,8 +122,8 @@ def state_outliers(master: DataFrame) -> DataFrame:
     leaders = dedup_keep_last(tallies, ["zip"], ["n_usual"], F.sum("n_usual").alias("n_addresses"))
     majorities = leaders.where(F.col("n_usual") * 2 > F.col("n_addresses"))
     usual = majorities.withColumnRenamed("statex", "usual_statex")
-    judged = join_lookup(addresses, usual, ["zip"], "inner")
-    return judged.where(F.col("statex") != F.col("usual_statex"))
+    compared = join_lookup(addresses, usual, ["zip"], "inner")
+    return compared.where(F.col("statex") != F.col("usual_statex"))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -176,5 +176,6 @@ def spelling_fixes(party: DataFrame, master: DataFrame, max_edits: int = 2) -> D
     )
     ranked = near.withColumn("rarity", -F.col("n_master"))
     best = dedup_keep_first(ranked, sought, ["rarity", "distance", "suggested_town"])
-    fixes = join_lookup(towns, best, sought, "inner").where(F.col("town") != F.col("suggested_town"))
+    suggested = join_lookup(towns, best, sought, "inner")
+    fixes = suggested.where(F.col("town") != F.col("suggested_town"))
     return fixes.select("postcode", "town", "suggested_town", "distance", "n_slots", "n_master")

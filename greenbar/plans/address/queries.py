@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenbar.operators.ordering import first_n
 from greenbar.plans import DEFAULT_RUN_DATE
-from greenbar.plans.address import controls, history, legacy, quality, slots, volumes
+from greenbar.plans.address import controls, history, legacy, parity, quality, slots, volumes
 from greenbar.plans.address.converted import run_converted_address_job
 from greenbar.plans.address.master import run_master_upsert
 from greenbar.plans.address.report import run_update_report
@@ -64,7 +64,12 @@ def address_updates_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_rule_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the legacy and the converted job agree, reference by reference."""
-    return controls.rule_parity(*_tables(spark, data_dir))
+    return parity.rule_parity(*_tables(spark, data_dir))
+
+
+def address_parity_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which difference between the two rule sets lies behind each update that only one makes."""
+    return parity.parity_causes(*_tables(spark, data_dir))
 
 
 def address_stage_previews(spark: SparkSession, data_dir: str) -> DataFrame:

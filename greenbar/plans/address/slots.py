@@ -14,7 +14,12 @@ from greenbar.plans.address.rules import SLOT_LINE, SLOT_RECORD
 from greenbar.plans.host.convert import read_party_records
 from greenbar.plans.host.layouts import PARTY_RECORD
 from greenbar.sources.parquet import sink_parquet
-from greenbar.sources.records import decode_records, short_records, sink_fixed_records, whole_records
+from greenbar.sources.records import (
+    decode_records,
+    short_records,
+    sink_fixed_records,
+    whole_records,
+)
 from greenbar.sources.tables import N_SLOTS, PARTY_WIDE, SLOT_FIELDS, SLOT_TEXT
 from greenbar.sources.text import sink_padded_text
 from greenbar.workspace import materialize, side_by_side

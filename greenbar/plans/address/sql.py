@@ -38,17 +38,18 @@ eligible AS (
 kept AS (
     SELECT * FROM eligible
     QUALIFY row_number() OVER (PARTITION BY addref ORDER BY rec_no, slot) = 1),
-judged AS (
+matched AS (
     SELECT k.*, m.custno AS master_custno, city, zip, statex, m.country AS master_country,
            CASE WHEN m.addref IS NULL THEN 'new'
                 WHEN (town, postcode, state_code, k.country) = (city, zip, statex, m.country)
                 THEN 'unchanged' ELSE 'changed' END AS outcome
     FROM kept k LEFT JOIN master m ON k.addref = m.addref),
-updates AS (SELECT * FROM judged WHERE outcome <> 'unchanged')"""
+updates AS (SELECT * FROM matched WHERE outcome <> 'unchanged')"""
 
 LEGACY_STAGES = f"""
 slots AS (
-    SELECT rec_no, load_date, captured_at, slot, {cleaned("custno", "town", "postcode", "state_id")},
+    SELECT rec_no, load_date, captured_at, slot,
+           {cleaned("custno", "town", "postcode", "state_id")},
            coalesce({zero_filled("addref")}, '') AS addref
     FROM ({ALL_SLOTS})),
 master AS ({_first_per_reference("address_master")}),
@@ -99,9 +100,9 @@ LEGACY_UPDATES = f"WITH {LEGACY_STAGES} {_UPDATE_RECORDS}"
 
 HOST_UPDATES = f"""
 WITH slots AS (
-    SELECT rec_no, slot, {line_field(1, 11, "line")} AS custno, {line_field(12, 30, "line")} AS town,
-           {line_field(43, 5, "line")} AS postcode, {line_field(48, 2, "line")} AS state_id,
-           {line_field(50, 11, "line")} AS addref
+    SELECT rec_no, slot, {line_field(1, 11, "line")} AS custno,
+           {line_field(12, 30, "line")} AS town, {line_field(43, 5, "line")} AS postcode,
+           {line_field(48, 2, "line")} AS state_id, {line_field(50, 11, "line")} AS addref
     FROM ({LEGACY_SLOT_FILE})),
 master AS ({_first_per_reference(f"({SPLIT_ADDRESS_LINES})")}),
 {_MATCHING}
@@ -142,6 +143,29 @@ SELECT coalesce(l.addref, c.addref) AS addref,
 FROM ({LEGACY_UPDATES}) l FULL JOIN converted c ON l.addref = c.addref GROUP BY 1
 """
 
+PARITY_CAUSES = f"""
+WITH {LEGACY_STAGES},
+converted AS (
+    SELECT {zero_filled("addref")} AS addref, {cleaned("custno", "town", "state_code", "postcode")}
+    FROM ({CONVERTED_UPDATES}))
+SELECT addref, 'sql' AS only_in,
+       CASE WHEN k.addref IS NULL OR c.custno = '' THEN 'blank_slot'
+            WHEN (c.custno, c.town, c.state_code, c.postcode)
+                 = (k.custno, k.town, k.state_code, k.postcode) THEN 'padding_or_repeated_master'
+            ELSE 'other_slot' END AS cause,
+       count(*) AS n_rows
+FROM converted c ANTI JOIN updates USING (addref, custno, town, state_code, postcode)
+LEFT JOIN kept k USING (addref) GROUP BY ALL
+UNION ALL
+SELECT addref, 'legacy',
+       CASE WHEN outcome = 'new' THEN 'not_in_master'
+            WHEN nullif(town, '') <> nullif(city, '') OR nullif(postcode, '') <> nullif(zip, '')
+                 OR nullif(state_code, '') <> nullif(statex, '')
+                 OR country <> nullif(master_country, '') THEN 'unmatched_code'
+            ELSE 'missing_value' END, 1
+FROM updates ANTI JOIN converted USING (addref, custno, town, state_code, postcode)
+"""
+
 STAGE_PREVIEWS = f"""
 WITH {LEGACY_STAGES}
 SELECT stage, row_number() OVER (PARTITION BY stage ORDER BY addref)::INT AS pos, * EXCLUDE stage
@@ -156,35 +180,37 @@ KEY_OUTCOMES = f"""
 WITH {LEGACY_STAGES}
 SELECT addref, true AS in_feed, outcome <> 'new' AS in_master, custno AS feed_custno, town,
        master_custno, city, outcome
-FROM judged
+FROM matched
 UNION ALL
 SELECT addref, false, true, NULL, NULL, custno, city, 'master_only'
 FROM master ANTI JOIN kept USING (addref)
 """
 
-_SLOT_CLASSES = ("unused", "no_state", "excluded", "repeated", "new", "changed", "unchanged")
-_CLASS_COUNTS = ", ".join(f"count(*) FILTER (fate = '{fate}') AS n_{fate}" for fate in _SLOT_CLASSES)
+_FATES = ("unused", "no_state", "excluded", "repeated", "new", "changed", "unchanged")
+_FATE_COUNTS = ", ".join(f"count(*) FILTER (fate = '{fate}') AS n_{fate}" for fate in _FATES)
 
 CONTROL_TOTALS = f"""
 WITH {LEGACY_STAGES}
-SELECT load_date, count(DISTINCT rec_no) AS n_records, {_CLASS_COUNTS}
+SELECT load_date, count(DISTINCT rec_no) AS n_records, {_FATE_COUNTS}
 FROM (
     SELECT s.load_date, rec_no,
            CASE WHEN s.custno = '' THEN 'unused' WHEN s.state_id = '' THEN 'no_state'
-                WHEN s.state_id = '17' THEN 'excluded' ELSE coalesce(outcome, 'repeated') END AS fate
-    FROM slots s LEFT JOIN judged USING (rec_no, slot))
+                WHEN s.state_id = '17' THEN 'excluded'
+                ELSE coalesce(outcome, 'repeated') END AS fate
+    FROM slots s LEFT JOIN matched USING (rec_no, slot))
 GROUP BY load_date
 """
 
 UPDATE_RATES = f"""
 WITH {LEGACY_STAGES}
 SELECT grain, state_code, postcode, count(*) AS n_addresses,
-       count(*) FILTER (outcome = 'new') AS n_new, count(*) FILTER (outcome = 'changed') AS n_changed,
+       count(*) FILTER (outcome = 'new') AS n_new,
+       count(*) FILTER (outcome = 'changed') AS n_changed,
        (n_new + n_changed) / n_addresses AS update_rate
 FROM (
-    SELECT 'postcode' AS grain, state_code, postcode, outcome FROM judged
-    UNION ALL SELECT 'state', state_code, NULL, outcome FROM judged
-    UNION ALL SELECT 'all', NULL, NULL, outcome FROM judged)
+    SELECT 'postcode' AS grain, state_code, postcode, outcome FROM matched
+    UNION ALL SELECT 'state', state_code, NULL, outcome FROM matched
+    UNION ALL SELECT 'all', NULL, NULL, outcome FROM matched)
 GROUP BY grain, state_code, postcode
 """
 
@@ -199,7 +225,8 @@ SELECT addref, field_name, old_value, new_value,
 FROM (
     SELECT addref, outcome, unnest(['town', 'postcode', 'state_code', 'country']) AS field_name,
            unnest([city, zip, statex, master_country]) AS old_value,
-           unnest([town, postcode, state_code, country]) AS new_value, unnest([25, 5, 3, 10]) AS width
+           unnest([town, postcode, state_code, country]) AS new_value,
+           unnest([25, 5, 3, 10]) AS width
     FROM updates)
 WHERE old_value IS DISTINCT FROM new_value
 """
@@ -235,9 +262,10 @@ FROM placed WHERE height = 2
 
 UPSERTED_MASTER = f"""
 WITH {LEGACY_STAGES}
-SELECT addref, coalesce(m.custno, {_stored("u.custno", 11)}) AS custno, {_stored("town", 25)} AS city,
-       state_code AS statex, coalesce(stateid, '') AS stateid, {_stored("postcode", 5)} AS zip,
-       coalesce(zip2, '') AS zip2, u.country, if(outcome = 'new', 'inserted', 'updated') AS outcome
+SELECT addref, coalesce(m.custno, {_stored("u.custno", 11)}) AS custno,
+       {_stored("town", 25)} AS city, state_code AS statex, coalesce(stateid, '') AS stateid,
+       {_stored("postcode", 5)} AS zip, coalesce(zip2, '') AS zip2, u.country,
+       if(outcome = 'new', 'inserted', 'updated') AS outcome
 FROM updates u LEFT JOIN master m USING (addref)
 UNION ALL
 SELECT addref, custno, city, statex, stateid, zip, zip2, country, 'kept'
@@ -364,7 +392,8 @@ towns AS (
     SELECT postcode, town, count(*) AS n_slots FROM slots
     WHERE '' NOT IN (custno, postcode, town) GROUP BY ALL),
 spellings AS (
-    SELECT {clean("zip")} AS postcode, {upper(clean("city"))} AS suggested_town, count(*) AS n_master
+    SELECT {clean("zip")} AS postcode, {upper(clean("city"))} AS suggested_town,
+           count(*) AS n_master
     FROM address_master WHERE suggested_town <> '' GROUP BY ALL)
 SELECT postcode, town, suggested_town, {edits(upper("town"), "suggested_town")} AS distance,
        n_slots, n_master

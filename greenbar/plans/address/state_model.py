@@ -23,8 +23,9 @@ from greenbar.workspace import materialize
 
 # How much each clue counts. The last is the same for all addresses and only settles ties.
 CLUE_WEIGHTS = {"postcode": 1.0, "district": 1.0, "town": 1.0, "anywhere": 0.001}
-# A clue's shares are computed as if it had been seen this often more, without a state.
-DAMPING = 1.0
+# A clue's shares are computed as if it had been seen this often more, without a state. At 2, the
+# town and postcode of a single wrong master row cannot outvote their district.
+DAMPING = 2.0
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 from greenbar.plans.sql import pad
 
-FIRST_LINE = f"""concat_ws('  ', {pad("brnbr", 7, "lpad")}, {pad("brabbrv", 3)}, {pad("brname", 20)},
-    {pad("addr1", 35)}, {pad("phone", 11)}, {pad("brstcode", 3, "lpad")})"""
+FIRST_LINE = f"""concat_ws('  ', {pad("brnbr", 7, "lpad")}, {pad("brabbrv", 3)},
+    {pad("brname", 20)}, {pad("addr1", 35)}, {pad("phone", 11)}, {pad("brstcode", 3, "lpad")})"""
 
 LISTING_LINES = f"""
 SELECT 3 * branch_no - unnest([2, 1, 0]) AS line_no,

@@ -18,7 +18,8 @@ WHERE trim(custno, ' ') <> '' GROUP BY 1
 DUPLICATE_CUSTOMERS = f"""
 WITH customers AS MATERIALIZED (
     SELECT custno, zip,
-           list_distinct(list_transform(range(1, length(name) - 1), lambda i: name[i:i + 2])) AS grams
+           list_distinct(list_transform(range(1, length(name) - 1), lambda i: name[i:i + 2]))
+           AS grams
     FROM (SELECT {line_field(1, 11)} AS custno, {line_field(274, 5)} AS zip,
                  {normal("raw_line[25:64]")} AS name
           FROM address_lines QUALIFY row_number() OVER (PARTITION BY custno ORDER BY rec_no) = 1)

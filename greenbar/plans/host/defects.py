@@ -64,4 +64,4 @@ def _damaged(
     too_short = F.array(_defect("short_record", length.cast("string")))
     defects = F.when(length < least_length, too_short).otherwise(F.array_compact(F.array(*checks)))
     damaged = records.where((length < least_length) | F.coalesce(*checks).isNotNull())
-    return damaged.select(F.lit(source).alias("source_table"), "rec_no", raw, defects.alias("defects"))
+    return damaged.withColumns({"source_table": F.lit(source), "defects": defects})

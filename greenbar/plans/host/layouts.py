@@ -3,7 +3,7 @@
 from greenbar.functions.layout import Field, Layout
 from greenbar.sources.tables import N_SLOTS
 
-# A party record has a 621-byte section per customer slot, and the five address references at its end.
+# A party record has a 621-byte section per customer slot, and ends in the five address references.
 _SLOT_BYTES = 621
 PARTY_RECORD = Layout(
     *(

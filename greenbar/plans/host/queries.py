@@ -22,5 +22,5 @@ def address_lines_convert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_record_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every short record, invalid packed field and non-numeric key in the two raw files."""
-    output = run_folder(spark, "defect_check")
-    return run_defect_check(spark, PARTY_RECORDS.path(data_dir), ADDRESS_LINES.path(data_dir), output)
+    inputs = PARTY_RECORDS.path(data_dir), ADDRESS_LINES.path(data_dir)
+    return run_defect_check(spark, *inputs, run_folder(spark, "defect_check"))

@@ -111,7 +111,9 @@ def reset_prompts(table: PartitionedTable, batch_date: date) -> None:
     table.update(batch_date.month, lambda phones: phones.withColumn("promptno", counter))
 
 
-def run_prompt_reset(spark: SparkSession, phones_path: str, output: str, run_date: date) -> DataFrame:
+def run_prompt_reset(
+    spark: SparkSession, phones_path: str, output: str, run_date: date
+) -> DataFrame:
     """Apply a run's counter reset to the table ``stored_phones`` and return that table.
 
     The first run loads the table from ``phones_path``; later runs go on from what is stored.

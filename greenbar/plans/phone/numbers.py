@@ -58,7 +58,8 @@ def number_chains(phones: DataFrame) -> DataFrame:
 
 def age_percentiles(phones: DataFrame, as_of: date) -> DataFrame:
     """Estimate percentiles of the records' age in days, per phone type and update channel."""
-    aged = phones.withColumn("age", F.datediff(F.lit(as_of), update_date())).where(F.col("age") >= 0)
+    age = F.datediff(F.lit(as_of), update_date())
+    aged = phones.withColumn("age", age).where(F.col("age") >= 0)
     ages = F.percentile_approx("age", list(AGE_PERCENTILES.values()), AGE_ACCURACY)
     return aged.groupBy("phonetype", "updsource").agg(
         F.count("*").alias("n_records"),

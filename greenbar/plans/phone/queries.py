@@ -16,8 +16,8 @@ def phone_anniversary(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Records whose last update has its anniversary on the batch date, with the counter reset."""
-    output = run_folder(spark, "anniversary_extract")
-    return anniversary.run_anniversary_extract(spark, PHONE_RECORDS.path(data_dir), output, run_date)
+    phones, output = PHONE_RECORDS.path(data_dir), run_folder(spark, "anniversary_extract")
+    return anniversary.run_anniversary_extract(spark, phones, output, run_date)
 
 
 def phone_anniversary_preview(
@@ -32,7 +32,7 @@ def phone_anniversary_catch_up(
 ) -> DataFrame:
     """The extracts of the last ``n_days`` batch dates, as needed after an outage."""
     first, last = run_date - timedelta(days=n_days), batch_date_of(run_date)
-    output = run_folder(spark, "anniversary_catch_up")
+    output = run_folder(spark, "catch_up")
     return anniversary.run_catch_up(spark, PHONE_RECORDS.path(data_dir), output, first, last)
 
 

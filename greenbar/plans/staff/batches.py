@@ -44,7 +44,9 @@ def stored_batch_counts(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def exception_delta(not_found: DataFrame, matched: DataFrame, earlier: date, later: date) -> DataFrame:
+def exception_delta(
+    not_found: DataFrame, matched: DataFrame, earlier: date, later: date
+) -> DataFrame:
     """Say of each exception in two batches whether it is 'new', still 'open' or 'cleared'."""
     listed = in_batches(union_aligned(not_found, name_discrepancies(matched)), earlier, later)
     status = (

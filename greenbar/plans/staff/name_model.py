@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenbar.functions.names import plain_name
@@ -52,7 +52,10 @@ def with_features(pairs: DataFrame) -> DataFrame:
     plain = pairs.withColumns({"_a": plain_name("hrname"), "_b": plain_name("custname")})
     words = plain.withColumns({"_words_a": F.split("_a", " "), "_words_b": F.split("_b", " ")})
     gaps = words.withColumns(
-        {"_gaps_a": _word_gaps("_words_a", "_words_b"), "_gaps_b": _word_gaps("_words_b", "_words_a")}
+        {
+            "_gaps_a": _word_gaps("_words_a", "_words_b"),
+            "_gaps_b": _word_gaps("_words_b", "_words_a"),
+        }
     )
     worst = F.array_max("_gaps_a"), F.array_max("_gaps_b")
     features = F.array(
@@ -67,11 +70,9 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 def train_name_model(reviews: DataFrame) -> NameModel:
     """Fit the model to the decided verdicts among ``reviews``."""
-    decided = reviews.dropna(subset=list(NAMES)).where(F.col("same_person").isin(0, 1))
-    verdicts = with_features(group_totals(decided, [*NAMES, "same_person"], "weight"))
-    examples = materialize(
-        verdicts.select(array_to_vector(F.col("features")).alias("features"), "same_person", "weight")
-    )
+    verdicts = with_features(group_totals(_decided(reviews), [*NAMES, "same_person"], "weight"))
+    vector = array_to_vector(F.col("features")).alias("features")
+    examples = materialize(verdicts.select(vector, "same_person", "weight"))
     if not examples.agg(F.min("same_person") < F.max("same_person")).first()[0]:
         return UNTRAINED
     fitted = GeneralizedLinearRegression(
@@ -87,6 +88,34 @@ def scored_name_pairs(reviews: DataFrame, matched: DataFrame) -> DataFrame:
     return model.score(union_all(held_out, name_discrepancies(matched).select(*NAMES)).distinct())
 
 
+def clearing_thresholds(reviews: DataFrame, n_steps: int = 20) -> DataFrame:
+    """Show on the held-out verdicts what clearing all pairs from some score upwards would do.
+
+    Per ``threshold``: how many pairs no clerk would have to see, and how many of these the clerks
+    found to be different people. The windows have a row per step.
+    """
+    model = train_name_model(reviews.where(~is_held_out()))
+    step = F.least(F.floor(F.col("score") * n_steps), F.lit(n_steps - 1))
+    bands = (
+        model.score(_decided(reviews.where(is_held_out())))
+        .groupBy((step / n_steps).alias("threshold"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("same_person") == 0).alias("n_different"))
+    )
+    from_the_top = Window.orderBy(F.desc("threshold"))
+    n_cleared, n_wrong = F.sum("n").over(from_the_top), F.sum("n_different").over(from_the_top)
+    return bands.select(
+        "threshold",
+        n_cleared.alias("n_cleared"),
+        n_wrong.alias("n_wrongly_cleared"),
+        (n_cleared / F.sum("n").over(Window.partitionBy())).alias("share_cleared"),
+        (n_wrong / n_cleared).alias("error_rate"),
+    )
+
+
+def _decided(reviews: DataFrame) -> DataFrame:
+    return reviews.dropna(subset=list(NAMES)).where(F.col("same_person").isin(0, 1))
+
+
 def _edit_share(a: Column, b: Column) -> Column:
     return F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b), F.lit(1))
 

@@ -5,11 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from greenbar.functions.dates import batch_date_of
-from greenbar.operators.report import report_page_headers
 from greenbar.plans import DEFAULT_RUN_DATE
 from greenbar.plans.staff import batches, follow_up, report
 from greenbar.plans.staff.exceptions import feed_paths, in_report_order, read_exceptions
-from greenbar.plans.staff.name_model import scored_name_pairs
+from greenbar.plans.staff.name_model import clearing_thresholds, scored_name_pairs
 from greenbar.sources.tables import (
     ADDRESS_LINES,
     NAME_REVIEWS,
@@ -63,16 +62,15 @@ def staff_report_page_headers(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The six header lines of every page of the report."""
-    reasons = staff_report_index(spark, data_dir, run_date)
-    return report_page_headers(reasons, report.STAFF_REPORT, run_date)
+    return report.page_headers(read_exceptions(spark, *feed_paths(data_dir), run_date), run_date)
 
 
 def staff_batches_publish(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The counts per stored batch, after storing both feeds and delivering the run's batch again."""
+    """The counts per batch, after storing both feeds and delivering the run's batch again."""
     not_found, matched, _ = feed_paths(data_dir)
-    output = run_folder(spark, "staff_batches")
+    output = run_folder(spark, "batch_delivery")
     batches.run_batch_delivery(spark, not_found, matched, output)
     return batches.run_batch_delivery(spark, not_found, matched, output, batch_date_of(run_date))
 
@@ -114,7 +112,13 @@ def staff_tag_error_accounts(
 
 def name_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely two differing names mean one person, as learnt from the clerks' verdicts."""
-    return scored_name_pairs(NAME_REVIEWS.load(spark, data_dir), STAFF_MATCHED.load(spark, data_dir))
+    reviews, matched = NAME_REVIEWS.load(spark, data_dir), STAFF_MATCHED.load(spark, data_dir)
+    return scored_name_pairs(reviews, matched)
+
+
+def name_model_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out discrepancies each score threshold would clear, and how many wrongly."""
+    return clearing_thresholds(NAME_REVIEWS.load(spark, data_dir))
 
 
 def _dated_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

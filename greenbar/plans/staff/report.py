@@ -11,7 +11,12 @@ from greenbar.functions.layout import Field, Layout
 from greenbar.functions.text import trim_equals
 from greenbar.operators.grouping import group_totals
 from greenbar.operators.pagination import Pagination, page_ranges, paginate
-from greenbar.operators.report import ReportTemplate, report_empty_notice, report_lines
+from greenbar.operators.report import (
+    ReportTemplate,
+    report_empty_notice,
+    report_lines,
+    report_page_headers,
+)
 from greenbar.plans.staff.exceptions import NAME_DISCREPANCY, ORDER_IN_REASON, read_exceptions
 from greenbar.sources.tables import STAFF_NOT_FOUND
 from greenbar.sources.text import report_path, sink_report, sink_unit_reports
@@ -57,9 +62,20 @@ def paginate_exceptions(exceptions: DataFrame, report_by: Sequence[str] = ()) ->
     return paginate(exceptions, ["remarks"], ORDER_IN_REASON, _height(), report_by=report_by)
 
 
-def reason_pages(exceptions: DataFrame) -> DataFrame:
+def reason_pages(exceptions: DataFrame, report_by: Sequence[str] = ()) -> DataFrame:
     """Return each reason's total and page range, without sorting the exceptions themselves."""
-    return page_ranges(group_totals(exceptions, ["remarks"]), ["remarks"], _height())
+    totals = group_totals(exceptions, [*report_by, "remarks"])
+    return page_ranges(totals, ["remarks"], _height(), report_by=report_by)
+
+
+def page_headers(
+    exceptions: DataFrame, run_date: date, template: ReportTemplate = STAFF_REPORT
+) -> DataFrame:
+    """Return the header lines of all pages. Without exceptions there is the notice's one page."""
+    pages = reason_pages(exceptions).agg(
+        F.lit(1).alias("first_page"), F.coalesce(F.max("last_page"), F.lit(1)).alias("last_page")
+    )
+    return report_page_headers(pages, template, run_date)
 
 
 def exception_report(
@@ -122,7 +138,8 @@ def run_empty_notices(
     template: ReportTemplate = STAFF_REPORT,
 ) -> DataFrame:
     """Write a notice per unit without exceptions, each in a folder of ``notices_<batch date>``."""
-    lines = materialize(empty_notices(STAFF_NOT_FOUND.read(spark, not_found_path), run_date, template))
+    not_found = STAFF_NOT_FOUND.read(spark, not_found_path)
+    lines = materialize(empty_notices(not_found, run_date, template))
     path = report_path(output, "notices", batch_date_of(run_date))
     sink_unit_reports(lines, path, "orgid", ["line_no"])
     return lines

@@ -11,7 +11,8 @@ SHOWS_BOTH_NAMES = r"coalesce(regexp_full_match(remarks, '\s*004 NAME DISCREPANC
 _DATED_EXCEPTIONS = """
 SELECT * FROM staff_not_found
 UNION BY NAME
-SELECT *, rpad('004 NAME DISCREPANCY', 25, ' ') AS remarks FROM staff_matched WHERE hrname <> custname
+SELECT *, rpad('004 NAME DISCREPANCY', 25, ' ') AS remarks
+FROM staff_matched WHERE hrname <> custname
 """
 
 ALL_EXCEPTIONS = f"""
@@ -28,7 +29,8 @@ FROM ({ALL_EXCEPTIONS}) WHERE batch_date = {BATCH_DATE}
 
 _WIDTHS = (10, 16, 41, 26, 12, 9, 20)
 _DETAIL_FIELDS = ("staffid", "alias", "hrname", "remarks", "custno", "acctcode", "acctnoc")
-_CAPTIONS = ("STAFFID", "ALIAS", "HR NAME / CUSTOMER NAME", "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC")
+_NAME_CAPTION = "HR NAME / CUSTOMER NAME"
+_CAPTIONS = ("STAFFID", "ALIAS", _NAME_CAPTION, "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC")
 _RULES = ["=" * length for length in (9, 15, 40, 25, 11, 8, 20)]
 
 _HEADER = f"""[
@@ -134,7 +136,8 @@ SELECT hrname, custname, n_rows, {edits("a", "b")} AS distance,
        CASE WHEN distance = 0 THEN 'format'
             WHEN list_sort(string_split(a, ' ')) = list_sort(string_split(b, ' ')) THEN 'word_order'
             WHEN distance <= 2 THEN 'spelling' ELSE 'other' END AS grade
-FROM (SELECT hrname, custname, {normal("hrname")} AS a, {normal("custname")} AS b, count(*) AS n_rows
+FROM (SELECT hrname, custname, {normal("hrname")} AS a, {normal("custname")} AS b,
+             count(*) AS n_rows
       FROM staff_matched WHERE hrname <> custname GROUP BY ALL)
 """
 
@@ -149,8 +152,8 @@ near AS MATERIALIZED (
     SELECT * FROM staff JOIN customers ON abs(length(sought) - length(custname)) <= 2
     WHERE '' NOT IN (sought, custno, custname) AND levenshtein(sought, custname) <= 8)
 SELECT staffid, hrname,
-       row_number() OVER (PARTITION BY staffid, hrname ORDER BY distance, custno)::INT AS candidate_no,
-       custno, custname, distance
+       row_number() OVER (PARTITION BY staffid, hrname ORDER BY distance, custno)::INT
+       AS candidate_no, custno, custname, distance
 FROM (SELECT *, {edits("sought", "custname")} AS distance FROM near)
 WHERE distance <= 2 QUALIFY candidate_no <= 3
 """

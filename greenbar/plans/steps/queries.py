@@ -229,8 +229,16 @@ def exception_detail_lines(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The report's detail and continuation lines."""
-    rows = placed_exceptions(spark, data_dir, run_date)
-    return report.report_detail_lines(rows, staff_report.STAFF_REPORT, staff_report.shows_both_names())
+    rows, continued = placed_exceptions(spark, data_dir, run_date), staff_report.shows_both_names()
+    return report.report_detail_lines(rows, staff_report.STAFF_REPORT, continued)
+
+
+def unit_page_headers(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The page headers of each organisation unit's report."""
+    reasons = staff_report.reason_pages(_exceptions(spark, data_dir, run_date), ["orgid"])
+    return report.report_page_headers(reasons, staff_report.STAFF_REPORT, run_date, ["orgid"])
 
 
 def reason_footers(
@@ -259,7 +267,8 @@ def sorted_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def padded_branch_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's number aligned right and its name aligned left, neither cut."""
     return tables.BRANCHES.load(spark, data_dir).select(
-        text.pad_text("brnbr", 7, "right").alias("brnbr"), text.pad_text("brname", 20).alias("brname")
+        text.pad_text("brnbr", 7, "right").alias("brnbr"),
+        text.pad_text("brname", 20).alias("brname"),
     )
 
 

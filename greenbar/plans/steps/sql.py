@@ -50,7 +50,7 @@ FROM address_master
 
 FEED_WITH_FIRST_MASTER_ROW = f"""
 WITH {address.LEGACY_STAGES}
-SELECT addref, town, true AS in_left, city, outcome <> 'new' AS in_right FROM judged
+SELECT addref, town, true AS in_left, city, outcome <> 'new' AS in_right FROM matched
 """
 
 FEED_WITH_ALL_MASTER_ROWS = f"""
@@ -92,7 +92,8 @@ FROM (FROM staff_not_found UNION ALL BY NAME FROM staff_matched)
 """
 
 FLAGGED_NAME_DISCREPANCIES = """
-SELECT *, rpad('004 NAME DISCREPANCY', 25, ' ') AS remarks FROM staff_matched WHERE hrname <> custname
+SELECT *, rpad('004 NAME DISCREPANCY', 25, ' ') AS remarks
+FROM staff_matched WHERE hrname <> custname
 """
 
 FAILED_TAG_REMOVALS = """
@@ -104,7 +105,8 @@ FROM tag_errors
 EXCEPTIONS_OF_ALL_BATCHES = f"SELECT batch_date, {staff.COLUMNS} FROM ({staff.ALL_EXCEPTIONS})"
 
 TWO_LINE_REMARKS = f"""
-SELECT batch_date, staffid, remarks, {staff.SHOWS_BOTH_NAMES} AS has_second_line FROM staff_not_found
+SELECT batch_date, staffid, remarks, {staff.SHOWS_BOTH_NAMES} AS has_second_line
+FROM staff_not_found
 """
 
 REASON_TOTALS = f"SELECT remarks, n_records FROM ({staff.REASON_PAGES})"
@@ -120,6 +122,10 @@ WITH {staff.WHOLE_REPORT_PARTS} SELECT page, line_no, {staff.COLUMNS} FROM place
 
 EXCEPTION_DETAIL_LINES = f"WITH {staff.WHOLE_REPORT_PARTS} SELECT page, line_no, line FROM details"
 
+UNIT_PAGE_HEADERS = f"""
+WITH {staff.report_parts("orgid")} SELECT unit AS orgid, page, line_no, line FROM headers
+"""
+
 REASON_FOOTERS = f"WITH {staff.WHOLE_REPORT_PARTS} SELECT page, line_no, line FROM footers"
 
 CLEARED_STAFF_NOTICES = f"""

@@ -17,7 +17,6 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
-    is_folder: bool
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,11 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """List a folder in name order, without what Spark hides. A file lists as itself."""
     files, location = _resolve(spark, path)
-    entries = (
-        Entry(item.getPath().getName(), item.getPath().toString(), item.getLen(), item.isDirectory())
-        for item in files.listStatus(location)
-    )
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    entries = []
+    for status in files.listStatus(location):
+        found = status.getPath()
+        if not (name := found.getName()).startswith(("_", ".")):
+            entries.append(Entry(name, found.toString(), status.getLen()))
+    return sorted(entries)
 
 
 @contextmanager

@@ -5,45 +5,50 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenbar.functions.host import EBCDIC, encode_text
 from greenbar.functions.layout import Layout
 from greenbar.functions.numbers import quotient
-from greenbar.operators.ordering import sort_rows
+from greenbar.operators.joins import broadcast_if_small
+from greenbar.operators.ordering import sort_rows, sum_before
 from greenbar.operators.reshape import expand_range
 from greenbar.sources.files import list_entries, publishing
 from greenbar.sources.text import sink_lines
 
-READ_BYTES = 16 << 20
+# The most that a task holds of a file at a time, and the size of the part files written here.
+STRETCH_BYTES = 64 << 20
 
 
 def scan_raw_records(
-    spark: SparkSession, path: str, record_length: int, read_bytes: int = READ_BYTES
+    spark: SparkSession, path: str, record_length: int, stretch_bytes: int = STRETCH_BYTES
 ) -> DataFrame:
     """Read a flat file, or a folder's files in name order, as ``rec_no`` and ``raw_record``.
 
-    A record's number follows from its offset, so files of any size are read once, in parallel
-    stretches of about ``read_bytes``. A file that ends early gives a short last record.
+    A record's number follows from its offset, so files of any size are read once and in parallel.
+    A file that ends early gives a short last record.
     """
-    per_read = max(1, read_bytes // record_length)
-
-    def read_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in (row for batch in batches for row in batch.to_pylist()):
-            skipped = stretch["number"] * per_read
-            files, name = FileSystem.from_uri(stretch["uri"])
-            with files.open_input_file(name) as file:
-                data = file.read_at(per_read * record_length, skipped * record_length)
-            records = [data[at : at + record_length] for at in range(0, len(data), record_length)]
-            first = stretch["first_rec_no"] + skipped
-            numbers = pa.array(range(first, first + len(records)), pa.int64())
-            yield pa.record_batch({"rec_no": numbers, "raw_record": pa.array(records, pa.binary())})
-
-    listing = _list_record_files(spark, path, record_length)
-    last = quotient(F.col("n_records") - 1, per_read)
-    stretches = expand_range(listing, F.lit(0), last, "number", step=1)
-    return stretches.mapInArrow(read_stretches, "rec_no bigint, raw_record binary")
+    entries = list_entries(spark, path)
+    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    # The window has a row per file, for which Spark opens none.
+    n_records = quotient(F.col("length") + (record_length - 1), record_length)
+    n_before = sum_before(n_records, Window.orderBy("path")).alias("n_before")
+    listing = files.select("path", "length", n_before)
+    if all(entry.size <= stretch_bytes for entry in entries):
+        listing_bytes = sum(len(entry.path) + 48 for entry in entries)
+        stretches = files.join(broadcast_if_small(listing, listing_bytes), "path")
+    else:
+        stretches = _read_stretches(listing, record_length, max(1, stretch_bytes // record_length))
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content), F.lit(record_length))
+        return F.transform(starts, lambda start: F.substr(content, start, F.lit(record_length)))
+
+    # As the argument of a lambda the content is fetched once, rather than once for each record.
+    records = F.transform(F.array("content"), cut)[0]
+    placed = stretches.select("n_before", F.posexplode(records).alias("place", "raw_record"))
+    return placed.selectExpr("n_before + place + 1 AS rec_no", "raw_record")
 
 
 def decode_records(records: DataFrame, layout: Layout, code_page: str = EBCDIC) -> DataFrame:
@@ -100,19 +105,24 @@ def sink_fixed_records(
     fields = encode_text(Layout(*layout.fields).fixed_line(), code_page)
     body = F.concat(fields, F.lit(blank * (layout.length - layout.end - 1)))
     with publishing(df.sparkSession, path) as staged:
-        rows.select(body.cast("string")).write.text(staged, lineSep=blank.decode("ascii"))
-
-
-def _list_record_files(spark: SparkSession, path: str, record_length: int) -> DataFrame:
-    """Return the ``uri``, ``first_rec_no`` and ``n_records`` of each file that is not empty."""
-    rows, first_rec_no = [], 1
-    for entry in list_entries(spark, path):
-        if entry.is_folder:
-            raise ValueError(f"Expected only record files, but {entry.path} is a folder")
-        n_records = -(-entry.size // record_length)
-        if n_records:
-            uri = quote(entry.path.replace("s3a://", "s3://", 1), safe=":/@")
-            rows.append({"uri": uri, "first_rec_no": first_rec_no, "n_records": n_records})
-        first_rec_no += n_records
-    schema = pa.schema({"uri": pa.string(), "first_rec_no": pa.int64(), "n_records": pa.int64()})
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+        writer = rows.select(body.cast("string")).write
+        writer.option("maxRecordsPerFile", STRETCH_BYTES // layout.length)
+        writer.text(staged, lineSep=blank.decode("ascii"))
+
+
+def _read_stretches(listing: DataFrame, record_length: int, n_records: int) -> DataFrame:
+    """Read files that are too large for Spark's whole-file reader, ``n_records`` at a time."""
+    n_bytes = n_records * record_length
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            uri = quote(stretch["path"].replace("s3a://", "s3://", 1), safe=":/@")
+            files, name = FileSystem.from_uri(uri)
+            with files.open_input_file(name) as file:
+                content = file.read_at(n_bytes, stretch["number"] * n_bytes)
+            n_before = stretch["n_before"] + stretch["number"] * n_records
+            yield pa.record_batch({"n_before": [n_before], "content": [content]})
+
+    last = quotient(F.col("length") - 1, n_bytes)
+    stretches = expand_range(listing, F.lit(0), last, "number", step=1)
+    return stretches.mapInArrow(read, "n_before bigint, content binary")

@@ -68,8 +68,8 @@ class Table:
         if "rec_no" in self.columns and "rec_no" not in map(str.lower, df.columns):
             df = with_source_order(df)
         stored = {name.lower() for name in df.columns}
-        present = {name: kind for name, kind in self.columns.items() if name in stored}
-        return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in present.items()))
+        present = ((name, kind) for name, kind in self.columns.items() if name in stored)
+        return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in present))
 
 
 def _text(*names: str) -> dict[str, str]:

@@ -73,7 +73,8 @@ def sink_unit_reports(
     keys = ["unit", *order_by]
     foldered = lines.select(_folder_name(F.col(unit)).alias("unit"), *order_by, "line")
     # The cost lies in the number of files rather than in their bytes, so all tasks are kept.
-    ordered = foldered.repartitionByRange(shuffle_partitions(lines), *keys).sortWithinPartitions(*keys)
+    ranges = foldered.repartitionByRange(shuffle_partitions(lines), *keys)
+    ordered = ranges.sortWithinPartitions(*keys)
     with publishing(lines.sparkSession, path) as staged:
         ordered.select("unit", "line").write.partitionBy("unit").text(staged)
 

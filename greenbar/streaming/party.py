@@ -35,7 +35,7 @@ def slot_extract_stream(
     max_files: int | None = None,
     code_page: str = EBCDIC,
 ) -> StreamJob:
-    """Append the used slots of raw party records to ``slots``, and short ones to ``short_records``."""
+    """Append the used slots of raw records to ``slots``, and short records to ``short_records``."""
     raw = arriving(spark, PARTY_RECORDS, party_path, max_files)
     decoded = decode_records(raw, PARTY_RECORD, code_page)
     path = f"{output}/slots"
@@ -48,9 +48,11 @@ def slot_extract_stream(
         finally:
             batch.unpersist()
 
-    schema = cleaned_slots(decoded).schema
+    def stored() -> DataFrame:
+        return scan_output(spark, path, cleaned_slots(decoded).schema).drop("batch_id")
+
     writer = with_progress(decoded.writeStream.foreachBatch(store), path)
-    return StreamJob(spark, [writer], lambda: scan_output(spark, path, schema).select(*schema.names))
+    return StreamJob(spark, [writer], stored)
 
 
 def address_updates_stream(
@@ -72,12 +74,12 @@ def address_updates_stream(
         sink_parquet(master, f"{output}/kept_master")
     master = scan_output(spark, f"{output}/kept_master", master.schema)
 
-    def judged(slots: DataFrame) -> DataFrame:
+    def compared(slots: DataFrame) -> DataFrame:
         return match_addresses(slots, master).select(*UPDATE_FIELDS, *SOURCE_ORDER, "outcome")
 
     firsts = kept_slots(cleaned_slots(arriving(spark, PARTY_WIDE, party_path, max_files)), rules)
-    table = KeyedTable(spark, f"{output}/address_updates", judged(firsts).schema, ["addref"])
-    writer = upserting(firsts, table, judged)
+    table = KeyedTable(spark, f"{output}/address_updates", compared(firsts).schema, ["addref"])
+    writer = upserting(firsts, table, compared)
     return StreamJob(spark, [writer], lambda: only_updates(table.read()).drop("outcome"))
 
 
@@ -90,7 +92,8 @@ def latest_address_stream(
 ) -> StreamJob:
     """Keep in ``latest_addresses`` each reference's most recently captured address."""
     party = arriving(spark, PARTY_WIDE, party_path, max_files)
-    slots = rules.eligible(cleaned_slots(party, ["rec_no", "captured_at"])).dropna(subset=["addref"])
+    keyed = cleaned_slots(party, ["rec_no", "captured_at"]).dropna(subset=["addref"])
+    slots = rules.eligible(keyed)
     n_slots = F.count("*").alias("n_slots")
     newest = dedup_keep_last(slots, ["addref"], ["captured_at", *SOURCE_ORDER], n_slots)
     latest = rules.completed(with_text_key(newest)).select(

@@ -57,7 +57,9 @@ class StreamJob:
         return self.result()
 
 
-def arriving(spark: SparkSession, table: Table, path: str, max_files: int | None = None) -> DataFrame:
+def arriving(
+    spark: SparkSession, table: Table, path: str, max_files: int | None = None
+) -> DataFrame:
     """Read the Parquet files that appear at ``path``, at most ``max_files`` to a micro-batch."""
     reader = spark.readStream.schema(table.schema)
     if max_files is not None:
@@ -101,7 +103,8 @@ def accumulating(steps: DataFrame, table: KeyedTable) -> DataStreamWriter:
     counters = [name for name in steps.columns if name not in table.keys]
 
     def new_totals(batch: DataFrame) -> DataFrame:
-        added = batch.groupBy(*table.keys).agg(*(F.sum(name).alias(f"_{name}") for name in counters))
+        sums = (F.sum(name).alias(f"_{name}") for name in counters)
+        added = batch.groupBy(*table.keys).agg(*sums)
         totals = {name: F.zeroifnull(name) + F.col(f"_{name}") for name in counters}
         return join_lookup(added, table.read(), table.keys).withColumns(totals)
 

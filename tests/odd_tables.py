@@ -38,6 +38,7 @@ TOWNS = [
 ]
 POSTCODES = [*BLANKS, *["10000"] * 8, "10000 ", "20000", "100001", "1"]
 STATE_IDS = [*BLANKS, "  ", *["01"] * 10, "01 ", "02", "16", "17", " 17", "1", "99", "011"]
+MASTER_STATES = [*[("JOH", "01")] * 5, ("KED", "02"), ("joh", " 01"), (None, None), ("", "17")]
 REFERENCES = [None, 0, -7, -(10**10), 10**11, -(2**63), *[1] * 30, *range(2, 60)]
 ODD_KEYS = [*BLANKS, "7", " 8 ", "-7", "+9", "1e1", "5\n", "٣", "X0000000002", "9" * 19]
 NAMES = [
@@ -116,7 +117,7 @@ def write_odd_tables(folder, seed=0):
         return pick(ODD_KEYS) if rng.random() < 0.2 else f"{pick(REFERENCES[1:]):011d}"
 
     def master_row():
-        state = pick([("JOH", "01")] * 5 + [("KED", "02"), ("joh", " 01"), (None, None), ("", "17")])
+        state = pick(MASTER_STATES)
         return {
             "custno": pick(CUSTOMERS),
             "addref": key(),
@@ -182,7 +183,8 @@ def write_odd_tables(folder, seed=0):
         return party_row(None, *slots(), load_date=day, captured_at=pick(CAPTURES))
 
     def verdict():
-        return {"hrname": pick(NAMES), "custname": pick(NAMES), "same_person": pick([None, 0, 1, 2])}
+        names = {"hrname": pick(NAMES), "custname": pick(NAMES)}
+        return names | {"same_person": pick([None, 0, 1, 2])}
 
     for table, make_row, n_rows in (
         (tables.PARTY_WIDE, party, 400),

@@ -65,7 +65,7 @@ def host_record(*slots, filler=b"\x40"):
     return bytes(record)
 
 
-def address_line(custno="", addref="", name="", house="", street="", city="", state="", postcode=""):
+def address_line(custno, addref, name="", house="", street="", city="", state="", postcode=""):
     """Build a line of the address file; ``state`` is the code followed by the id."""
     widths = (12, 12, 40, 164, 15, 25, 5, 9, 10)
     values = (custno, addref, name, house, street, city, state, postcode, "MALAYSIA")

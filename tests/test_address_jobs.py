@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from greenbar.plans.address import history, legacy, master, slots
+from greenbar.plans.address import history, legacy, master, parity, slots
 from greenbar.plans.address.converted import converted_updates, run_converted_address_job
 from greenbar.plans.address.report import run_update_report
 from greenbar.plans.address.rules import AddressRules
@@ -59,13 +59,19 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def updated_cases(spark):
+def case_tables(spark):
     party, known = [], []
-    for key, (feed_changes, master_changes, *_) in enumerate(CASES.values()):
-        party.append(party_row(key, *(slot(key, **changes) for changes in feed_changes)))
-        known += [master_row(9 * key + n, key, **changes) for n, changes in enumerate(master_changes)]
-    party, known = frame(spark, PARTY_WIDE.schema, party), frame(spark, ADDRESS_MASTER.schema, known)
-    results = legacy.address_updates(party, known), converted_updates(slots.stored_slots(party), known)
+    for key, (in_feed, in_master, *_) in enumerate(CASES.values()):
+        party.append(party_row(key, *(slot(key, **changes) for changes in in_feed)))
+        known += [master_row(9 * key + n, key, **changes) for n, changes in enumerate(in_master)]
+    return frame(spark, PARTY_WIDE.schema, party), frame(spark, ADDRESS_MASTER.schema, known)
+
+
+@pytest.fixture(scope="module")
+def updated_cases(case_tables):
+    party, known = case_tables
+    converted = converted_updates(slots.stored_slots(party), known)
+    results = legacy.address_updates(party, known), converted
     return [{list(CASES)[int(row.addref)] for row in result.collect()} for result in results]
 
 
@@ -74,6 +80,20 @@ def test_where_the_two_rule_sets_agree_and_part(updated_cases, case):
     assert tuple(case in updated for updated in updated_cases) == CASES[case][2:]
 
 
+def test_each_disagreement_is_traced_to_its_rule(case_tables):
+    causes = parity.parity_causes(*case_tables).collect()
+    assert {list(CASES)[int(row.addref)]: row.cause for row in causes} == {
+        "empty state": "blank_slot",
+        "customer of blanks": "blank_slot",
+        "unknown state": "missing_value",
+        "null in the master": "missing_value",
+        "reference not in the master": "not_in_master",
+        "second slot differs": "other_slot",
+        "second master row differs": "padding_or_repeated_master",
+        "trailing blanks differ": "padding_or_repeated_master",
+    }
+
+
 @pytest.fixture
 def inputs(tmp_path):
     party = [
@@ -105,7 +125,8 @@ def test_converted_job_writes_four_outputs_and_a_rerun_replaces_them(spark, inpu
     for _ in range(2):
         run_converted_address_job(spark, *inputs, str(output))
     assert visible(output) == ["slot_lines", "slots", "update_lines", "updates"]
-    assert file_lines(output / "update_lines") == [f"C1         42         {LONG_TOWN}JOH10000MALAYSIA  "]
+    uncut = f"C1         42         {LONG_TOWN}JOH10000MALAYSIA  "
+    assert file_lines(output / "update_lines") == [uncut]
     assert f"C1         {'ALDER':30}100000100000000001" in file_lines(output / "slot_lines")
     assert spark.read.parquet(str(output / "slots")).count() == 5
 
@@ -176,7 +197,8 @@ def test_host_job_restarts_at_its_second_step(spark, host_files, tmp_path):
         legacy.run_host_address_job(spark, party, lines + ".late", str(output), **forms)
     assert visible(output) == ["short_records", "slot_file"]
     assert rows_of(spark.read.parquet(str(output / "short_records"))) == [(3, b"\xf1" * 99)]
-    in_source_order = [("BÉLA", f"{2:011}"), ("ALDER", f"{1:011}"), ("LATER", f"{2:011}"), ("NO KEY", "")]
+    one, two = "00000000001", "00000000002"
+    in_source_order = [("BÉLA", two), ("ALDER", one), ("LATER", two), ("NO KEY", "")]
     assert file_bytes(output / "slot_file").decode("cp037") == "".join(
         f"C1         {town:30} 1000001{key}".ljust(200) for town, key in in_source_order
     )
@@ -191,7 +213,8 @@ def test_host_job_restarts_at_its_second_step(spark, host_files, tmp_path):
 def test_host_files_convert_to_tables(spark, host_files, tmp_path):
     party, lines = host_files
     wide = run_party_conversion(spark, party, str(tmp_path), flat_file=True)
-    assert_same_rows(wide.select("rec_no", "town1", "addref2"), [(1, "BÉLA", 0), (2, "LATER", -(10**10))])
+    decoded = [(1, "BÉLA", 0), (2, "LATER", -(10**10))]
+    assert_same_rows(wide.select("rec_no", "town1", "addref2"), decoded)
     table = run_address_conversion(spark, lines, str(tmp_path), text_file=True)
     assert_same_rows(table.select("rec_no", "city"), [(1, "ALDER"), (2, "STALE")])
 

@@ -24,7 +24,8 @@ from tests.support import (
 def test_link_groups_are_those_of_all_pairs_on_a_record(request, scattered, folder):
     data_dir = request.getfixturevalue(folder)
     named = f"(SELECT rec_no, {clean('custno')} AS name FROM ({ALL_SLOTS}) WHERE name <> '')"
-    _, pairs = run_sql(f"SELECT a.name, b.name FROM {named} a JOIN {named} b USING (rec_no)", data_dir)
+    together = f"SELECT a.name, b.name FROM {named} a JOIN {named} b USING (rec_no)"
+    _, pairs = run_sql(together, data_dir)
     assert_same_rows(queries.customer_link_groups(scattered, data_dir), components(pairs))
 
 
@@ -49,6 +50,8 @@ def people(spark, tmp_path_factory):
         line("6", "ANA BELMORE", "NO 11"),
     ]
     phones = [phone("2", "12-34", 2020), phone("3", "1234", 2021), phone("4", "1234", 2022)]
+    placeholders = [phone(custno, "000", 2020) for custno in "56"]
+    master = [(1, "4", "4", "OLD TOWN", "JOH", "01", "9"), (2, " 9")]
     moves = [
         party_row(1, ("2", "BIRCH", "20000", "02", 8), captured_at=datetime(2024, 3, 5)),
         party_row(2, ("3", "CEDAR", "30000", "03", 9), captured_at=datetime(2024, 3, 1)),
@@ -56,11 +59,12 @@ def people(spark, tmp_path_factory):
     ]
     folder = tmp_path_factory.mktemp("people")
     write_table(folder, tables.ADDRESS_LINES, enumerate(lines))
-    write_table(folder, tables.PHONE_RECORDS, phones + [phone(custno, "000", 2020) for custno in "56"])
+    write_table(folder, tables.PHONE_RECORDS, phones + placeholders)
     write_table(folder, tables.PARTY_WIDE, moves)
-    write_table(folder, tables.ADDRESS_MASTER, [(1, "4", "4", "OLD TOWN", "JOH", "01", "9"), (2, " 9")])
+    write_table(folder, tables.ADDRESS_MASTER, master)
     write_table(folder, tables.STAFF_MATCHED, [staff("7", "DUN ELVEY"), staff("8", "DUN ELVY")])
-    return {row.person_id: row for row in queries.customer_golden_record(spark, str(folder)).collect()}
+    records = queries.customer_golden_record(spark, str(folder))
+    return {row.person_id: row for row in records.collect()}
 
 
 def test_it_takes_a_near_name_and_a_shared_anchor_to_merge(people):
@@ -70,8 +74,8 @@ def test_it_takes_a_near_name_and_a_shared_anchor_to_merge(people):
 
 def test_best_values_come_from_all_merged_customers(people):
     ana = people["1"]
-    assert (ana.name, ana.town, ana.state_code, ana.n_feed_slots) == ("ANA BELMORE", "BIRCH", "KED", 3)
-    assert (ana.phone_number, ana.phone_updated) == ("1234", date(2021, 1, 1))
+    assert (ana.name, ana.town, ana.state_code) == ("ANA BELMORE", "BIRCH", "KED")
+    assert (ana.phone_number, ana.phone_updated, ana.n_feed_slots) == ("1234", date(2021, 1, 1), 3)
     assert (people["4"].town, people["4"].address_source) == ("ALDER", "address_lines")
     assert people["5"].phone_number is None
     assert (people["7"].name, people["7"].staffid, people["7"].town) == ("DUN ELVEY", "S1", None)
@@ -80,16 +84,18 @@ def test_best_values_come_from_all_merged_customers(people):
 def test_golden_records_account_for_every_customer_once(scattered, odd_dir):
     named = f"""
         SELECT custno FROM ({ALL_SLOTS}) UNION ALL SELECT custno FROM address_master
-        UNION ALL SELECT raw_line[1:11] FROM address_lines UNION ALL SELECT custno FROM phone_records
-        UNION ALL SELECT custno FROM staff_matched"""
-    _, [(n_customers,)] = run_sql(f"SELECT count(DISTINCT nullif({clean('custno')}, '')) FROM ({named})", odd_dir)
+        UNION ALL SELECT raw_line[1:11] FROM address_lines
+        UNION ALL SELECT custno FROM phone_records UNION ALL SELECT custno FROM staff_matched"""
+    counted = f"SELECT count(DISTINCT nullif({clean('custno')}, '')) FROM ({named})"
+    _, [(n_customers,)] = run_sql(counted, odd_dir)
     records = queries.customer_golden_record(scattered, odd_dir).collect()
     assert sum(row.n_custnos for row in records) == n_customers
     assert len({row.person_id for row in records}) == len(records)
 
 
 def test_merges_agree_with_the_search_for_duplicates(spark, data_dir):
-    person = {row.custno: row.person_id for row in queries.customer_merge_map(spark, data_dir).collect()}
+    merges = queries.customer_merge_map(spark, data_dir)
+    person = {row.custno: row.person_id for row in merges.collect()}
     _, duplicates = run_sql(DUPLICATE_CUSTOMERS, data_dir)
     merged = [person.get(a, a) == person.get(b, b) for a, b, *_ in duplicates]
     assert sum(merged) / len(merged) >= 0.9

@@ -13,7 +13,7 @@ def test_restart_runs_only_the_unfinished_jobs(spark, small_data_dir, tmp_path):
     def data_folder(name, *tables):
         (tmp_path / name).mkdir()
         for table in tables:
-            shutil.copyfile(f"{small_data_dir}/{table}.parquet", tmp_path / name / f"{table}.parquet")
+            shutil.copy(f"{small_data_dir}/{table}.parquet", tmp_path / name)
         return str(tmp_path / name)
 
     output, day = str(tmp_path / "out"), tmp_path / "out" / "2024-03-31"

@@ -12,7 +12,7 @@ from greenbar.plans.phone.queries import approx_phone_age_quantiles
 from greenbar.plans.phone.sql import DATED_PHONES
 from greenbar.plans.sql import BATCH_DATE, clean, cleaned
 from greenbar.plans.staff.name_model import is_held_out, scored_name_pairs, train_name_model
-from greenbar.plans.staff.queries import name_match_model
+from greenbar.plans.staff.queries import name_match_model, name_model_thresholds
 from greenbar.sources.tables import ADDRESS_MASTER, NAME_REVIEWS, PARTY_WIDE, STAFF_MATCHED
 from tests.support import assert_same_rows, frame, party_row, rows_of, run_sql
 
@@ -55,10 +55,12 @@ def test_age_percentiles_are_within_half_a_percent_of_rank(spark, tables):
 def test_state_model_is_as_good_as_the_postcode_district_alone(spark, data_dir):
     states = {f"{number:02d}" for number in range(1, 17)}
     districts = defaultdict(Counter)
-    for postcode, state in run_sql(f"SELECT {cleaned('zip', 'stateid')} FROM address_master", data_dir)[1]:
+    _, master = run_sql(f"SELECT {cleaned('zip', 'stateid')} FROM address_master", data_dir)
+    for postcode, state in master:
         districts[postcode[:2]][state] += state in states
     usual = {district: max(sorted(tally), key=tally.get) for district, tally in districts.items()}
-    _, slots = run_sql(f"SELECT rec_no, slot, {cleaned('town', 'postcode')} FROM {USED_SLOTS}", data_dir)
+    clues = cleaned("town", "postcode")
+    _, slots = run_sql(f"SELECT rec_no, slot, {clues} FROM {USED_SLOTS}", data_dir)
     places = {(rec_no, slot): tuple(place) for rec_no, slot, *place in slots}
 
     rows = rows_of(address.state_id_model(spark, data_dir))
@@ -86,16 +88,30 @@ def name_scores(spark, data_dir):
     return {row[:2]: row.score for row in name_match_model(spark, data_dir).collect()}
 
 
-def test_name_model_agrees_with_held_out_verdicts(name_scores, data_dir):
-    held_out = "FROM name_reviews WHERE review_id % 5 = 0 AND hrname || custname IS NOT NULL"
-    _, verdicts = run_sql(f"SELECT hrname, custname, same_person {held_out}", data_dir)
-    _, differing = run_sql("SELECT hrname, custname FROM staff_matched WHERE hrname <> custname", data_dir)
-    assert set(name_scores) == {row[:2] for row in verdicts + differing}
+@pytest.fixture(scope="module")
+def held_out(data_dir):
+    rows = "name_reviews WHERE review_id % 5 = 0 AND hrname || custname IS NOT NULL"
+    return run_sql(f"SELECT hrname, custname, same_person FROM {rows}", data_dir)[1]
+
+
+def test_name_model_agrees_with_held_out_verdicts(name_scores, held_out, data_dir):
+    differing = "SELECT hrname, custname FROM staff_matched WHERE hrname <> custname"
+    assert set(name_scores) == {row[:2] for row in held_out + run_sql(differing, data_dir)[1]}
     assert all(0 <= score <= 1 for score in name_scores.values())
-    right = [(name_scores[a, b] >= 0.5) == same for a, b, same in verdicts if same is not None]
+    right = [(name_scores[a, b] >= 0.5) == same for a, b, same in held_out if same is not None]
     assert sum(right) / len(right) >= 0.93
 
 
+def test_thresholds_count_the_pairs_at_or_above_them(spark, name_scores, held_out, data_dir):
+    scored = [(name_scores[a, b], same) for a, b, same in held_out if same is not None]
+    expected = []
+    for threshold in {min(int(score * 20), 19) / 20 for score, _ in scored}:
+        cleared = [same for score, same in scored if score >= threshold]
+        n, n_wrong = len(cleared), cleared.count(0)
+        expected.append((threshold, n, n_wrong, n / len(scored), n_wrong / n))
+    assert_same_rows(name_model_thresholds(spark, data_dir), expected)
+
+
 def test_held_out_verdicts_do_not_reach_the_name_model(scattered, name_scores, data_dir):
     flipped = F.when(is_held_out(), 1 - F.col("same_person")).otherwise(F.col("same_person"))
     verdicts = NAME_REVIEWS.load(scattered, data_dir).withColumn("same_person", flipped)

@@ -60,7 +60,8 @@ def test_match_merge_flags_both_sides(spark):
     left, right = frame(spark, "k int", [(1,), (2,)]), frame(spark, "k int", [(2,), (3,)])
     kept = [(1, True, False), (2, True, True)]
     assert_same_rows(joins.join_match_merge(left, right, ["k"]), kept)
-    assert_same_rows(joins.join_match_merge(left, right, ["k"], how="full"), [*kept, (3, False, True)])
+    either = joins.join_match_merge(left, right, ["k"], how="full")
+    assert_same_rows(either, [*kept, (3, False, True)])
 
 
 def test_survivors_are_whole_rows(spark):

@@ -19,6 +19,10 @@ def nulls_last(row):
     return [(value is None, value) for value in row]
 
 
+def len_or_one(group):
+    return len(group or "-")
+
+
 def grouped_rows(sizes, height):
     rows = [(group, n, height(group)) for group, size in sizes.items() for n in range(size)]
     random.Random(1).shuffle(rows)
@@ -36,8 +40,8 @@ def fill_pages(rows, budget):
             placed.append((len(pages), 7 + len(pages[-1]), *row))
             pages[-1] += [row] * row[2]
             pages += [[]] * (len(pages[-1]) >= budget)
-        footer = 7 + len(pages[-1])
-        groups.append((group, len(members), first_page, len(pages), footer, len(placed) == len(rows)))
+        footer, is_last = 7 + len(pages[-1]), len(placed) == len(rows)
+        groups.append((group, len(members), first_page, len(pages), footer, is_last))
     return placed, groups
 
 
@@ -62,10 +66,6 @@ def test_identical_rows_are_numbered_in_several_tasks(scattered):
     assert max(row["count"] for row in sizes.collect()) <= 150
 
 
-def len_or_one(group):
-    return len(group or "-")
-
-
 @pytest.mark.parametrize("rule", [PageRule(), PageRule(start=0, limit=4)])
 def test_pages_of_rows_with_one_height_per_group(scattered, rule):
     sizes = {"a": 30, "b": 31, "c": 32, "dd": 15, "ee": 16, "ff": 320, "ggg": 23, None: 62}

@@ -47,7 +47,8 @@ def test_resets_of_successive_runs_add_up(spark, phones, tmp_path):
 
 
 def test_branch_directory_text(scattered, tmp_path):
-    rows = [{}, (10, "ALD", "ALDER HEIGHTS AGENCY TWO", "NO 1", None, "EAST", "123", 0), {"brnbr": 9}]
+    long_name = (10, "ALD", "ALDER HEIGHTS AGENCY TWO", "NO 1", None, "EAST", "123", 0)
+    rows = [{}, long_name, {"brnbr": 9}]
     run_branch_listing(scattered, write_table(tmp_path, BRANCHES, rows), str(tmp_path))
     no_address = [" " * 80] * 2
     assert file_lines(tmp_path / "branch_listing") == [

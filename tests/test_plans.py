@@ -59,7 +59,8 @@ def test_batch_date_reaches_both_staff_scans(session, small_data_dir):
 
 
 def test_party_preview_skips_files_by_record_number(session, small_data_dir):
-    assert "LessThanOrEqual(rec_no," in executed_plan(address.party_preview(session, small_data_dir))
+    plan = executed_plan(address.party_preview(session, small_data_dir))
+    assert "LessThanOrEqual(rec_no," in plan
 
 
 def test_sketches_read_only_the_slot_fields_they_count(session, small_data_dir):

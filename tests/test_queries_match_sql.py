@@ -35,6 +35,7 @@ JOB_SQL = {
     address.slot_file_round_trip: address_sql.SHIFTED_VALUES,
     address.party_preview: address_sql.FIRST_PARTY_RECORDS,
     address.address_rule_parity: address_sql.RULE_PARITY,
+    address.address_parity_causes: address_sql.PARITY_CAUSES,
     address.address_stage_previews: address_sql.STAGE_PREVIEWS,
     address.address_match_merge: address_sql.KEY_OUTCOMES,
     address.address_control_totals: address_sql.CONTROL_TOTALS,
@@ -90,6 +91,7 @@ ALL_SQL = JOB_SQL | STEP_SQL
 ROWS_WITHOUT_INPUT = {
     address.address_field_profile: 12,
     staff.staff_exception_report: 11,
+    staff.staff_report_page_headers: 6,
     phone.phone_anniversary_calendar: 365,
     batch.daily_batch_run: 5,
 }

@@ -105,10 +105,12 @@ def test_fixed_records_come_back_as_written(scattered, tmp_path, code_page):
     assert_same_rows(back, [(n, f"{n:03d}", name[:4].strip(" ")) for n, name in rows])
 
 
-def test_flat_file_is_read_in_stretches_and_may_end_early(spark, tmp_path):
+@pytest.mark.parametrize("stretch_bytes", [75, records.STRETCH_BYTES])
+def test_flat_files_of_any_size_may_end_early(spark, tmp_path, stretch_bytes):
     data = random.Random(2).randbytes(1003)
-    (tmp_path / "flat").write_bytes(data)
-    raw = records.scan_raw_records(spark, str(tmp_path / "flat"), 10, read_bytes=75)
+    for name, content in {"a %41": data[:200], "b": b"", "c": data[200:]}.items():
+        (tmp_path / name).write_bytes(content)
+    raw = records.scan_raw_records(spark, str(tmp_path), 10, stretch_bytes)
     assert_same_rows(raw, [(n + 1, data[10 * n : 10 * n + 10]) for n in range(101)])
     assert rows_of(records.short_records(records.decode_records(raw, LAYOUT))) == [(101, data[-3:])]
 

@@ -103,6 +103,7 @@ def test_delivering_a_batch_again_replaces_only_that_batch(spark, store, tmp_pat
 
 def test_exceptions_read_only_their_batch_of_a_store(spark, store):
     write_table(store, TAG_ERRORS, [])
+    earlier = store / "staff_not_found.parquet" / "batch_date=2024-02-29"
     # Bytes that are no Parquet, made up to show that the earlier batch is never opened.
-    (store / "staff_not_found.parquet" / "batch_date=2024-02-29" / "a.parquet").write_bytes(b"broken")
+    (earlier / "a.parquet").write_bytes(b"broken")
     assert staff_exceptions(spark, str(store), RUN_DATE).count() == 3

@@ -7,8 +7,15 @@ import pytest
 
 from greenbar.plans.address.sql import HOST_SLOTS
 from greenbar.plans.phone.sql import CURRENT_PHONES, DATED_PHONES
-from greenbar.plans.staff.exceptions import feed_paths
-from greenbar.sources.tables import ADDRESS_MASTER, PARTY_RECORDS, PARTY_WIDE, PHONE_RECORDS
+from greenbar.sources.tables import (
+    ADDRESS_MASTER,
+    PARTY_RECORDS,
+    PARTY_WIDE,
+    PHONE_RECORDS,
+    STAFF_MATCHED,
+    STAFF_NOT_FOUND,
+    TAG_ERRORS,
+)
 from greenbar.streaming import party, sql
 from greenbar.streaming.phone import current_phone_stream
 from greenbar.streaming.staff import exception_totals_stream
@@ -17,25 +24,24 @@ from tests.support import (
     assert_matches_sql,
     check_together,
     party_row,
-    rows_of,
     run_sql,
     write_table,
 )
 
-# Each stream, its arguments given the arrivals, the fixed tables and the output, and its result.
+# Each stream with the tables that arrive and the result that it must end with.
 STREAMS = {
-    party.slot_extract_stream: (lambda new, _, out: [PARTY_RECORDS.path(new), out], HOST_SLOTS),
-    party.address_updates_stream: (
-        lambda new, fixed, out: [PARTY_WIDE.path(new), ADDRESS_MASTER.path(fixed), out],
-        sql.STANDING_UPDATES,
-    ),
-    party.latest_address_stream: (lambda new, _, out: [PARTY_WIDE.path(new), out], sql.LATEST_ADDRESSES),
-    party.feed_volume_stream: (lambda new, _, out: [PARTY_WIDE.path(new), out], sql.FEED_VOLUMES),
-    exception_totals_stream: (lambda new, _, out: [*feed_paths(new), out, RUN_DATE], sql.EXCEPTION_TOTALS),
-    current_phone_stream: (lambda new, _, out: [PHONE_RECORDS.path(new), out], CURRENT_PHONES),
+    party.slot_extract_stream: ([PARTY_RECORDS], HOST_SLOTS),
+    party.address_updates_stream: ([PARTY_WIDE], sql.STANDING_UPDATES),
+    party.latest_address_stream: ([PARTY_WIDE], sql.LATEST_ADDRESSES),
+    party.feed_volume_stream: ([PARTY_WIDE], sql.FEED_VOLUMES),
+    exception_totals_stream: ([STAFF_NOT_FOUND, STAFF_MATCHED, TAG_ERRORS], sql.EXCEPTION_TOTALS),
+    current_phone_stream: ([PHONE_RECORDS], CURRENT_PHONES),
 }
 SET_ASIDE = {
-    party.slot_extract_stream: ("short_records", "party_records WHERE octet_length(raw_record) < 8254"),
+    party.slot_extract_stream: (
+        "short_records",
+        "party_records WHERE octet_length(raw_record) < 8254",
+    ),
     current_phone_stream: (
         "skipped_records",
         f"({DATED_PHONES}) WHERE upddate IS NULL OR trim(coalesce(custno, ''), ' ') = ''",
@@ -60,14 +66,20 @@ def forget_last_commit(output):
 @pytest.fixture(scope="module")
 def after_restarts(request, scattered, odd_dir, tmp_path_factory):
     base = tmp_path_factory.mktemp("streams")
+    fixed_options = {
+        party.address_updates_stream: {"master_path": ADDRESS_MASTER.path(odd_dir)},
+        exception_totals_stream: {"run_date": RUN_DATE},
+    }
 
     def check(stream):
-        arguments, expected = STREAMS[stream]
+        feeds, expected = STREAMS[stream]
         arrivals, output = base / f"{stream.__name__}_in", base / f"{stream.__name__}_out"
         arrivals.mkdir()
 
         def catch_up():
-            return stream(scattered, *arguments(str(arrivals), odd_dir, str(output)), 1).catch_up()
+            paths = (feed.path(str(arrivals)) for feed in feeds)
+            options = {"output": str(output), "max_files": 1} | fixed_options.get(stream, {})
+            return stream(scattered, *paths, **options).catch_up()
 
         deliver(odd_dir, arrivals, 2)
         assert not catch_up().isEmpty()
@@ -96,13 +108,13 @@ def test_late_first_record_withdraws_an_update_while_running(spark, tmp_path):
     job = party.address_updates_stream(spark, arrivals, master, str(tmp_path / "out"))
     (query,) = job.start("100 milliseconds")
     try:
-        for rec_no, town, standing in ((5, "BIRCH", [("BIRCH",)]), (2, "ALDER", []), (3, "CEDAR", [])):
+        for rec_no, town, standing in ((5, "BIRCH", ["BIRCH"]), (2, "ALDER", []), (3, "CEDAR", [])):
             row = party_row(rec_no, ("C1", town, "10000", "01", 1))
             finished = Path(write_table(tmp_path / "sender", PARTY_WIDE, [row])) / "part-0.parquet"
             finished.rename(Path(arrivals) / f"{rec_no}.parquet")
             # The first wait may end with a look that began before the file arrived.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert rows_of(job.result().select("town")) == standing
+            assert [update.town for update in job.result().collect()] == standing
     finally:
         query.stop()
