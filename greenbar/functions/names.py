@@ -2,6 +2,7 @@
 
 import string
 import unicodedata
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +41,22 @@ def sorted_words(col: ColumnOrName) -> Column:
     return F.sort_array(F.split(col, " "))
 
 
-def character_grams(col: ColumnOrName, size: int) -> Column:
-    """Return the distinct substrings of ``size`` code points; shorter text has none."""
-    grams = characters = F.split(col, "")
-    for skipped in range(1, size):
-        later = F.slice(characters, skipped + 1, F.length(col))
-        grams = F.zip_with(grams, later, lambda gram, character: F.concat(gram, character))
-    return F.array_compact(F.array_distinct(grams))
+def gram_codes(col: ColumnOrName, size: Literal[2, 3]) -> Column:
+    """Return the distinct substrings of ``size`` code points, as numbers of 21 bits a code point.
+
+    Shorter text has none.
+    """
+
+    def codes(points: Column) -> Column:
+        def code(first: Column, index: Column) -> Column:
+            packed = first.cast("bigint")
+            for step in range(1, size):
+                packed = F.shiftleft(packed, 21) + F.get(points, index + step)
+            return packed
+
+        n_grams = F.greatest(F.size(points) - (size - 1), F.lit(0))
+        return F.transform(F.slice(points, 1, n_grams), code)
+
+    # As the argument of a lambda the code points are worked out once, rather than for each gram.
+    code_points = F.transform(F.split(col, ""), lambda character: F.ascii(character))
+    return F.array_distinct(F.transform(F.array(code_points), codes)[0])

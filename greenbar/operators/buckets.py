@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenbar.functions.names import character_grams
 from greenbar.operators.joins import broadcast_if_small, join_lookup, measured_bytes
 from greenbar.workspace import materialize
 
@@ -26,19 +25,18 @@ def first_bucket(within: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *within)
 
 
-def gram_hashes(text: str, size: int) -> Column:
-    """Return a 32-bit hash for each distinct gram of a text."""
-    return F.transform(character_grams(text, size), lambda gram: F.hash(gram))
+def fingerprint(grams: Column, word: int = 0, n_words: int = 1) -> Column:
+    """Return one 64-bit ``word`` of a fingerprint, in which every gram sets one bit.
 
+    A bit that only one of two texts has proves a gram that only that text has.
+    """
 
-def fingerprint(gram_hashes: Column) -> Column:
-    """Set one of 64 bits per gram. A bit that only one text has proves a gram that only it has."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(
-        gram_hashes,
-        F.lit(0).cast("bigint"),
-        lambda bits, gram: bits.bitwiseOR(F.call_function("shiftleft", one, gram)),
-    )
+    def mark(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram)))
+
+    if n_words > 1:
+        grams = F.filter(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(n_words)) == word)
+    return F.aggregate(grams, F.lit(0).cast("bigint"), mark)
 
 
 def crowded_buckets(rows: DataFrame, is_crowded: Column) -> DataFrame | None:

@@ -13,6 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenbar.functions.names import gram_codes
 from greenbar.functions.numbers import quotient
 from greenbar.operators.buckets import (
     BUCKET,
@@ -21,7 +22,6 @@ from greenbar.operators.buckets import (
     crowded_buckets,
     fingerprint,
     first_bucket,
-    gram_hashes,
 )
 from greenbar.operators.reshape import spread
 from greenbar.operators.unions import union_all
@@ -75,7 +75,7 @@ def _prepared(texts: DataFrame, text: str, within: Sequence[str], bits: str) ->
         {
             BUCKET: first_bucket(within),
             "_rest": F.col(text),
-            bits: fingerprint(gram_hashes(text, _GRAM_SIZE)),
+            bits: fingerprint(gram_codes(text, _GRAM_SIZE)),
         }
     )
 

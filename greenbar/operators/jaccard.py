@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenbar.functions.names import character_grams
+from greenbar.functions.names import gram_codes
 from greenbar.operators.buckets import (
     BUCKET,
     CROWD,
@@ -19,7 +19,6 @@ from greenbar.operators.buckets import (
     crowded_buckets,
     fingerprint,
     first_bucket,
-    gram_hashes,
 )
 from greenbar.operators.joins import join_lookup
 from greenbar.operators.reshape import spread
@@ -50,63 +49,56 @@ def jaccard_pairs(
     Rows are named by their unique ``key``, the lesser as ``<key>_a`` and the other as ``<key>_b``.
     Only rows with equal ``within`` columns are paired, and a text without grams matches nothing.
     """
-    tiles = _tiles(df, key, text, within, tile_rows)
-    tiles = materialize(tiles.withColumn("_tile", F.monotonically_increasing_id()))
-    copies = tiles.where(F.size("_keys") > 1)
-    tile_pairs = union_all(
-        _similar_tiles(tiles, within, threshold, crowd),
-        copies.select(*within, "_keys", "_keys", F.lit(1.0)),
+    tiles = materialize(_tiles(df, key, text, within, tile_rows))
+    pairs = union_all(
+        _candidates(_in_buckets(tiles, within, threshold, crowd), within, threshold),
+        tiles.where(F.size("_keys") > 1).select("_tile", "_tile"),
     )
+    for side, shared in (("a", within), ("b", ())):
+        own = (F.col(name).alias(f"{name}_{side}") for name in ("_tile", "_keys", "_grams"))
+        pairs = join_lookup(pairs, tiles.select(*shared, *own), [f"_tile_{side}"], "inner")
+
+    overlap = F.size(F.array_intersect("_grams_a", "_grams_b"))
+    similarity = overlap / (F.size("_grams_a") + F.size("_grams_b") - overlap)
+    measured = pairs.withColumn("similarity", similarity).drop("_grams_a", "_grams_b")
     a, b = F.col("_a"), F.col("_b")
+    keys = F.least(a, b).alias(f"{key}_a"), F.greatest(a, b).alias(f"{key}_b")
     return (
-        spread(tile_pairs)
-        .withColumn("_same_tile", F.col("_keys_a")[0] == F.col("_keys_b")[0])
+        spread(measured.where(F.col("similarity") >= threshold))
         .withColumn("_a", F.explode("_keys_a"))
         .withColumn("_b", F.explode("_keys_b"))
-        .where(~F.col("_same_tile") | (a < b))
-        .select(
-            F.least(a, b).alias(f"{key}_a"),
-            F.greatest(a, b).alias(f"{key}_b"),
-            *within,
-            "similarity",
-        )
+        .where((F.col("_tile_a") != F.col("_tile_b")) | (a < b))
+        .select(*keys, *within, "similarity")
     )
 
 
 def _tiles(df: DataFrame, key: str, text: str, within: Sequence[str], tile_rows: int) -> DataFrame:
-    """Let one row stand for the ``_keys`` of about ``tile_rows`` copies of a text.
+    """Let one row, a ``_tile``, stand for the ``_keys`` of about ``tile_rows`` copies of a text.
 
     Copies are thus compared together, yet the pairs of a very common text spread over all tasks.
     """
-    named = df.select(*within, key, F.col(text).alias("_text"))
-    rows = materialize(named.where(F.length("_text") >= GRAM_SIZE))
-    same_text = [*within, "_text"]
+    rows = materialize(df.select(*within, key, text)).where(F.length(text) >= GRAM_SIZE)
+    same_text = [*within, text]
     sizes = rows.groupBy(*same_text).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
-    fingerprints = {f"_bits{word}": _fingerprint_word(word) for word in range(_FINGERPRINT_WORDS)}
-    return (
+    tiles = (
         join_lookup(rows, sizes.where(F.col("_n_tiles") > 1), same_text)
-        .groupBy(*same_text, F.pmod(F.xxhash64(key), F.col("_n_tiles")))
-        .agg(F.collect_list(key).alias("_keys"))
-        .select(*same_text, "_keys", gram_hashes("_text", GRAM_SIZE).alias("_grams"))
-        .withColumns({"_n_grams": F.size("_grams"), **fingerprints})
-        .drop("_grams")
-    )
-
-
-def _fingerprint_word(word: int) -> Column:
-    """Fingerprint one share of the grams; all of a long name's would fill up a single word."""
-    return fingerprint(
-        F.filter("_grams", lambda gram: F.shiftrightunsigned(gram, 6) % _FINGERPRINT_WORDS == word)
+        .groupBy(*same_text, F.pmod(F.xxhash64(key), F.col("_n_tiles")).alias("_share"))
+        .agg(F.sort_array(F.collect_list(key)).alias("_keys"))
     )
+    bits = {
+        f"_bits{word}": fingerprint(F.col("_grams"), word, _FINGERPRINT_WORDS)
+        for word in range(_FINGERPRINT_WORDS)
+    }
+    coded = spread(tiles).select(*within, "_keys", gram_codes(text, GRAM_SIZE).alias("_grams"))
+    return coded.withColumns({"_tile": F.monotonically_increasing_id(), **bits})
 
 
-def _similar_tiles(
-    tiles: DataFrame, within: Sequence[str], threshold: float, crowd: int
-) -> DataFrame:
-    """Return ``_keys_a``, ``_keys_b`` and ``similarity`` of each similar pair of tiles once."""
-    n_grams, used = F.col("_n_grams"), F.col("_used")
+def _in_buckets(tiles: DataFrame, within: Sequence[str], threshold: float, crowd: int) -> DataFrame:
+    """Return each tile once per bucket, with the grams that it ``_passed`` over to get there."""
+    n_grams, passed = F.size("_grams"), F.col("_passed")
     least_overlap = F.ceil(n_grams * threshold - _TOLERANCE).cast("int")
-    rows = tiles.withColumns({BUCKET: first_bucket(within), "_used": F.lit(0)})
+    start = {BUCKET: first_bucket(within), "_passed": F.array().cast("array<bigint>")}
+    rows = tiles.drop("_keys").withColumns(start)
     settled = []
     for n_shared in range(_MAX_SHARED_GRAMS):
         crowded = crowded_buckets(rows, F.count("*") > crowd)
@@ -114,36 +106,40 @@ def _similar_tiles(
             break
         # Very short texts may share no further gram, so they are compared here in any case.
         is_settled = F.col("_crowded").isNull() | (least_overlap <= n_shared)
-        settled.append(rows.join(crowded, BUCKET, "left").where(is_settled))
-        rows = rows.join(crowded, BUCKET, "left_semi")
+        settled.append(rows.join(crowded, BUCKET, "left").where(is_settled).select(*rows.columns))
+        rows = rows.join(crowded, BUCKET, "left_semi").select(*rows.columns)
         rows = materialize(rows if n_shared else _with_grams_rarest_first(rows))
-        early = F.slice("_grams", used + 1, n_grams - least_overlap + (n_shared + 1) - used)
-        finer = {BUCKET: F.xxhash64(BUCKET, "_gram"), "_used": used + F.col("_skipped") + 1}
-        rows = rows.select("*", F.posexplode(early).alias("_skipped", "_gram"))
-        rows = rows.withColumns(finer).drop("_skipped", "_gram")
-    bucketed = union_all(*(part.select(BUCKET, *tiles.columns) for part in [*settled, rows]))
-    return _compare(bucketed, within, threshold)
+
+        first_unread = F.size(passed) + (n_shared + 1)
+        early = F.slice("_grams", first_unread, n_grams - least_overlap - F.size(passed) + 1)
+        finer = {
+            BUCKET: F.xxhash64(BUCKET, "_gram"),
+            "_passed": F.concat(passed, F.slice("_grams", first_unread, F.col("_n_skipped"))),
+        }
+        chosen = rows.select("*", F.posexplode(early).alias("_n_skipped", "_gram"))
+        rows = chosen.withColumns(finer).select(*rows.columns)
+    return union_all(*settled, rows).withColumn("_n_grams", n_grams).drop("_grams")
 
 
 def _with_grams_rarest_first(rows: DataFrame) -> DataFrame:
-    """Add ``_grams``: a code per gram, in one order common to all texts.
+    """Put each text's ``_grams`` in one order common to all texts.
 
     Any order gives the same pairs, so rarity is merely estimated, from a fixed number of counters.
     """
 
     def counter(gram: Column) -> Column:
-        return F.pmod(gram, F.lit(_RARITY_COUNTERS))
+        return F.pmod(F.hash(gram), F.lit(_RARITY_COUNTERS))
 
-    grams = gram_hashes("_text", GRAM_SIZE)
-    tallies = rows.select(F.explode(grams).alias("gram")).groupBy(counter(F.col("gram"))).count()
-    counts = dict(tallies.collect())
+    grams = rows.select(F.explode("_grams").alias("gram"))
+    counts = dict(grams.groupBy(counter(F.col("gram"))).count().collect())
     magnitudes = [counts.get(index, 0).bit_length() for index in range(_RARITY_COUNTERS)]
-    table = F.from_json(F.lit(json.dumps(magnitudes)), "array<bigint>")
-    codes = F.transform(grams, lambda gram: F.shiftleft(table[counter(gram)], 32) + gram)
-    return rows.withColumn("_grams", F.sort_array(codes))
+    table = F.from_json(F.lit(json.dumps(magnitudes)), "array<int>")
+    ranked = F.transform("_grams", lambda gram: F.struct(table[counter(gram)], gram.alias("gram")))
+    return rows.withColumn("_grams", F.sort_array(ranked)["gram"])
 
 
-def _compare(rows: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
+def _candidates(rows: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
+    """Return ``_tile_a`` and ``_tile_b`` of the pairs that their fingerprints do not rule out."""
     own = [name for name in rows.columns if name not in (BUCKET, *within)]
     a, b = (rows.withColumnsRenamed({name: f"{name}_{side}" for name in own}) for side in "ab")
     both_sizes = F.col("_n_grams_a") + F.col("_n_grams_b")
@@ -152,12 +148,10 @@ def _compare(rows: DataFrame, within: Sequence[str], threshold: float) -> DataFr
         F.bit_count(F.col(f"_bits{word}_a").bitwiseXOR(F.col(f"_bits{word}_b")))
         for word in range(_FINGERPRINT_WORDS)
     )
-    promising = (proven_unshared <= most_unshared) & (F.col("_tile_a") < F.col("_tile_b"))
-    grams = (character_grams(f"_text_{side}", GRAM_SIZE) for side in "ab")
-    overlap = F.size(F.array_intersect(*grams))
-    measured = (
-        bucket_pairs(a, b, within, promising)
-        .groupBy(*within, "_keys_a", "_keys_b")
-        .agg(F.max(overlap / (both_sizes - overlap)).alias("similarity"))
+    promising = (
+        (proven_unshared <= most_unshared)
+        & (F.col("_tile_a") < F.col("_tile_b"))
+        # Two texts that passed over the same gram meet in that gram's bucket.
+        & ~F.arrays_overlap("_passed_a", "_passed_b")
     )
-    return measured.where(F.col("similarity") >= threshold)
+    return bucket_pairs(a, b, within, promising).select("_tile_a", "_tile_b").distinct()

@@ -7,12 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenbar.operators.unions import union_aligned
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_left(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left outer join as SQL has it: repeated keys multiply rows, and null matches nothing."""
-    return join_lookup(left, right.dropna(subset=list(on)), on)
+    """Left outer join as SQL has it: repeated keys multiply rows, and null matches nothing.
+
+    Spark can split a hot key only on the left of an outer join, but on either side of an inner
+    one. So the matches and the unmatched rows are found apart.
+    """
+    keyed = right.dropna(subset=list(on))
+    unmatched = join_lookup(left, keyed.select(*on).distinct(), on, "left_anti")
+    return union_aligned(join_lookup(left, keyed, on, "inner"), unmatched)
 
 
 def join_match_merge(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from greenbar.functions.text import parse_number
 from greenbar.operators.filters import Mode, filter_changed
 from greenbar.operators.grouping import group_by_all
-from greenbar.operators.joins import join_left
+from greenbar.operators.joins import join_lookup
 from greenbar.plans.address.legacy import MASTER_ALIASES
 from greenbar.plans.address.rules import (
     COMPARED,
@@ -47,10 +47,11 @@ def converted_updates(
             *(F.min(old).alias(f"least_{old}") for old in COMPARED.values()),
             *(F.max(old).alias(f"greatest_{old}") for old in COMPARED.values()),
         )
+        .dropna(subset=["addref"])
     )
     ends = ("least", "greatest")
     pairs = [(new, f"{end}_{old}") for new, old in COMPARED.items() for end in ends]
-    joined = join_left(feed_addresses(slots, rules), bounds, ["addref"])
+    joined = join_lookup(feed_addresses(slots, rules), bounds, ["addref"], "inner")
     return filter_changed(joined, pairs, Mode.SQL).select(*UPDATE_FIELDS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from greenbar.operators.filters import Mode, any_differs
 from greenbar.operators.grouping import group_totals
-from greenbar.operators.joins import join_left
+from greenbar.operators.joins import join_lookup
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.address.converted import converted_updates
 from greenbar.plans.address.legacy import UPDATE_OUTCOMES, address_updates, only_updates, reconcile
@@ -80,5 +80,5 @@ def _converted_beside(
 ) -> DataFrame:
     """Put each converted update beside its reference's legacy row, and say if it ``agrees``."""
     converted = with_text_key(converted_updates(stored_slots(party), master, rules))
-    paired = join_left(converted, legacy.withColumnsRenamed(_AS_LEGACY), ["addref"])
+    paired = join_lookup(converted, legacy.withColumnsRenamed(_AS_LEGACY), ["addref"])
     return paired.withColumn("agrees", ~any_differs(_AS_LEGACY.items()))

@@ -10,8 +10,7 @@ from greenbar.operators.columns import clean_columns
 from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.grouping import distinct_rows, group_totals
-from greenbar.operators.joins import join_lookup
-from greenbar.operators.unions import union_aligned
+from greenbar.operators.joins import join_left, join_lookup
 from greenbar.plans.customer.profiles import customer_lines
 from greenbar.plans.staff.exceptions import in_batches, name_discrepancies
 
@@ -75,11 +74,6 @@ def tag_error_accounts(tag_errors: DataFrame, matched: DataFrame, batch_date: da
     failures = filter_nonblank(clean_columns(tag_errors, ["custno"]), "custno")
     customers = group_totals(failures, ["custno"], "n_errors")
     current = clean_columns(in_batches(matched, batch_date), ["custno"])
-    accounts = distinct_rows(current, ["custno", *details])
-    # An outer join could not spread the accounts of one customer over tasks; an inner one can.
-    explained = join_lookup(accounts, customers, ["custno"], "inner")
-    unexplained = customers.join(distinct_rows(current, ["custno"]), "custno", "left_anti")
-    return union_aligned(
-        explained.withColumn("has_staff", F.lit(True)),
-        unexplained.withColumn("has_staff", F.lit(False)),
-    ).select("custno", "n_errors", "has_staff", *details)
+    accounts = distinct_rows(current, ["custno", *details]).withColumn("has_staff", F.lit(True))
+    explained = join_left(customers, accounts, ["custno"]).fillna({"has_staff": False})
+    return explained.select("custno", "n_errors", "has_staff", *details)

@@ -64,7 +64,11 @@ def test_name_forms(spark):
     check(spark, "string", names.normal_name("x"), {" a  é\tß ": "A é\tß", "ii": "II", None: None})
     check(spark, "string", names.plain_name("x"), {"dr. Ŕé-o ": "DR RE O", "澄 x": "澄 X"})
     grams = {"ab": [], "aaaa": ["aaa"], "a𠮷\nb": ["a𠮷\n", "𠮷\nb"], "𠮷𠮷": []}
-    check(spark, "string", names.character_grams("x", 3), grams)
+    codes = {
+        value: [ord(a) << 42 | ord(b) << 21 | ord(c) for a, b, c in found]
+        for value, found in (grams | {"": []}).items()
+    }
+    check(spark, "string", names.gram_codes("x", 3), codes)
 
 
 def test_lenient_dates_agree_with_the_calendar(spark):
