@@ -1,4 +1,7 @@
-"""Whole-number arithmetic that never passes through floating point."""
+"""Whole-number arithmetic and look-ups."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,5 +10,10 @@ from greenbar.functions.text import ColumnOrName, as_column
 
 
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
-    """Divide and drop the remainder."""
+    """Divide and drop the remainder, without passing through floating point."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
+def number_table(values: Sequence, element_type: str = "bigint") -> Column:
+    """Return a constant array. Unlike ``lit`` this takes one call to Spark, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -6,7 +6,6 @@ a bucket only the rest of the texts can differ, so a crowded one is split by cut
 the same way.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.names import gram_codes
-from greenbar.functions.numbers import quotient
+from greenbar.functions.numbers import number_table, quotient
 from greenbar.operators.buckets import (
     BUCKET,
     CROWD,
@@ -137,7 +136,7 @@ def _finer_buckets(texts: DataFrame, max_edits: int, growths: Sequence[int]) ->
         rest.append(F.substr(text, position, start - position))
         position = stop
 
-    shapes = F.from_json(F.lit(json.dumps(_shapes(max_edits, growths))), "array<array<int>>")
+    shapes = number_table(_shapes(max_edits, growths), "array<int>")
     return (
         texts.withColumn("_shape", F.explode(shapes))
         .withColumn("_target_length", F.length(text) - shape[0])

@@ -5,13 +5,13 @@ early in both lists, and it names their bucket. A bucket that is still crowded i
 second shared gram, and then by the third.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.names import gram_codes
+from greenbar.functions.numbers import number_table
 from greenbar.operators.buckets import (
     BUCKET,
     CROWD,
@@ -23,7 +23,7 @@ from greenbar.operators.buckets import (
 from greenbar.operators.joins import join_lookup
 from greenbar.operators.reshape import spread
 from greenbar.operators.unions import union_all
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize, shuffle_partitions
 
 GRAM_SIZE = 3
 TILE_ROWS = 500
@@ -82,14 +82,16 @@ def _tiles(df: DataFrame, key: str, text: str, within: Sequence[str], tile_rows:
     sizes = rows.groupBy(*same_text).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
     tiles = (
         join_lookup(rows, sizes.where(F.col("_n_tiles") > 1), same_text)
-        .groupBy(*same_text, F.pmod(F.xxhash64(key), F.col("_n_tiles")).alias("_share"))
+        .withColumn("_share", F.pmod(F.xxhash64(key), F.col("_n_tiles")))
+        .repartition(shuffle_partitions(df), *same_text, "_share")
+        .groupBy(*same_text, "_share")
         .agg(F.sort_array(F.collect_list(key)).alias("_keys"))
     )
     bits = {
         f"_bits{word}": fingerprint(F.col("_grams"), word, _FINGERPRINT_WORDS)
         for word in range(_FINGERPRINT_WORDS)
     }
-    coded = spread(tiles).select(*within, "_keys", gram_codes(text, GRAM_SIZE).alias("_grams"))
+    coded = tiles.select(*within, "_keys", gram_codes(text, GRAM_SIZE).alias("_grams"))
     return coded.withColumns({"_tile": F.monotonically_increasing_id(), **bits})
 
 
@@ -132,8 +134,7 @@ def _with_grams_rarest_first(rows: DataFrame) -> DataFrame:
 
     grams = rows.select(F.explode("_grams").alias("gram"))
     counts = dict(grams.groupBy(counter(F.col("gram"))).count().collect())
-    magnitudes = [counts.get(index, 0).bit_length() for index in range(_RARITY_COUNTERS)]
-    table = F.from_json(F.lit(json.dumps(magnitudes)), "array<int>")
+    table = number_table([counts.get(index, 0).bit_length() for index in range(_RARITY_COUNTERS)])
     ranked = F.transform("_grams", lambda gram: F.struct(table[counter(gram)], gram.alias("gram")))
     return rows.withColumn("_grams", F.sort_array(ranked)["gram"])
 

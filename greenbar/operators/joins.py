@@ -61,10 +61,17 @@ def measured_bytes(stored: DataFrame) -> int:
     return stored.agg(F.sum(sum(lengths, F.lit(16 * len(stored.columns))))).first()[0] or 0
 
 
-def broadcast_if_small(stored: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """Broadcast a stored table whose ``measured_bytes`` are within the limit; shuffle a larger one.
+def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Broadcast a table whose measured size is within the limit, and shuffle a larger one.
 
     Left to itself, Spark learns that such a table is small only after shuffling the other side.
     """
-    n_bytes = measured_bytes(stored) if n_bytes is None else n_bytes
-    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df.hint("merge")
+
+
+def look_up_stored(
+    facts: DataFrame, stored: DataFrame, on: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``columns`` from a stored table, without shuffling ``facts`` if that table is small."""
+    lookup = stored.select(*on, *columns)
+    return join_lookup(facts, broadcast_if_small(lookup, measured_bytes(lookup)), on)

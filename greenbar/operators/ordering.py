@@ -6,12 +6,14 @@ by what the earlier blocks add up to, which takes only one row per block and gro
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from greenbar.operators.joins import join_lookup
+from greenbar.functions.numbers import number_table
+from greenbar.operators.joins import join_lookup, look_up_stored
 from greenbar.workspace import materialize
 
 BLOCK = "_block"
@@ -19,6 +21,8 @@ SEQ = "_seq"
 
 Nulls = Literal["first", "last"]
 
+# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
+_SEQ_BITS = 33
 _ASCENDING = {"first": F.asc_nulls_first, "last": F.asc_nulls_last}
 
 
@@ -71,7 +75,7 @@ def ordered_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def group_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Describe the part of each group that lies in each block.
+    """Store a row for the part of each group that lies in each block.
 
     Adding ``_shift`` to a row's ``SEQ`` gives the number of rows before it in its group.
     ``n_records`` is the size of the whole group, and ``_closes`` marks the group's last part.
@@ -81,7 +85,7 @@ def group_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     rows_before = sum_before(size, whole_group.orderBy(BLOCK))
     n_records = F.sum(size).over(whole_group)
     spans = blocks.groupBy(BLOCK, *group).agg(F.count("*").alias("_size"), F.min(SEQ).alias(SEQ))
-    return spans.select(
+    described = spans.select(
         BLOCK,
         SEQ,
         *group,
@@ -89,30 +93,36 @@ def group_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
         n_records.alias("n_records"),
         (rows_before + size == n_records).alias("_closes"),
     )
+    return materialize(described)
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[str], name: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows from 1, nulls last, in a new first column; each ``group`` starts anew."""
-    blocks = ordered_blocks(df, [*group, *order_by])
-    shifts = group_spans(blocks, group).select(BLOCK, *group, "_shift")
-    number = F.col(SEQ) + F.col("_shift") + 1
-    return _join_to_blocks(blocks, shifts, group).select(number.alias(name), *df.columns)
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, nulls last, in a new first column."""
+    blocks = ordered_blocks(df, order_by)
+    rows_before, _ = _sum_by_block(blocks, F.lit(1))
+    place_in_block = F.col(SEQ) - F.shiftleft(F.col(BLOCK).cast("bigint"), _SEQ_BITS)
+    return blocks.select((rows_before + place_in_block + 1).alias(name), *df.columns)
 
 
 def control_breaks(df: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``row_no``, from 1 in each group, and ``is_break`` on the row that starts a group."""
-    return number_rows(df, order_by, "row_no", group).withColumn("is_break", F.col("row_no") == 1)
+    blocks = ordered_blocks(df, [*group, *order_by])
+    shifted = look_up_stored(blocks, group_spans(blocks, group), [BLOCK, *group], ["_shift"])
+    row_no = F.col(SEQ) + F.col("_shift") + 1
+    return shifted.select(row_no.alias("row_no"), *df.columns, (row_no == 1).alias("is_break"))
 
 
 def running_total(blocks: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:
-    """Add up ``value`` along rows that carry ``BLOCK`` and ``SEQ``.
+    """Add up ``value`` along stored rows that carry ``BLOCK`` and ``SEQ``.
 
     ``_before`` is the sum over the earlier rows of the group and ``_total`` that over all of them.
     """
-    subtotal = F.col("_subtotal")
-    whole_group = Window.partitionBy(*group)
+    in_block = sum_before(value, Window.partitionBy(BLOCK, *group).orderBy(SEQ))
+    if not group:
+        carried, total = _sum_by_block(blocks, value)
+        return blocks.withColumns({"_before": carried + in_block, "_total": F.lit(total)})
+
+    subtotal, whole_group = F.col("_subtotal"), Window.partitionBy(*group)
     subtotals = blocks.groupBy(BLOCK, *group).agg(F.sum(value).alias("_subtotal"))
     carries = subtotals.select(
         BLOCK,
@@ -120,14 +130,16 @@ def running_total(blocks: DataFrame, value: Column, group: Sequence[str] = ()) -
         sum_before(subtotal, whole_group.orderBy(BLOCK)).alias("_carried"),
         F.sum(subtotal).over(whole_group).alias("_total"),
     )
-    in_block = sum_before(value, Window.partitionBy(BLOCK, *group).orderBy(SEQ))
-    joined = _join_to_blocks(blocks.withColumn("_before", in_block), carries, group)
+    joined = join_lookup(blocks.withColumn("_before", in_block), carries, [BLOCK, *group], "inner")
     return joined.withColumn("_before", F.col("_before") + F.col("_carried")).drop("_carried")
 
 
-def _join_to_blocks(blocks: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Give each row the summary of its block and group.
+def _sum_by_block(blocks: DataFrame, value: Column) -> tuple[Column, int]:
+    """Return the sum of ``value`` over the blocks before a row's own, and over all blocks.
 
-    Without groups the summary has one row per task of the sort, and is broadcast.
+    What is collected is one number per task of the sort, whatever the size of the table.
     """
-    return join_lookup(blocks, summary if group else F.broadcast(summary), [BLOCK, *group], "inner")
+    sums = dict(blocks.groupBy(BLOCK).agg(F.sum(value)).collect())
+    in_order = (sums.get(block, 0) for block in range(max(sums, default=0) + 1))
+    running = list(accumulate(in_order, initial=0))
+    return number_table(running)[F.col(BLOCK)], running[-1]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.numbers import quotient
-from greenbar.operators.joins import broadcast_if_small, join_lookup
+from greenbar.operators.joins import join_lookup, look_up_stored
 from greenbar.operators.ordering import BLOCK, SEQ, group_spans, ordered_blocks, running_total
 from greenbar.workspace import materialize
 
@@ -109,7 +109,7 @@ def paginate(
     spans = materialize(
         _with_page_ranges(group_spans(blocks, keys), end, F.col("_closes"), rule, report_by)
     )
-    rows = _look_up(blocks, spans, [BLOCK, *keys], "_shift", "first_page")
+    rows = look_up_stored(blocks, spans, [BLOCK, *keys], ["_shift", "first_page"])
     cursor = rule.cursor_after(F.col(SEQ) + F.col("_shift"), row_height)
     return Pagination(
         rows=rows.select(*_place(cursor, rule), *df.columns),
@@ -127,9 +127,9 @@ def paginate_varying(
 ) -> Pagination:
     """Paginate rows whose heights vary within a group, so that each break depends on the last."""
     blocks = ordered_blocks(df, [*group, *order_by])
-    spans = materialize(group_spans(blocks, group))
+    spans = group_spans(blocks, group)
     largest_group = spans.agg(F.max("n_records")).first()[0] or 0
-    items = _look_up(blocks, spans, [BLOCK, *group], "_shift").withColumns(
+    items = look_up_stored(blocks, spans, [BLOCK, *group], ["_shift"]).withColumns(
         {"_index": F.col(SEQ) + F.col("_shift"), "_move": row_height}
     )
     placed = materialize(_scan_cursors(items, group, largest_group, rule.advance, rule, fan_in))
@@ -138,16 +138,12 @@ def paginate_varying(
         F.max(rule.advance(F.col("_cursor"), F.col("_move"))).alias("_end"),
         *(F.max(mark).alias(mark) for mark in (BLOCK, SEQ)),
     )
-    ranges = _with_page_ranges(ends, F.col("_end"), F.lit(True), rule, ())
+    ranges = _with_page_ranges(materialize(ends), F.col("_end"), F.lit(True), rule, ())
     groups = materialize(ranges.select(*group, *_RANGE_COLUMNS))
-    rows = _look_up(placed, groups, group, "first_page")
+    rows = look_up_stored(placed, groups, group, ["first_page"])
     return Pagination(rows.select(*_place(F.col("_cursor"), rule), *df.columns), groups)
 
 
-def _look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
-    return join_lookup(rows, broadcast_if_small(stored.select(*on, *columns)), on, "inner")
-
-
 def _place(cursor: Column, rule: PageRule) -> tuple[Column, Column]:
     page = F.col("first_page") + rule.pages_filled(cursor)
     return page.alias("page"), rule.line_no(cursor).alias("line_no")

@@ -20,10 +20,11 @@ from greenbar.plans.address.rules import (
     AddressRules,
 )
 from greenbar.plans.address.slots import sink_converted_slots, stored_slots
-from greenbar.sources.parquet import scan_output, sink_parquet
+from greenbar.sources.files import publish_together
+from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_WIDE
 from greenbar.sources.text import sink_padded_text
-from greenbar.workspace import side_by_side
+from greenbar.workspace import materialize, side_by_side
 
 
 def feed_addresses(slots: DataFrame, rules: AddressRules = STANDARD_RULES) -> DataFrame:
@@ -64,12 +65,15 @@ def run_converted_address_job(
 ) -> DataFrame:
     """Write the slot extract, and the updates as the table ``updates`` and as ``update_lines``."""
     slots = stored_slots(PARTY_WIDE.read(spark, party_path))
-    updates = converted_updates(slots, ADDRESS_MASTER.read(spark, master_path), rules)
-    side_by_side(
+    master = ADDRESS_MASTER.read(spark, master_path)
+    _, updates = side_by_side(
         spark,
         lambda: sink_converted_slots(slots, output),
-        lambda: sink_parquet(updates, f"{output}/updates"),
+        lambda: materialize(converted_updates(slots, master, rules)),
     )
-    stored = scan_output(spark, f"{output}/updates", updates.schema)
-    sink_padded_text(stored, f"{output}/update_lines", UPDATE_LINE)
-    return stored.withColumn("line", UPDATE_LINE.padded_line())
+    writers = {
+        "updates": lambda to: sink_parquet(updates, to),
+        "update_lines": lambda to: sink_padded_text(updates, to, UPDATE_LINE),
+    }
+    publish_together(spark, output, writers)
+    return updates.withColumn("line", UPDATE_LINE.padded_line())

@@ -13,6 +13,7 @@ from greenbar.operators.reshape import unpivot_slots
 from greenbar.plans.address.rules import SLOT_LINE, SLOT_RECORD
 from greenbar.plans.host.convert import read_party_records
 from greenbar.plans.host.layouts import PARTY_RECORD
+from greenbar.sources.files import publish_together
 from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.records import (
     decode_records,
@@ -22,7 +23,7 @@ from greenbar.sources.records import (
 )
 from greenbar.sources.tables import N_SLOTS, PARTY_WIDE, SLOT_FIELDS, SLOT_TEXT
 from greenbar.sources.text import sink_padded_text
-from greenbar.workspace import materialize, side_by_side
+from greenbar.workspace import materialize
 
 SOURCE_ORDER = ("rec_no", "slot")
 SLOT_ADDRESS = ("town", "postcode", "state_id")
@@ -85,18 +86,21 @@ def run_legacy_slot_extract(
     raw = read_party_records(spark, party_path, flat_file)
     decoded = materialize(decode_records(raw, PARTY_RECORD, code_page))
     slots = cleaned_slots(whole_records(decoded))
-    sink_parquet(short_records(decoded), f"{output}/short_records")
-    sink_fixed_records(slots, f"{output}/{SLOT_FILE}", SLOT_RECORD, SOURCE_ORDER, code_page)
+    writers = {
+        SLOT_FILE: lambda to: sink_fixed_records(slots, to, SLOT_RECORD, SOURCE_ORDER, code_page),
+        "short_records": lambda to: sink_parquet(short_records(decoded), to),
+    }
+    publish_together(spark, output, writers)
     return slots.select(*SOURCE_ORDER, SLOT_RECORD.fixed_line().alias("line"))
 
 
 def sink_converted_slots(slots: DataFrame, output: str) -> None:
     """Write slots as the table ``slots`` and as the text ``slot_lines``, in any order."""
-    side_by_side(
-        slots.sparkSession,
-        lambda: sink_parquet(slots.select(*SLOT_FIELDS), f"{output}/slots"),
-        lambda: sink_padded_text(slots, f"{output}/slot_lines", SLOT_LINE),
-    )
+    writers = {
+        "slots": lambda to: sink_parquet(slots.select(*SLOT_FIELDS), to),
+        "slot_lines": lambda to: sink_padded_text(slots, to, SLOT_LINE),
+    }
+    publish_together(slots.sparkSession, output, writers)
 
 
 def run_converted_slot_extract(spark: SparkSession, party_path: str, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from greenbar.functions.names import normal_name
 from greenbar.operators.columns import clean_columns
 from greenbar.operators.grouping import group_totals
-from greenbar.operators.joins import broadcast_if_small, join_lookup
+from greenbar.operators.joins import join_lookup, look_up_stored
 from greenbar.plans.address.rules import STATE_CODES
 from greenbar.plans.address.slots import SOURCE_ORDER, cleaned_slots
 from greenbar.sources.tables import SLOT_TEXT
@@ -70,7 +70,7 @@ def proposed_states(party: DataFrame, master: DataFrame) -> DataFrame:
     slots = cleaned_slots(party, fields=SLOT_TEXT)
     places = cleaned_slots(party, (), ["custno", "town", "postcode"])
     predicted = materialize(train_state_model(master).predict(places))
-    return join_lookup(slots, broadcast_if_small(predicted), ["town", "postcode"]).select(
+    return look_up_stored(slots, predicted, ["town", "postcode"], ["predicted_id"]).select(
         *SOURCE_ORDER, F.col("state_id").alias("stated_id"), "predicted_id"
     )
 

@@ -13,7 +13,7 @@ from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.graph import connected_components
 from greenbar.operators.grouping import group_totals
-from greenbar.operators.joins import broadcast_if_small, join_lookup
+from greenbar.operators.joins import join_lookup, look_up_stored
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.address.rules import STANDARD_RULES, AddressRules
 from greenbar.plans.customer.facts import (
@@ -47,9 +47,9 @@ def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULE
     The *phone* is the most recently updated current number that is no placeholder.
     """
     customers, anchors = materialize_all(customer_facts(sources, rules), _shared_anchors(sources))
-    merged = materialize(_merge(customers, anchors).select("custno", "person_id"))
+    merged = materialize(_merge(customers, anchors))
     # Few customers are duplicates, and only these need to be brought together.
-    tagged = customers.join(broadcast_if_small(merged), "custno", "left")
+    tagged = look_up_stored(customers, merged, ["custno"], ["person_id"])
     several = tagged.dropna(subset=["person_id"]).groupBy("person_id")
     single = tagged.where(F.col("person_id").isNull())
     people = union_aligned(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greenbar.functions.host import EBCDIC
 from greenbar.functions.layout import Layout
 from greenbar.plans.host.layouts import ADDRESS_LINE, PARTY_RECORD
+from greenbar.sources.files import publish_together
 from greenbar.sources.parquet import scan_output, sink_parquet
 from greenbar.sources.records import decode_records, scan_raw_records, short_records, whole_records
 from greenbar.sources.tables import ADDRESS_LINES, PARTY_RECORDS
@@ -43,8 +44,11 @@ def run_party_conversion(
     raw = read_party_records(spark, party_path, flat_file, layout)
     decoded = materialize(decode_records(raw, layout, code_page))
     party = whole_records(decoded)
-    sink_parquet(short_records(decoded), f"{output}/short_records")
-    sink_parquet(party, f"{output}/party")
+    writers = {
+        "party": lambda to: sink_parquet(party, to),
+        "short_records": lambda to: sink_parquet(short_records(decoded), to),
+    }
+    publish_together(spark, output, writers)
     return scan_output(spark, f"{output}/party", party.schema)
 
 

@@ -11,6 +11,7 @@ from greenbar.operators.columns import project_constants
 from greenbar.operators.filters import filter_anniversary
 from greenbar.operators.ordering import top_n
 from greenbar.plans.phone.records import DATE_PARTS, date_rejects, update_date, with_update_date
+from greenbar.sources.files import publish_together
 from greenbar.sources.parquet import scan_output, sink_days, sink_parquet
 from greenbar.sources.stored import PartitionedTable
 from greenbar.sources.tables import PHONE_RECORDS
@@ -82,8 +83,11 @@ def run_anniversary_extract(
     # One scan serves both outputs, which are a small part of the table.
     picked = materialize(phones.where(wanted))
     extract = anniversary_extract(picked, run_date)
-    sink_parquet(date_rejects(picked), f"{output}/date_rejects")
-    sink_parquet(extract, f"{output}/{EXTRACT}", EXTRACT_ORDER)
+    writers = {
+        EXTRACT: lambda to: sink_parquet(extract, to, EXTRACT_ORDER),
+        "date_rejects": lambda to: sink_parquet(date_rejects(picked), to),
+    }
+    publish_together(spark, output, writers)
     return scan_output(spark, f"{output}/{EXTRACT}", extract.schema)
 
 

@@ -1,13 +1,16 @@
 """Folders on any file system that Spark can reach, and all-or-nothing publishing of outputs."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from greenbar.workspace import side_by_side
+
 SUPERSEDED = "_superseded"
 
 
@@ -79,6 +82,19 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         move_into_place(spark, staged, path)
 
 
+def publish_together(
+    spark: SparkSession, folder: str, writers: Mapping[str, Callable[[str], None]]
+) -> None:
+    """Write the named outputs of one step side by side, and publish none unless all succeed.
+
+    Each writer is given the path to write to. The first output appears last, so that its presence
+    shows the step to be complete.
+    """
+    with ExitStack() as outputs:
+        paths = [outputs.enter_context(publishing(spark, f"{folder}/{name}")) for name in writers]
+        side_by_side(spark, *map(partial, writers.values(), paths))
+
+
 def _resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system for ``path`` and the path in full."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

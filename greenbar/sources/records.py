@@ -1,20 +1,21 @@
 """Files of fixed-length records, which have no line ends and may hold any byte."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.functions.host import EBCDIC, encode_text
 from greenbar.functions.layout import Layout
 from greenbar.functions.numbers import quotient
 from greenbar.operators.joins import broadcast_if_small
-from greenbar.operators.ordering import sort_rows, sum_before
+from greenbar.operators.ordering import sort_rows
 from greenbar.operators.reshape import expand_range
-from greenbar.sources.files import list_entries, publishing
+from greenbar.sources.files import Entry, list_entries, publishing
 from greenbar.sources.text import sink_lines
 
 # The most that a task holds of a file at a time, and the size of the part files written here.
@@ -29,14 +30,11 @@ def scan_raw_records(
     A record's number follows from its offset, so files of any size are read once and in parallel.
     A file that ends early gives a short last record.
     """
-    entries = list_entries(spark, path)
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    # The window has a row per file, for which Spark opens none.
-    n_records = quotient(F.col("length") + (record_length - 1), record_length)
-    n_before = sum_before(n_records, Window.orderBy("path")).alias("n_before")
-    listing = files.select("path", "length", n_before)
+    entries = [entry for entry in list_entries(spark, path) if entry.size]
+    listing = _listing(spark, entries, record_length)
     if all(entry.size <= stretch_bytes for entry in entries):
         listing_bytes = sum(len(entry.path) + 48 for entry in entries)
+        files = spark.read.format("binaryFile").load(path)
         stretches = files.join(broadcast_if_small(listing, listing_bytes), "path")
     else:
         stretches = _read_stretches(listing, record_length, max(1, stretch_bytes // record_length))
@@ -82,7 +80,7 @@ def scan_binary_records(
 
 def count_records(spark: SparkSession, path: str, record_length: int) -> int:
     """Count the records of a flat file or folder from the sizes alone."""
-    return sum(-(-entry.size // record_length) for entry in list_entries(spark, path))
+    return sum(_n_records(entry, record_length) for entry in list_entries(spark, path))
 
 
 def sink_fixed_records(
@@ -110,6 +108,21 @@ def sink_fixed_records(
         writer.text(staged, lineSep=blank.decode("ascii"))
 
 
+def _n_records(entry: Entry, record_length: int) -> int:
+    return (entry.size + record_length - 1) // record_length
+
+
+def _listing(spark: SparkSession, entries: Sequence[Entry], record_length: int) -> DataFrame:
+    """Return each file's ``path`` and ``length``, and the number of records before it."""
+    *n_before, _ = accumulate((_n_records(entry, record_length) for entry in entries), initial=0)
+    columns = {
+        "path": pa.array((entry.path for entry in entries), pa.string()),
+        "length": pa.array((entry.size for entry in entries), pa.int64()),
+        "n_before": pa.array(n_before, pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _read_stretches(listing: DataFrame, record_length: int, n_records: int) -> DataFrame:
     """Read files that are too large for Spark's whole-file reader, ``n_records`` at a time."""
     n_bytes = n_records * record_length

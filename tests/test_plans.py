@@ -44,7 +44,8 @@ def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     for length, strategy in ((1, "BroadcastHashJoin"), (500, "SortMergeJoin")):
         side = spark.range(3).withColumn("text", F.lit("x" * length))
-        assert strategy in executed_plan(spark.range(9).join(joins.broadcast_if_small(side), "id"))
+        joined = joins.look_up_stored(spark.range(9), side, ["id"], ["text"])
+        assert strategy in executed_plan(joined)
 
 
 def test_anniversary_day_reaches_the_scan_and_the_preview_does_not_sort(session, small_data_dir):

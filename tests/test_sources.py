@@ -51,6 +51,16 @@ def test_failed_write_leaves_nothing_of_its_own(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "old")).count() == 3
 
 
+def test_outputs_of_a_step_appear_together_or_not_at_all(spark, tmp_path):
+    writers = {
+        "bad": lambda to: parquet.sink_parquet(failing(spark.range(9)), to),
+        "good": lambda to: parquet.sink_parquet(spark.range(9), to),
+    }
+    with pytest.raises(Exception, match="made to fail"):
+        files.publish_together(spark, str(tmp_path), writers)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_only_the_named_days_are_replaced(spark, tmp_path):
     root, schema = str(tmp_path / "days"), "v int, day date"
     parquet.sink_days(frame(spark, schema, [(0, day) for day in DAYS]), root, "day")
