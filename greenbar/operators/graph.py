@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from greenbar.operators.graph_chunks import chunk_paths, chunk_roots, in_chunks
 from greenbar.operators.joins import broadcast_if_small, join_lookup, measured_bytes
-from greenbar.workspace import materialize
+from greenbar.workspace import materialize, materialize_as_table
 
 CHUNK_ROWS = 1_000_000
 
@@ -127,6 +127,6 @@ def _join_paths(paths: DataFrame) -> DataFrame:
             "coalesce(rest.is_open, false) AS is_open",
         )
         closed = paths.where("NOT is_open")
-        paths = materialize(closed.unionByName(longer).hint("rebalance", "node"))
+        paths = materialize_as_table(closed.unionByName(longer))
         n_open_before, n_open = n_open, paths.where("is_open").count()
     return paths.withColumn("in_loop", F.col("in_loop") | F.col("is_open")).drop("is_open")

@@ -64,8 +64,8 @@ def run_converted_address_job(
     rules: AddressRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the slot extract, and the updates as the table ``updates`` and as ``update_lines``."""
-    slots = stored_slots(PARTY_WIDE.read(spark, party_path))
-    master = ADDRESS_MASTER.read(spark, master_path)
+    slots = stored_slots(PARTY_WIDE.without("rec_no").read(spark, party_path), keep=())
+    master = ADDRESS_MASTER.without("rec_no").read(spark, master_path)
     _, updates = side_by_side(
         spark,
         lambda: sink_converted_slots(slots, output),

@@ -41,9 +41,9 @@ def cleaned_slots(
     return clean_columns(slots, (name for name in fields if name in SLOT_TEXT))
 
 
-def stored_slots(party: DataFrame) -> DataFrame:
+def stored_slots(party: DataFrame, keep: Sequence[str] = ("rec_no",)) -> DataFrame:
     """Return the slots whose customer is neither null nor '', exactly as they are stored."""
-    return unpivot_slots(party, SLOT_FIELDS, N_SLOTS, "custno", Mode.SQL, ["rec_no"])
+    return unpivot_slots(party, SLOT_FIELDS, N_SLOTS, "custno", Mode.SQL, keep)
 
 
 def with_text_key(df: DataFrame) -> DataFrame:

@@ -55,11 +55,22 @@ class Table:
         """
         return self._as_declared(scan_parquet(spark, path))
 
+    def without(self, *names: str) -> "Table":
+        """Return the table less some columns, for a job that can do without them."""
+        kept = {name: kind for name, kind in self.columns.items() if name not in names}
+        return Table(self.name, kept)
+
     def read_batch(self, spark: SparkSession, path: str, batch_date: date) -> DataFrame:
-        """Read one batch. If it has a folder of its own, no other folder is even listed."""
+        """Read one batch. If it has a folder of its own, no other folder is even listed.
+
+        Files without a ``batch_date`` are taken to be the delivery of this batch.
+        """
         folder = day_folder(path, "batch_date", batch_date)
         if not exists(spark, folder):
-            return self.read(spark, path).where(F.col("batch_date") == batch_date)
+            rows = self.read(spark, path)
+            if "batch_date" not in rows.columns:
+                return rows.withColumn("batch_date", F.lit(batch_date))
+            return rows.where(F.col("batch_date") == batch_date)
         if not list_entries(spark, folder):
             return scan_output(spark, folder, self.schema)
         return self._as_declared(scan_partition(spark, path, batch_date=batch_date))

@@ -61,7 +61,8 @@ def arriving(
     spark: SparkSession, table: Table, path: str, max_files: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that appear at ``path``, at most ``max_files`` to a micro-batch."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # Written as a pattern, the path may name a single file as well as a folder.

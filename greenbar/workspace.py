@@ -43,6 +43,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the passes of a loop that joins a table to itself.
+
+    A checkpoint keeps Spark's size estimate, which such a join squares in every pass until merely
+    computing it stalls the job. A written table starts again from its real size.
+    """
+    path = run_folder(df.sparkSession, "pass")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(dfs[0].sparkSession, *(partial(materialize, df) for df in dfs))

@@ -131,6 +131,16 @@ def test_converted_job_writes_four_outputs_and_a_rerun_replaces_them(spark, inpu
     assert spark.read.parquet(str(output / "slots")).count() == 5
 
 
+def test_jobs_take_bare_unloads_with_upper_case_columns(spark, inputs, tmp_path):
+    unloads = [str(tmp_path / name) for name in ("party", "master")]
+    for source, unload in zip(inputs, unloads):
+        bare = spark.read.parquet(source).drop("rec_no", "load_date", "captured_at")
+        bare.toDF(*map(str.upper, bare.columns)).write.parquet(unload)
+    for job in (legacy.run_address_job, run_converted_address_job):
+        expected = rows_of(job(spark, *inputs, str(tmp_path / "out")))
+        assert_same_rows(job(spark, *unloads, str(tmp_path / "out")), expected)
+
+
 def test_update_report_has_headers_old_addresses_and_totals(spark, inputs, tmp_path):
     run_update_report(spark, *inputs, str(tmp_path), RUN_DATE)
     lines = file_lines(tmp_path / "address_updates_31-03-2024")

@@ -82,6 +82,12 @@ def test_units_get_a_report_or_a_notice(spark, tmp_path):
     assert "NO RECORDS TODAY" in file_lines(notices / "unit=U2")[8]
 
 
+def test_undated_delivery_is_the_batch_of_the_run(spark, tmp_path):
+    for feed in (STAFF_NOT_FOUND, STAFF_MATCHED, TAG_ERRORS):
+        write_table(tmp_path, feed.without("batch_date"), not_found(2))
+    assert staff_exceptions(spark, str(tmp_path), RUN_DATE).count() == 3
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     first = feeds(tmp_path / "first", not_found(2, EARLIER) + not_found(3), not_found(1))

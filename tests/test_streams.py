@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order, the batching and the restarts."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -52,7 +54,10 @@ SET_ASIDE = {
 def deliver(source, arrivals, part):
     for path in Path(source).glob(f"*/part-{part}.parquet"):
         (arrivals / path.parent.name).mkdir(exist_ok=True)
-        shutil.copyfile(path, arrivals / path.parent.name / path.name)
+        delivered = shutil.copyfile(path, arrivals / path.parent.name / path.name)
+        # Files are dated a month apart, so the parts that come late are also old.
+        written_at = time.time() - (3 - part) * 30 * 86400
+        os.utime(delivered, (written_at, written_at))
 
 
 def forget_last_commit(output):
