@@ -22,7 +22,7 @@ def collapse_runs(
     are found inside each block, and only the keys at the blocks' edges need mending afterwards.
     """
     pieces = materialize(_pieces(df, key, order_by, values))
-    # At most two keys of a block reach into another, which bounds the broadcast.
+    # The seams have at most three rows per block, which bounds the broadcast.
     mended = join_lookup(pieces, F.broadcast(_seams(pieces, key)), [BLOCK, key])
     mended = mended.fillna({"_continues": False, "_runs_before": 0, "_rows_after": 0})
     closes = F.col("_closes")
@@ -69,10 +69,9 @@ def _pieces(df: DataFrame, key: str, order_by: Sequence[str], values: Sequence[s
 
 def _seams(pieces: DataFrame, key: str) -> DataFrame:
     """For the first and last key of each block, say how its runs go on in the other blocks."""
-    bounds = pieces.groupBy(BLOCK).agg(
-        F.array(F.min(F.struct(key)), F.max(F.struct(key))).alias("_bounds")
-    )
-    edge_keys = F.broadcast(bounds.select(BLOCK, F.inline("_bounds")))
+    # Null sorts first but is no minimum, so it is listed in any case.
+    bounds = pieces.groupBy(BLOCK).agg(F.array(F.lit(None), F.min(key), F.max(key)).alias("_keys"))
+    edge_keys = F.broadcast(bounds.select(BLOCK, F.explode("_keys").alias(key)))
     head = F.struct("_value", "_start", "_next_start", "_n_rows")
     parts = (
         join_lookup(pieces, edge_keys, [BLOCK, key], "left_semi")
