@@ -28,7 +28,7 @@ def blank_nulls(col: ColumnOrName, blank_zero: bool = False) -> Column:
 
 def clean_text(col: ColumnOrName) -> Column:
     """Read text as a positional file gives it: no outer blanks, and '' for null."""
-    return F.trim(blank_nulls(col))
+    return F.trim(F.coalesce(col, F.lit("")))
 
 
 def pad_text(col: ColumnOrName, width: int, align: Align = "left") -> Column:

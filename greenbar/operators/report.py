@@ -51,6 +51,7 @@ class ReportTemplate:
         day = batch_date_label(F.lit(run_date))
         *inner, last = self.detail.fields
         rules = {field.name: "=" * (field.width - 1) for field in inner}
+        # The labels and gaps of the standard page header.
         return [
             concat_line(
                 "REPORT ID   : ", self.report_id, " " * 25, self.organisation, "     PAGE : ", page

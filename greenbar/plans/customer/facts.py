@@ -13,7 +13,7 @@ from greenbar.functions.text import clean_text
 from greenbar.operators.columns import clean_columns
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.unions import union_aligned
-from greenbar.plans.address.rules import AddressRules
+from greenbar.plans.address.rules import STANDARD_RULES, AddressRules
 from greenbar.plans.address.slots import cleaned_slots, with_text_key
 from greenbar.plans.host.layouts import CUSTOMER_LINE
 from greenbar.plans.phone.numbers import current_numbers
@@ -72,6 +72,16 @@ def best_facts() -> list[Column]:
 
 def customer_facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
     """Return the best facts of every customer number that any source names."""
+    return _all_facts(sources, rules).groupBy("custno").agg(*best_facts())
+
+
+def customer_names(sources: CustomerSources) -> DataFrame:
+    """Return just the best ``naming`` of each customer, reading only the sources that have one."""
+    named = _all_facts(sources, STANDARD_RULES).where(F.col("naming").isNotNull())
+    return named.groupBy("custno").agg(F.min("naming").alias("naming"))
+
+
+def _all_facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
     slots = rules.completed(with_text_key(cleaned_slots(sources.party, ["rec_no", "captured_at"])))
     as_in_feed = {"city": "town", "zip": "postcode", "statex": "state_code"}
     lines = sources.lines().withColumnsRenamed(as_in_feed)
@@ -102,7 +112,7 @@ def customer_facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
         ),
         sources.phones.select(clean_text("custno").alias("custno")),
     )
-    return filter_nonblank(facts, "custno").groupBy("custno").agg(*best_facts())
+    return filter_nonblank(facts, "custno")
 
 
 def _address(source: str, captured_at: Column, rank: Column) -> Column:

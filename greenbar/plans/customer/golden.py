@@ -21,6 +21,7 @@ from greenbar.plans.customer.facts import (
     CustomerSources,
     best_facts,
     customer_facts,
+    customer_names,
 )
 from greenbar.workspace import materialize, materialize_all
 
@@ -34,8 +35,7 @@ def merged_customers(sources: CustomerSources) -> DataFrame:
 
     A person goes by their least customer number.
     """
-    names = customer_facts(sources, STANDARD_RULES).select("custno", "naming")
-    return _merge(*materialize_all(names, _shared_anchors(sources)))
+    return _merge(*materialize_all(customer_names(sources), _shared_anchors(sources)))
 
 
 def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULES) -> DataFrame:
