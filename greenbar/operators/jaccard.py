@@ -141,6 +141,7 @@ def _with_grams_rarest_first(rows: DataFrame) -> DataFrame:
 
 def _candidates(rows: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
     """Return ``_tile_a`` and ``_tile_b`` of the pairs that their fingerprints do not rule out."""
+    rows = rows.withColumn("_last_passed", F.try_element_at("_passed", F.lit(-1)))
     own = [name for name in rows.columns if name not in (BUCKET, *within)]
     a, b = (rows.withColumnsRenamed({name: f"{name}_{side}" for name in own}) for side in "ab")
     both_sizes = F.col("_n_grams_a") + F.col("_n_grams_b")
@@ -152,7 +153,9 @@ def _candidates(rows: DataFrame, within: Sequence[str], threshold: float) -> Dat
     promising = (
         (proven_unshared <= most_unshared)
         & (F.col("_tile_a") < F.col("_tile_b"))
-        # Two texts that passed over the same gram meet in that gram's bucket.
+        # Two texts that passed over the same gram meet in that gram's bucket. Among near copies
+        # the last such gram gives this away, without a look at the lists.
+        & F.coalesce(F.col("_last_passed_a") != F.col("_last_passed_b"), F.lit(True))
         & ~F.arrays_overlap("_passed_a", "_passed_b")
     )
     return bucket_pairs(a, b, within, promising).select("_tile_a", "_tile_b").distinct()

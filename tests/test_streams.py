@@ -123,3 +123,12 @@ def test_late_first_record_withdraws_an_update_while_running(spark, tmp_path):
             assert [update.town for update in job.result().collect()] == standing
     finally:
         query.stop()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    session, before = spark.newSession(), spark.newSession().conf.getAll
+    phone = {"custno": "C1", "updtyy": 2020, "updtmm": 1, "updtdd": 1}
+    arrivals = write_table(tmp_path, PHONE_RECORDS, [phone])
+    current_phone_stream(session, arrivals, str(tmp_path)).catch_up()
+    assert "RocksDB" in (tmp_path / "current_phones_progress" / "offsets" / "0").read_text()
+    assert session.conf.getAll == before
