@@ -309,17 +309,17 @@ FROM numbered GROUP BY addref, version_no, town, postcode, state_id
 
 FIELD_PROFILE = f"""
 WITH cells AS (
-    SELECT 'party_wide' AS source_table,
+    SELECT 'party_wide' AS source_table, rec_no,
            unnest(['custno', 'town', 'postcode', 'state_id']) AS field_name,
            unnest([11, 25, 5, 2]) AS width, unnest([custno, town, postcode, state_id]) AS cell
-    FROM ({ALL_SLOTS}) WHERE trim(custno, ' ') <> ''
+    FROM (SELECT 1) LEFT JOIN ({ALL_SLOTS}) ON trim(custno, ' ') <> ''
     UNION ALL
-    SELECT 'address_master',
+    SELECT 'address_master', rec_no,
            unnest(['custno', 'addref', 'city', 'statex', 'stateid', 'zip', 'zip2', 'country']),
            unnest([11, 11, 25, 3, 2, 5, 4, 10]),
            unnest([custno, addref, city, statex, stateid, zip, zip2, country])
-    FROM address_master)
-SELECT source_table, field_name, count(*) AS n_values, count(*) - count(cell) AS n_null,
+    FROM (SELECT 1) LEFT JOIN address_master ON true)
+SELECT source_table, field_name, count(rec_no) AS n_values, n_values - count(cell) AS n_null,
        count(*) FILTER (stripped = '') AS n_blank,
        count(*) FILTER (stripped NOT IN ('', cell)) AS n_padded,
        count(*) FILTER (length(stripped) > width) AS n_too_long,

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Test whether there is a file, and not a folder, at ``path``."""
+    files, location = _resolve(spark, path)
+    return files.isFile(location)
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """List a folder in name order, without what Spark hides. A file lists as itself."""
     files, location = _resolve(spark, path)

@@ -54,7 +54,7 @@ def sink_days(df: DataFrame, root: str, column: str, days: Iterable[date] | None
     spark = df.sparkSession
     if days is not None:
         days = sorted(set(days))
-        df = df.where(F.col(column).isin(days))
+        df = df.where(F.col(column).isin([day.isoformat() for day in days]))
     with staging_folder(spark, root) as staged:
         df.hint("rebalance", column).write.partitionBy(column).parquet(staged)
         if days is None:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenbar.sources.files import exists, list_entries
+from greenbar.sources.files import exists, is_file, list_entries
 from greenbar.sources.parquet import (
     day_folder,
     scan_output,
@@ -66,7 +66,7 @@ class Table:
         Files without a ``batch_date`` are taken to be the delivery of this batch.
         """
         folder = day_folder(path, "batch_date", batch_date)
-        if not exists(spark, folder):
+        if is_file(spark, path) or not exists(spark, folder):
             rows = self.read(spark, path)
             if "batch_date" not in rows.columns:
                 return rows.withColumn("batch_date", F.lit(batch_date))

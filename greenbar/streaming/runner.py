@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from greenbar.operators.joins import join_lookup
-from greenbar.sources.files import exists
+from greenbar.sources.files import exists, is_file
 from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.stored import KeyedTable
 from greenbar.sources.tables import Table
@@ -65,9 +65,11 @@ def arriving(
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Written as a pattern, the path may name a single file as well as a folder.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if is_file(spark, path):
+        # A stream takes a folder or a pattern, so a single file is written as a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def upserting(

@@ -71,7 +71,9 @@ REMARKS = [
     "𠮷",
 ]
 UNITS = [*BLANKS, *["U1"] * 4, "u1", "U/2", "..", "Ü=3", "U" * 300]
-BATCHES = [date(2023, 12, 31), date(2024, 2, 29), *[date(2024, 3, 31)] * 3, date(2024, 4, 30)]
+FAR_DAYS = [date.min, date(1582, 10, 10), date.max]
+MONTH_ENDS = [date(2023, 12, 31), date(2024, 2, 29), *[date(2024, 3, 31)] * 3, date(2024, 4, 30)]
+BATCHES = FAR_DAYS + MONTH_ENDS * 4
 NUMBERS = [*BLANKS, "000", "n/a", "1-1", "11", "12", "13", "014", "14", "15", "16", "17", "١٢"]
 UPDATE_DATES = [
     *[(2020, 3, 31)] * 3,
@@ -101,6 +103,8 @@ CAPTURES = [
     datetime(2024, 3, 2, 0, 0),
     datetime(2024, 3, 10, 2, 30),
     datetime(1969, 12, 31, 23, 30),
+    datetime(1582, 10, 10, 12),
+    datetime.max,
 ]
 
 
@@ -179,7 +183,7 @@ def write_odd_tables(folder, seed=0):
         }
 
     def party():
-        day = date(2024, 3, pick([1, 2, 3, 10, 31]))
+        day = pick([*FAR_DAYS, *(date(2024, 3, day) for day in [1, 2, 3, 10, 31] * 3)])
         return party_row(None, *slots(), load_date=day, captured_at=pick(CAPTURES))
 
     def verdict():

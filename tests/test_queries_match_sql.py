@@ -126,6 +126,10 @@ def test_odd_tables_split_over_many_tasks(on_odd_tables, query):
     on_odd_tables[query].result()
 
 
+def test_profile_lists_the_fields_of_empty_tables(spark, empty_dir):
+    comparison(spark, empty_dir)(address.address_field_profile)
+
+
 @pytest.mark.parametrize("query", [query for query in QUERIES.values() if query not in STEP_SQL])
 def test_empty_tables(on_empty_tables, query):
     assert len(on_empty_tables[query].result()) == ROWS_WITHOUT_INPUT.get(query, 0)

@@ -9,6 +9,8 @@ import pytest
 
 from greenbar.plans.address.sql import HOST_SLOTS
 from greenbar.plans.phone.sql import CURRENT_PHONES, DATED_PHONES
+from greenbar.plans.staff.batches import run_batch_delivery
+from greenbar.plans.staff.exceptions import feed_paths
 from greenbar.sources.tables import (
     ADDRESS_MASTER,
     PARTY_RECORDS,
@@ -125,6 +127,14 @@ def test_late_first_record_withdraws_an_update_while_running(spark, tmp_path):
         query.stop()
 
 
+def test_feeds_may_arrive_in_a_folder_per_batch(spark, small_data_dir, tmp_path):
+    store, (*dated, tag_errors) = str(tmp_path / "store"), feed_paths(small_data_dir)
+    run_batch_delivery(spark, *dated, store)
+    paths = *feed_paths(store)[:2], tag_errors
+    totals = exception_totals_stream(spark, *paths, str(tmp_path), RUN_DATE).catch_up()
+    assert_matches_sql(totals, sql.EXCEPTION_TOTALS, small_data_dir)
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     session, before = spark.newSession(), spark.newSession().conf.getAll
     phone = {"custno": "C1", "updtyy": 2020, "updtmm": 1, "updtdd": 1}
