@@ -92,7 +92,7 @@ def _parse_headers(head: bytes) -> list[dict]:
     headers = []
     for line in lines:
         if headers and line.startswith((" ", "\t")):
-            headers[-1]["value"] += f" {line.strip()}"
+            headers[-1]["value"] = f"{headers[-1]['value']} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             headers.append({"name": name, "value": value.strip()})
