@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 ColumnOrName = Column | str
 Align = Literal["left", "right"]
@@ -13,6 +14,8 @@ Align = Literal["left", "right"]
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 _PAD = {"left": F.rpad, "right": F.lpad}
+# How many digits of a whole number each floating-point type is sure to hold.
+_EXACT_DIGITS = {DoubleType(): 15, FloatType(): 7}
 
 
 def as_column(col: ColumnOrName) -> Column:
@@ -62,6 +65,15 @@ def parse_number(col: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def whole_number(col: ColumnOrName, stored_as: DataType) -> Column:
+    """Like ``parse_number``, for a column of any type. Fractions and rounded values are null."""
+    value = as_column(col)
+    if not isinstance(stored_as, NumericType):
+        return parse_number(value.cast("string"))
+    number, largest = value.try_cast("bigint"), 10 ** _EXACT_DIGITS.get(stored_as, 18) - 1
+    return F.when(number.between(-largest, largest) & (value % 1 == 0), number)
+
+
 def digits_only(col: ColumnOrName) -> Column:
     """Drop everything but the ASCII digits."""
     return F.regexp_replace(col, "[^0-9]+", "")

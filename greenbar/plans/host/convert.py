@@ -1,6 +1,7 @@
 """Converting the mainframe's files into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenbar.functions.host import EBCDIC
 from greenbar.functions.layout import Layout
@@ -23,8 +24,10 @@ def read_party_records(
 
 
 def read_address_lines(spark: SparkSession, path: str, text_file: bool = False) -> DataFrame:
-    """Read ``rec_no`` and ``raw_line`` from Parquet, or from UTF-8 text in its line order."""
-    return scan_lines(spark, path) if text_file else ADDRESS_LINES.read(spark, path)
+    """Read ``rec_no`` and ``raw_line`` from Parquet, or from UTF-8 lines that end in LF or CRLF."""
+    if not text_file:
+        return ADDRESS_LINES.read(spark, path)
+    return scan_lines(spark, path).withColumn("raw_line", F.rtrim("raw_line", F.lit("\r")))
 
 
 def run_party_conversion(

@@ -1,25 +1,19 @@
 """Folders on any file system that Spark can reach, and all-or-nothing publishing of outputs."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from greenbar.workspace import side_by_side
 
 SUPERSEDED = "_superseded"
 
-
-class Entry(NamedTuple):
-    """A file or folder; ``path`` has its scheme, and ``size`` is in bytes."""
-
-    name: str
-    path: str
-    size: int
+_INSIDE_STAGING = re.compile("/_staging-[0-9a-f]{32}(/|$)")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,15 +28,41 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """List a folder in name order, without what Spark hides. A file lists as itself."""
+def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """Return the sorted names in a folder that fit a glob, without those that Spark hides."""
+    files, location = _resolve(spark, path)
+    found = files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    names = (status.getPath().getName() for status in found)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def visible_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Return ``path`` and ``length`` of a file, or of the files at any depth of a folder.
+
+    As for Spark's own readers, hidden files and unfinished uploads do not count.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select("path", "length")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all that a folder holds."""
     files, location = _resolve(spark, path)
-    entries = []
-    for status in files.listStatus(location):
-        found = status.getPath()
-        if not (name := found.getName()).startswith(("_", ".")):
-            entries.append(Entry(name, found.toString(), status.getLen()))
-    return sorted(entries)
+    return files.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, such as a manifest, without starting a Spark job."""
+    files, location = _resolve(spark, path)
+    with closing(files.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as file:
+        return file.readAllBytes().decode()
 
 
 @contextmanager
@@ -82,7 +102,14 @@ def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a folder to write to, which becomes ``path`` only if the block ends without error."""
+    """Give a folder to write to, which becomes ``path`` only if the block ends without error.
+
+    A path inside a folder that is itself still to be published is written directly. So files move
+    once, which matters on stores where a rename is a copy.
+    """
+    if _INSIDE_STAGING.search(path):
+        yield path
+        return
     with staging_folder(spark, path) as staged:
         yield staged
         move_into_place(spark, staged, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from greenbar.operators.ordering import number_rows, sort_rows
-from greenbar.sources.files import exists, list_entries, move_into_place, publishing, staging_folder
+from greenbar.sources.files import exists, list_names, move_into_place, publishing, staging_folder
 
 
 def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -45,6 +45,12 @@ def day_folder(root: str, column: str, day: date) -> str:
     return f"{root}/{column}={day.isoformat()}"
 
 
+def stored_days(spark: SparkSession, root: str, column: str) -> list[date]:
+    """Return the days that have a folder of their own, with rows or without."""
+    names = list_names(spark, root, f"{column}=????-??-??") if exists(spark, root) else []
+    return [date.fromisoformat(name.partition("=")[2]) for name in names]
+
+
 def sink_days(df: DataFrame, root: str, column: str, days: Iterable[date] | None = None) -> None:
     """Publish one folder per day of a date column, earliest first, and leave other days alone.
 
@@ -58,7 +64,7 @@ def sink_days(df: DataFrame, root: str, column: str, days: Iterable[date] | None
     with staging_folder(spark, root) as staged:
         df.hint("rebalance", column).write.partitionBy(column).parquet(staged)
         if days is None:
-            names = [f"/{entry.name}" for entry in list_entries(spark, staged)]
+            names = [f"/{name}" for name in list_names(spark, staged)]
         else:
             names = [day_folder("", column, day) for day in days]
         for name in names:

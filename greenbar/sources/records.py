@@ -1,52 +1,58 @@
 """Files of fixed-length records, which have no line ends and may hold any byte."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.functions.host import EBCDIC, encode_text
 from greenbar.functions.layout import Layout
 from greenbar.functions.numbers import quotient
-from greenbar.operators.joins import broadcast_if_small
 from greenbar.operators.ordering import sort_rows
 from greenbar.operators.reshape import expand_range
-from greenbar.sources.files import Entry, list_entries, publishing
+from greenbar.sources.files import publishing, visible_files
+from greenbar.sources.task_files import locate, storage_settings
 from greenbar.sources.text import sink_lines
 
-# The most that a task holds of a file at a time, and the size of the part files written here.
-STRETCH_BYTES = 64 << 20
+# The most that a task holds of a file at a time.
+STRETCH_BYTES = 4 << 20
 
 
 def scan_raw_records(
-    spark: SparkSession, path: str, record_length: int, stretch_bytes: int = STRETCH_BYTES
+    spark: SparkSession,
+    path: str,
+    record_length: int,
+    stretch_bytes: int = STRETCH_BYTES,
+    allow_short: bool = True,
 ) -> DataFrame:
-    """Read a flat file, or a folder's files in name order, as ``rec_no`` and ``raw_record``.
+    """Read a flat file, or all under a folder in path order, as ``rec_no`` and ``raw_record``.
 
-    A record's number follows from its offset, so files of any size are read once and in parallel.
-    A file that ends early gives a short last record.
+    A record's number follows from its offset, so files of any size are read once and in parallel,
+    a stretch at a time. A file that ends early gives a short last record, or else an error.
     """
-    entries = [entry for entry in list_entries(spark, path) if entry.size]
-    listing = _listing(spark, entries, record_length)
-    if all(entry.size <= stretch_bytes for entry in entries):
-        listing_bytes = sum(len(entry.path) + 48 for entry in entries)
-        files = spark.read.format("binaryFile").load(path)
-        stretches = files.join(broadcast_if_small(listing, listing_bytes), "path")
-    else:
-        stretches = _read_stretches(listing, record_length, max(1, stretch_bytes // record_length))
+    settings = storage_settings(spark)
+    n_records = max(1, stretch_bytes // record_length)
+    n_bytes = n_records * record_length
 
-    def cut(content: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(content), F.lit(record_length))
-        return F.transform(starts, lambda start: F.substr(content, start, F.lit(record_length)))
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            files, name = locate(stretch["path"], settings)
+            with files.open_input_file(name) as file:
+                if file.size() != stretch["length"]:
+                    raise OSError(f"{stretch['path']} has changed since it was listed")
+                content = file.read_at(n_bytes, stretch["number"] * n_bytes)
+            bounds = np.append(np.arange(0, len(content), record_length), len(content))
+            buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+            raw = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            first = stretch["n_before"] + stretch["number"] * n_records + 1
+            yield pa.record_batch({"rec_no": first + np.arange(len(raw)), "raw_record": raw})
 
-    # As the argument of a lambda the content is fetched once, rather than once for each record.
-    records = F.transform(F.array("content"), cut)[0]
-    placed = stretches.select("n_before", F.posexplode(records).alias("place", "raw_record"))
-    return placed.selectExpr("n_before + place + 1 AS rec_no", "raw_record")
+    listing = _listing(spark, path, record_length, allow_short)
+    last = quotient(F.col("length") - 1, n_bytes)
+    stretches = expand_range(listing, F.lit(0), last, "number", step=1)
+    return stretches.mapInArrow(read, "rec_no bigint, raw_record binary")
 
 
 def decode_records(records: DataFrame, layout: Layout, code_page: str = EBCDIC) -> DataFrame:
@@ -71,16 +77,20 @@ def short_records(decoded: DataFrame) -> DataFrame:
 
 
 def scan_binary_records(
-    spark: SparkSession, path: str, layout: Layout, code_page: str = EBCDIC
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    code_page: str = EBCDIC,
+    allow_short: bool = False,
 ) -> DataFrame:
-    """Read the whole records of a flat file as ``rec_no`` and the layout's fields."""
-    raw = scan_raw_records(spark, path, layout.length)
-    return whole_records(decode_records(raw, layout, code_page))
-
+    """Read flat files as ``rec_no`` and the layout's fields.
 
-def count_records(spark: SparkSession, path: str, record_length: int) -> int:
-    """Count the records of a flat file or folder from the sizes alone."""
-    return sum(_n_records(entry, record_length) for entry in list_entries(spark, path))
+    A file that ends inside a record is refused. With ``allow_short``, such a record is a row too,
+    which has its bytes in ``short_record``.
+    """
+    raw = scan_raw_records(spark, path, layout.length, allow_short=allow_short)
+    decoded = decode_records(raw, layout, code_page)
+    return decoded if allow_short else decoded.drop("short_record")
 
 
 def sink_fixed_records(
@@ -103,39 +113,15 @@ def sink_fixed_records(
     fields = encode_text(Layout(*layout.fields).fixed_line(), code_page)
     body = F.concat(fields, F.lit(blank * (layout.length - layout.end - 1)))
     with publishing(df.sparkSession, path) as staged:
-        writer = rows.select(body.cast("string")).write
-        writer.option("maxRecordsPerFile", STRETCH_BYTES // layout.length)
-        writer.text(staged, lineSep=blank.decode("ascii"))
-
-
-def _n_records(entry: Entry, record_length: int) -> int:
-    return (entry.size + record_length - 1) // record_length
+        rows.select(body.cast("string")).write.text(staged, lineSep=blank.decode("ascii"))
 
 
-def _listing(spark: SparkSession, entries: Sequence[Entry], record_length: int) -> DataFrame:
+def _listing(spark: SparkSession, path: str, record_length: int, allow_short: bool) -> DataFrame:
     """Return each file's ``path`` and ``length``, and the number of records before it."""
-    *n_before, _ = accumulate((_n_records(entry, record_length) for entry in entries), initial=0)
-    columns = {
-        "path": pa.array((entry.path for entry in entries), pa.string()),
-        "length": pa.array((entry.size for entry in entries), pa.int64()),
-        "n_before": pa.array(n_before, pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def _read_stretches(listing: DataFrame, record_length: int, n_records: int) -> DataFrame:
-    """Read files that are too large for Spark's whole-file reader, ``n_records`` at a time."""
-    n_bytes = n_records * record_length
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in (row for batch in batches for row in batch.to_pylist()):
-            uri = quote(stretch["path"].replace("s3a://", "s3://", 1), safe=":/@")
-            files, name = FileSystem.from_uri(uri)
-            with files.open_input_file(name) as file:
-                content = file.read_at(n_bytes, stretch["number"] * n_bytes)
-            n_before = stretch["n_before"] + stretch["number"] * n_records
-            yield pa.record_batch({"n_before": [n_before], "content": [content]})
-
-    last = quotient(F.col("length") - 1, n_bytes)
-    stretches = expand_range(listing, F.lit(0), last, "number", step=1)
-    return stretches.mapInArrow(read, "n_before bigint, content binary")
+    files = visible_files(spark, path).where("length > 0").toArrow().sort_by("path")
+    n_whole, rest = np.divmod(files["length"].to_numpy(), record_length)
+    if rest.any() and not allow_short:
+        cut_off = files["path"][rest.nonzero()[0][0]]
+        raise ValueError(f"{cut_off} ends inside a record of {record_length} bytes")
+    n_records = n_whole + (rest > 0)
+    return spark.createDataFrame(files.append_column("n_before", [n_records.cumsum() - n_records]))

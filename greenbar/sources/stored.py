@@ -2,56 +2,78 @@
 
 A change never touches existing files. It adds a numbered *generation* folder holding only what
 changed, which appears by one rename. A stop at any moment therefore leaves the table as it was
-before the change or as it is after it, and the cost of a change does not grow with the table.
+before the change or as it is after it. Each generation has a small manifest of those that are still
+live, so the cost of a change grows neither with the table nor with its history.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from greenbar.operators.grouping import dedup_keep_last
-from greenbar.operators.joins import join_lookup
+from greenbar.operators.joins import broadcast_if_small, join_lookup, measured_bytes
 from greenbar.operators.unions import union_all
-from greenbar.sources.files import Entry, exists, list_entries, publishing
-from greenbar.sources.parquet import sink_parquet
+from greenbar.sources.files import (
+    exists,
+    list_names,
+    publishing,
+    read_note,
+    stored_bytes,
+    write_note,
+)
 
-MAX_CHANGE_SETS = 32
+MAX_CHANGE_SETS = 16
 
-_FULL = "full"
+_MANIFEST = "_manifest.json"
 
 
 class _Generations:
-    """Folders named ``<number>-<label>``. A full generation makes all earlier ones obsolete."""
+    """Folders numbered from 1 without gaps, of which the latest one's manifest is the table's."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Test whether anything has been stored yet."""
-        return bool(self._generations())
-
-    def _generations(self) -> list[Entry]:
-        return list_entries(self.spark, self.path) if exists(self.spark, self.path) else []
-
-    def _live(self) -> tuple[list[str], list[str]]:
-        """Return the path of the latest full generation, if any, and those of the later ones."""
-        full, later = [], []
-        for generation in self._generations():
-            if _label(generation) == _FULL:
-                full, later = [generation.path], []
-            else:
-                later.append(generation.path)
-        return full, later
-
-    def _next_path(self, label: str) -> str:
-        numbers = (int(generation.name.partition("-")[0]) for generation in self._generations())
-        return f"{self.path}/{max(numbers, default=0) + 1:010d}-{label}"
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self._latest() > 0
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def _latest(self) -> int:
+        """Find the highest number by doubling and halving from the last one seen, not by listing."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._folder(number))
+
+        taken, step = self._last_seen, 1
+        while not is_free(taken + step):
+            taken, step = taken + step, 2 * step
+        self._last_seen = taken + bisect_left(range(taken + 1, taken + step), True, key=is_free)
+        return self._last_seen
+
+    def _manifest(self) -> dict:
+        if not (latest := self._latest()):
+            return {}
+        return json.loads(read_note(self.spark, f"{self._folder(latest)}/{_MANIFEST}"))
+
+    @contextmanager
+    def _adding(self) -> Iterator[tuple[int, str, dict]]:
+        """Give the next generation's number, a folder to write it to, and the manifest to amend."""
+        manifest, number = self._manifest(), self._last_seen + 1
+        with publishing(self.spark, self._folder(number)) as staged:
+            yield number, staged, manifest
+            write_note(self.spark, f"{staged}/{_MANIFEST}", json.dumps(manifest))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         files = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return files.parquet(*paths)
 
@@ -73,68 +95,113 @@ class KeyedTable(_Generations):
 
     def read(self) -> DataFrame:
         """Return the rows as they stand now; later changes do not disturb the result."""
-        full, change_sets = self._live()
-        if len(full + change_sets) <= 1:
-            return self._scan(full + change_sets)
-        changes = union_all(
-            *(self._scan([path]).withColumn("_age", F.lit(n)) for n, path in enumerate(change_sets))
-        )
-        latest = dedup_keep_last(changes, self.keys, ["_age"]).drop("_age")
-        untouched = join_lookup(self._scan(full), changes, self.keys, "left_anti")
-        return untouched.unionByName(latest)
+        return self._merged(self._manifest().get("live", []))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        sink_parquet(rows.select(*self.schema.names), self._next_path(_FULL))
+        self._store(rows, n_kept=0)
 
-    def upsert(self, rows: DataFrame, label: str = "changes") -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, one per key, or put them in place of the rows with their keys.
 
-        Once ``max_change_sets`` have piled up they are folded into a full generation, so that
-        reading stays cheap.
+        Once ``max_change_sets`` have piled up, the newest generations are folded into one, back to
+        the oldest that the later ones together outweigh. So reading stays cheap, and the bulk of
+        the table is rewritten only after as many bytes have changed.
         """
-        sink_parquet(rows.select(*self.schema.names), self._next_path(label))
-        if len(self._live()[1]) >= self.max_change_sets:
-            self.replace(self.read())
+        live = self._store(rows, batch_id=batch_id)
+        if len(live) > self.max_change_sets:
+            sizes = [generation["bytes"] for generation in live]
+            outweighed = (n for n in range(len(live) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+            n_kept = next(outweighed, len(live) - 2)
+            self._store(self._merged(live[n_kept:]), n_kept)
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Test whether an upsert with this ``batch_id``, or a later one, has been stored."""
+        return batch_id <= self._manifest().get("batch_id", -1)
+
+    def _store(
+        self, rows: DataFrame, n_kept: int | None = None, batch_id: int | None = None
+    ) -> list[dict]:
+        """Put a generation on top of the oldest ``n_kept`` or of all, and return the live ones."""
+        with self._adding() as (number, staged, manifest):
+            rows.select(*self.schema.names).write.parquet(staged)
+            added = {"number": number, "bytes": stored_bytes(self.spark, staged)}
+            manifest["live"] = [*manifest.get("live", [])[:n_kept], added]
+            if batch_id is not None:
+                manifest["batch_id"] = batch_id
+        return manifest["live"]
+
+    def _merged(self, generations: list[dict]) -> DataFrame:
+        paths = [self._folder(generation["number"]) for generation in generations]
+        if len(paths) <= 1:
+            return self._scan(paths)
+        changes = union_all(
+            *(self._scan([path]).withColumn("_age", F.lit(n)) for n, path in enumerate(paths[1:]))
+        )
+        latest = dedup_keep_last(changes, self.keys, ["_age"]).drop("_age")
+        untouched = join_lookup(self._scan(paths[:1]), changes, self.keys, "left_anti")
+        return untouched.unionByName(latest)
 
-    def has_applied(self, label: str) -> bool:
-        """Test whether an upsert with this label has been stored."""
-        return any(_label(generation) == label for generation in self._generations())
 
+class _Parts(_Generations):
+    """Generations with a folder per part. The manifest names the latest generation of each part."""
 
-class PartitionedTable(_Generations):
+    def read(self) -> DataFrame:
+        """Return the rows as they stand now; later changes do not disturb the result."""
+        return self._scan(self._part_folders().values())
+
+    def _part_folders(self) -> dict[str, str]:
+        parts = self._manifest().get("parts", {})
+        return {name: f"{self._folder(number)}/{name}" for name, number in parts.items()}
+
+    def _replace(self, rows: DataFrame, part: Column, *order_by: str, **notes: int) -> None:
+        parted = rows.select(*self.schema.names, part.alias("part")).hint("rebalance", "part")
+        with self._adding() as (number, staged, manifest):
+            parted.sortWithinPartitions("part", *order_by).write.partitionBy("part").parquet(staged)
+            manifest.update(notes, parts=dict.fromkeys(list_names(self.spark, staged), number))
+
+
+class PartitionedTable(_Parts):
     """A table without a key, split by a whole-number expression and changed one part at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
         super().__init__(spark, path, schema)
         self.part = part
 
-    def read(self) -> DataFrame:
-        """Return the rows as they stand now; later changes do not disturb the result."""
-        return self._scan(list(self._parts().values()))
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        parted = rows.select(*self.schema.names, self.part.alias("part")).hint("rebalance", "part")
-        with publishing(self.spark, self._next_path(_FULL)) as staged:
-            parted.write.partitionBy("part").parquet(staged)
+        self._replace(rows, self.part)
 
     def update(self, part: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite one part as ``change`` returns it. The rows must still belong to that part."""
         name = f"part={part}"
-        if current := self._parts().get(name):
-            with publishing(self.spark, self._next_path("changes")) as staged:
+        if current := self._part_folders().get(name):
+            with self._adding() as (number, staged, manifest):
                 change(self._scan([current])).write.parquet(f"{staged}/{name}")
+                manifest["parts"][name] = number
+
 
-    def _parts(self) -> dict[str, str]:
-        """Map each part's name to its folder in the latest generation that has it."""
-        full, later = self._live()
-        return {
-            part.name: part.path
-            for generation in full + later
-            for part in list_entries(self.spark, generation)
-        }
+class LookupTable(_Parts):
+    """A table in sorted hash buckets of its ``key``, from which few keys are wanted at a time."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+        super().__init__(spark, path, schema)
+        self.key = key
 
-def _label(generation: Entry) -> str:
-    return generation.name.partition("-")[2]
+    def replace(self, rows: DataFrame, n_buckets: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._replace(rows, self._bucket(n_buckets), self.key, n_buckets=n_buckets)
+
+    def rows_for(self, stored: DataFrame) -> DataFrame:
+        """Return the rows whose key occurs in a stored table, reading only those keys' buckets.
+
+        Unless the keys measure too much to be broadcast, no other row reaches a shuffle.
+        """
+        keys, folders = stored.select(self.key), self._part_folders()
+        buckets = keys.agg(F.collect_set(self._bucket(self._manifest()["n_buckets"]))).first()[0]
+        rows = self._scan(filter(None, (folders.get(f"part={bucket}") for bucket in buckets)))
+        wanted = broadcast_if_small(keys, measured_bytes(keys))
+        return join_lookup(rows, wanted, [self.key], "left_semi")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets))

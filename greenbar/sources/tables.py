@@ -6,17 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, NumericType
 
-from greenbar.sources.files import exists, is_file, list_entries
+from greenbar.functions.text import whole_number, zero_fill
+from greenbar.sources.files import exists, is_file, visible_files
 from greenbar.sources.parquet import (
     day_folder,
     scan_output,
     scan_parquet,
     scan_partition,
+    stored_days,
     with_source_order,
 )
 
 N_SLOTS = 5
+KEY_WIDTH = 11
 SLOT_TEXT = ("custno", "town", "postcode", "state_id")
 SLOT_FIELDS = (*SLOT_TEXT, "addref")
 SLOT_COLUMNS = {
@@ -27,12 +31,20 @@ SLOT_COLUMNS = {
 MASTER_FIELDS = ("custno", "addref", "city", "statex", "stateid", "zip", "zip2", "country")
 
 
+class MissingDelivery(FileNotFoundError):
+    """A feed that is kept in a folder per batch has none for the batch that a job needs."""
+
+
 @dataclass(frozen=True)
 class Table:
-    """An input table, which a data folder holds as the file or folder ``<name>.parquet``."""
+    """An input table, which a data folder holds as the file or folder ``<name>.parquet``.
+
+    ``text_key`` names a column of zero-filled numbers, which an unload may store as numbers.
+    """
 
     name: str
     columns: Mapping[str, str]
+    text_key: str | None = None
 
     @property
     def schema(self) -> str:
@@ -58,30 +70,54 @@ class Table:
     def without(self, *names: str) -> "Table":
         """Return the table less some columns, for a job that can do without them."""
         kept = {name: kind for name, kind in self.columns.items() if name not in names}
-        return Table(self.name, kept)
+        return Table(self.name, kept, self.text_key)
+
+    def require_batch(self, spark: SparkSession, path: str, batch_date: date) -> bool:
+        """Tell whether a batch has a folder of its own, and fail if only other batches have one."""
+        if is_file(spark, path):
+            return False
+        if exists(spark, day_folder(path, "batch_date", batch_date)):
+            return True
+        if stored_days(spark, path, "batch_date") or _is_empty(spark, path):
+            raise MissingDelivery(f"{self.name} has not been delivered for {batch_date} in {path}")
+        return False
 
     def read_batch(self, spark: SparkSession, path: str, batch_date: date) -> DataFrame:
         """Read one batch. If it has a folder of its own, no other folder is even listed.
 
-        Files without a ``batch_date`` are taken to be the delivery of this batch.
+        An empty folder is an empty delivery, and an absent one is a ``MissingDelivery``. Files
+        without a ``batch_date`` are taken to be the delivery of this batch.
         """
-        folder = day_folder(path, "batch_date", batch_date)
-        if is_file(spark, path) or not exists(spark, folder):
+        if not self.require_batch(spark, path, batch_date):
             rows = self.read(spark, path)
             if "batch_date" not in rows.columns:
                 return rows.withColumn("batch_date", F.lit(batch_date))
             return rows.where(F.col("batch_date") == batch_date)
-        if not list_entries(spark, folder):
+        if _is_empty(spark, folder := day_folder(path, "batch_date", batch_date)):
             return scan_output(spark, folder, self.schema)
         return self._as_declared(scan_partition(spark, path, batch_date=batch_date))
 
     def _as_declared(self, df: DataFrame) -> DataFrame:
         if "rec_no" in self.columns and "rec_no" not in map(str.lower, df.columns):
             df = with_source_order(df)
-        stored = {name.lower() for name in df.columns}
+        stored = {field.name.lower(): field.dataType for field in df.schema}
+        if isinstance(key_type := stored.get(self.text_key), NumericType):
+            df = self._with_text_key(df, key_type)
         present = ((name, kind) for name, kind in self.columns.items() if name in stored)
         return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in present))
 
+    def _with_text_key(self, df: DataFrame, stored_as: NumericType) -> DataFrame:
+        """Zero-fill a numeric key. A value that is no exact whole number will match nothing."""
+        if isinstance(stored_as, FloatType):
+            raise TypeError(f"A float cannot hold all digits of {self.name}.{self.text_key}")
+        key = F.col(self.text_key)
+        filled = zero_fill(whole_number(key, stored_as), KEY_WIDTH)
+        return df.withColumn(self.text_key, F.coalesce(filled, key.cast("string")))
+
+
+def _is_empty(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, folder) and not visible_files(spark, folder).inputFiles()
+
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
@@ -92,7 +128,7 @@ PARTY_WIDE = Table(
     {"rec_no": "bigint", "load_date": "date", "captured_at": "timestamp_ntz", **SLOT_COLUMNS},
 )
 PARTY_RECORDS = Table("party_records", {"rec_no": "bigint", "raw_record": "binary"})
-ADDRESS_MASTER = Table("address_master", {"rec_no": "bigint", **_text(*MASTER_FIELDS)})
+ADDRESS_MASTER = Table("address_master", {"rec_no": "bigint", **_text(*MASTER_FIELDS)}, "addref")
 ADDRESS_LINES = Table("address_lines", {"rec_no": "bigint", "raw_line": "string"})
 STAFF_NOT_FOUND = Table(
     "staff_not_found",

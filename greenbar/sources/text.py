@@ -60,21 +60,32 @@ def report_path(root: str, name: str, batch_date: date) -> str:
 def sink_report(
     lines: DataFrame, root: str, name: str, batch_date: date, order_by: Sequence[str] = PRINT_ORDER
 ) -> str:
-    """Publish a report in print order under a name ending in its date, and return the path."""
+    """Publish a report in print order under a name ending in its date, and return the path.
+
+    Lines that are in order already are given with an empty ``order_by``.
+    """
     path = report_path(root, name, batch_date)
     sink_lines(lines, path, order_by)
     return path
 
 
 def sink_unit_reports(
-    lines: DataFrame, path: str, unit: str, order_by: Sequence[str] = PRINT_ORDER
+    lines: DataFrame,
+    path: str,
+    unit: str,
+    order_by: Sequence[str] = PRINT_ORDER,
+    in_ranges: bool = False,
 ) -> None:
-    """Publish each unit's lines in order in a folder ``unit=...``; large ones in several parts."""
+    """Publish each unit's lines in order in a folder ``unit=...``; large ones in several parts.
+
+    Lines that lie ``in_ranges`` of their print order already, a range per task, are not shuffled.
+    """
     keys = ["unit", *order_by]
     foldered = lines.select(_folder_name(F.col(unit)).alias("unit"), *order_by, "line")
-    # The cost lies in the number of files rather than in their bytes, so all tasks are kept.
-    ranges = foldered.repartitionByRange(shuffle_partitions(lines), *keys)
-    ordered = ranges.sortWithinPartitions(*keys)
+    if not in_ranges:
+        # The cost lies in the number of files rather than in their bytes, so all tasks are kept.
+        foldered = foldered.repartitionByRange(shuffle_partitions(lines), *keys)
+    ordered = foldered.sortWithinPartitions(*keys)
     with publishing(lines.sparkSession, path) as staged:
         ordered.select("unit", "line").write.partitionBy("unit").text(staged)
 

@@ -12,10 +12,10 @@ from greenbar.plans.address.legacy import kept_master, kept_slots, match_address
 from greenbar.plans.address.rules import STANDARD_RULES, UPDATE_FIELDS, AddressRules
 from greenbar.plans.address.slots import SOURCE_ORDER, cleaned_slots, with_text_key
 from greenbar.plans.host.layouts import PARTY_RECORD
-from greenbar.sources.files import exists
-from greenbar.sources.parquet import scan_output, sink_parquet
+from greenbar.sources.files import stored_bytes
+from greenbar.sources.parquet import scan_output
 from greenbar.sources.records import decode_records, short_records, whole_records
-from greenbar.sources.stored import KeyedTable
+from greenbar.sources.stored import KeyedTable, LookupTable
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_RECORDS, PARTY_WIDE, SLOT_COLUMNS
 from greenbar.streaming.runner import (
     StreamJob,
@@ -27,6 +27,10 @@ from greenbar.streaming.runner import (
     with_progress,
 )
 
+# The master gets a bucket for so many of its stored bytes, up to a number that can still be listed.
+MASTER_BUCKET_BYTES = 16 << 20
+MAX_MASTER_BUCKETS = 16_384
+
 
 def slot_extract_stream(
     spark: SparkSession,
@@ -67,19 +71,22 @@ def address_updates_stream(
 
     The state is each reference's first slot in source order. A late record that precedes it takes
     its place, and withdraws the update if it agrees with the master. The master is reduced once,
-    into ``kept_master``, and then stays fixed.
+    into the buckets of ``kept_master``, and then stays fixed. A micro-batch reads only the buckets
+    of its own references, and joins only their rows.
     """
-    master = kept_master(ADDRESS_MASTER.read(spark, master_path))
-    if not exists(spark, f"{output}/kept_master"):
-        sink_parquet(master, f"{output}/kept_master")
-    master = scan_output(spark, f"{output}/kept_master", master.schema)
+    known = kept_master(ADDRESS_MASTER.read(spark, master_path))
+    master = LookupTable(spark, f"{output}/kept_master", known.schema, "addref")
+    if not master.exists():
+        n_buckets = stored_bytes(spark, master_path) // MASTER_BUCKET_BYTES + 1
+        master.replace(known, min(n_buckets, MAX_MASTER_BUCKETS))
 
     def compared(slots: DataFrame) -> DataFrame:
-        return match_addresses(slots, master).select(*UPDATE_FIELDS, *SOURCE_ORDER, "outcome")
+        return match_addresses(slots, master.rows_for(slots))
 
     firsts = kept_slots(cleaned_slots(arriving(spark, PARTY_WIDE, party_path, max_files)), rules)
-    table = KeyedTable(spark, f"{output}/address_updates", compared(firsts).schema, ["addref"])
-    writer = upserting(firsts, table, compared)
+    stored = match_addresses(firsts, known).select(*UPDATE_FIELDS, *SOURCE_ORDER, "outcome")
+    table = KeyedTable(spark, f"{output}/address_updates", stored.schema, ["addref"])
+    writer = upserting(firsts, table, compared, rereads=True)
     return StreamJob(spark, [writer], lambda: only_updates(table.read()).drop("outcome"))
 
 

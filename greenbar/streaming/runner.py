@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from greenbar.operators.joins import join_lookup
-from greenbar.sources.files import exists, is_file
-from greenbar.sources.parquet import sink_parquet
+from greenbar.sources.files import exists, is_file, staging_folder
+from greenbar.sources.parquet import scan_output, sink_parquet
 from greenbar.sources.stored import KeyedTable
 from greenbar.sources.tables import Table
 
@@ -76,16 +76,24 @@ def upserting(
     changes: DataFrame,
     table: KeyedTable,
     complete: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    rereads: bool = False,
 ) -> DataStreamWriter:
-    """Upsert the rows that each micro-batch changes, after passing them through ``complete``."""
+    """Upsert the rows that each micro-batch changes, after passing them through ``complete``.
+
+    If that function ``rereads`` its rows, they are first written to a folder of their own, since
+    every read of the micro-batch itself would update the stream's state again.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if table.has_applied(label):
+        if table.has_applied(batch_id):
             # The table has this batch, but the stream's state does not until it is computed again.
             batch.write.format("noop").mode("append").save()
+        elif rereads:
+            with staging_folder(table.spark, table.path) as held:
+                batch.write.parquet(held)
+                table.upsert(complete(scan_output(table.spark, held, batch.schema)), batch_id)
         else:
-            table.upsert(complete(batch), label)
+            table.upsert(complete(batch), batch_id)
 
     return with_progress(changes.writeStream.outputMode("update").foreachBatch(store), table.path)
 

@@ -1,6 +1,7 @@
 """Readers and writers: exact bytes, order, and what a failure or a rerun leaves behind."""
 
 import random
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from greenbar.functions.layout import Field, Layout
-from greenbar.sources import files, parquet, records, text
-from greenbar.sources.stored import KeyedTable, PartitionedTable
+from greenbar.sources import files, parquet, records, stored, text
+from greenbar.sources.stored import KeyedTable, LookupTable, PartitionedTable
 from greenbar.sources.tables import ADDRESS_MASTER
 from greenbar.workspace import shared_folder
 from tests.support import (
@@ -76,7 +77,7 @@ def test_table_without_record_numbers_gets_its_file_order(spark, tmp_path):
         pq.write_table(arrow_table("ADDREF bigint", zip(keys)), tmp_path / f"{name}.parquet")
     master = ADDRESS_MASTER.read(spark, str(tmp_path))
     assert master.columns == ["rec_no", "addref"]
-    assert_same_rows(master, enumerate("2134", 1))
+    assert_same_rows(master, enumerate((key.zfill(11) for key in "2134"), 1))
 
 
 def test_stage_is_replaced_only_on_request(spark):
@@ -107,7 +108,7 @@ def test_fixed_records_come_back_as_written(scattered, tmp_path, code_page):
     lines = [f"{n:03d} {name:4.4}  " for n, name in rows]
     if code_page:
         assert file_bytes(path) == "".join(lines).encode(code_page)
-        assert records.count_records(scattered, path, LAYOUT.length) == 100
+        assert records.scan_raw_records(scattered, path, LAYOUT.length).count() == 100
         back = records.scan_binary_records(scattered, path, LAYOUT, code_page)
     else:
         assert file_lines(path) == lines
@@ -125,6 +126,24 @@ def test_flat_files_of_any_size_may_end_early(spark, tmp_path, stretch_bytes):
     assert rows_of(records.short_records(records.decode_records(raw, LAYOUT))) == [(101, data[-3:])]
 
 
+@pytest.mark.parametrize("stretch_bytes", [10, records.STRETCH_BYTES])
+def test_subfolders_are_read_and_unfinished_uploads_are_not(spark, tmp_path, stretch_bytes):
+    names = ["a.dat._COPYING_", "_hidden/x.dat", ".b.dat", "b.dat", "day=1/c.dat", "day=2/e/d.dat"]
+    for n, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes([n]) * 20)
+    raw = records.scan_raw_records(spark, str(tmp_path), 10, stretch_bytes)
+    assert_same_rows(raw, enumerate((bytes([n]) * 10 for n in (3, 3, 4, 4, 5, 5)), 1))
+
+
+def test_cut_off_file_is_refused_unless_its_short_record_is_asked_for(spark, tmp_path):
+    (tmp_path / "cut.dat").write_bytes(b"@" * 19)
+    with pytest.raises(ValueError, match="cut.dat ends inside a record"):
+        records.scan_binary_records(spark, str(tmp_path), LAYOUT)
+    read = records.scan_binary_records(spark, str(tmp_path), LAYOUT, allow_short=True)
+    assert_same_rows(read.select("rec_no", "short_record"), [(1, None), (2, b"@" * 9)])
+
+
 def test_every_unit_gets_its_own_folder_in_print_order(scattered, tmp_path):
     units = ["U1", "u1", "", " ", None, "_none", "../x", "澄"]
     rows = [(unit, n // 9, n % 9, f"{unit!r} {n}") for unit in units for n in range(60)]
@@ -156,6 +175,50 @@ def test_upserts_survive_compaction_and_failure(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_an_upsert_costs_the_same_after_any_number_of_generations(spark, tmp_path, monkeypatch):
+    row, looks = frame(spark, "k int", [(1,)]), []
+    resolve = files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda *place: looks.append(place) or resolve(*place))
+    monkeypatch.delattr(stored, "list_names")
+
+    def cost(n_generations):
+        folder = tmp_path / str(n_generations)
+        KeyedTable(spark, str(folder), row.schema, ["k"]).upsert(row, batch_id=7)
+        for number in range(2, n_generations):
+            (folder / f"{number:010d}").mkdir()
+        shutil.copytree(folder / f"{1:010d}", folder / f"{n_generations:010d}")
+        table = KeyedTable(spark, str(folder), row.schema, ["k"])
+        assert table.has_applied(7)
+        looks.clear()
+        assert not table.has_applied(8)
+        table.upsert(row, batch_id=8)
+        assert visible(folder)[-1] == f"{n_generations + 1:010d}"
+        return len(looks)
+
+    assert cost(10) == cost(5_000)
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("v"))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], max_change_sets=3)
+    table.replace(rows)
+    loaded = set(table.read().inputFiles())
+    for n in range(6):
+        table.upsert(frame(spark, "id bigint, v bigint", [(n % 4, n)]))
+    assert loaded < set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert_same_rows(table.read().where("id < 4"), [(0, 4), (1, 5), (2, 2), (3, 3)])
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = spark.range(500).selectExpr("nullif(id, 0) AS k", "id AS v")
+    table = LookupTable(spark, str(tmp_path), rows.schema, "k")
+    table.replace(rows, n_buckets=20)
+    found = table.rows_for(frame(spark, "k bigint", [(7,), (None,), (999,)]))
+    assert_same_rows(found, [(7, 7), (None, 0)])
+    assert len(found.inputFiles()) <= 3
+
+
 def test_update_rewrites_one_part_only(spark, tmp_path):
     rows = frame(spark, "k int, v int", [(1, 0), (1, 0), (2, 0)])
     table = PartitionedTable(spark, str(tmp_path / "t"), rows.schema, F.col("k"))
