@@ -61,12 +61,17 @@ def measured_bytes(stored: DataFrame) -> int:
     return stored.agg(F.sum(sum(lengths, F.lit(16 * len(stored.columns))))).first()[0] or 0
 
 
+def is_small(n_bytes: int) -> bool:
+    """Test whether a table of this measured size may be broadcast."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     """Broadcast a table whose measured size is within the limit, and shuffle a larger one.
 
     Left to itself, Spark learns that such a table is small only after shuffling the other side.
     """
-    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df.hint("merge")
+    return F.broadcast(df) if is_small(n_bytes) else df.hint("merge")
 
 
 def look_up_stored(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from greenbar.functions.numbers import number_table
-from greenbar.operators.joins import join_lookup, look_up_stored
-from greenbar.workspace import materialize
+from greenbar.operators.joins import is_small, join_lookup, look_up_stored, measured_bytes
+from greenbar.workspace import materialize, shuffle_partitions
 
 BLOCK = "_block"
 SEQ = "_seq"
@@ -74,6 +74,18 @@ def ordered_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(sort_rows(df, order_by).withColumns(marks))
 
 
+def back_in_blocks(rows: DataFrame) -> DataFrame:
+    """Send shuffled rows back to their ``BLOCK`` and place, without sampling them for a new sort."""
+    return rows.repartitionById(shuffle_partitions(rows), BLOCK).sortWithinPartitions(SEQ)
+
+
+def look_up_in_order(blocks: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the columns of a stored table to sorted blocks, which stay sorted whatever its size."""
+    if is_small(measured_bytes(stored)):
+        return join_lookup(blocks, F.broadcast(stored), on)
+    return back_in_blocks(join_lookup(blocks, stored.hint("merge"), on))
+
+
 def group_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     """Store a row for the part of each group that lies in each block.
 

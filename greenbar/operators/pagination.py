@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from greenbar.functions.numbers import quotient
 from greenbar.operators.joins import join_lookup, look_up_stored
-from greenbar.operators.ordering import BLOCK, SEQ, group_spans, ordered_blocks, running_total
+from greenbar.operators.ordering import (
+    BLOCK,
+    SEQ,
+    back_in_blocks,
+    group_spans,
+    look_up_in_order,
+    ordered_blocks,
+    running_total,
+)
 from greenbar.workspace import materialize
 
 FAN_IN = 256
@@ -70,11 +78,13 @@ class Pagination:
 
     ``rows`` are the input rows with the ``page`` and ``line_no`` of their first line. ``groups``
     has a row per group, with ``n_records``, ``first_page``, ``last_page``, the ``footer_line_no``
-    on its last page, and whether it ``ends_report``.
+    on its last page, and whether it ``ends_report``. ``in_print_order`` has the rows again, each
+    with those columns of its group and whether it ``ends_group``.
     """
 
     rows: DataFrame
     groups: DataFrame
+    in_print_order: DataFrame
 
 
 def page_ranges(
@@ -109,12 +119,12 @@ def paginate(
     spans = materialize(
         _with_page_ranges(group_spans(blocks, keys), end, F.col("_closes"), rule, report_by)
     )
-    rows = look_up_stored(blocks, spans, [BLOCK, *keys], ["_shift", "first_page"])
-    cursor = rule.cursor_after(F.col(SEQ) + F.col("_shift"), row_height)
-    return Pagination(
-        rows=rows.select(*_place(cursor, rule), *df.columns),
-        groups=spans.where("_closes").select(*keys, *_RANGE_COLUMNS),
+    described = spans.select(BLOCK, *keys, "_shift", *_RANGE_COLUMNS)
+    index = F.col(SEQ) + F.col("_shift")
+    rows = look_up_in_order(blocks, described, [BLOCK, *keys]).withColumns(
+        {"_index": index, "_cursor": rule.cursor_after(index, row_height)}
     )
+    return _placed(rows, df.columns, spans.where("_closes").select(*keys, *_RANGE_COLUMNS), rule)
 
 
 def paginate_varying(
@@ -132,7 +142,8 @@ def paginate_varying(
     items = look_up_stored(blocks, spans, [BLOCK, *group], ["_shift"]).withColumns(
         {"_index": F.col(SEQ) + F.col("_shift"), "_move": row_height}
     )
-    placed = materialize(_scan_cursors(items, group, largest_group, rule.advance, rule, fan_in))
+    placed = _scan_cursors(items, group, largest_group, rule.advance, rule, fan_in)
+    placed = materialize(back_in_blocks(placed))
     ends = placed.groupBy(*group).agg(
         F.count("*").alias("n_records"),
         F.max(rule.advance(F.col("_cursor"), F.col("_move"))).alias("_end"),
@@ -140,13 +151,20 @@ def paginate_varying(
     )
     ranges = _with_page_ranges(materialize(ends), F.col("_end"), F.lit(True), rule, ())
     groups = materialize(ranges.select(*group, *_RANGE_COLUMNS))
-    rows = look_up_stored(placed, groups, group, ["first_page"])
-    return Pagination(rows.select(*_place(F.col("_cursor"), rule), *df.columns), groups)
-
-
-def _place(cursor: Column, rule: PageRule) -> tuple[Column, Column]:
-    page = F.col("first_page") + rule.pages_filled(cursor)
-    return page.alias("page"), rule.line_no(cursor).alias("line_no")
+    return _placed(look_up_in_order(placed, groups, group), df.columns, groups, rule)
+
+
+def _placed(rows: DataFrame, columns: list[str], groups: DataFrame, rule: PageRule) -> Pagination:
+    """Finish sorted rows that have their group's pages, their ``_index`` in it and a ``_cursor``."""
+    cursor = F.col("_cursor")
+    placed = rows.select(
+        (F.col("first_page") + rule.pages_filled(cursor)).alias("page"),
+        rule.line_no(cursor).alias("line_no"),
+        *columns,
+        *_RANGE_COLUMNS,
+        (F.col("_index") == F.col("n_records") - 1).alias("ends_group"),
+    )
+    return Pagination(placed.select("page", "line_no", *columns), groups, placed)
 
 
 def _with_page_ranges(

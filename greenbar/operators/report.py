@@ -1,7 +1,7 @@
 """The parts of a printed report, each as a table with one row per line.
 
 All parts have the columns ``page``, ``line_no`` and ``line``, after any ``keep`` columns that
-tell reports apart, so a report is the union of its parts.
+tell reports apart. A whole report has the lines of all its parts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,6 @@ from greenbar.functions.layout import Layout
 from greenbar.functions.text import concat_line
 from greenbar.operators.pagination import Pagination
 from greenbar.operators.reshape import expand_range
-from greenbar.operators.unions import union_all
 
 # The box that stands in place of the details when there are none.
 NO_RECORDS_INDENT = 44
@@ -28,6 +27,8 @@ NO_RECORDS_BOX = (
     "**********************************",
 )
 
+_SECTION = "struct<page bigint, line_no int, _lines array<string>>"
+
 
 @dataclass(frozen=True)
 class ReportTemplate:
@@ -63,14 +64,17 @@ class ReportTemplate:
             self.detail.caption_line(rules | {last.name: "=" * last.width}),
         ]
 
+    def detail_lines(self, continued: Column) -> list[Column]:
+        """Return a row's detail line and its continuation, which is null unless ``continued``."""
+        line = Layout.fixed_line if self.cut else Layout.padded_line
+        return [line(self.detail), F.when(continued, line(self.continuation))]
+
 
 def report_detail_lines(
     rows: DataFrame, template: ReportTemplate, continued: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Print each placed row's detail line, and its continuation line if ``continued`` holds."""
-    line = Layout.fixed_line if template.cut else Layout.padded_line
-    second = F.when(continued, line(template.continuation))
-    return _print(rows, [line(template.detail), second], keep)
+    return _print(rows, template.detail_lines(continued), keep)
 
 
 def report_record_block(
@@ -92,8 +96,7 @@ def report_page_headers(
 def report_group_footers(groups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Close each group with an empty line, its total and, unless it is last, another empty line."""
     places = groups.withColumnsRenamed({"last_page": "page", "footer_line_no": "line_no"})
-    total = concat_line("TOTAL RECORDS = ", F.col("n_records"))
-    return _print(places, [F.lit(""), total, F.when(~F.col("ends_report"), "")], keep)
+    return _print(places, _footer_lines(), keep)
 
 
 def report_empty_notice(
@@ -115,24 +118,44 @@ def report_lines(
 ) -> DataFrame:
     """Print whole reports: headers, details with their continuation lines, and group totals.
 
-    A single report without rows becomes the no-records notice.
+    A page's header is printed by its first row and a group's total by its last, so the lines come
+    out in print order and need no sort of their own. A single report without rows becomes the
+    no-records notice.
     """
-    rows, groups = pagination.rows, pagination.groups
-    parts = [
-        report_page_headers(groups, template, run_date, report_by),
-        report_detail_lines(rows, template, continued, report_by),
-        report_group_footers(groups, report_by),
-    ]
-    if not report_by:
-        total = groups.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"))
-        parts.append(report_empty_notice(total, template, run_date))
-    return union_all(*parts)
+    rows = pagination.in_print_order
+    if not report_by and pagination.groups.isEmpty():
+        no_records = rows.sparkSession.range(0, 1, numPartitions=1).toDF("n_records")
+        return report_empty_notice(no_records, template, run_date)
+
+    page, line_no, ends_group = F.col("page"), F.col("line_no"), F.col("ends_group")
+    last_page, footer_line_no = F.col("last_page"), F.col("footer_line_no")
+    header, last_header = (template.header_lines(number, run_date) for number in (page, last_page))
+    top, below_header = F.lit(1), len(header) + 1
+    sections = (
+        (line_no == below_header, page, top, header),
+        (F.lit(True), page, line_no, template.detail_lines(continued)),
+        (ends_group & (footer_line_no == below_header), last_page, top, last_header),
+        (ends_group, last_page, footer_line_no, _footer_lines()),
+    )
+    placed = (
+        F.struct(on_page, start, F.when(is_due, F.array(*lines))).cast(_SECTION)
+        for is_due, on_page, start, lines in sections
+    )
+    per_section = rows.select(*report_by, F.inline(F.array(*placed)))
+    return _print_array(per_section, F.col("_lines"), report_by)
+
+
+def _footer_lines() -> list[Column]:
+    total = concat_line("TOTAL RECORDS = ", F.col("n_records"))
+    return [F.lit(""), total, F.when(~F.col("ends_report"), "")]
 
 
 def _print(places: DataFrame, lines: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     """Print ``lines`` downwards from each row's ``page`` and ``line_no``, leaving out nulls."""
-    printed = places.select(
-        *keep, "page", "line_no", F.posexplode(F.array(*lines)).alias("_below", "line")
-    )
+    return _print_array(places, F.array(*lines), keep)
+
+
+def _print_array(places: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
+    printed = places.select(*keep, "page", "line_no", F.posexplode(lines).alias("_below", "line"))
     line_no = (F.col("line_no") + F.col("_below")).alias("line_no")
     return printed.where(F.col("line").isNotNull()).select(*keep, "page", line_no, "line")

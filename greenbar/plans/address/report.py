@@ -64,6 +64,6 @@ def run_update_report(
     pages = paginate_updates(party, master, rules)
     has_old = F.col("in_master")
     lines = report_lines(pages, template, has_old, run_date)
-    sink_report(lines, output, "address_updates", batch_date_of(run_date))
+    sink_report(lines, output, "address_updates", batch_date_of(run_date), order_by=())
     details = report_detail_lines(pages.rows, template, has_old, ["state_code", "addref"])
     return details.select("page", "line_no", "state_code", "addref", "line")

@@ -8,7 +8,6 @@ from greenbar.operators.ordering import number_rows
 from greenbar.operators.report import report_record_block
 from greenbar.sources.tables import BRANCHES
 from greenbar.sources.text import sink_lines
-from greenbar.workspace import materialize
 
 LISTING = "branch_listing"
 
@@ -28,7 +27,7 @@ BRANCH_ORDER = ("brnbr", "brabbrv", "brname", "addr1", "addr2", "addr3", "phone"
 
 
 def listing_lines(branches: DataFrame) -> DataFrame:
-    """Return ``line_no`` and ``line`` of the directory, which has no header and no page breaks."""
+    """Return ``line_no`` and ``line`` of the directory in order; it has no header and no pages."""
     numbered = number_rows(branches, BRANCH_ORDER, "branch_no")
     first_line = (F.col("branch_no") - 1) * len(BRANCH_LINES) + 1
     placed = numbered.withColumns({"page": F.lit(1), "line_no": first_line})
@@ -37,6 +36,6 @@ def listing_lines(branches: DataFrame) -> DataFrame:
 
 def run_branch_listing(spark: SparkSession, branches_path: str, output: str) -> DataFrame:
     """Write the directory as the text ``branch_listing`` and return its lines."""
-    lines = materialize(listing_lines(BRANCHES.read(spark, branches_path)))
-    sink_lines(lines, f"{output}/{LISTING}", ["line_no"])
+    lines = listing_lines(BRANCHES.read(spark, branches_path))
+    sink_lines(lines, f"{output}/{LISTING}")
     return lines

@@ -49,7 +49,7 @@ EXTRACT_ORDER = ("custno", *(name for name in EXTRACT_COLUMNS if name != "custno
 def anniversary_extract(phones: DataFrame, run_date: date) -> DataFrame:
     """Return the records whose anniversary is the run's batch date, with the counter reset."""
     batch_date = batch_date_of(run_date)
-    candidates = with_update_date(phones.where(_on_day_of(batch_date)))
+    candidates = with_update_date(phones.where(updated_on_day_of(batch_date)))
     return _as_extract(filter_anniversary(candidates, "upddate", batch_date))
 
 
@@ -79,7 +79,7 @@ def run_anniversary_extract(
 ) -> DataFrame:
     """Write ``phone_anniversaries`` in customer order, and undated records to ``date_rejects``."""
     phones = PHONE_RECORDS.read(spark, phones_path)
-    wanted = _on_day_of(batch_date_of(run_date)) | date_defect(*DATE_PARTS).isNotNull()
+    wanted = updated_on_day_of(batch_date_of(run_date)) | date_defect(*DATE_PARTS).isNotNull()
     # One scan serves both outputs, which are a small part of the table.
     picked = materialize(phones.where(wanted))
     extract = anniversary_extract(picked, run_date)
@@ -88,7 +88,7 @@ def run_anniversary_extract(
         "date_rejects": lambda to: sink_parquet(date_rejects(picked), to),
     }
     publish_together(spark, output, writers)
-    return scan_output(spark, f"{output}/{EXTRACT}", extract.schema)
+    return extract
 
 
 def run_catch_up(
@@ -129,7 +129,7 @@ def run_prompt_reset(
     return table.read()
 
 
-def _on_day_of(batch_date: date) -> Column:
+def updated_on_day_of(batch_date: date) -> Column:
     """Test the stored month and day. Unlike a test of the built date, this reaches the scan."""
     return (F.col("updtmm") == batch_date.month) & (F.col("updtdd") == batch_date.day)
 

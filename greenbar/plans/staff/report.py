@@ -109,8 +109,8 @@ def run_exception_report(
 ) -> DataFrame:
     """Write the report as ``staff_exceptions_<batch date>``, replacing that date's earlier one."""
     exceptions = read_exceptions(spark, not_found_path, matched_path, tag_errors_path, run_date)
-    lines = materialize(exception_report(exceptions, run_date, template))
-    sink_report(lines, output, REPORT_NAME, batch_date_of(run_date))
+    lines = exception_report(exceptions, run_date, template)
+    sink_report(lines, output, REPORT_NAME, batch_date_of(run_date), order_by=())
     return lines
 
 
@@ -125,8 +125,9 @@ def run_unit_reports(
 ) -> DataFrame:
     """Write a report per organisation unit, each in a folder of ``unit_reports_<batch date>``."""
     exceptions = read_exceptions(spark, not_found_path, matched_path, tag_errors_path, run_date)
-    lines = materialize(exception_report(exceptions, run_date, template, ["orgid"]))
-    sink_unit_reports(lines, report_path(output, "unit_reports", batch_date_of(run_date)), "orgid")
+    lines = exception_report(exceptions, run_date, template, ["orgid"])
+    path = report_path(output, "unit_reports", batch_date_of(run_date))
+    sink_unit_reports(lines, path, "orgid", in_ranges=True)
     return lines
 
 
@@ -138,6 +139,7 @@ def run_empty_notices(
     template: ReportTemplate = STAFF_REPORT,
 ) -> DataFrame:
     """Write a notice per unit without exceptions, each in a folder of ``notices_<batch date>``."""
+    STAFF_NOT_FOUND.require_batch(spark, not_found_path, batch_date_of(run_date))
     not_found = STAFF_NOT_FOUND.read(spark, not_found_path)
     lines = materialize(empty_notices(not_found, run_date, template))
     path = report_path(output, "notices", batch_date_of(run_date))

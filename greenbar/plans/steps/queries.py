@@ -14,7 +14,8 @@ from greenbar.plans.address import legacy, rules
 from greenbar.plans.address.controls import MASTER_AS_UPDATE
 from greenbar.plans.address.converted import feed_addresses
 from greenbar.plans.address.slots import SOURCE_ORDER, cleaned_slots, stored_slots
-from greenbar.plans.branch.listing import listing_lines
+from greenbar.plans.branch.listing import BRANCH_ORDER, listing_lines
+from greenbar.plans.phone.anniversary import updated_on_day_of
 from greenbar.plans.phone.records import DATE_PARTS, with_update_date
 from greenbar.plans.staff import exceptions
 from greenbar.plans.staff import report as staff_report
@@ -161,8 +162,9 @@ def due_phone_dates(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The update dates that have an anniversary on the batch date."""
-    dated = phone_update_dates(spark, data_dir)
-    return filters.filter_anniversary(dated, "upddate", dates.batch_date_of(run_date))
+    batch_date = dates.batch_date_of(run_date)
+    dated = phone_update_dates(spark, data_dir).where(updated_on_day_of(batch_date))
+    return filters.filter_anniversary(dated, "upddate", batch_date)
 
 
 def delivery_batch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +262,8 @@ def cleared_staff_notices(
 
 
 def sorted_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branches by number, those without one last."""
-    return ordering.sort_rows(tables.BRANCHES.load(spark, data_dir), ["brnbr"])
+    """The branches by number, those without one last, each with its position in the sort."""
+    return ordering.number_rows(tables.BRANCHES.load(spark, data_dir), BRANCH_ORDER, "pos")
 
 
 def padded_branch_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +300,7 @@ def written_branch_report(
 ) -> DataFrame:
     """The directory published under a dated name, and read back from there in order."""
     lines, root = branch_blocks(spark, data_dir), run_folder(spark, "branch_report")
-    path = sink_report(lines, root, "branches", dates.batch_date_of(run_date), ["line_no"])
+    path = sink_report(lines, root, "branches", dates.batch_date_of(run_date), order_by=())
     return scan_lines(spark, path)
 
 

@@ -134,7 +134,11 @@ FROM (SELECT staffid, 1::BIGINT AS page FROM staff_not_found
       EXCEPT SELECT staffid, 1 FROM staff_not_found WHERE batch_date = {BATCH_DATE})
 """
 
-SORTED_BRANCHES = "SELECT * FROM branches ORDER BY brnbr NULLS LAST"
+SORTED_BRANCHES = """
+SELECT row_number() OVER (ORDER BY brnbr, brabbrv, brname, addr1, addr2, addr3, phone, brstcode)
+       AS pos, *
+FROM branches
+"""
 
 PADDED_BRANCH_FIELDS = f"""
 SELECT {pad("brnbr", 7, "lpad")} AS brnbr, {pad("brname", 20)} AS brname FROM branches
