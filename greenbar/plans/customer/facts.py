@@ -30,6 +30,10 @@ from greenbar.sources.text import split_lines
 # From the least trusted to the most: the older master, its later unload, the feed.
 ADDRESS_SOURCES = (ADDRESS_MASTER.name, ADDRESS_LINES.name, PARTY_WIDE.name)
 
+MIN_COUNTING_DIGITS = 6
+# The digits in the order of a keyboard, upwards and downwards.
+_COUNTING = "01234567890123456789 98765432109876543210"
+
 
 @dataclass(frozen=True)
 class CustomerSources:
@@ -57,8 +61,10 @@ class CustomerSources:
         return filter_nonblank(clean_columns(self.staff_matched, names), "custno")
 
     def numbers(self) -> DataFrame:
-        """Return the current phone numbers without the placeholders, which repeat one digit."""
-        return current_numbers(self.phones).where(~F.col("phone_number").rlike(r"^(.)\1*+$"))
+        """Return the current phone numbers but for fillers, which repeat a digit or just count."""
+        number = F.col("phone_number")
+        counts = (F.length(number) >= MIN_COUNTING_DIGITS) & F.lit(_COUNTING).contains(number)
+        return current_numbers(self.phones).where(~number.rlike(r"^(.)\1*+$") & ~counts)
 
 
 def best_facts() -> list[Column]:
@@ -85,21 +91,22 @@ def _all_facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
     slots = rules.completed(with_text_key(cleaned_slots(sources.party, ["rec_no", "captured_at"])))
     as_in_feed = {"city": "town", "zip": "postcode", "statex": "state_code"}
     lines = sources.lines().withColumnsRenamed(as_in_feed)
+    no_home = F.lit(None).cast("struct<house string, street string>")
     master = clean_columns(sources.master, MASTER_FIELDS).withColumnsRenamed(as_in_feed)
     first_in_file, undated = F.bitwise_not("rec_no"), F.lit(None).cast("timestamp_ntz")
     employment = F.when(F.col("staffid") != "", F.struct("batch_date", "staffid"))
     facts = union_aligned(
         slots.select(
             "custno",
-            _address(PARTY_WIDE.name, F.col("captured_at"), F.col("rec_no")),
+            _address(PARTY_WIDE.name, F.col("captured_at"), F.col("rec_no"), no_home),
             F.lit(1).alias("n_feed_slots"),
         ),
         lines.select(
             "custno",
-            _address(ADDRESS_LINES.name, undated, first_in_file),
+            _address(ADDRESS_LINES.name, undated, first_in_file, F.struct("house", "street")),
             _naming("name", choice=1, rank=F.col("rec_no")),
         ),
-        master.select("custno", _address(ADDRESS_MASTER.name, undated, first_in_file)),
+        master.select("custno", _address(ADDRESS_MASTER.name, undated, first_in_file, no_home)),
         sources.staff().select(
             "custno",
             _naming("custname", choice=2, rank=-F.unix_date("batch_date").cast("bigint")),
@@ -115,7 +122,7 @@ def _all_facts(sources: CustomerSources, rules: AddressRules) -> DataFrame:
     return filter_nonblank(facts, "custno")
 
 
-def _address(source: str, captured_at: Column, rank: Column) -> Column:
+def _address(source: str, captured_at: Column, rank: Column, home: Column) -> Column:
     """A complete address beats an incomplete one, whatever their sources."""
     return F.struct(
         ((F.col("town") != "") & (F.col("postcode") != "")).alias("is_located"),
@@ -127,6 +134,8 @@ def _address(source: str, captured_at: Column, rank: Column) -> Column:
         "town",
         "postcode",
         "state_code",
+        "country",
+        home.alias("home"),
     ).alias("address")
 
 

@@ -2,7 +2,9 @@
 
 A similar name alone never merges two customers, and neither does a shared address or phone, which
 relatives have. It takes both: nearly the same name, and the same *anchor*, which is a home, a
-current phone number or an identity document. Such merges are transitive.
+current phone number or an identity document. A phone is the weakest of these, so with it names that
+differ at all must also share a postcode. Such merges are transitive, but they never put two
+documents of one kind, or two staff ids, into one person.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from greenbar.functions.names import normal_name, plain_name
 from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.operators.filters import filter_nonblank
 from greenbar.operators.graph import connected_components
-from greenbar.operators.grouping import group_totals
+from greenbar.operators.grouping import dedup_keep_first, group_totals
 from greenbar.operators.joins import join_lookup, look_up_stored
 from greenbar.operators.unions import union_aligned, union_all
 from greenbar.plans.address.rules import STANDARD_RULES, AddressRules
@@ -29,13 +31,16 @@ MAX_NAME_EDITS = 2
 # Short names are all close to one another, so each edit needs this many characters of name.
 CHARACTERS_PER_EDIT = 5
 
+_PHONE_ALONE = "phone"
+
 
 def merged_customers(sources: CustomerSources) -> DataFrame:
     """Return the customer numbers that share a person, with ``person_id`` and ``n_custnos``.
 
     A person goes by their least customer number.
     """
-    return _merge(*materialize_all(customer_names(sources), _shared_anchors(sources)))
+    names, anchors = materialize_all(customer_names(sources), _shared_anchors(sources))
+    return _merge(names, anchors, _identities(sources))
 
 
 def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULES) -> DataFrame:
@@ -44,10 +49,11 @@ def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULE
     The *name* is the address file's, or else the one in the staff data; of several, that of the
     oldest customer number. The *address* is taken whole from one row: a complete one before an
     incomplete one, then the feed's latest capture before the address file before the older master.
+    Only the address file has house and street; they are added if reference and postcode agree.
     The *phone* is the most recently updated current number that is no placeholder.
     """
     customers, anchors = materialize_all(customer_facts(sources, rules), _shared_anchors(sources))
-    merged = materialize(_merge(customers, anchors))
+    merged = materialize(_merge(customers, anchors, _identities(sources)))
     # Few customers are duplicates, and only these need to be brought together.
     tagged = look_up_stored(customers, merged, ["custno"], ["person_id"])
     several = tagged.dropna(subset=["person_id"]).groupBy("person_id")
@@ -56,20 +62,31 @@ def golden_records(sources: CustomerSources, rules: AddressRules = STANDARD_RULE
         several.agg(F.count("*").alias("n_custnos"), *best_facts()),
         single.withColumns({"person_id": F.col("custno"), "n_custnos": F.lit(1)}),
     )
-    return people.select(
+    placed = people.select("*", "address.addref", F.col("address.postcode").alias("zip"))
+    home = F.coalesce("address.home", "home")
+    return join_lookup(placed, _homes(sources), ["addref", "zip"]).select(
         "person_id",
         "n_custnos",
         normal_name("naming.name").alias("name"),
-        *(f"address.{name}" for name in ("addref", "town", "postcode", "state_code")),
+        "addref",
+        *(home[name].alias(name) for name in ("house", "street")),
+        *(f"address.{name}" for name in ("town", "postcode", "state_code", "country")),
         F.get(F.lit(list(ADDRESS_SOURCES)), "address.source").alias("address_source"),
         F.col("address.captured_at").alias("address_captured_at"),
         "phone.phone_number",
         "phone.phonetype",
         F.col("phone.upddate").alias("phone_updated"),
         "employment.staffid",
-        "n_feed_slots",
-        "n_phones",
-    ).fillna(0)
+        *(F.zeroifnull(name).alias(name) for name in ("n_feed_slots", "n_phones")),
+    )
+
+
+def _homes(sources: CustomerSources) -> DataFrame:
+    """Return the ``home``, which is house and street, of each reference under each postcode."""
+    homes = filter_nonblank(sources.lines(), "addref").select(
+        "addref", "zip", "rec_no", F.struct("house", "street").alias("home")
+    )
+    return dedup_keep_first(homes, ["addref", "zip"], ["rec_no"])
 
 
 def _shared_anchors(sources: CustomerSources) -> DataFrame:
@@ -80,25 +97,67 @@ def _shared_anchors(sources: CustomerSources) -> DataFrame:
 
     homes = sources.lines().where((F.col("zip") != "") & (F.concat("house", "street") != ""))
     documents = filter_nonblank(sources.staff(), "alias")
+    postcodes = filter_nonblank(sources.lines(), "zip").select("custno", "rec_no", "zip")
+    first_postcodes = dedup_keep_first(postcodes, ["custno"], ["rec_no"])
+    phones = join_lookup(sources.numbers(), first_postcodes, ["custno"])
+    local_phone = F.when(F.col("zip").isNotNull(), anchor("local phone", "zip", "phone_number"))
+    by_phone = F.array_compact(F.array(anchor(_PHONE_ALONE, "phone_number"), local_phone))
     anchors = union_all(
         homes.select("custno", anchor("home", "zip", normal_name("house"), normal_name("street"))),
-        sources.numbers().select("custno", anchor("phone", "phone_number")),
+        phones.select("custno", F.explode(by_phone)),
         documents.select("custno", anchor("document", "aliaskey", "alias")),
     ).distinct()
     shared = group_totals(anchors, ["anchor"], "n_customers").where(F.col("n_customers") > 1)
     return join_lookup(anchors, shared, ["anchor"], "left_semi")
 
 
-def _merge(customers: DataFrame, anchors: DataFrame) -> DataFrame:
+def _identities(sources: CustomerSources) -> DataFrame:
+    """Return each customer's latest ``value`` of every ``kind`` of which a person has only one."""
+    stated = sources.staff().selectExpr(
+        "custno",
+        "batch_date",
+        "stack(2, 'staff id', staffid, 'document ' || aliaskey, alias) AS (kind, value)",
+    )
+    latest = F.max(F.struct("batch_date", "value"))["value"].alias("value")
+    return filter_nonblank(stated, "value").groupBy("custno", "kind").agg(latest)
+
+
+def _merge(customers: DataFrame, anchors: DataFrame, identities: DataFrame) -> DataFrame:
+    """Group linked customers, and divide the groups in which identities contradict each other.
+
+    Of such a group only customers with the very same identities stay together. One without any
+    could be either person, and stays alone.
+    """
+    groups = connected_components(_links(customers, anchors), "custno", "other")
+    groups = materialize(groups.select(F.col("node").alias("custno"), "component"))
+    known = materialize(groups.join(identities, "custno"))
+    values = known.groupBy("component", "kind").agg(F.count_distinct("value").alias("n_values"))
+    disputed = values.where("n_values > 1").select("component", F.lit(True).alias("is_disputed"))
+    identity = F.bit_xor(F.xxhash64("kind", "value")).cast("string").alias("identity")
+    members = join_lookup(groups, disputed.distinct(), ["component"]).join(
+        known.groupBy("custno").agg(identity), "custno", "left"
+    )
+    is_disputed = F.col("is_disputed").isNotNull()
+    members = members.where(~is_disputed | F.col("identity").isNotNull()).select(
+        "custno", "component", F.when(is_disputed, F.col("identity")).alias("identity")
+    )
+    people = members.groupBy("component", "identity").agg(
+        F.min("custno").alias("person_id"), F.count("*").alias("n_custnos")
+    )
+    merged = join_lookup(members, people.where("n_custnos > 1"), ["component", "identity"], "inner")
+    return merged.select("custno", "person_id", "n_custnos")
+
+
+def _links(customers: DataFrame, anchors: DataFrame) -> DataFrame:
     """Link the bearers of one name at an anchor to the least of them, and these to each other."""
     named = join_lookup(anchors, customers, ["custno"], "inner")
     plain = materialize(named.select("custno", "anchor", plain_name("naming.name").alias("name")))
     bearers = filter_nonblank(plain, "name")
     spellings = bearers.groupBy("anchor", "name").agg(F.min("custno").alias("other"))
     same = join_lookup(bearers, spellings, ["anchor", "name"], "inner")
-    probes = spellings.toDF("anchor", "own_name", "custno")
-    near = edit_distance_pairs(probes, spellings, "own_name", "name", MAX_NAME_EDITS, ["anchor"])
+    targets = spellings.where(~F.col("anchor").startswith(_PHONE_ALONE))
+    probes = targets.toDF("anchor", "own_name", "custno")
+    near = edit_distance_pairs(probes, targets, "own_name", "name", MAX_NAME_EDITS, ["anchor"])
     near_enough = near.where(F.col("distance") * CHARACTERS_PER_EDIT <= F.length("name"))
     links = union_all(*(pairs.select("custno", "other") for pairs in (same, near_enough)))
-    people = connected_components(links.where(F.col("custno") != F.col("other")), "custno", "other")
-    return people.toDF("custno", "person_id", "n_custnos")
+    return links.where(F.col("custno") != F.col("other"))

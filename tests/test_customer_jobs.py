@@ -31,15 +31,16 @@ def test_link_groups_are_those_of_all_pairs_on_a_record(request, scattered, fold
 
 @pytest.fixture(scope="module")
 def people(spark, tmp_path_factory):
-    def line(custno, name, house):
-        return address_line(custno, custno, name, house, "ELM WAY", "ALDER", "JOH01", "10000")
+    def line(custno, name, house, postcode="10000"):
+        addref = custno.zfill(11)
+        return address_line(custno, addref, name, house, "ELM WAY", "ALDER", "JOH01", postcode)
 
     def phone(custno, number, year):
         return {"custno": custno, "phonepac": number, "updtyy": year, "updtmm": 1, "updtdd": 1}
 
-    def staff(custno, name):
-        document = {"staffid": "S1", "alias": "A1", "aliaskey": "ID", "batch_date": BATCH_DATE}
-        return document | {"custno": custno, "custname": name}
+    def staff(custno, name, n=1):
+        document = {"staffid": f"S{n}", "alias": f"A{n}", "aliaskey": "ID"}
+        return document | {"custno": custno, "custname": name, "batch_date": BATCH_DATE}
 
     lines = [
         line("1", "ANA BELMORE", "NO 1"),
@@ -48,28 +49,67 @@ def people(spark, tmp_path_factory):
         line("4", "COR BELMORE", "NO 1"),
         line("5", "ANA BELMORE", "NO 9"),
         line("6", "ANA BELMORE", "NO 11"),
+        # Two relatives with documents of their own, and a number that could be either of them.
+        line("10", "ANA BELMORE", "NO 20"),
+        line("11", "IDA BELMORE", "NO 20"),
+        line("12", "INA BELMORE", "NO 20"),
+        line("13", "IDA BELMORE", "NO 20"),
+        # Strangers with a filler for a phone number.
+        line("20", "DAN ELVEYS", "NO 1", "21000"),
+        line("21", "DON ELVEYS", "NO 1", "22000"),
+        line("22", "DON ELVEYS", "NO 1", "23000"),
+        # Near names that share a real number, two of them also a postcode.
+        line("30", "RON ELVERS", "NO 1", "31000"),
+        line("31", "RON ELVER", "NO 2", "31000"),
+        line("32", "RAN ELVERS", "NO 3", "32000"),
     ]
     phones = [phone("2", "12-34", 2020), phone("3", "1234", 2021), phone("4", "1234", 2022)]
     placeholders = [phone(custno, "000", 2020) for custno in "56"]
+    placeholders += [phone(custno, "012-3456789", 2020) for custno in ("20", "21", "22")]
+    phones += [phone(custno, "0194827", 2020) for custno in ("30", "31", "32")]
+    employees = [staff("7", "DUN ELVEY"), staff("8", "DUN ELVY"), staff("10", "ANA BELMORE", 2)]
+    employees += [staff("11", "IDA BELMORE", 3), staff("13", "IDA BELMORE", 3)]
     master = [(1, "4", "4", "OLD TOWN", "JOH", "01", "9"), (2, " 9")]
     moves = [
         party_row(1, ("2", "BIRCH", "20000", "02", 8), captured_at=datetime(2024, 3, 5)),
         party_row(2, ("3", "CEDAR", "30000", "03", 9), captured_at=datetime(2024, 3, 1)),
         party_row(3, ("1", "", "", "", None), captured_at=datetime(2024, 3, 9)),
+        party_row(4, ("5", "ALDER VALE", "10000", "01", 5), ("6", "CEDAR", "30000", "03", 6)),
     ]
     folder = tmp_path_factory.mktemp("people")
     write_table(folder, tables.ADDRESS_LINES, enumerate(lines))
     write_table(folder, tables.PHONE_RECORDS, phones + placeholders)
     write_table(folder, tables.PARTY_WIDE, moves)
     write_table(folder, tables.ADDRESS_MASTER, master)
-    write_table(folder, tables.STAFF_MATCHED, [staff("7", "DUN ELVEY"), staff("8", "DUN ELVY")])
+    write_table(folder, tables.STAFF_MATCHED, employees)
     records = queries.customer_golden_record(spark, str(folder))
     return {row.person_id: row for row in records.collect()}
 
 
+def sizes(people, custnos):
+    return {person: row.n_custnos for person, row in people.items() if int(person) in custnos}
+
+
 def test_it_takes_a_near_name_and_a_shared_anchor_to_merge(people):
-    sizes = {person: row.n_custnos for person, row in people.items()}
-    assert sizes == {"1": 3, "4": 1, "5": 1, "6": 1, "7": 2, "9": 1}
+    assert sizes(people, range(10)) == {"1": 3, "4": 1, "5": 1, "6": 1, "7": 2, "9": 1}
+
+
+def test_different_documents_keep_people_apart_even_through_a_third_number(people):
+    assert sizes(people, range(10, 20)) == {"10": 1, "11": 2, "12": 1}
+    assert (people["10"].staffid, people["11"].staffid) == ("S2", "S3")
+
+
+def test_a_phone_links_only_if_it_is_real_and_name_or_postcode_agree(people):
+    assert sizes(people, range(20, 40)) == {"20": 1, "21": 1, "22": 1, "30": 2, "32": 1}
+
+
+def test_house_and_street_are_known_unless_the_address_has_moved(people):
+    addresses = [(row.house, row.street, row.town, row.country) for row in map(people.get, "456")]
+    assert addresses == [
+        ("NO 1", "ELM WAY", "ALDER", "MALAYSIA"),
+        ("NO 9", "ELM WAY", "ALDER VALE", "MALAYSIA"),
+        (None, None, "CEDAR", "MALAYSIA"),
+    ]
 
 
 def test_best_values_come_from_all_merged_customers(people):
