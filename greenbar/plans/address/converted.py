@@ -4,11 +4,11 @@ Text is compared exactly and null decides nothing. Every slot is held against ev
 its reference, so a reference may get several updates, and one that the master lacks gets none.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.functions.text import parse_number
-from greenbar.operators.filters import Mode, filter_changed
+from greenbar.operators.filters import Mode, any_differs
 from greenbar.operators.grouping import group_by_all
 from greenbar.operators.joins import join_lookup
 from greenbar.plans.address.legacy import MASTER_ALIASES
@@ -24,7 +24,9 @@ from greenbar.sources.files import publish_together
 from greenbar.sources.parquet import sink_parquet
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_WIDE
 from greenbar.sources.text import sink_padded_text
-from greenbar.workspace import materialize, side_by_side
+from greenbar.workspace import materialize
+
+_EXTREMES = {"least": F.min, "greatest": F.max}
 
 
 def feed_addresses(slots: DataFrame, rules: AddressRules = STANDARD_RULES) -> DataFrame:
@@ -36,24 +38,37 @@ def feed_addresses(slots: DataFrame, rules: AddressRules = STANDARD_RULES) -> Da
 def converted_updates(
     slots: DataFrame, master: DataFrame, rules: AddressRules = STANDARD_RULES
 ) -> DataFrame:
-    """Return the distinct feed addresses that differ from some master row with their reference.
-
-    A value differs from some value of a set exactly if it differs from the least or the greatest.
-    So the master shrinks to one row per reference, and repeats on both sides never multiply.
-    """
+    """Return the distinct feed addresses that differ from some master row with their reference."""
     bounds = (
         master.withColumnsRenamed(MASTER_ALIASES)
         .groupBy(parse_number("addref").alias("addref"))
-        .agg(
-            *(F.min(old).alias(f"least_{old}") for old in COMPARED.values()),
-            *(F.max(old).alias(f"greatest_{old}") for old in COMPARED.values()),
-        )
+        .agg(value_bounds().alias("bounds"))
         .dropna(subset=["addref"])
     )
-    ends = ("least", "greatest")
-    pairs = [(new, f"{end}_{old}") for new, old in COMPARED.items() for end in ends]
     joined = join_lookup(feed_addresses(slots, rules), bounds, ["addref"], "inner")
-    return filter_changed(joined, pairs, Mode.SQL).select(*UPDATE_FIELDS)
+    return joined.where(differs_from_any("bounds")).select(*UPDATE_FIELDS)
+
+
+def value_bounds(among: Column | None = None) -> Column:
+    """Aggregate master rows, all or those ``among`` which a test holds, for ``differs_from_any``.
+
+    A value differs from some value of a set exactly if it differs from the least or the greatest.
+    So the master shrinks to one row per reference, and repeats on both sides never multiply.
+    """
+    counted = F.lit(True) if among is None else among
+    return F.struct(
+        *(
+            extreme(F.when(counted, F.col(old))).alias(f"{end}_{old}")
+            for old in COMPARED.values()
+            for end, extreme in _EXTREMES.items()
+        )
+    )
+
+
+def differs_from_any(bounds: str) -> Column:
+    """Test whether a feed address differs from one of the master rows behind ``bounds``."""
+    pairs = ((new, f"{bounds}.{end}_{old}") for new, old in COMPARED.items() for end in _EXTREMES)
+    return any_differs(pairs, Mode.SQL)
 
 
 def run_converted_address_job(
@@ -66,11 +81,7 @@ def run_converted_address_job(
     """Write the slot extract, and the updates as the table ``updates`` and as ``update_lines``."""
     slots = stored_slots(PARTY_WIDE.without("rec_no").read(spark, party_path), keep=())
     master = ADDRESS_MASTER.without("rec_no").read(spark, master_path)
-    _, updates = side_by_side(
-        spark,
-        lambda: sink_converted_slots(slots, output),
-        lambda: materialize(converted_updates(slots, master, rules)),
-    )
+    updates = materialize(converted_updates(sink_converted_slots(slots, output), master, rules))
     writers = {
         "updates": lambda to: sink_parquet(updates, to),
         "update_lines": lambda to: sink_padded_text(updates, to, UPDATE_LINE),

@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenbar.operators.filters import Mode, any_differs
-from greenbar.operators.grouping import group_totals
+from greenbar.functions.text import clean_text, parse_number, recode_values
+from greenbar.operators.columns import clean_columns
+from greenbar.operators.filters import Mode, any_differs, filter_nonblank
+from greenbar.operators.grouping import dedup_keep_first, group_totals
 from greenbar.operators.joins import join_lookup
 from greenbar.operators.unions import union_aligned, union_all
-from greenbar.plans.address.converted import converted_updates
-from greenbar.plans.address.legacy import UPDATE_OUTCOMES, address_updates, only_updates, reconcile
-from greenbar.plans.address.rules import COMPARED, STANDARD_RULES, AddressRules
-from greenbar.plans.address.slots import stored_slots, with_text_key
-from greenbar.workspace import materialize
+from greenbar.plans.address.converted import converted_updates, differs_from_any, value_bounds
+from greenbar.plans.address.legacy import (
+    MASTER_ALIASES,
+    UPDATE_OUTCOMES,
+    address_updates,
+    kept_master,
+    kept_slots,
+    match_addresses,
+    only_updates,
+)
+from greenbar.plans.address.rules import COMPARED, STANDARD_RULES, UPDATE_FIELDS, AddressRules
+from greenbar.plans.address.slots import SOURCE_ORDER, stored_slots, with_text_key
+from greenbar.sources.tables import SLOT_TEXT
+from greenbar.workspace import materialize, materialize_all
 
 # The fields in which two updates of a reference can differ, and their names on the legacy side.
 _AS_LEGACY = {name: f"legacy_{name}" for name in ("custno", "town", "state_code", "postcode")}
@@ -44,37 +55,86 @@ def parity_causes(
 ) -> DataFrame:
     """Trace the updates that only one job makes to the rule that differs, per reference.
 
-    The converted job misses a legacy update because the reference is 'not_in_master', because the
-    only differences involve a 'missing_value', or because of an 'unmatched_code': a blank key or a
-    padded state id. It adds rows for a 'blank_slot' that the legacy job drops, for an 'other_slot'
-    than the one that job keeps, and for the kept one through 'padding_or_repeated_master'.
+    - 'not_in_master': no master row has the reference, which only the legacy job reports.
+    - 'missing_value': every difference involves a null or an unknown state, which SQL passes over.
+    - 'other_slot': the converted job also takes slots after a reference's first.
+    - 'repeated_master': it also compares with master rows after a reference's first.
+    - 'blank_slot': it takes a slot whose customer or state is blank.
+    - 'padding': it takes outer blanks for a difference.
+    - 'padded_state': it does not recognise a state id with outer blanks, to exclude or to recode.
+    - 'key_form': the deciding master row matches only as a number, or only as text.
+
+    A converted update that several slots give is judged by the first of them.
     """
-    kept = materialize(reconcile(party, master, rules))
-    beside = _converted_beside(kept.select("addref", "outcome", *_AS_LEGACY), party, master, rules)
-    has_no_customer = Mode.LEGACY.compared("custno") == ""
-    surplus = (
-        F.when(F.col("outcome").isNull() | has_no_customer, "blank_slot")
-        .when(~F.col("agrees"), "other_slot")
-        .when(~F.col("outcome").isin(*UPDATE_OUTCOMES), "padding_or_repeated_master")
-    )
-    converted = materialize(
-        group_totals(beside.withColumn("cause", surplus), ["addref", "cause"], "n_rows")
+    slots = stored_slots(party).withColumn("stored_state", F.col("state_id"))
+    firsts = kept_slots(filter_nonblank(clean_columns(slots, SLOT_TEXT), "custno"), rules)
+    legacy, references = materialize_all(
+        match_addresses(firsts, kept_master(master)), _numbered_references(master)
     )
+    converted = _explained(slots, references, legacy, rules)
+    converted = materialize(group_totals(converted, ["addref", "cause"], "n_rows"))
 
-    known = {name: F.nullif(name, F.lit("")) for pair in COMPARED.items() for name in pair}
+    by_text, by_number = F.col("in_master"), F.col("any_form").isNotNull()
+    loses_code = (F.col("stored_state") != F.col("state_id")) & (F.col("state_code") != "")
     shortfall = (
-        F.when(~F.col("in_master"), "not_in_master")
-        .when(any_differs(COMPARED.items(), Mode.SQL), "unmatched_code")
+        F.when(~by_text & ~by_number, "not_in_master")
+        .when(by_text != by_number, "key_form")
+        .when(loses_code, "padded_state")
         .otherwise("missing_value")
     )
     made_by_both = converted.where(F.col("cause").isNull())
-    missed = only_updates(kept).join(made_by_both, "addref", "left_anti").withColumns(known)
+    missed = only_updates(legacy).join(made_by_both, "addref", "left_anti")
+    missed = missed.join(references, "addref", "left")
     return union_all(
         converted.dropna().select("addref", F.lit("sql").alias("only_in"), "cause", "n_rows"),
         missed.select("addref", F.lit("legacy"), shortfall, F.lit(1)),
     )
 
 
+def _numbered_references(master: DataFrame) -> DataFrame:
+    """Sum up the stored rows of each numeric reference, in widening circles.
+
+    These are the ``first_row`` that the legacy job keeps, all with its ``text_form`` of the key,
+    and those in ``any_form``.
+    """
+    keys = {"stored_key": F.trim("addref"), "addref": parse_number("addref")}
+    numbered = master.withColumnsRenamed(MASTER_ALIASES).withColumns(keys).dropna(subset=["addref"])
+    is_text_form = F.col("stored_key") == F.col("addref")
+    first_row = F.min(F.when(is_text_form, F.struct("rec_no", *COMPARED.values())))
+    references = with_text_key(numbered).groupBy("addref")
+    return references.agg(
+        first_row.alias("first_row"),
+        value_bounds(is_text_form).alias("text_form"),
+        value_bounds().alias("any_form"),
+    )
+
+
+def _explained(
+    slots: DataFrame, references: DataFrame, legacy: DataFrame, rules: AddressRules
+) -> DataFrame:
+    """Return the converted updates with their ``cause``, or null if the legacy job agrees."""
+    completed = rules.completed(rules.eligible(slots, Mode.SQL), Mode.SQL)
+    feed = with_text_key(dedup_keep_first(completed, UPDATE_FIELDS, SOURCE_ORDER))
+    updates = join_lookup(feed, references, ["addref"], "inner").where(differs_from_any("any_form"))
+    kept = legacy.select("addref", "outcome", *_AS_LEGACY).withColumnsRenamed(_AS_LEGACY)
+
+    state, is_update = clean_text("state_id"), F.col("outcome").isin(*UPDATE_OUTCOMES)
+    as_cleaned = {"state_code": recode_values(state, rules.state_codes)}
+    is_other = any_differs((as_cleaned.get(own, own), first) for own, first in _AS_LEGACY.items())
+    with_first_row = ((new, f"first_row.{old}") for new, old in COMPARED.items())
+    cause = (
+        F.when(is_update & ~any_differs(_AS_LEGACY.items()), None)
+        .when((clean_text("custno") == "") | (state == ""), "blank_slot")
+        .when(state.isin(*rules.excluded_states), "padded_state")
+        .when(is_other, "other_slot")
+        .when(is_update, "padded_state")
+        .when(any_differs(with_first_row, Mode.SQL), "padding")
+        .when(differs_from_any("text_form"), "repeated_master")
+        .otherwise("key_form")
+    )
+    return join_lookup(updates, kept, ["addref"]).withColumn("cause", cause)
+
+
 def _converted_beside(
     legacy: DataFrame, party: DataFrame, master: DataFrame, rules: AddressRules
 ) -> DataFrame:

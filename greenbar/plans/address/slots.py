@@ -13,8 +13,8 @@ from greenbar.operators.reshape import unpivot_slots
 from greenbar.plans.address.rules import SLOT_LINE, SLOT_RECORD
 from greenbar.plans.host.convert import read_party_records
 from greenbar.plans.host.layouts import PARTY_RECORD
-from greenbar.sources.files import publish_together
-from greenbar.sources.parquet import sink_parquet
+from greenbar.sources.files import publish_together, publishing
+from greenbar.sources.parquet import scan_output, sink_parquet
 from greenbar.sources.records import (
     decode_records,
     short_records,
@@ -94,17 +94,24 @@ def run_legacy_slot_extract(
     return slots.select(*SOURCE_ORDER, SLOT_RECORD.fixed_line().alias("line"))
 
 
-def sink_converted_slots(slots: DataFrame, output: str) -> None:
-    """Write slots as the table ``slots`` and as the text ``slot_lines``, in any order."""
-    writers = {
-        "slots": lambda to: sink_parquet(slots.select(*SLOT_FIELDS), to),
-        "slot_lines": lambda to: sink_padded_text(slots, to, SLOT_LINE),
-    }
-    publish_together(slots.sparkSession, output, writers)
+def sink_converted_slots(slots: DataFrame, output: str) -> DataFrame:
+    """Write slots as the table ``slots`` and as the text ``slot_lines``, and return that table.
+
+    The lines are printed from the table, so the party records are read and flattened only once.
+    """
+    spark, path = slots.sparkSession, f"{output}/slots"
+    with publishing(spark, path) as staged:
+        slots.write.parquet(staged)
+        written = scan_output(spark, staged, slots.schema)
+        sink_padded_text(written, f"{output}/slot_lines", SLOT_LINE)
+    return scan_output(spark, path, slots.schema)
 
 
 def run_converted_slot_extract(spark: SparkSession, party_path: str, output: str) -> DataFrame:
-    """Write the party table's slots as the table ``slots`` and the text ``slot_lines``."""
+    """Write the party table's slots as the table ``slots`` and the text ``slot_lines``.
+
+    After the five slot fields, the table says from which record and slot they come.
+    """
     slots = stored_slots(PARTY_WIDE.read(spark, party_path))
-    sink_converted_slots(slots, output)
-    return slots.withColumn("line", SLOT_LINE.padded_line())
+    table = sink_converted_slots(slots.select(*SLOT_FIELDS, *SOURCE_ORDER), output)
+    return table.select(*slots.columns, SLOT_LINE.padded_line().alias("line"))

@@ -145,25 +145,80 @@ FROM ({LEGACY_UPDATES}) l FULL JOIN converted c ON l.addref = c.addref GROUP BY
 
 PARITY_CAUSES = f"""
 WITH {LEGACY_STAGES},
+stored AS (SELECT *, {STATE_CODE} AS state_code FROM ({ALL_SLOTS})),
+numbered AS (
+    SELECT n.*, {clean("m.addref")} AS text_key
+    FROM ({NUMBERED_MASTER}) n JOIN address_master m USING (rec_no)),
+first_givers AS (
+    SELECT * FROM stored WHERE custno <> '' AND state_id NOT IN ('17', '  ')
+    QUALIFY row_number() OVER (
+        PARTITION BY custno, addref, town, state_code, postcode ORDER BY rec_no, slot) = 1),
 converted AS (
-    SELECT {zero_filled("addref")} AS addref, {cleaned("custno", "town", "state_code", "postcode")}
-    FROM ({CONVERTED_UPDATES}))
-SELECT addref, 'sql' AS only_in,
-       CASE WHEN k.addref IS NULL OR c.custno = '' THEN 'blank_slot'
-            WHEN (c.custno, c.town, c.state_code, c.postcode)
-                 = (k.custno, k.town, k.state_code, k.postcode) THEN 'padding_or_repeated_master'
-            ELSE 'other_slot' END AS cause,
+    SELECT f.rec_no, f.slot, coalesce(f.state_code, '') AS state_code,
+           bool_or(n.rec_no IN (SELECT rec_no FROM master)
+                   AND text_key = {zero_filled("f.addref")}) AS by_kept_row,
+           bool_or(text_key = {zero_filled("f.addref")}) AS by_text_key
+    FROM first_givers f JOIN numbered n USING (addref)
+    WHERE town <> city OR postcode <> zip OR f.state_code <> statex OR country <> 'MALAYSIA'
+    GROUP BY 1, 2, 3),
+as_cleaned AS (SELECT * FROM converted JOIN slots USING (rec_no, slot))
+SELECT c.addref, 'sql' AS only_in,
+       CASE WHEN c.custno = '' OR c.state_id = '' THEN 'blank_slot'
+            WHEN e.rec_no IS NULL THEN 'padded_state'
+            WHEN (e.custno, e.town, e.state_code, e.postcode)
+                 <> (k.custno, k.town, k.state_code, k.postcode) THEN 'other_slot'
+            WHEN outcome <> 'unchanged' THEN 'padded_state'
+            WHEN by_kept_row THEN 'padding' WHEN by_text_key THEN 'repeated_master'
+            ELSE 'key_form' END AS cause,
        count(*) AS n_rows
-FROM converted c ANTI JOIN updates USING (addref, custno, town, state_code, postcode)
-LEFT JOIN kept k USING (addref) GROUP BY ALL
+FROM as_cleaned c ANTI JOIN updates USING (addref, custno, town, state_code, postcode)
+LEFT JOIN eligible e ON e.rec_no = c.rec_no AND e.slot = c.slot
+LEFT JOIN matched k ON k.addref = c.addref GROUP BY ALL
 UNION ALL
-SELECT addref, 'legacy',
-       CASE WHEN outcome = 'new' THEN 'not_in_master'
-            WHEN nullif(town, '') <> nullif(city, '') OR nullif(postcode, '') <> nullif(zip, '')
-                 OR nullif(state_code, '') <> nullif(statex, '')
-                 OR country <> nullif(master_country, '') THEN 'unmatched_code'
+SELECT u.addref, 'legacy',
+       CASE WHEN n.addref IS NULL THEN if(outcome = 'new', 'not_in_master', 'key_form')
+            WHEN outcome = 'new' THEN 'key_form'
+            WHEN u.state_code <> coalesce(s.state_code, '') THEN 'padded_state'
             ELSE 'missing_value' END, 1
-FROM updates ANTI JOIN converted USING (addref, custno, town, state_code, postcode)
+FROM updates u ANTI JOIN as_cleaned USING (addref, custno, town, state_code, postcode)
+JOIN stored s ON s.rec_no = u.rec_no AND s.slot = u.slot
+LEFT JOIN (SELECT DISTINCT addref FROM numbered) n ON n.addref = s.addref
+"""
+
+REKEYED_MASTER = f"""
+SELECT rec_no, new_key AS addref,
+       CASE WHEN old_key = '' THEN 'missing' WHEN new_key IS NULL THEN 'invalid'
+            WHEN m.addref = new_key THEN 'unchanged' ELSE 'rewritten' END AS outcome,
+       if(new_key IS NULL, NULL, min(rec_no) OVER same_key) AS first_rec_no,
+       new_key IS NOT NULL AND count(DISTINCT old_key) OVER same_key > 1 AS collides
+FROM (SELECT *, {clean("addref")} AS old_key FROM address_master) m
+LEFT JOIN (SELECT rec_no, {zero_filled("addref")} AS new_key FROM ({NUMBERED_MASTER}))
+USING (rec_no)
+WINDOW same_key AS (PARTITION BY new_key)
+"""
+
+
+def _as_recorded(*parts: str) -> str:
+    return f"[{', '.join(map(_stored, parts, (25, 3, 5, 10)))}]"
+
+
+CONFIRMED_UPDATES = f"""
+WITH {LEGACY_STAGES},
+sent AS (
+    SELECT addref, custno, {_as_recorded("town", "state_code", "postcode", "country")} AS wanted,
+           if(outcome = 'new', NULL, {_as_recorded("city", "statex", "zip", "master_country")})
+           AS earlier
+    FROM updates),
+unloaded AS (
+    SELECT addref, {_as_recorded("city", "statex", "zip", "country")} AS later
+    FROM ({_first_per_reference(f"({SPLIT_ADDRESS_LINES})")}))
+SELECT addref, custno,
+       CASE WHEN later IS NULL THEN if(earlier IS NULL, 'not_inserted', 'closed')
+            WHEN later = wanted THEN if(later = earlier, 'no_effect', 'applied')
+            ELSE if(later = earlier, 'pending', 'diverged') END AS status,
+       later[1] AS later_city, later[2] AS later_statex, later[3] AS later_zip,
+       later[4] AS later_country, status IN ('not_inserted', 'pending') AS resend
+FROM sent LEFT JOIN unloaded USING (addref)
 """
 
 STAGE_PREVIEWS = f"""

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing results."""
 
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -120,6 +121,21 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_of(spark, job):
+    """Run a job and return the final plans of all the queries that it ran, as one text."""
+    listeners, history = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState()
+    label = f"plans of {uuid.uuid4()}"
+    spark.sparkContext.setJobDescription(label)
+    try:
+        job().write.format("noop").mode("append").save()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    listeners.waitUntilEmpty()
+    runs = history.statusStore().executionsList().takeRight(100)
+    own = (run for run in map(runs.apply, range(runs.size())) if run.description() == label)
+    return "\n".join(run.physicalPlanDescription().split("== Initial Plan ==")[0] for run in own)
+
+
 def check_together(request, check):
     """Run ``check`` on the ``query`` of every selected test that uses the requesting fixture.
 

@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from greenbar.operators import joins
 from greenbar.plans.address import queries as address
-from greenbar.plans.address.legacy import address_updates
+from greenbar.plans.address.legacy import address_updates, kept_master, kept_slots, match_addresses
+from greenbar.plans.address.slots import cleaned_slots
+from greenbar.plans.branch.queries import branch_listing
 from greenbar.plans.phone.queries import phone_anniversary_preview
+from greenbar.plans.staff import queries as staff
 from greenbar.plans.staff.exceptions import feed_paths, read_exceptions
+from greenbar.plans.steps.queries import due_phone_dates
+from greenbar.sources.stored import LookupTable
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_WIDE
-from tests.support import RUN_DATE, executed_plan
+from greenbar.workspace import materialize
+from tests.support import RUN_DATE, executed_plan, plans_of
+
+BUILT_IN_STEPS = {
+    *("FileScan", "ColumnarToRow", "Generate", "Filter", "Project", "Sort", "SortAggregate"),
+    *("Exchange", "ShuffleQueryStage", "AQEShuffleRead", "SortMergeJoin"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +33,7 @@ def session(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    session.conf.set("spark.sql.ui.explainMode", "simple")
     return session
 
 
@@ -29,7 +41,8 @@ def test_main_job_scans_and_shuffles_each_input_once_and_reduces_first(session,
     tables = (table.load(session, small_data_dir) for table in (PARTY_WIDE, ADDRESS_MASTER))
     plan = executed_plan(address_updates(*tables))
     assert plan.count("FileScan") == plan.count("Exchange") == plan.count("partial_min") == 2
-    assert "Python" not in plan and "captured_at" not in plan
+    assert set(re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", plan)) <= BUILT_IN_STEPS
+    assert "captured_at" not in plan
 
 
 def test_hot_key_is_split_even_when_the_lookup_is_an_aggregate(session):
@@ -68,3 +81,37 @@ def test_sketches_read_only_the_slot_fields_they_count(session, small_data_dir):
     plan = executed_plan(address.approx_distinct_parties(session, small_data_dir))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"([a-z_]+)\d?:", columns)) == {"load_date", "custno", "addref"}
+
+
+def test_anniversary_filter_alone_reaches_the_scan(session, small_data_dir):
+    plan = executed_plan(due_phone_dates(session, small_data_dir))
+    assert "EqualTo(updtmm,3), EqualTo(updtdd,31)" in plan
+
+
+@pytest.mark.parametrize("job", [address.slot_extract_sql, address.address_updates_sql])
+def test_converted_jobs_scan_the_party_table_once(session, small_data_dir, job):
+    assert plans_of(session, lambda: job(session, small_data_dir)).count("party_wide.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        staff.staff_exception_report,
+        staff.staff_reports_by_org,
+        address.address_update_report,
+        branch_listing,
+    ],
+)
+def test_a_report_is_sorted_once(session, small_data_dir, job):
+    assert plans_of(session, lambda: job(session, small_data_dir)).count("rangepartitioning") == 1
+
+
+def test_a_micro_batch_shuffles_only_its_own_master_rows(session, small_data_dir, tmp_path):
+    known = kept_master(ADDRESS_MASTER.load(session, small_data_dir))
+    master = LookupTable(session, str(tmp_path), known.schema, "addref")
+    master.replace(known, n_buckets=8)
+    party = PARTY_WIDE.load(session, small_data_dir)
+    batch = materialize(kept_slots(cleaned_slots(party)).limit(1))
+    plan = executed_plan(match_addresses(batch, master.rows_for(batch)))
+    between = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*?)FileScan", plan, re.DOTALL)[1]
+    assert "Exchange" not in between and plan.count("FileScan") == plan.count("(1 paths)") == 1
