@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from greenbar.plans.address import converted, history, legacy, master, slots
+from greenbar.plans.address import confirmation, converted, history, legacy, master, rekey, slots
 from greenbar.plans.address import queries as address_queries
 from greenbar.plans.address import report as address_report
 from greenbar.plans.batch import daily
@@ -65,6 +65,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "converted_address_job": converted.run_converted_address_job,
     "update_report": address_report.run_update_report,
     "master_upsert": master.run_master_upsert,
+    "master_rekey": rekey.run_master_rekey,
+    "update_confirmation": confirmation.run_update_confirmation,
     "daily_replay": history.run_daily_replay,
     "batch_delivery": batches.run_batch_delivery,
     "exception_report": staff_report.run_exception_report,

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from greenbar.operators.ordering import first_n
 from greenbar.plans import DEFAULT_RUN_DATE
 from greenbar.plans.address import controls, history, legacy, parity, quality, slots, volumes
+from greenbar.plans.address.confirmation import run_update_confirmation
 from greenbar.plans.address.converted import run_converted_address_job
 from greenbar.plans.address.master import run_master_upsert
+from greenbar.plans.address.rekey import run_master_rekey
 from greenbar.plans.address.report import run_update_report
 from greenbar.plans.address.state_model import proposed_states
 from greenbar.plans.host.layouts import ADDRESS_LINE
@@ -150,6 +152,18 @@ def address_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.snapshot_diff(ADDRESS_MASTER.load(spark, data_dir), later)
 
 
+def address_update_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which updates the later address file shows to have taken effect, and which to send again."""
+    output = run_folder(spark, "update_confirmation")
+    return run_update_confirmation(spark, *_paths(data_dir), ADDRESS_LINES.path(data_dir), output)
+
+
+def address_master_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master row's reference in the form that both jobs match, and which ones then collide."""
+    output = run_folder(spark, "master_rekey")
+    return run_master_rekey(spark, ADDRESS_MASTER.path(data_dir), output)
+
+
 def town_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master's usual spelling for each misspelt feed town."""
     return quality.spelling_fixes(*_tables(spark, data_dir))

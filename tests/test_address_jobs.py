@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
+from greenbar.functions.text import parse_number
 from greenbar.plans.address import history, legacy, master, parity, slots
+from greenbar.plans.address.confirmation import run_update_confirmation
 from greenbar.plans.address.converted import converted_updates, run_converted_address_job
+from greenbar.plans.address.rekey import run_master_rekey
 from greenbar.plans.address.report import run_update_report
 from greenbar.plans.address.rules import AddressRules
 from greenbar.plans.host.convert import run_address_conversion, run_party_conversion
@@ -33,9 +36,10 @@ def slot(addref, town="ALDER", state_id="01", custno="C1"):
     return custno, town, "10000", state_id, addref
 
 
-def master_row(rec_no, addref, **changes):
+def master_row(rec_no, addref, width=11, **changes):
     address = {"city": "ALDER", "statex": "JOH", "zip": "10000", "country": "MALAYSIA"}
-    return {"rec_no": rec_no, "addref": f"{addref:011d}", "custno": "OWNER"} | address | changes
+    owner = {"rec_no": rec_no, "addref": str(addref).zfill(width), "custno": "OWNER"}
+    return owner | address | changes
 
 
 # Changes to the standard slot and master row, and whether the legacy and the converted job update.
@@ -55,6 +59,12 @@ CASES = {
     "second master row differs": ([{}], [{}, {"city": "X"}], False, True),
     "customer of blanks": ([{"custno": "   ", "town": "X"}], [{}], False, True),
     "trailing blanks differ": ([{}], [{"city": "ALDER  "}], False, True),
+    "unpadded key": ([{}], [{"width": 1}], True, False),
+    "unpadded key and a difference": ([{"town": "X"}], [{"width": 1}], True, True),
+    "stale row under an unpadded key": ([{}], [{}, {"width": 1, "city": "X"}], False, True),
+    "empty state beside a good slot": ([{}, {"state_id": "", "town": "X"}], [{}], False, True),
+    "padded excluded state": ([{"state_id": "17 ", "town": "X"}], [{}], False, True),
+    "padded other state": ([{"state_id": " 02"}], [{}], True, False),
 }
 
 
@@ -89,11 +99,24 @@ def test_each_disagreement_is_traced_to_its_rule(case_tables):
         "null in the master": "missing_value",
         "reference not in the master": "not_in_master",
         "second slot differs": "other_slot",
-        "second master row differs": "padding_or_repeated_master",
-        "trailing blanks differ": "padding_or_repeated_master",
+        "second master row differs": "repeated_master",
+        "trailing blanks differ": "padding",
+        "unpadded key": "key_form",
+        "stale row under an unpadded key": "key_form",
+        "empty state beside a good slot": "blank_slot",
+        "padded excluded state": "padded_state",
+        "padded other state": "padded_state",
     }
 
 
+def test_a_reference_that_is_not_in_the_master_is_there_in_no_form(spark, data_dir):
+    known = ADDRESS_MASTER.load(spark, data_dir)
+    causes = parity.parity_causes(PARTY_WIDE.load(spark, data_dir), known).collect()
+    numbers = {row[0] for row in known.select(parse_number("addref")).collect()}
+    absent = {int(row.addref) for row in causes if row.cause == "not_in_master" and row.addref}
+    assert absent and not absent & numbers
+
+
 @pytest.fixture
 def inputs(tmp_path):
     party = [
@@ -141,6 +164,70 @@ def test_jobs_take_bare_unloads_with_upper_case_columns(spark, inputs, tmp_path)
         assert_same_rows(job(spark, *unloads, str(tmp_path / "out")), expected)
 
 
+@pytest.mark.parametrize("kind", ["int", "bigint", "double", "decimal(13, 2)"])
+def test_jobs_take_a_master_whose_key_is_a_number(spark, inputs, tmp_path, kind):
+    known, numeric = spark.read.parquet(inputs[1]), str(tmp_path / "numeric")
+    known.withColumn("addref", known["addref"].cast(kind)).write.parquet(numeric)
+    assert_same_rows(ADDRESS_MASTER.read(spark, numeric), rows_of(known))
+    run_master_rekey(spark, numeric, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "address_master")), rows_of(known))
+
+
+def test_inexact_numbers_are_no_keys(spark, tmp_path):
+    keys = spark.sql("SELECT explode(array(-0D, 1.5D, 1e15, double('nan'), NULL)) AS addref")
+    keys.write.parquet(str(tmp_path / "double"))
+    outcomes = run_master_rekey(spark, str(tmp_path / "double"), str(tmp_path))
+    expected = [("00000000000", "rewritten"), *[(None, "invalid")] * 3, (None, "missing")]
+    assert_same_rows(outcomes.select("addref", "outcome"), expected)
+    keys.selectExpr("float(addref) AS addref").write.parquet(str(tmp_path / "float"))
+    with pytest.raises(TypeError, match="address_master.addref"):
+        ADDRESS_MASTER.read(spark, str(tmp_path / "float"))
+
+
+def test_rekeying_sets_unusable_rows_aside_and_is_done_after_once(spark, tmp_path):
+    rows = [(n, "C1", key) for n, key in enumerate(["7", "00000000007", " -3 ", "7X", " "])]
+    outcomes = run_master_rekey(spark, write_table(tmp_path, ADDRESS_MASTER, rows), str(tmp_path))
+    assert sorted(rows_of(outcomes)) == [
+        (0, "00000000007", "rewritten", 0, True),
+        (1, "00000000007", "unchanged", 0, True),
+        (2, "-0000000003", "rewritten", 2, False),
+        (3, None, "invalid", None, False),
+        (4, None, "missing", None, False),
+    ]
+    unusable = spark.read.parquet(str(tmp_path / "unusable_rows"))
+    assert_same_rows(unusable.select("rec_no", "custno", "addref"), rows[3:])
+    again = run_master_rekey(spark, str(tmp_path / "address_master"), str(tmp_path / "again"))
+    assert_same_rows(again.select("outcome", "collides"), [("unchanged", False)] * 3)
+
+
+def test_only_outstanding_updates_are_sent_again(spark, tmp_path):
+    # The town in the old and in the later master, if it has the reference.
+    cut = LONG_TOWN[:25]
+    cases = {
+        "pending": ("ALDER", "ALDER"),
+        "not_inserted": (None, None),
+        "closed": ("ALDER", None),
+        "no_effect": (cut, cut),
+        "applied": (None, cut),
+        "diverged": ("ALDER", "BIRCH"),
+    }
+    olds, laters = (list(enumerate(towns)) for towns in zip(*cases.values()))
+    place = {"state": "JOH01", "postcode": "10000"}
+    lines = [(n, address_line("C", f"{n:011d}", city=town, **place)) for n, town in laters if town]
+    known = [master_row(n, n, city=town) for n, town in olds if town]
+    checked = run_update_confirmation(
+        spark,
+        write_table(tmp_path, PARTY_WIDE, [party_row(n, slot(n, LONG_TOWN)) for n, _ in olds]),
+        write_table(tmp_path, ADDRESS_MASTER, known),
+        write_table(tmp_path, ADDRESS_LINES, lines),
+        str(tmp_path),
+    )
+    assert_same_rows(checked.selectExpr("int(addref)", "status"), enumerate(cases))
+    assert file_lines(tmp_path / "resend_file") == [
+        f"C1         {n:011d}{cut}JOH10000MALAYSIA".ljust(200) for n in (0, 1)
+    ]
+
+
 def test_update_report_has_headers_old_addresses_and_totals(spark, inputs, tmp_path):
     run_update_report(spark, *inputs, str(tmp_path), RUN_DATE)
     lines = file_lines(tmp_path / "address_updates_31-03-2024")
@@ -220,6 +307,21 @@ def test_host_job_restarts_at_its_second_step(spark, host_files, tmp_path):
     )
 
 
+def test_cut_off_slot_file_stops_the_match(spark, host_files, tmp_path):
+    (tmp_path / "slots.dat").write_bytes(b"@" * 399)
+    with pytest.raises(ValueError, match="ends inside a record"):
+        legacy.run_host_match(spark, str(tmp_path / "slots.dat"), host_files[1], str(tmp_path), True)
+    assert "update_file" not in visible(tmp_path)
+
+
+def test_master_lines_may_end_in_crlf(spark, host_files, tmp_path):
+    trimmed = [line.rstrip() for line in (tmp_path / "master.txt").read_text().split("\n")]
+    (tmp_path / "crlf.txt").write_bytes("".join(f"{line}\r\n" for line in trimmed).encode())
+    expected = rows_of(run_address_conversion(spark, host_files[1], str(tmp_path), True))
+    found = run_address_conversion(spark, str(tmp_path / "crlf.txt"), str(tmp_path), True)
+    assert_same_rows(found, expected)
+
+
 def test_host_files_convert_to_tables(spark, host_files, tmp_path):
     party, lines = host_files
     wide = run_party_conversion(spark, party, str(tmp_path), flat_file=True)
