@@ -7,86 +7,138 @@ that was stopped in between runs again and replaces them, so nothing is ever app
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.functions.dates import batch_date_of
+from greenbar.functions.host import EBCDIC
+from greenbar.operators.report import ReportTemplate
 from greenbar.plans.address.legacy import UPDATE_FILE, run_host_match
-from greenbar.plans.address.rules import HOST_RECORD_LENGTH
+from greenbar.plans.address.rules import HOST_RECORD_LENGTH, STANDARD_RULES, AddressRules
 from greenbar.plans.address.slots import SLOT_FILE, run_legacy_slot_extract
-from greenbar.plans.branch.listing import run_branch_listing
-from greenbar.plans.phone.anniversary import run_anniversary_extract
+from greenbar.plans.branch.listing import LISTING, run_branch_listing
+from greenbar.plans.phone.anniversary import EXTRACT, run_anniversary_extract
 from greenbar.plans.staff.exceptions import feed_paths
-from greenbar.plans.staff.report import run_exception_report
+from greenbar.plans.staff.report import REPORT_NAME, STAFF_REPORT, run_exception_report
 from greenbar.sources.files import exists, publishing
-from greenbar.sources.parquet import scan_output, sink_parquet
-from greenbar.sources.records import count_records
+from greenbar.sources.parquet import scan_output, scan_parquet, sink_parquet
+from greenbar.sources.records import scan_raw_records
 from greenbar.sources.tables import ADDRESS_LINES, BRANCHES, PARTY_RECORDS, PHONE_RECORDS
+from greenbar.sources.text import report_path
 from greenbar.workspace import side_by_side
 
 
+class MainOutput(NamedTuple):
+    """The rows that a job wrote, and the records or lines that a reader finds in their files."""
+
+    written: DataFrame
+    read_back: DataFrame
+
+
 @dataclass(frozen=True)
 class BatchRun:
-    """One date's run. Each job method writes to ``output`` and counts its main output there."""
+    """One date's run, with the settings of ``run_daily_batch``. Each job writes to ``output``."""
 
     spark: SparkSession
     data_dir: str
     folder: str
     run_date: date
+    party_file: str | None
+    master_file: str | None
+    code_page: str
+    rules: AddressRules
+    template: ReportTemplate
 
-    def slot_extract_legacy(self, output: str) -> int:
+    def slot_extract_legacy(self, output: str) -> MainOutput:
         """Flatten the raw party records into the slot file."""
-        run_legacy_slot_extract(self.spark, PARTY_RECORDS.path(self.data_dir), output)
-        return count_records(self.spark, f"{output}/{SLOT_FILE}", HOST_RECORD_LENGTH)
+        party, is_flat = self.party_file or PARTY_RECORDS.path(self.data_dir), bool(self.party_file)
+        slots = run_legacy_slot_extract(self.spark, party, output, is_flat, self.code_page)
+        return MainOutput(slots, self._records(f"{output}/{SLOT_FILE}"))
 
-    def address_updates_host(self, output: str) -> int:
+    def address_updates_host(self, output: str) -> MainOutput:
         """Reconcile the finished slot file with the address file."""
-        slot_file = f"{self.folder}/{self.slot_extract_legacy.__name__}/{SLOT_FILE}"
-        run_host_match(self.spark, slot_file, ADDRESS_LINES.path(self.data_dir), output)
-        return count_records(self.spark, f"{output}/{UPDATE_FILE}", HOST_RECORD_LENGTH)
-
-    def staff_exception_report(self, output: str) -> int:
+        updates = run_host_match(
+            self.spark,
+            f"{self.folder}/{self.slot_extract_legacy.__name__}/{SLOT_FILE}",
+            self.master_file or ADDRESS_LINES.path(self.data_dir),
+            output,
+            bool(self.master_file),
+            self.rules,
+            self.code_page,
+        )
+        return MainOutput(updates, self._records(f"{output}/{UPDATE_FILE}"))
+
+    def staff_exception_report(self, output: str) -> MainOutput:
         """Print the staff exception report."""
         feeds = feed_paths(self.data_dir)
-        return run_exception_report(self.spark, *feeds, output, self.run_date).count()
+        lines = run_exception_report(self.spark, *feeds, output, self.run_date, self.template)
+        path = report_path(output, REPORT_NAME, batch_date_of(self.run_date))
+        return MainOutput(lines, self._lines(path))
 
-    def phone_anniversary(self, output: str) -> int:
+    def phone_anniversary(self, output: str) -> MainOutput:
         """Extract the phone records that are due."""
         phones = PHONE_RECORDS.path(self.data_dir)
-        return run_anniversary_extract(self.spark, phones, output, self.run_date).count()
+        extract = run_anniversary_extract(self.spark, phones, output, self.run_date)
+        return MainOutput(extract, scan_parquet(self.spark, f"{output}/{EXTRACT}"))
 
-    def branch_listing(self, output: str) -> int:
+    def branch_listing(self, output: str) -> MainOutput:
         """Print the branch directory."""
-        return run_branch_listing(self.spark, BRANCHES.path(self.data_dir), output).count()
+        lines = run_branch_listing(self.spark, BRANCHES.path(self.data_dir), output)
+        return MainOutput(lines, self._lines(f"{output}/{LISTING}"))
 
-    def finish(self, *jobs: Callable[[str], int]) -> None:
+    def finish(self, *jobs: Callable[[str], MainOutput]) -> None:
         """Run those of the jobs that have not finished yet, one after the other."""
         for job in jobs:
             control_record = f"{self.folder}/finished/job={job.__name__}"
             if exists(self.spark, control_record):
                 continue
             with publishing(self.spark, f"{self.folder}/{job.__name__}") as output:
-                n_records = job(output)
+                written, read_back = job(output)
+                n_records, n_read_back = side_by_side(self.spark, written.count, read_back.count)
             record = self.spark.range(0, 1, numPartitions=1).select(
                 F.lit(batch_date_of(self.run_date)).alias("batch_date"),
                 F.lit(n_records).cast("bigint").alias("n_records"),
+                F.lit(n_read_back).cast("bigint").alias("n_read_back"),
             )
             sink_parquet(record, control_record)
 
     def control_counts(self) -> DataFrame:
         """Return the control record of every finished job."""
-        schema = "job string, batch_date date, n_records bigint"
+        schema = "job string, batch_date date, n_records bigint, n_read_back bigint"
         records = scan_output(self.spark, f"{self.folder}/finished", schema)
-        return records.select("job", "batch_date", "n_records")
-
-
-def run_daily_batch(spark: SparkSession, data_dir: str, output: str, run_date: date) -> DataFrame:
+        return records.select("job", "batch_date", "n_records", "n_read_back")
+
+    def _records(self, path: str) -> DataFrame:
+        return scan_raw_records(self.spark, path, HOST_RECORD_LENGTH)
+
+    def _lines(self, path: str) -> DataFrame:
+        return self.spark.read.text(path, lineSep="\n")
+
+
+def run_daily_batch(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_date: date,
+    party_file: str | None = None,
+    master_file: str | None = None,
+    code_page: str = EBCDIC,
+    rules: AddressRules = STANDARD_RULES,
+    template: ReportTemplate = STAFF_REPORT,
+) -> DataFrame:
     """Run the unfinished jobs of a date into ``<batch date>/<job>`` and return all control counts.
 
-    Jobs that do not depend on each other run side by side, and one's failure stops no other.
+    A flat host ``party_file`` and a positional text ``master_file`` take the place of those tables
+    in the data folder. Jobs that do not depend on each other run side by side, and one's failure
+    stops no other. ``n_records`` counts the rows written and ``n_read_back`` what the files hold;
+    a line break inside a printed value makes the two differ.
     """
-    run = BatchRun(spark, data_dir, f"{output}/{batch_date_of(run_date)}", run_date)
+    folder = f"{output}/{batch_date_of(run_date)}"
+    run = BatchRun(
+        spark, data_dir, folder, run_date, party_file, master_file, code_page, rules, template
+    )
     side_by_side(
         spark,
         lambda: run.finish(run.slot_extract_legacy, run.address_updates_host),

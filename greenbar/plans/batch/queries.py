@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenbar.plans import DEFAULT_RUN_DATE
 from greenbar.plans.batch.daily import run_daily_batch
+from greenbar.plans.batch.deliveries import Calendar, check_deliveries
+from greenbar.sources.tables import PARTY_WIDE, STAFF_MATCHED, STAFF_NOT_FOUND
 from greenbar.workspace import run_folder
 
+PARTY_CALENDAR = Calendar(since="2024-02-25", every="day")
+STAFF_CALENDAR = Calendar(since="2023-09-30", every="month_end")
+
 
 def daily_batch_run(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The control count of each of the five core jobs, after running them for one date."""
+    """The control counts of each of the five core jobs, after running them for one date."""
     return run_daily_batch(spark, data_dir, run_folder(spark, "daily_batch"), run_date)
+
+
+def feed_delivery_check(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    party_due: Calendar = PARTY_CALENDAR,
+    not_found_due: Calendar = STAFF_CALENDAR,
+    matched_due: Calendar = STAFF_CALENDAR,
+) -> DataFrame:
+    """Which deliveries of the dated feeds are missing, unexpected or empty before a run."""
+    calendars = {
+        PARTY_WIDE.name: party_due,
+        STAFF_NOT_FOUND.name: not_found_due,
+        STAFF_MATCHED.name: matched_due,
+    }
+    return check_deliveries(spark, data_dir, run_date, calendars)

@@ -1,12 +1,25 @@
-"""Stopping and resuming the nightly batch."""
+"""The nightly batch: its settings, its control counts, and stopping and resuming it."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
 
+from greenbar.plans.address.rules import AddressRules
 from greenbar.plans.batch.daily import run_daily_batch
 from greenbar.plans.batch.sql import CONTROL_COUNTS
-from tests.support import RUN_DATE, assert_matches_sql, file_bytes, file_lines, visible
+from greenbar.plans.staff.report import STAFF_REPORT
+from greenbar.sources import files, tables
+from tests.support import (
+    RUN_DATE,
+    address_line,
+    assert_matches_sql,
+    file_bytes,
+    file_lines,
+    host_record,
+    visible,
+    write_table,
+)
 
 
 def test_restart_runs_only_the_unfinished_jobs(spark, small_data_dir, tmp_path):
@@ -33,3 +46,39 @@ def test_restart_runs_only_the_unfinished_jobs(spark, small_data_dir, tmp_path):
     assert len(report) == n_records["staff_exception_report"]
     updates = file_bytes(day / "address_updates_host" / "update_file")
     assert len(updates) == 200 * n_records["address_updates_host"]
+
+
+def test_host_files_and_settings_reach_the_jobs_and_files_move_once(spark, tmp_path, monkeypatch):
+    # The byte that is '!' in code page 037 is ']' in code page 500.
+    slots = ("C1", "ALDER!", "10000", "01", 1), ("C1", "BIRCH", "10000", "01", 2)
+    known = address_line("C1", "00000000001", city="ALDER]", state="ZZZ01", postcode="10000")
+    (tmp_path / "party.dat").write_bytes(host_record(*slots))
+    (tmp_path / "master.txt").write_text(known)
+    write_table(tmp_path, tables.BRANCHES, [{"brnbr": 1, "addr2": "TWO\nLINES"}])
+    for table in (tables.STAFF_NOT_FOUND, tables.STAFF_MATCHED, tables.TAG_ERRORS):
+        write_table(tmp_path, table, [])
+    write_table(tmp_path, tables.PHONE_RECORDS, [])
+    moves, move = [], files.move_into_place
+    monkeypatch.setattr(files, "move_into_place", lambda *way: moves.append(way) or move(*way))
+
+    counts = run_daily_batch(
+        spark,
+        str(tmp_path),
+        str(tmp_path / "out"),
+        RUN_DATE,
+        party_file=str(tmp_path / "party.dat"),
+        master_file=str(tmp_path / "master.txt"),
+        code_page="cp500",
+        rules=AddressRules({"01": "ZZZ"}),
+        template=replace(STAFF_REPORT, organisation="OTHER BANK"),
+    )
+    assert {row.job: (row.n_records, row.n_read_back) for row in counts.collect()} == {
+        "slot_extract_legacy": (2, 2),
+        "address_updates_host": (1, 1),
+        "staff_exception_report": (11, 11),
+        "phone_anniversary": (0, 0),
+        "branch_listing": (3, 4),
+    }
+    report = tmp_path / "out/2024-03-31/staff_exception_report/staff_exceptions_31-03-2024"
+    assert "OTHER BANK" in file_lines(report)[0]
+    assert len(moves) == 2 * counts.count()

@@ -51,6 +51,8 @@ JOB_SQL = {
     address.address_owner_mismatches: address_sql.OWNER_MISMATCHES,
     address.postcode_state_outliers: address_sql.STATE_OUTLIERS,
     address.address_snapshot_diff: address_sql.SNAPSHOT_DIFF,
+    address.address_update_confirmation: address_sql.CONFIRMED_UPDATES,
+    address.address_master_rekey: address_sql.REKEYED_MASTER,
     address.town_spelling_fixes: address_sql.SPELLING_FIXES,
     address.approx_hot_address_keys: address_sql.HOT_REFERENCES,
     staff.staff_exceptions: staff_sql.SORTED_EXCEPTIONS,
@@ -77,6 +79,7 @@ JOB_SQL = {
     customer.customer_worklist: customer_sql.WORKLIST,
     customer.approx_duplicate_customers: customer_sql.DUPLICATE_CUSTOMERS,
     batch.daily_batch_run: batch_sql.CONTROL_COUNTS,
+    batch.feed_delivery_check: batch_sql.DELIVERY_STATUS,
     streams.stream_slot_extract: address_sql.HOST_SLOTS,
     streams.stream_address_updates: streams_sql.STANDING_UPDATES,
     streams.stream_address_latest: streams_sql.LATEST_ADDRESSES,
@@ -94,6 +97,7 @@ ROWS_WITHOUT_INPUT = {
     staff.staff_report_page_headers: 6,
     phone.phone_anniversary_calendar: 365,
     batch.daily_batch_run: 5,
+    batch.feed_delivery_check: 50,
 }
 
 

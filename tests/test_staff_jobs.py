@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from greenbar.operators import joins
+from greenbar.plans.batch.queries import feed_delivery_check
 from greenbar.plans.staff import batches, report
 from greenbar.plans.staff.exceptions import feed_paths
 from greenbar.plans.staff.queries import staff_exceptions
-from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND, TAG_ERRORS
+from greenbar.sources.tables import STAFF_MATCHED, STAFF_NOT_FOUND, TAG_ERRORS, MissingDelivery
 from tests.support import (
     BATCH_DATE,
     RUN_DATE,
@@ -70,6 +72,16 @@ def test_full_page_pushes_the_total_on_and_an_empty_rerun_prints_the_notice(spar
     assert lines[8] == "*       NO RECORDS TODAY         *".rjust(78)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, joins.MAX_BROADCAST_BYTES])
+def test_report_of_many_parts_is_written_in_order(scattered, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
+    rows = not_found(200) + not_found(62, remarks="002") + not_found(1, remarks=None)
+    lines = report.run_exception_report(scattered, *feeds(tmp_path, rows), str(tmp_path), RUN_DATE)
+    written = tmp_path / "staff_exceptions_31-03-2024"
+    assert len(visible(written)) == 5
+    assert file_lines(written) == [line for *_, line in sorted(rows_of(lines))]
+
+
 def test_units_get_a_report_or_a_notice(spark, tmp_path):
     rows = not_found(32, orgid="U1") + not_found(1, EARLIER, orgid="U2")
     paths = feeds(tmp_path, rows, [], [("9",)])
@@ -113,3 +125,22 @@ def test_exceptions_read_only_their_batch_of_a_store(spark, store):
     # Bytes that are no Parquet, made up to show that the earlier batch is never opened.
     (earlier / "a.parquet").write_bytes(b"broken")
     assert staff_exceptions(spark, str(store), RUN_DATE).count() == 3
+
+
+def test_absent_delivery_stops_the_report_and_an_empty_one_prints_the_notice(spark, store, tmp_path):
+    def april_status():
+        checked = feed_delivery_check(spark, str(store), run_date)
+        april = checked.where("delivery_date = '2024-04-30' AND feed = 'staff_matched'")
+        return rows_of(april.select("status", "blocks_run"))
+
+    write_table(store, TAG_ERRORS, [])
+    paths, output, run_date = feed_paths(str(store)), tmp_path / "out", date(2024, 5, 1)
+    for job, inputs in ((report.run_exception_report, paths), (report.run_empty_notices, paths[:1])):
+        with pytest.raises(MissingDelivery, match="staff_not_found .* 2024-04-30"):
+            job(spark, *inputs, str(output), run_date)
+    assert not output.exists() and april_status() == [("missing", True)]
+
+    batches.run_batch_delivery(spark, *feeds(tmp_path / "none")[:2], str(store), date(2024, 4, 30))
+    report.run_exception_report(spark, *paths, str(output), run_date)
+    assert "NO RECORDS TODAY" in file_lines(output / "staff_exceptions_30-04-2024")[8]
+    assert april_status() == [("empty", False)]
