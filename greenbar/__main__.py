@@ -1,4 +1,4 @@
-"""Entry point for ``python -m greenbar`` and for ``spark-submit``."""
+"""The script to give to ``spark-submit``; it takes the arguments of the ``greenbar`` command."""
 
 from greenbar.cli import main
 
