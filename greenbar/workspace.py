@@ -1,9 +1,13 @@
 """What the jobs need from their session: its shared folder, its width and its threads."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 
@@ -14,12 +18,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the session names for checkpoints.
 
-    A session on one machine may leave it unset and gets a temporary folder. A cluster may not,
-    because its executors would each see a different one.
+    A session on one machine may leave it unset and gets a temporary folder, which lasts as long as
+    the program. A cluster may not, because its executors would each see a different one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="greenbar-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,11 +56,22 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, which such a join squares in every pass until merely
     computing it stalls the job. A written table starts again from its real size.
     """
-    path = run_folder(df.sparkSession, "pass")
+    folder = _table_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_folder(df.sparkSession, "pass")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def tables_in(folder: str) -> Iterator[None]:
+    """Gather what ``materialize_as_table`` writes during the block, to be cleared as a whole."""
+    token = _table_folder.set(folder)
+    try:
+        yield
+    finally:
+        _table_folder.reset(token)
+
+
 def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(dfs[0].sparkSession, *(partial(materialize, df) for df in dfs))
