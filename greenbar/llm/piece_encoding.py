@@ -158,9 +158,12 @@ class _Search:
 
     def encode(self, text: str) -> list[int]:
         """Return the ids that merging would give. Positions count the characters that are left."""
-        # Matches at one position come longest first, and a dict keeps the last that it is given.
-        options_at = dict(reversed(list(self._automaton.iter(text[::-1]))))
         n_left = len(text)
+        options_at = [()] * n_left
+        for place, options in self._automaton.iter(text[::-1]):
+            # Of the matches at one place, the longest comes first.
+            if not options_at[place]:
+                options_at[place] = options
         failed = bytearray(n_left // 8 + 1)
         ids: list[int] = []
         while n_left:
