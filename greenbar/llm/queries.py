@@ -15,6 +15,7 @@ from greenbar.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, tokenizer_file
 from greenbar.llm.token_counts import count_tokens
 from greenbar.llm.warc import index_records, page_chunks, read_archives, write_archives
 from greenbar.llm.words import words_of
+from greenbar.sources.parquet import scan_parquet
 from greenbar.workspace import run_folder
 
 N_SHARDS = 24
@@ -104,7 +105,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those of its label, at a cosine of 0.93."""
-    return embedding_groups(EMBEDDINGS.load(spark, data_dir), MIN_COSINE)
+    return embedding_groups(scan_parquet(spark, EMBEDDINGS.path(data_dir)), MIN_COSINE)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from greenbar.llm.frames import store
 from greenbar.llm.warc_stream import read_records, write_records
 from greenbar.operators.grouping import dedup_keep_first
 from greenbar.operators.joins import join_lookup
-from greenbar.sources.files import publishing
+from greenbar.sources.files import publishing, visible_files
 from greenbar.sources.task_files import locate, storage_settings
 
 CHUNK_BYTES = 64 << 10
@@ -130,9 +130,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
                     held, n_held = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("path")
-    return listing.mapInArrow(read, _READ_SCHEMA)
+    return visible_files(spark, path, "*.{warc,warc.gz}").mapInArrow(read, _READ_SCHEMA)
 
 
 def index_records(chunks: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
 from greenbar.llm.frames import store
+from greenbar.llm.stages import run_stages
 from greenbar.llm.tables import DOCUMENTS
 from tests.llm.corpus import documents, edited, prose
-from tests.support import write_table
+from tests.support import visible, write_table
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -42,3 +47,24 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_table(tmp_path, DOCUMENTS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_leaves_only_the_results_of_its_stages(spark, tmp_path):
+    scratch_files = []
+
+    def drop_first(spark, docs, data_dir):
+        stored = store(docs.orderBy("doc_id").offset(1))
+        scratch_files.extend(stored.inputFiles())
+        return stored
+
+    def stop(spark, docs, data_dir):
+        raise OSError("stopped")
+
+    write_table(tmp_path, DOCUMENTS, [(1,), (2,), (3,)])
+    folders = str(tmp_path), str(tmp_path / "out")
+    with pytest.raises(OSError, match="stopped"):
+        run_stages(spark, [("a", drop_first), ("b", stop)], *folders)
+    left = run_stages(spark, [("a", stop), ("b", drop_first)], *folders)
+    assert [row.doc_id for row in left.collect()] == [3]
+    assert visible(tmp_path / "out") == ["1_a", "2_b"]
+    assert scratch_files and not any(Path(urlparse(uri).path).exists() for uri in scratch_files)
