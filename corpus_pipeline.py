@@ -8,14 +8,16 @@ nulls, repeated rows and empty input is told by the operator that a stage calls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenbar.llm.frames import Carried, store
+from greenbar.llm.frames import Carried
 from greenbar.llm.language_id import fit_languages, keep_identified
 from greenbar.llm.minhash_dedup import drop_near_duplicates
 from greenbar.llm.packing import pack_best_fit, tokenize_pieces
 from greenbar.llm.quality import drop_low_quality
 from greenbar.llm.queries import END_ID, PACKING_TOKENIZER
+from greenbar.llm.stages import run_stages
 from greenbar.llm.substring_dedup import remove_repeated_passages
-from greenbar.llm.tables import DOCUMENTS, tokenizer_file
+from greenbar.llm.tables import tokenizer_file
+from greenbar.workspace import run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +60,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and reread."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written as Parquet and reread.
+
+    Given the ``output`` of a run that was stopped, this goes on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, output or run_folder(spark, "corpus"))
