@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.llm.arrays import SLICE_BYTES, slices
-from greenbar.operators.joins import join_lookup
 from greenbar.workspace import materialize_as_table
 
 # Ids may be null or repeated, so results find their way back to a row by its id and its text.
@@ -29,10 +28,13 @@ class Carried:
         """Return the neutral name of one of the caller's columns."""
         return {given.lower(): neutral for neutral, given in self._names.items()}[name.lower()]
 
+    def showing(self, *names: str) -> DataFrame:
+        """Return the rows with some of the caller's columns once more, under their own names."""
+        return self.rows.withColumns({name: F.col(self[name]) for name in names})
+
     def keyed(self) -> DataFrame:
         """Return the rows, which must be documents, with their ``DOCUMENT_KEY``."""
-        key = {"doc_id": F.col(self["doc_id"]), "text_hash": F.xxhash64(self["text"])}
-        return self.rows.withColumns(key)
+        return self.showing("doc_id").withColumn("text_hash", F.xxhash64(self["text"]))
 
     def restore(self, df: DataFrame, **results: Column) -> DataFrame:
         """Select the caller's columns and ``results``, which replace any of the same name."""
@@ -43,17 +45,19 @@ class Carried:
         return df.select(*columns.values())
 
 
-def document_key() -> list[Column]:
-    """Return the columns of ``DOCUMENT_KEY`` for a table of documents."""
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Return just the ``DOCUMENT_KEY`` and the ``text`` of documents."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
 
+def join_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join two tables on ``DOCUMENT_KEY``, taking only one of any repeated ``rows``.
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Leave out the documents that agree with an ``unwanted`` row in its key and other columns."""
-    carried = Carried(docs)
-    others = {name: F.col(carried[name]) for name in unwanted.columns if name not in DOCUMENT_KEY}
-    rows = carried.keyed().withColumns(others)
-    return carried.restore(join_lookup(rows, unwanted, unwanted.columns, "left_anti"))
+    As a struct the key is never null, so one shuffle serves both the reduction and the join.
+    """
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    rows, wanted = (side.select(key, "*").drop(*DOCUMENT_KEY) for side in (rows, wanted))
+    return rows.dropDuplicates(["key"]).join(wanted, "key").select("key.*", "*").drop("key")
 
 
 def store(df: DataFrame) -> DataFrame:

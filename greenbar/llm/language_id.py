@@ -166,7 +166,7 @@ def keep_identified(
     letter.
     """
     carried = Carried(docs)
-    rows = carried.rows.withColumn("text", F.col(carried["text"]))
+    rows = carried.showing("text")
     if not model.trees:
         return carried.restore(rows.where(F.col("text").rlike(r"\p{L}")))
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)

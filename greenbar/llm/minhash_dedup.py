@@ -13,7 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenbar.llm.frames import DOCUMENT_KEY, Carried, document_key, store, text_function
+from greenbar.llm.frames import (
+    DOCUMENT_KEY,
+    Carried,
+    join_documents,
+    keyed_texts,
+    store,
+    text_function,
+)
 from greenbar.llm.shingles import are_similar, describe_sets, list_sets
 from greenbar.operators.graph import connected_components
 from greenbar.operators.grouping import dedup_keep_first
@@ -53,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         ),
         "n_shingles bigint, digest binary, buckets array<bigint>",
     )
-    texts = docs.select(*document_key(), "text")
+    texts = keyed_texts(docs)
     described = store(texts.withColumn("set", describe("text")).select(*DOCUMENT_KEY, "set.*"))
     nodes = _first_document(described.where("n_shingles > 0"), "digest")
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
@@ -78,11 +85,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, unchanged; also of rows that agree in id and text, one stays."""
     carried = Carried(docs)
-    firsts = near_duplicate_groups(docs, similarity).where("is_first")
-    # As a struct the key is never null, so one shuffle serves both the reduction and the join.
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    rows = carried.keyed().select("*", key).dropDuplicates(["key"])
-    return carried.restore(rows.join(store(firsts.select(key).distinct()), "key", "left_semi"))
+    firsts = near_duplicate_groups(docs, similarity).where("is_first").select(*DOCUMENT_KEY)
+    return carried.restore(join_documents(carried.keyed(), store(firsts.distinct())))
 
 
 def _first_document(rows: DataFrame, key: str) -> DataFrame:
@@ -96,8 +100,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     led = store(join_lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner"))
     involved = nodes.join(led.select("node").distinct(), "node").select("node", *DOCUMENT_KEY)
-    fetched = join_lookup(texts, involved, DOCUMENT_KEY, "inner")
-    node_texts = store(fetched.select("node", "text").dropDuplicates(["node"]))
+    node_texts = store(join_documents(texts, involved).select("node", "text"))
 
     followers = led.where(F.col("node") != F.col("leader"))
     groups = _components(_verified(followers.select("leader", "node"), node_texts, similarity))

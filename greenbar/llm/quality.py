@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenbar.llm.frames import DOCUMENT_KEY, document_key, store, without_documents
+from greenbar.llm.frames import Carried, store
 from greenbar.llm.words import WHITE_SPACE, words_of
 from greenbar.operators.joins import join_lookup, look_up_stored
 
@@ -58,26 +58,30 @@ SIGNALS = {
 
 
 def assess_quality(
-    docs: DataFrame, fence_width: float = FENCE_WIDTH, min_group_docs: int = MIN_GROUP_DOCS
+    docs: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    fence_width: float = FENCE_WIDTH,
+    min_group_docs: int = MIN_GROUP_DOCS,
 ) -> DataFrame:
-    """Return the counts of ``measure`` and the verdict of ``apply_thresholds`` for every row.
+    """Return each row's ``keep`` columns, counts (``measure``) and verdict (``apply_thresholds``).
 
     A null or empty text has counts of 0 and fails the base rules. A null language or source is a
     group like any other. Ids play no part: a repeated row counts again and gets the same verdict.
     A value exactly on a threshold passes. Other columns are ignored, and no rows give no rows.
     """
-    measured = store(measure(docs))
+    measured = store(measure(docs, keep))
     thresholds = fit_thresholds(sketch_signals(measured), fence_width, min_group_docs)
     return apply_thresholds(measured, thresholds)
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
     """Return the rows that ``assess_quality`` keeps, with all their columns unchanged."""
-    rejected = assess_quality(docs, **options).where(~F.col("kept"))
-    return without_documents(docs, rejected.select(*DOCUMENT_KEY, *GROUP).distinct())
+    carried = Carried(docs)
+    assessed = assess_quality(carried.showing("text", *GROUP), carried.rows.columns, **options)
+    return carried.restore(assessed.where("kept"))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Count what the rules look at, within each row and without a shuffle.
 
     ``word_chars`` are the code points in words. ``n_dup_lines`` are lines with a word that equal an
@@ -90,10 +94,10 @@ def measure(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")).alias("lines"),
         F.regexp_replace(text, rf"[a-z{WHITE_SPACE}\p{{L}}\p{{M}}]+", "").alias("non_letters"),
     )
-    counted = docs.select(*document_key(), *GROUP, _with(parts, _counts).alias("counts"))
+    counted = docs.select(*keep, *GROUP, _with(parts, _counts).alias("counts"))
     too_short = F.col("n_words") < MIN_WORDS
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    flat = counted.select(*DOCUMENT_KEY, *GROUP, "counts.*")
+    flat = counted.select(*keep, *GROUP, "counts.*")
     return flat.withColumn("base_failed", too_short | too_repetitive)
 
 
