@@ -38,8 +38,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words that a lower id has, and correct ``n_chars``. All rows stay."""
     carried = Carried(docs)
-    named = {name: F.col(carried[name]) for name in ("doc_id", "text")}
-    cut = remove_repeated_passages(carried.rows.withColumns(named))
+    cut = remove_repeated_passages(carried.showing("doc_id", "text"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(carried["n_chars"]))
     return carried.restore(cut, text=F.col("text"), n_chars=n_chars)
 
