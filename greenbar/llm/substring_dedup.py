@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.llm.arrays import list_per_row, members, mix, records, run_starts, whole_groups
-from greenbar.llm.frames import DOCUMENT_KEY, Carried, store, text_function
+from greenbar.llm.frames import (
+    DOCUMENT_KEY,
+    Carried,
+    join_documents,
+    keyed_texts,
+    store,
+    text_function,
+)
 from greenbar.llm.words import PhraseHashes, Words, words_of
 from greenbar.operators.grouping import dedup_keep_first
 from greenbar.operators.joins import join_lookup
@@ -51,11 +58,9 @@ def remove_repeated_passages(
     All rows and columns are kept, except columns that have the name of a new one.
     """
     carried = Carried(docs)
-    rows = carried.keyed()
-    texts = rows.select(*DOCUMENT_KEY, F.col(carried["text"]).alias("text"))
-    repeats = _find_repeats(texts, min_words, min(seed_words, min_words), max_variants)
+    repeats = _find_repeats(keyed_texts(docs), min_words, min(seed_words, min_words), max_variants)
     spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    marked = join_lookup(rows, repeats.groupBy(*DOCUMENT_KEY).agg(spans), DOCUMENT_KEY)
+    marked = join_lookup(carried.keyed(), repeats.groupBy(*DOCUMENT_KEY).agg(spans), DOCUMENT_KEY)
     return carried.restore(
         marked.withColumn("cut", text_function(_cut_out, _CUT)(carried["text"], "spans")),
         doc_id=F.col("doc_id"),
@@ -80,12 +85,13 @@ def _find_repeats(
     # variant is still needed, and only for an anchor that has other variants.
     variants = dedup_keep_first(seeds, ["anchor", "fingerprint"], ["doc_id"])
     rivalries = variants.groupBy("anchor").count().where("count > 1")
-    variants = store(join_lookup(variants, rivalries, ["anchor"], "inner").drop("fingerprint"))
+    variants = join_lookup(variants, rivalries, ["anchor"], "inner")
+    stretches = store(_with_stretches(variants, texts))
     is_crowded = F.col("count") > max_variants
     return union_all(
         _later_copies(seeds),
-        _extended(_with_stretches(variants.where(~is_crowded), texts), min_words, seed_words),
-        _later_copies(_windows(_with_stretches(variants.where(is_crowded), texts), min_words)),
+        _extended(stretches.where(~is_crowded), min_words, seed_words),
+        _later_copies(_windows(stretches.where(is_crowded), min_words)),
     )
 
 
@@ -105,28 +111,28 @@ def _later_copies(spans: DataFrame) -> DataFrame:
 def _with_stretches(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of each seed's stretch, splitting a text once for all its seeds."""
     wanted = seeds.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("anchor", "start", "stop", "lead")).alias("seeds")
+        F.collect_list(F.struct("anchor", "count", "start", "stop", "lead")).alias("seeds")
     )
 
     def fetch(words: Column) -> Column:
         def with_words(seed: Column) -> Column:
-            length = seed["stop"] - seed["start"]
-            return seed.withField("words", F.slice(words, seed["start"] + 1, length))
+            stretch = F.slice(words, seed["start"] + 1, seed["stop"] - seed["start"])
+            return seed.withField("words", F.array_join(stretch, " "))
 
         return F.transform("seeds", with_words)
 
     stretches = F.transform(F.array(words_of("text")), fetch)[0]
-    return join_lookup(texts, wanted, DOCUMENT_KEY, "inner").select(
-        *DOCUMENT_KEY, F.inline(stretches)
-    )
+    return join_documents(texts, wanted).select(*DOCUMENT_KEY, F.inline(stretches))
 
 
 def _windows(stretches: DataFrame, min_words: int) -> DataFrame:
     """Extend a seed to each of its windows outright, which spreads a crowded anchor over tasks."""
-    fingerprints = F.transform(
-        F.sequence(F.lit(1), F.size("words") - (min_words - 1)),
-        lambda start: F.xxhash64(F.slice("words", start, min_words)),
-    )
+
+    def hash_windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - (min_words - 1))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, min_words)))
+
+    fingerprints = F.transform(F.array(F.split("words", " ")), hash_windows)[0]
     windows = stretches.select(
         *DOCUMENT_KEY, "anchor", "start", F.posexplode(fingerprints).alias("shift", "fingerprint")
     )
@@ -136,8 +142,7 @@ def _windows(stretches: DataFrame, min_words: int) -> DataFrame:
 
 def _extended(stretches: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """Bring the variants of each anchor together, and extend their matches."""
-    variants = stretches.withColumn("words", F.array_join("words", " ")).drop("stop").distinct()
-    groups = variants.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    groups = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     extend = partial(_extend, min_words=min_words, seed_words=seed_words)
     spans = stretches.select(*DOCUMENT_KEY, "start", "stop").schema
     return groups.mapInArrow(lambda batches: map(extend, whole_groups(batches, "anchor")), spans)
