@@ -75,7 +75,7 @@ def ordered_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def back_in_blocks(rows: DataFrame) -> DataFrame:
-    """Send shuffled rows back to their ``BLOCK`` and place, without sampling them for a new sort."""
+    """Send shuffled rows back to their ``BLOCK`` and place, without sampling for a new sort."""
     return rows.repartitionById(shuffle_partitions(rows), BLOCK).sortWithinPartitions(SEQ)
 
 

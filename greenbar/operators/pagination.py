@@ -155,7 +155,7 @@ def paginate_varying(
 
 
 def _placed(rows: DataFrame, columns: list[str], groups: DataFrame, rule: PageRule) -> Pagination:
-    """Finish sorted rows that have their group's pages, their ``_index`` in it and a ``_cursor``."""
+    """Finish sorted rows that have their group's pages, an ``_index`` in it and a ``_cursor``."""
     cursor = F.col("_cursor")
     placed = rows.select(
         (F.col("first_page") + rule.pages_filled(cursor)).alias("page"),

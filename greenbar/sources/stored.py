@@ -49,7 +49,7 @@ class _Generations:
         return f"{self.path}/{number:010d}"
 
     def _latest(self) -> int:
-        """Find the highest number by doubling and halving from the last one seen, not by listing."""
+        """Find the highest number by doubling and halving from the last seen, not by listing."""
 
         def is_free(number: int) -> bool:
             return not exists(self.spark, self._folder(number))

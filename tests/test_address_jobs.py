@@ -308,9 +308,10 @@ def test_host_job_restarts_at_its_second_step(spark, host_files, tmp_path):
 
 
 def test_cut_off_slot_file_stops_the_match(spark, host_files, tmp_path):
-    (tmp_path / "slots.dat").write_bytes(b"@" * 399)
+    slot_file = tmp_path / "slots.dat"
+    slot_file.write_bytes(b"@" * 399)
     with pytest.raises(ValueError, match="ends inside a record"):
-        legacy.run_host_match(spark, str(tmp_path / "slots.dat"), host_files[1], str(tmp_path), True)
+        legacy.run_host_match(spark, str(slot_file), host_files[1], str(tmp_path), True)
     assert "update_file" not in visible(tmp_path)
 
 

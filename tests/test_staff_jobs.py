@@ -127,7 +127,7 @@ def test_exceptions_read_only_their_batch_of_a_store(spark, store):
     assert staff_exceptions(spark, str(store), RUN_DATE).count() == 3
 
 
-def test_absent_delivery_stops_the_report_and_an_empty_one_prints_the_notice(spark, store, tmp_path):
+def test_absent_delivery_stops_a_job_and_an_empty_one_prints_the_notice(spark, store, tmp_path):
     def april_status():
         checked = feed_delivery_check(spark, str(store), run_date)
         april = checked.where("delivery_date = '2024-04-30' AND feed = 'staff_matched'")
@@ -135,9 +135,9 @@ def test_absent_delivery_stops_the_report_and_an_empty_one_prints_the_notice(spa
 
     write_table(store, TAG_ERRORS, [])
     paths, output, run_date = feed_paths(str(store)), tmp_path / "out", date(2024, 5, 1)
-    for job, inputs in ((report.run_exception_report, paths), (report.run_empty_notices, paths[:1])):
+    for job, n_inputs in ((report.run_exception_report, 3), (report.run_empty_notices, 1)):
         with pytest.raises(MissingDelivery, match="staff_not_found .* 2024-04-30"):
-            job(spark, *inputs, str(output), run_date)
+            job(spark, *paths[:n_inputs], str(output), run_date)
     assert not output.exists() and april_status() == [("missing", True)]
 
     batches.run_batch_delivery(spark, *feeds(tmp_path / "none")[:2], str(store), date(2024, 4, 30))
