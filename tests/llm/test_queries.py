@@ -49,7 +49,7 @@ def test_hilbert_sharding(spark, data_dir, texts):
     assert all(abs(shards.get(shard, 0) - sum(sizes) / 24) <= max(sizes) for shard in range(24))
 
 
-def test_minhash_dedup(spark, data_dir, texts):
+def test_near_duplicate_groups(spark, data_dir, texts):
     expected = test_minhash_dedup.brute_force(texts, 2)
     assert_same_rows(queries.minhash_dedup(spark, data_dir), expected)
 
@@ -98,7 +98,7 @@ def test_token_counts(spark, data_dir, texts):
     assert_same_rows(queries.token_counts(spark, data_dir), expected)
 
 
-def test_embedding_dedup(spark, data_dir):
+def test_embedding_groups(spark, data_dir):
     expected = test_embedding_dedup.brute_force(rows_of(EMBEDDINGS.load(spark, data_dir)), 0.93)
     assert_same_rows(queries.embedding_dedup(spark, data_dir).drop("audited_recall"), expected)
 
