@@ -4,6 +4,7 @@ Both first solve what they can inside bounded chunks of each partition, and then
 over only what is left. Every pass is stored, so a lost executor costs at most that pass.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,14 +27,16 @@ def connected_components(
 
     A pass shrinks every chunk's components to their roots. A node that got several roots links
     them, and these links are the next pass's graph. Roots are drawn anew at random in each pass,
-    so the nodes dwindle geometrically, in long chains too.
+    so the nodes dwindle geometrically, in long chains too. Once the links that are left have been
+    counted to fit in one chunk, a last pass takes them together.
     """
     links = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
-    levels = []
-    while not levels or not links.isEmpty():
-        roots = _contract(links, seed=len(levels), chunk_rows=chunk_rows)
+    levels, n_links = [], math.inf
+    while n_links:
+        roots = _contract(links, len(levels), chunk_rows, is_last=n_links <= chunk_rows)
         levels.append(roots.where("is_first").select("node", "label"))
         links = roots.where(F.col("root") != F.col("label")).selectExpr("root AS a", "label AS b")
+        n_links = links.count()
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -45,17 +48,20 @@ def connected_components(
     return join_lookup(labels, components, ["label"], "inner").drop("label")
 
 
-def _contract(links: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
+def _contract(links: DataFrame, seed: int, chunk_rows: int, is_last: bool) -> DataFrame:
     """Return each node's ``root`` in every chunk that has it, and the least one as ``label``."""
 
     def find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(chunk_roots, in_chunks(batches, chunk_rows))
 
     node_type = links.schema["a"].dataType.simpleString()
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
-    # Rebalancing keeps a node's neighbours together but splits those of a hub. Sorting makes a
-    # retried task cut the same chunks.
-    neighbours = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+    if is_last:
+        neighbours = links.repartition(1)
+    else:
+        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
+        # Rebalancing keeps a node's neighbours together but splits those of a hub. Sorting makes a
+        # retried task cut the same chunks.
+        neighbours = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
     lots = {f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     schema = f"node {node_type}, root {node_type}"
     roots = neighbours.withColumns(lots).mapInArrow(find_roots, schema)
