@@ -27,6 +27,8 @@ from greenbar.operators.grouping import dedup_keep_first
 from greenbar.operators.joins import join_lookup
 from greenbar.workspace import shuffle_partitions
 
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,7 +140,8 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     Order the shingles from rare to frequent, after those that only one group has. Two sets can
     have no more in common than either has left from their first common shingle on (prefix and
     position filters; Xiao et al., 2008). Texts that merely share boilerplate have too much of
-    their own in front of it, and drop out before the join.
+    their own in front of it, and drop out before the join. Near misses drop out within it: each
+    bit in which two sets' ``parities`` differ proves a shingle that only one of them has.
     """
     shingle = text_function(partial(list_sets, width=similarity.shingle_words), "array<bigint>")
     members = members.repartition(shuffle_partitions(members), "node")
@@ -158,9 +161,15 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.max(F.struct("group_size", "group"))["group"].alias("main_group"),
     )
     from_the_end = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    whole_set = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    parities = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
     ranked = join_lookup(entries, shared.where("is_shared"), ["shingle"], "inner").withColumns(
         {
             "n_left": F.row_number().over(from_the_end).cast("bigint"),
+            "n_private": F.col("size") - F.count("*").over(whole_set),
+            "parities": F.array(*(parity.over(whole_set) for parity in parities)),
             "in_main": F.col("group") == F.col("main_group"),
         }
     )
@@ -170,19 +179,23 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     n_left, size = F.col("n_left"), F.col("size")
     early = ranked.where(suffices(n_left, size, F.greatest("least_size", n_left)))
-    early = store(early.select("shingle", "in_main", "node", "group", "size", "n_left"))
+    profile = ("node", "group", "size", "n_left", "n_private", "parities")
+    early = store(early.select("shingle", "in_main", *profile))
 
     # The members of a shingle's largest group are never even brought together with each other.
     sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     smaller = early.where(suffices(n_left, size, size)).withColumn("in_main", F.explode(sides))
     smaller, larger = (
-        side.select("shingle", "in_main", F.struct("node", "group", size, n_left).alias(name))
+        side.select("shingle", "in_main", F.struct(*profile).alias(name))
         for side, name in ((smaller, "a"), (early, "b"))
     )
     a, b = F.col("a"), F.col("b")
+    flips = (a["parities"][n].bitwiseXOR(b["parities"][n]) for n in range(_PARITY_WORDS))
+    n_apart = sum(map(F.bit_count, flips), a["n_private"] + b["n_private"])
     met = smaller.join(larger, ["shingle", "in_main"]).where(
         (a["group"] != b["group"])
         & (F.struct(a["size"], a["node"]) < F.struct(b["size"], b["node"]))
         & suffices(F.least(a["n_left"], b["n_left"]), a["size"], b["size"])
+        & suffices((a["size"] + b["size"] - n_apart) / 2, a["size"], b["size"])
     )
     return met.select(a["node"].alias("a"), b["node"].alias("b"))
