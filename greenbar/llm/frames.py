@@ -53,11 +53,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def join_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join two tables on ``DOCUMENT_KEY``, taking only one of any repeated ``rows``.
 
-    As a struct the key is never null, so one shuffle serves both the reduction and the join.
+    As one text the key is never null, so one shuffle serves both the reduction and the join.
     """
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    rows, wanted = (side.select(key, "*").drop(*DOCUMENT_KEY) for side in (rows, wanted))
-    return rows.dropDuplicates(["key"]).join(wanted, "key").select("key.*", "*").drop("key")
+    key = F.concat_ws(" ", *DOCUMENT_KEY)
+    distinct = rows.withColumn("key", key).dropDuplicates(["key"])
+    return distinct.join(wanted.withColumn("key", key).drop(*DOCUMENT_KEY), "key").drop("key")
 
 
 def store(df: DataFrame) -> DataFrame:
