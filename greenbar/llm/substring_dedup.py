@@ -5,9 +5,12 @@ Every window of ``min_words`` words picks its phrase of ``seed_words`` with the
 join on anchors misses no repeat. Neighbouring windows mostly agree, so there is only about one
 anchor in twenty words. An anchor's *stretch* is the text of the windows that picked it.
 
-Where documents share an anchor, the match is extended to both sides, and what reaches
-``min_words`` is a repeat. Overlapping repeats are merged into maximal ones and cut out. No step
-compares all pairs of an anchor's documents, or gathers more than ``max_variants`` in one task.
+Where documents share an anchor, each is extended to both sides against the first of them, and what
+reaches ``min_words`` is a repeat. That settles the windows inside the match. Any other window holds
+the word at which the match ended, and so can only equal a window whose match ended at the same
+word; such seeds form the groups of the next pass. A window is named by its number of words before
+the anchor, and a seed's windows from ``low`` to ``high`` are still unsettled. No step compares all
+pairs of a group, or gathers more than ``max_variants`` of it in one task.
 """
 
 from functools import partial
@@ -29,13 +32,13 @@ from greenbar.llm.frames import (
 from greenbar.llm.words import PhraseHashes, Words, words_of
 from greenbar.operators.grouping import dedup_keep_first
 from greenbar.operators.joins import join_lookup
-from greenbar.operators.unions import union_all
+from greenbar.operators.unions import union_aligned, union_all
 
 MIN_WORDS = 50
 SEED_WORDS = 12
 MAX_VARIANTS = 1_000
 
-_ANCHORS = "array<struct<anchor bigint, fingerprint bigint, start int, stop int, lead int>>"
+_ANCHORS = "array<struct<anchor bigint, fingerprint bigint, start int, stop int, at int>>"
 _CUT = "n_words bigint, n_removed bigint, removed array<struct<start int, stop int>>, text string"
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 
@@ -84,15 +87,22 @@ def _find_repeats(
     # Between equal stretches a match extends over the whole of them. Only the first of each
     # variant is still needed, and only for an anchor that has other variants.
     variants = dedup_keep_first(seeds, ["anchor", "fingerprint"], ["doc_id"])
-    rivalries = variants.groupBy("anchor").count().where("count > 1")
-    variants = join_lookup(variants, rivalries, ["anchor"], "inner")
-    stretches = store(_with_stretches(variants, texts))
+    variants = store(_with_flanks(_with_rivals(variants), texts, min_words, seed_words))
+
+    # A crowded group is extended through joins, until it has fallen apart into small ones.
     is_crowded = F.col("count") > max_variants
-    return union_all(
-        _later_copies(seeds),
-        _extended(stretches.where(~is_crowded), min_words, seed_words),
-        _later_copies(_windows(stretches.where(is_crowded), min_words)),
+    repeats, small_groups = [_later_copies(seeds)], [variants.where(~is_crowded)]
+    while not variants.where(is_crowded).isEmpty():
+        matches = store(_match_first(variants.where(is_crowded)))
+        repeats.append(_long_matches(matches, min_words))
+        variants = store(_with_rivals(_unsettled(matches, min_words)))
+        small_groups.append(variants.where(~is_crowded))
+    groups = union_aligned(*small_groups).repartition("anchor")
+    extend = partial(_extend, min_words=min_words, seed_words=seed_words)
+    extended = groups.sortWithinPartitions("anchor", "doc_id").mapInArrow(
+        lambda batches: map(extend, whole_groups(batches, "anchor")), repeats[0].schema
     )
+    return union_all(*repeats, extended)
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -108,48 +118,81 @@ def _later_copies(spans: DataFrame) -> DataFrame:
     return copies.where(F.col("doc_id") > F.col("first")).select(*DOCUMENT_KEY, "start", "stop")
 
 
-def _with_stretches(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of each seed's stretch, splitting a text once for all its seeds."""
-    wanted = seeds.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("anchor", "count", "start", "stop", "lead")).alias("seeds")
+def _with_rivals(seeds: DataFrame) -> DataFrame:
+    """Keep the seeds that are not alone with their anchor, and add its ``count``."""
+    counts = seeds.groupBy("anchor").count().where("count > 1")
+    return join_lookup(seeds, counts, ["anchor"], "inner")
+
+
+def _with_flanks(seeds: DataFrame, texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Fetch the ``words`` that windows through an anchor can reach; ``lead`` of them precede it."""
+    at = F.col("at")
+    seed = F.struct(
+        "anchor",
+        "count",
+        "at",
+        F.least(at, F.lit(min_words - seed_words)).alias("lead"),
+        (min_words - (F.col("stop") - at)).alias("low"),
+        (at - F.col("start")).alias("high"),
     )
+    wanted = seeds.groupBy(*DOCUMENT_KEY).agg(F.collect_list(seed).alias("seeds"))
 
     def fetch(words: Column) -> Column:
         def with_words(seed: Column) -> Column:
-            stretch = F.slice(words, seed["start"] + 1, seed["stop"] - seed["start"])
-            return seed.withField("words", F.array_join(stretch, " "))
+            flanks = F.slice(words, seed["at"] - seed["lead"] + 1, seed["lead"] + min_words)
+            return seed.withField("words", F.array_join(flanks, " "))
 
         return F.transform("seeds", with_words)
 
-    stretches = F.transform(F.array(words_of("text")), fetch)[0]
-    return join_documents(texts, wanted).select(*DOCUMENT_KEY, F.inline(stretches))
+    # As the argument of a lambda a text is split once, rather than once for each of its seeds.
+    fetched = F.transform(F.array(words_of("text")), fetch)[0]
+    return join_documents(texts, wanted).select(*DOCUMENT_KEY, F.inline(fetched))
 
 
-def _windows(stretches: DataFrame, min_words: int) -> DataFrame:
-    """Extend a seed to each of its windows outright, which spreads a crowded anchor over tasks."""
+def _match_first(seeds: DataFrame) -> DataFrame:
+    """Add how far each seed matches the ``first`` of its group, to the ``left`` and ``right``.
 
-    def hash_windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - (min_words - 1))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, min_words)))
+    Each side has its number of equal words, ``n``, and the seed's word at which the match ``ends``.
+    """
 
-    fingerprints = F.transform(F.array(F.split("words", " ")), hash_windows)[0]
-    windows = stretches.select(
-        *DOCUMENT_KEY, "anchor", "start", F.posexplode(fingerprints).alias("shift", "fingerprint")
-    )
-    start = F.col("start") + F.col("shift")
-    return windows.withColumns({"start": start, "stop": start + min_words})
+    def sides(words: str, lead: str) -> tuple[Column, Column]:
+        split = F.split(words, " ")
+        return F.reverse(F.slice(split, 1, lead)), F.slice(split, F.col(lead) + 1, F.size(split))
 
+    def extend(own: Column, other: Column) -> Column:
+        equal = F.array_append(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
+        n = F.array_position(equal, False).cast("int") - 1
+        return F.struct(n.alias("n"), F.get(own, n).alias("ends"))
+
+    firsts = seeds.groupBy("anchor").agg(F.min(F.struct("doc_id", "lead", "words")).alias("first"))
+    left, right = map(extend, sides("words", "lead"), sides("first.words", "first.lead"))
+    joined = join_lookup(seeds, firsts, ["anchor"], "inner")
+    return joined.withColumns({"left": left, "right": right})
 
-def _extended(stretches: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Bring the variants of each anchor together, and extend their matches."""
-    groups = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    extend = partial(_extend, min_words=min_words, seed_words=seed_words)
-    spans = stretches.select(*DOCUMENT_KEY, "start", "stop").schema
-    return groups.mapInArrow(lambda batches: map(extend, whole_groups(batches, "anchor")), spans)
+
+def _long_matches(matches: DataFrame, min_words: int) -> DataFrame:
+    start, stop = F.col("at") - F.col("left.n"), F.col("at") + F.col("right.n")
+    is_repeat = (stop - start >= min_words) & (F.col("doc_id") > F.col("first.doc_id"))
+    return matches.where(is_repeat).select(*DOCUMENT_KEY, start, stop)
+
+
+def _unsettled(matches: DataFrame, min_words: int) -> DataFrame:
+    """Give the windows that reach past either end of a match the ``anchor`` of their next group."""
+
+    def past(side: str, low: Column, high: Column) -> Column:
+        anchor = F.xxhash64("anchor", F.lit(side), side)
+        return F.struct(anchor.alias("anchor"), low.alias("low"), high.alias("high"))
+
+    left, right = F.col("left.n"), F.col("right.n")
+    rest = F.array(
+        past("left", F.greatest("low", left + 1), F.col("high")),
+        past("right", F.col("low"), F.least("high", left, min_words - right - 1)),
+    )
+    return matches.select(*DOCUMENT_KEY, "at", "lead", "words", F.inline(rest)).where("low <= high")
 
 
 def _winnow(texts: pa.Array, min_words: int, seed_words: int) -> pa.ListArray:
-    """List each text's anchors with their stretches; ``lead`` words of these precede the anchor."""
+    """List each text's anchors, with the word that they are ``at`` and their stretches."""
     words = Words(texts)
     phrases = PhraseHashes(words)
     at = np.arange(len(words.starts) - seed_words + 1)
@@ -169,28 +212,22 @@ def _winnow(texts: pa.Array, min_words: int, seed_words: int) -> pa.ListArray:
         fingerprint=phrases.between(first + start, first + stop).view(np.int64),
         start=start.astype(np.int32),
         stop=stop.astype(np.int32),
-        lead=(picked - first - start).astype(np.int32),
+        at=(picked - first).astype(np.int32),
     )
     return list_per_row(doc, len(texts), anchors)
 
 
 def _extend(variants: pa.RecordBatch, min_words: int, seed_words: int) -> pa.RecordBatch:
-    """Extend stretches that are sorted by anchor and id against the first of their group.
-
-    That settles the windows inside the match. Any other window holds the word at which the match
-    ended, and so can only equal a window whose match ended at the same word. Such stretches form
-    the groups of the next pass. A window is named by its number of words before the anchor, and
-    those from ``low`` to ``high`` are still unsettled.
-    """
+    """Run all passes over whole groups, sorted by anchor and id, and return the repeats."""
     words, reach = Words(variants["words"]), min_words - seed_words + 1
     doc_id, lead = variants["doc_id"].to_numpy(), variants["lead"].to_numpy()
-    # All anchors begin in column ``reach``; 0 stands outside the stretch, and at both edges.
+    # All anchors begin in column ``reach``; 0 stands outside the text, and at both edges.
     aligned = np.zeros((len(variants), reach + min_words + 1), np.uint64)
     owner, place = members(words.counts)
     aligned[owner, place - lead[owner] + reach] = words.hashes() | 1
 
     row, group = np.arange(len(variants)), variants["anchor"].to_numpy()
-    low, high = min_words - (words.counts - lead), lead
+    low, high = variants["low"].to_numpy(), variants["high"].to_numpy()
     found = []
     while len(row):
         opens = run_starts(group)
@@ -210,7 +247,7 @@ def _extend(variants: pa.RecordBatch, min_words: int, seed_words: int) -> pa.Rec
         row, group, low, high = row[order], group[order], low[order], high[order]
 
     row, left, right = np.hstack(found)
-    anchor_at = (variants["start"].to_numpy() + lead)[row]
+    anchor_at = variants["at"].to_numpy()[row]
     spans = {"start": anchor_at - left, "stop": anchor_at + right}
     keys = {name: variants[name].take(row) for name in DOCUMENT_KEY}
     return pa.record_batch(keys | {name: span.astype(np.int32) for name, span in spans.items()})
