@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenbar.llm.arrays import SLICE_BYTES, slices
-from greenbar.workspace import materialize_as_table
+from greenbar.sources.files import staging_folder
+from greenbar.workspace import materialize_as_table, run_folder, tables_in
 
 # Ids may be null or repeated, so results find their way back to a row by its id and its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -32,9 +33,9 @@ class Carried:
         """Return the rows with some of the caller's columns once more, under their own names."""
         return self.rows.withColumns({name: F.col(self[name]) for name in names})
 
-    def keyed(self) -> DataFrame:
-        """Return the rows, which must be documents, with their ``DOCUMENT_KEY``."""
-        return self.showing("doc_id").withColumn("text_hash", F.xxhash64(self["text"]))
+    def keyed(self, *names: str) -> DataFrame:
+        """Like ``showing``, for documents, and with their ``DOCUMENT_KEY``."""
+        return self.showing("doc_id", *names).withColumn("text_hash", F.xxhash64(self["text"]))
 
     def restore(self, df: DataFrame, **results: Column) -> DataFrame:
         """Select the caller's columns and ``results``, which replace any of the same name."""
@@ -75,6 +76,14 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what some ``steps`` end with, and remove the tables that they stored on the way."""
+    with staging_folder(spark, run_folder(spark, "steps")) as scratch:
+        with tables_in(scratch):
+            outcome = steps()
+        return store(outcome)
+
+
 def text_function(
     kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:

@@ -19,6 +19,7 @@ from greenbar.llm.frames import (
     join_documents,
     keyed_texts,
     store,
+    store_outcome,
     text_function,
 )
 from greenbar.llm.shingles import are_similar, describe_sets, list_sets
@@ -86,9 +87,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, unchanged; also of rows that agree in id and text, one stays."""
-    carried = Carried(docs)
-    firsts = near_duplicate_groups(docs, similarity).where("is_first").select(*DOCUMENT_KEY)
-    return carried.restore(join_documents(carried.keyed(), store(firsts.distinct())))
+
+    def find_firsts() -> DataFrame:
+        groups = near_duplicate_groups(docs, similarity)
+        return groups.where("is_first").select(*DOCUMENT_KEY).distinct()
+
+    carried, firsts = Carried(docs), store_outcome(docs.sparkSession, find_firsts)
+    return carried.restore(join_documents(carried.keyed(), firsts))
 
 
 def _first_document(rows: DataFrame, key: str) -> DataFrame:

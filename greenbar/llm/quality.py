@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenbar.llm.frames import Carried, store
+from greenbar.llm.frames import DOCUMENT_KEY, Carried, store
 from greenbar.llm.words import WHITE_SPACE, words_of
 from greenbar.operators.joins import join_lookup, look_up_stored
 
@@ -77,8 +77,9 @@ def assess_quality(
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
     """Return the rows that ``assess_quality`` keeps, with all their columns unchanged."""
     carried = Carried(docs)
-    assessed = assess_quality(carried.showing("text", *GROUP), carried.rows.columns, **options)
-    return carried.restore(assessed.where("kept"))
+    rows, key = carried.keyed("text", *GROUP), [*DOCUMENT_KEY, *GROUP]
+    rejected = assess_quality(rows, DOCUMENT_KEY, **options).where("NOT kept")
+    return carried.restore(join_lookup(rows, rejected.select(key).distinct(), key, "left_anti"))
 
 
 def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

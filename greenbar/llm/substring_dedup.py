@@ -27,6 +27,7 @@ from greenbar.llm.frames import (
     join_documents,
     keyed_texts,
     store,
+    store_outcome,
     text_function,
 )
 from greenbar.llm.words import PhraseHashes, Words, words_of
@@ -60,10 +61,15 @@ def remove_repeated_passages(
     same id take nothing from each other, and a row without an id neither loses nor takes words.
     All rows and columns are kept, except columns that have the name of a new one.
     """
-    carried = Carried(docs)
-    repeats = _find_repeats(keyed_texts(docs), min_words, min(seed_words, min_words), max_variants)
-    spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    marked = join_lookup(carried.keyed(), repeats.groupBy(*DOCUMENT_KEY).agg(spans), DOCUMENT_KEY)
+    seed_words = min(seed_words, min_words)
+
+    def find_spans() -> DataFrame:
+        repeats = _find_repeats(keyed_texts(docs), min_words, seed_words, max_variants)
+        spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
+        return repeats.groupBy(*DOCUMENT_KEY).agg(spans)
+
+    carried, found = Carried(docs), store_outcome(docs.sparkSession, find_spans)
+    marked = join_lookup(carried.keyed(), found, DOCUMENT_KEY)
     return carried.restore(
         marked.withColumn("cut", text_function(_cut_out, _CUT)(carried["text"], "spans")),
         doc_id=F.col("doc_id"),
