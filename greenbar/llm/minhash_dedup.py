@@ -173,6 +173,7 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = join_lookup(entries, shared.where("is_shared"), ["shingle"], "inner").withColumns(
         {
             "n_left": F.row_number().over(from_the_end).cast("bigint"),
+            "previous": F.lead("shingle").over(from_the_end),
             "n_private": F.col("size") - F.count("*").over(whole_set),
             "parities": F.array(*(parity.over(whole_set) for parity in parities)),
             "in_main": F.col("group") == F.col("main_group"),
@@ -184,7 +185,7 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     n_left, size = F.col("n_left"), F.col("size")
     early = ranked.where(suffices(n_left, size, F.greatest("least_size", n_left)))
-    profile = ("node", "group", "size", "n_left", "n_private", "parities")
+    profile = ("node", "group", "size", "n_left", "previous", "n_private", "parities")
     early = store(early.select("shingle", "in_main", *profile))
 
     # The members of a shingle's largest group are never even brought together with each other.
@@ -197,8 +198,10 @@ def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     flips = (a["parities"][n].bitwiseXOR(b["parities"][n]) for n in range(_PARITY_WORDS))
     n_apart = sum(map(F.bit_count, flips), a["n_private"] + b["n_private"])
+    have_met = F.coalesce(a["previous"] == b["previous"], F.lit(False))
     met = smaller.join(larger, ["shingle", "in_main"]).where(
         (a["group"] != b["group"])
+        & ~have_met
         & (F.struct(a["size"], a["node"]) < F.struct(b["size"], b["node"]))
         & suffices(F.least(a["n_left"], b["n_left"]), a["size"], b["size"])
         & suffices((a["size"] + b["size"] - n_apart) / 2, a["size"], b["size"])
