@@ -87,17 +87,20 @@ def _find_repeats(
     winnow = text_function(partial(_winnow, min_words=min_words, seed_words=seed_words), _ANCHORS)
     winnowed = texts.dropna(subset="doc_id").select(*DOCUMENT_KEY, winnow("text").alias("anchors"))
     anchors = store(winnowed.select(*DOCUMENT_KEY, F.inline("anchors")))
-    shared = _shared(anchors, ["anchor"]).select("anchor")
-    seeds = store(join_lookup(anchors, shared, ["anchor"], "left_semi"))
+    seeds = store(_with_rivals(anchors).drop("count"))
 
-    # Between equal stretches a match extends over the whole of them. Only the first of each
-    # variant is still needed, and only for an anchor that has other variants.
-    variants = dedup_keep_first(seeds, ["anchor", "fingerprint"], ["doc_id"])
-    variants = store(_with_flanks(_with_rivals(variants), texts, min_words, seed_words))
+    # Between equal stretches a match extends over the whole of them. Only those of a variant's
+    # first document are still needed, and only if another document has another variant.
+    variant = ["anchor", "fingerprint"]
+    firsts = seeds.groupBy(*variant).agg(F.min("doc_id").alias("first"))
+    seeds = store(join_lookup(seeds, firsts, variant, "inner"))
+    copies = seeds.where("doc_id > first").select(*DOCUMENT_KEY, "start", "stop")
+    variants = _with_rivals(seeds.where("doc_id = first"))
+    variants = store(_with_flanks(variants, texts, min_words, seed_words))
 
     # A crowded group is extended through joins, until it has fallen apart into small ones.
     is_crowded = F.col("count") > max_variants
-    repeats, small_groups = [_later_copies(seeds)], [variants.where(~is_crowded)]
+    repeats, small_groups = [copies], [variants.where(~is_crowded)]
     while not variants.where(is_crowded).isEmpty():
         matches = store(_match_first(variants.where(is_crowded)))
         repeats.append(_long_matches(matches, min_words))
@@ -106,28 +109,17 @@ def _find_repeats(
     groups = union_aligned(*small_groups).repartition("anchor")
     extend = partial(_extend, min_words=min_words, seed_words=seed_words)
     extended = groups.sortWithinPartitions("anchor", "doc_id").mapInArrow(
-        lambda batches: map(extend, whole_groups(batches, "anchor")), repeats[0].schema
+        lambda batches: map(extend, whole_groups(batches, "anchor")), copies.schema
     )
     return union_all(*repeats, extended)
 
 
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Return the ``keys`` that occur under several ids, with the ``first`` of these."""
-    ends = rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ends.where(F.col("first") < F.col("last")).drop("last")
-
-
-def _later_copies(spans: DataFrame) -> DataFrame:
-    """Return the spans whose anchor and fingerprint also occur under a lower id."""
-    keys = ["anchor", "fingerprint"]
-    copies = join_lookup(spans, _shared(spans, keys), keys, "inner")
-    return copies.where(F.col("doc_id") > F.col("first")).select(*DOCUMENT_KEY, "start", "stop")
-
-
 def _with_rivals(seeds: DataFrame) -> DataFrame:
-    """Keep the seeds that are not alone with their anchor, and add its ``count``."""
-    counts = seeds.groupBy("anchor").count().where("count > 1")
-    return join_lookup(seeds, counts, ["anchor"], "inner")
+    """Keep the seeds whose anchor occurs under several ids, and add its ``count``."""
+    anchors = seeds.groupBy("anchor").agg(
+        F.count("*").alias("count"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    )
+    return join_lookup(seeds, anchors.where("is_shared").drop("is_shared"), ["anchor"], "inner")
 
 
 def _with_flanks(seeds: DataFrame, texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
@@ -141,7 +133,7 @@ def _with_flanks(seeds: DataFrame, texts: DataFrame, min_words: int, seed_words:
         (min_words - (F.col("stop") - at)).alias("low"),
         (at - F.col("start")).alias("high"),
     )
-    wanted = seeds.groupBy(*DOCUMENT_KEY).agg(F.collect_list(seed).alias("seeds"))
+    wanted = seeds.groupBy(*DOCUMENT_KEY).agg(F.collect_set(seed).alias("seeds"))
 
     def fetch(words: Column) -> Column:
         def with_words(seed: Column) -> Column:

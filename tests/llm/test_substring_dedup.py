@@ -46,6 +46,13 @@ def test_texts_of_two_words_match_everywhere_in_part(spark, seed_words):
     assert_exact(spark, with_odd_rows(texts), 12, seed_words=seed_words)
 
 
+def test_a_passage_goes_from_every_place_at_which_a_document_repeats_it(spark):
+    rng = random.Random(2)
+    passage = prose(rng, 55)
+    paragraph = prose(rng, 100) + passage + prose(rng, 100)
+    assert_exact(spark, [(1, " ".join(passage)), (2, " ".join(paragraph * 3))], 50)
+
+
 def test_the_rest_keeps_its_white_space_and_repeats_are_maximal(spark):
     texts = ["a b c d", " x\ta b\nc d  y\n", "p\n\nq b c d ", "a b c", None]
     cut = remove_repeated_passages(documents(spark, list(enumerate(texts))), 3).orderBy("doc_id")
