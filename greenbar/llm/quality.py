@@ -67,11 +67,20 @@ def assess_quality(
 
     A null or empty text has counts of 0 and fails the base rules. A null language or source is a
     group like any other. Ids play no part: a repeated row counts again and gets the same verdict.
-    A value exactly on a threshold passes. Other columns are ignored, and no rows give no rows.
+    A value exactly on a threshold passes. A result replaces a ``keep`` column of the same name.
+    Other columns are ignored, and no rows give no rows.
     """
-    measured = store(measure(docs, keep))
+    # Under neutral names, the caller's columns cannot be taken for counts or thresholds.
+    neutral = {name: f"_keep_{number}" for number, name in enumerate(keep)}
+    carried = Carried(docs)
+    renamed = {new: F.col(carried[name]) for name, new in neutral.items()}
+    rows = carried.showing("text", *GROUP).withColumns(renamed)
+    measured = store(measure(rows, list(renamed)))
     thresholds = fit_thresholds(sketch_signals(measured), fence_width, min_group_docs)
-    return apply_thresholds(measured, thresholds)
+    judged = apply_thresholds(measured, thresholds)
+    results = judged.drop(*renamed).columns
+    own = (F.col(new).alias(name) for name, new in neutral.items() if name.lower() not in results)
+    return judged.select(*own, *results)
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
@@ -87,7 +96,8 @@ def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
 
     ``word_chars`` are the code points in words. ``n_dup_lines`` are lines with a word that equal an
     earlier line. ``n_repeat_words`` lie in a run of eight words that the text has twice or more.
-    ``base_failed`` marks texts that are too short or too repetitive for any group.
+    ``base_failed`` marks texts that are too short or too repetitive for any group. Language and
+    source are always kept, and a count replaces a ``keep`` column of the same name.
     """
     text = F.coalesce("text", F.lit(""))
     parts = F.struct(
@@ -95,10 +105,11 @@ def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")).alias("lines"),
         F.regexp_replace(text, rf"[a-z{WHITE_SPACE}\p{{L}}\p{{M}}]+", "").alias("non_letters"),
     )
-    counted = docs.select(*keep, *GROUP, _with(parts, _counts).alias("counts"))
+    counted = docs.select(*dict.fromkeys([*keep, *GROUP]), _with(parts, _counts).alias("_counts"))
     too_short = F.col("n_words") < MIN_WORDS
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    flat = counted.select(*keep, *GROUP, "counts.*")
+    names = counted.schema["_counts"].dataType.names
+    flat = counted.withColumns({name: F.col("_counts")[name] for name in names}).drop("_counts")
     return flat.withColumn("base_failed", too_short | too_repetitive)
 
 

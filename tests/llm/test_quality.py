@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from greenbar.llm.quality import (
     assess_quality,
     drop_low_quality,
@@ -52,6 +54,19 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(scatt
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), rows)
 
 
+def test_any_column_can_be_kept_and_results_replace_those_of_their_name(spark):
+    docs = documents(spark, [(1, "two words", "en", "news")]).withColumn("counts", F.lit("own"))
+    found = measure(docs, ["doc_id", "lang", "text", "n_words", "counts", "doc_id"])
+    assert len(set(found.columns)) == len(found.columns)
+    assert rows_of(found.select("doc_id", "lang", "text", "n_words", "counts")) == [
+        (1, "en", "two words", 2, "own")
+    ]
+    clashing = docs.withColumn("monotony_high", F.lit("own"))
+    judged = assess_quality(clashing, ["source", "kept", "monotony_high", "a.b"]).first()
+    assert (judged.source, judged.kept) == ("news", False)
+    assert (judged["monotony_high"], judged["a.b"]) == ("own", "extra")
+
+
 def test_sketches_of_two_deliveries_merge_into_that_of_both(spark):
     measured = measure(documents(spark, mixed_sources()))
     first, second = (sketch_signals(measured.where(f"doc_id % 2 = {n}")) for n in range(2))
