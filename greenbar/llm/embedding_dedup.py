@@ -4,7 +4,8 @@ Every vector keeps a list of the nearest others that it has met. In each round t
 vector meet each other, since a neighbour's neighbour is likely to be near too. Vectors also meet in
 the leaves of fresh random-projection trees, which start the lists and lead out of local optima. A
 list that is full of links is doubled. Rounds go on until they add next to no links, and a sample
-that was compared with all vectors shows that nearly all its links have been found.
+that was compared with all vectors shows that nearly all its links have been found. Both are judged
+per vector and without the full lists, so that a large group of copies cannot outvote plain pairs.
 
 Lists stop growing at ``max_neighbours``. The links of vectors that have more are counted exactly
 within their component, block against block, so they are neither lost nor written out as pairs.
@@ -14,6 +15,7 @@ import math
 import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +32,7 @@ from greenbar.workspace import shuffle_partitions
 
 _NO_FLOOR = -2.0
 _OFFERS_PER_BATCH = 50_000
+_ROWS_PER_DRAW = 8_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class Search:
     """How hard to search.
 
     A round plants ``n_trees`` with leaves of ``block_rows`` vectors, and lets ``fan_out`` of each
-    vector's neighbours meet. ``audit_rows`` vectors are collected and broadcast for the audit.
+    vector's neighbours meet. The audit draws about ``audit_rows`` vectors, and then more until
+    that many of them have links but too few to fill a list. The rarer those are, the more it draws.
     """
 
     n_neighbours: int = 6
@@ -95,8 +99,7 @@ def _descend(
     points: DataFrame, threshold: float, search: Search
 ) -> tuple[DataFrame, DataFrame, float]:
     """Return the neighbour lists, pairs that span the components, and the audited recall."""
-    truth = store(_audit_sample(points, threshold, search))
-    lists, ties, n_links = None, [], 0
+    lists, truth, ties = None, None, []
     for number in range(search.max_rounds):
         if lists is None:
             meetings = _leaves(points.withColumn("floor", F.lit(_NO_FLOOR)), number, search)
@@ -109,8 +112,10 @@ def _descend(
         ties.append(offers.where("cosine IS NULL"))
         lists = store(_updated(lists, offers.dropna(), threshold, search))
 
-        n_before, (n_links, recall) = n_links, _progress(lists, truth, search)
-        if number and min(recall, (n_before + 1) / (n_links + 1)) >= search.min_recall:
+        if truth is None:
+            truth = _audit_sample(points, lists, threshold, search)
+        settled, recall = _progress(lists, truth, threshold, search)
+        if number and min(settled, recall) >= search.min_recall:
             break
     if recall < search.min_recall:
         warnings.warn(f"The audit found a recall of only {recall:.3f}", stacklevel=3)
@@ -185,10 +190,31 @@ def _updated(
     )
 
 
-def _audit_sample(points: DataFrame, threshold: float, search: Search) -> DataFrame:
+def _audit_sample(
+    points: DataFrame, lists: DataFrame, threshold: float, search: Search
+) -> DataFrame:
+    """Return ``n_true`` for the linked vectors of a sample, which is drawn a broadcast at a time.
+
+    Vectors are drawn whether or not a link of theirs is known, or the hard ones would be missing.
+    """
+    n_points = points.count()
+    lot = F.pmod(F.xxhash64("node"), F.lit(max(n_points, 1)))
+    full = lists.where(F.col("n_links") >= search.max_neighbours)
+    truth = None
+    for low, high in pairwise([0, *range(search.audit_rows, n_points, _ROWS_PER_DRAW), n_points]):
+        pool = points.join(full, "node", "left_anti") if low else points
+        counts = _true_counts(pool.where(lot.between(low, high - 1)), points, threshold, search)
+        truth = store(counts if truth is None else truth.unionByName(counts))
+        if truth.where(F.col("n_true") < search.max_neighbours).count() >= search.audit_rows:
+            break
+    return truth
+
+
+def _true_counts(
+    sample: DataFrame, points: DataFrame, threshold: float, search: Search
+) -> DataFrame:
     """Count the links, ``n_true``, of a sample by comparing it with all vectors, in blocks."""
-    sample = points.orderBy(F.xxhash64("node")).limit(search.audit_rows).toArrow()
-    shared = share(points.sparkSession, sample.combine_chunks().to_batches())
+    shared = share(points.sparkSession, sample.toArrow().combine_chunks().to_batches())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, "scope", search.block_rows):
@@ -201,16 +227,17 @@ def _audit_sample(points: DataFrame, threshold: float, search: Search) -> DataFr
     return counts.groupBy("node").agg(F.sum("n").alias("n_true"))
 
 
-def _progress(lists: DataFrame, truth: DataFrame, search: Search) -> tuple[int, float]:
-    """Return the number of listed links, and the share of the audited ones that are listed."""
-    is_audited = F.col("n_true").isNotNull()
-    sums = lists.join(truth, "node", "full").agg(
-        F.sum("n_links"),
-        F.sum(F.when(is_audited, F.col("n_links"))),
-        F.sum(F.when(is_audited, F.least("n_true", F.lit(search.max_neighbours)))),
-    )
-    n_links, n_found, n_true = (total or 0 for total in sums.first())
-    return n_links, n_found / n_true if n_true else 1.0
+def _progress(lists: DataFrame, truth: DataFrame, threshold: float, search: Search) -> list[float]:
+    """Return two means over the linked vectors whose lists are not full.
+
+    One is the share of a vector's listed links that it knew before this round. The other is the
+    share of an audited vector's links that it lists.
+    """
+    n_links = F.coalesce("n_links", F.lit(0))
+    known = F.filter("neighbours", lambda met: (met["cosine"] >= threshold) & ~met["is_new"])
+    unfilled = lists.join(truth, "node", "full").where(n_links < search.max_neighbours)
+    shares = F.try_divide(F.size(known), n_links), n_links / F.col("n_true")
+    return [1.0 if mean is None else mean for mean in unfilled.agg(*map(F.avg, shares)).first()]
 
 
 def _exact_degrees(members: DataFrame, threshold: float, search: Search) -> DataFrame:

@@ -22,6 +22,19 @@ def brute_force(rows, threshold):
     return [(n, k - 1, least[n], n == least[n]) for n, k in zip(ids.tolist(), is_link.sum(axis=1))]
 
 
+def turned(rng, matrix, cosine):
+    """Return for each row a unit vector at exactly this cosine to it."""
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    aside = rng.standard_normal(matrix.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def in_one_label(*parts):
+    return [(n, vector, 1) for n, vector in enumerate(np.vstack(parts).astype(np.float32).tolist())]
+
+
 def test_pairs_chains_and_saturated_clusters_equal_brute_force(scattered):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((300, 24))
@@ -40,6 +53,19 @@ def test_pairs_chains_and_saturated_clusters_equal_brute_force(scattered):
     assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 0.93)])
 
 
+def test_a_large_group_of_copies_does_not_end_the_search_for_plain_pairs(spark):
+    rng = np.random.default_rng(3)
+    plain = rng.standard_normal((5_700, 64))
+    copies = rng.standard_normal(64) + 1e-4 * rng.standard_normal((3_000, 64))
+    rows = in_one_label(turned(rng, plain[:300], 0.931), plain, copies)
+    search = Search(block_rows=24)
+    found = sorted(embedding_groups(vectors(spark, rows), 0.93, search).collect())
+    recall = sum(row.n_links for row in found[:600]) / 600
+    assert recall >= search.min_recall
+    assert found[0].audited_recall == pytest.approx(recall)
+    assert {(row.n_links, row.component_id) for row in found[6_000:]} == {(2_999, 6_000)}
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [(vector, 1) for vector in unusable]
