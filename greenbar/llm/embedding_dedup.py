@@ -7,13 +7,15 @@ list that is full of links is doubled. Rounds go on until they add next to no li
 that was compared with all vectors shows that nearly all its links have been found. Both are judged
 per vector and without the full lists, so that a large group of copies cannot outvote plain pairs.
 
-Lists stop growing at ``max_neighbours``. The links of vectors that have more are counted exactly
-within their component, block against block, so they are neither lost nor written out as pairs.
+Equal vectors take part as one, with their number as its weight. Lists stop growing at
+``max_neighbours``, so a component of more rows may list only itself. The links that leave it are
+found exactly, by comparing it with every vector within its reach. The links of vectors with full
+lists are then counted within their component, block against block, and never written out as pairs.
 """
 
 import math
 import warnings
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,16 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenbar.llm.frames import share, store
-from greenbar.llm.vectors import count_links, introduce, runs, tree_paths
+from greenbar.llm.vectors import count_links, introduce, runs, tree_paths, within_reach
 from greenbar.operators.graph import connected_components
 from greenbar.operators.graph_chunks import in_chunks
 from greenbar.operators.joins import join_lookup
-from greenbar.operators.unions import union_all
+from greenbar.operators.unions import union_aligned, union_all
 from greenbar.workspace import shuffle_partitions
 
 _NO_FLOOR = -2.0
 _OFFERS_PER_BATCH = 50_000
 _ROWS_PER_DRAW = 8_000
+_COUNTS = "node bigint, n_vectors bigint, n_links bigint"
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def embedding_groups(vectors: DataFrame, threshold: float, search: Search = Sear
 
     Returns each row's ``vec_id``, its ``n_links``, the lowest id that links lead to as
     ``component_id``, whether it is that one, ``kept``, and the run's ``audited_recall``. No link is
-    ever false. A warning is given if the rounds run out below the recall asked for.
+    ever false. A warning is given if the audited recall is below the one asked for.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or infinite part or one that is not a number. Vectors of different lengths never link.
@@ -75,18 +78,33 @@ def embedding_groups(vectors: DataFrame, threshold: float, search: Search = Sear
         F.col("embedding").alias("vector"),
     )
     rows = store(rows)
-    points = rows.drop("vec_id").where("scope IS NOT NULL")
-
-    lists, ties, recall = _descend(points, threshold, search)
-    components = store(connected_components(ties, "node", "other"))
-    members = points.join(components, "node").join(lists.select("node", "n_links"), "node")
-    degrees = _exact_degrees(store(members), threshold, search)
+    equals = rows.where("scope IS NOT NULL").groupBy("scope", "vector")
+    lowest = (F.min(name).alias(name) for name in ("node", "vec_id"))
+    distinct = store(equals.agg(*lowest, F.count("*").alias("weight")))
+    points = distinct.drop("vec_id")
+
+    lists, ties, truth = _descend(points, threshold, search)
+    repeated = points.where("weight > 1").select("node", F.col("node").alias("other"))
+    members = _members(points, union_all(ties, repeated), threshold)
+    bridges = store(_bridges(points, members, threshold, search))
+    if not bridges.isEmpty():
+        ties = union_all(bridges, members.select("node", "component"))
+        members = _members(points, ties, threshold)
+    listed = lists.select("node", F.inline("neighbours")).where(F.col("cosine") >= threshold)
+    listed = listed.join(points.selectExpr("node AS other", "weight"), "other")
+    listed = listed.groupBy("node").agg(F.sum("weight").alias("n_links"))
+    counted = members.join(listed, "node", "left").fillna(0, "n_links")
+    degrees = store(_exact_degrees(counted, threshold, search))
+    recall = _audited_recall(degrees, truth, search)
+    if recall < search.min_recall:
+        warnings.warn(f"The audit found a recall of only {recall:.3f}", stacklevel=2)
 
-    named = components.join(rows.select("node", "vec_id"), "node")
+    named = members.join(distinct.select("node", "vec_id"), "node")
     least = named.groupBy("component").agg(F.min("vec_id").alias("least"))
-    linked = join_lookup(components, least, ["component"], "inner").join(degrees, "node")
+    linked = join_lookup(members, least, ["component"], "inner").join(degrees, "node")
+    linked = linked.selectExpr("scope", "vector", "least", "n_links + weight - 1 AS n_links")
     component_id = F.coalesce("least", "vec_id")
-    return rows.join(linked, "node", "left").select(
+    return join_lookup(rows, linked, ["scope", "vector"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -97,8 +115,8 @@ def embedding_groups(vectors: DataFrame, threshold: float, search: Search = Sear
 
 def _descend(
     points: DataFrame, threshold: float, search: Search
-) -> tuple[DataFrame, DataFrame, float]:
-    """Return the neighbour lists, pairs that span the components, and the audited recall."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the neighbour lists, pairs that span the components, and the audit's true counts."""
     lists, truth, ties = None, None, []
     for number in range(search.max_rounds):
         if lists is None:
@@ -109,7 +127,7 @@ def _descend(
             around = _neighbourhoods(floors, lists, number, search)
             meetings = _leaves(floors, number, search).unionByName(around)
         offers = store(_meet(meetings, threshold, search))
-        ties.append(offers.where("cosine IS NULL"))
+        ties.append(offers.where("cosine IS NULL").drop("cosine"))
         lists = store(_updated(lists, offers.dropna(), threshold, search))
 
         if truth is None:
@@ -117,9 +135,7 @@ def _descend(
         settled, recall = _progress(lists, truth, threshold, search)
         if number and min(settled, recall) >= search.min_recall:
             break
-    if recall < search.min_recall:
-        warnings.warn(f"The audit found a recall of only {recall:.3f}", stacklevel=3)
-    return lists, union_all(*ties), recall
+    return lists, union_all(*ties), truth
 
 
 def _leaves(points: DataFrame, seed: int, search: Search) -> DataFrame:
@@ -147,7 +163,7 @@ def _neighbourhoods(points: DataFrame, lists: DataFrame, seed: int, search: Sear
         F.collect_set("node").alias("nodes"), F.max("is_new").alias("has_news")
     )
     invited = guests.where("has_news").select("meeting", F.explode("nodes").alias("node"))
-    seated = join_lookup(invited, points.drop("scope"), ["node"], "inner")
+    seated = join_lookup(invited, points.drop("scope", "weight"), ["node"], "inner")
     return seated.repartition(shuffle_partitions(points), "meeting").sortWithinPartitions("meeting")
 
 
@@ -193,7 +209,7 @@ def _updated(
 def _audit_sample(
     points: DataFrame, lists: DataFrame, threshold: float, search: Search
 ) -> DataFrame:
-    """Return ``n_true`` for the linked vectors of a sample, which is drawn a broadcast at a time.
+    """Return the true counts of a sample's linked vectors. It is drawn a broadcast at a time.
 
     Vectors are drawn whether or not a link of theirs is known, or the hard ones would be missing.
     """
@@ -213,18 +229,19 @@ def _audit_sample(
 def _true_counts(
     sample: DataFrame, points: DataFrame, threshold: float, search: Search
 ) -> DataFrame:
-    """Count the links, ``n_true``, of a sample by comparing it with all vectors, in blocks."""
+    """Compare a sample with all vectors. Each links with ``n_true``, which weigh ``n_rows``."""
     shared = share(points.sparkSession, sample.toArrow().combine_chunks().to_batches())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, "scope", search.block_rows):
             for queries in shared.value:
                 if len(own := queries.filter(pc.equal(queries["scope"], block["scope"][0]))):
-                    n = count_links(own, block, threshold)
-                    yield pa.record_batch({"node": own["node"], "n": n}).filter(pc.greater(n, 0))
+                    yield count_links(own, block, threshold)
 
-    counts = points.sortWithinPartitions("scope").mapInArrow(count, "node bigint, n bigint")
-    return counts.groupBy("node").agg(F.sum("n").alias("n_true"))
+    counts = points.sortWithinPartitions("scope").mapInArrow(count, _COUNTS)
+    return counts.groupBy("node").agg(
+        F.sum("n_vectors").alias("n_true"), F.sum("n_links").alias("n_rows")
+    )
 
 
 def _progress(lists: DataFrame, truth: DataFrame, threshold: float, search: Search) -> list[float]:
@@ -240,29 +257,82 @@ def _progress(lists: DataFrame, truth: DataFrame, threshold: float, search: Sear
     return [1.0 if mean is None else mean for mean in unfilled.agg(*map(F.avg, shares)).first()]
 
 
+def _audited_recall(degrees: DataFrame, truth: DataFrame, search: Search) -> float:
+    """Return the mean share of all its links that the result counts for an audited vector.
+
+    Vectors whose links fit in a list and those with more are judged apart, and the worse counts.
+    """
+    kinds = truth.join(degrees, "node", "left").groupBy(F.col("n_true") < search.max_neighbours)
+    means = kinds.agg(F.avg(F.coalesce("n_links", F.lit(0)) / F.col("n_rows")))
+    return min((mean for _, mean in means.collect()), default=1.0)
+
+
+def _members(points: DataFrame, ties: DataFrame, threshold: float) -> DataFrame:
+    """Return the tied vectors, each with its ``component`` and its place in it."""
+    components = connected_components(ties, "node", "other")
+    return store(_with_core(store(points.join(components, "node")), threshold))
+
+
+def _bridges(points: DataFrame, members: DataFrame, threshold: float, search: Search) -> DataFrame:
+    """Tie each component that could fill a list to every outside vector that links with it.
+
+    Its core and its other members each lie within some angle of its centre. Whatever links with
+    them lies at most the threshold's angle further out, so only such vectors are compared.
+    """
+
+    def tie(visitors: pa.RecordBatch, hosts: pa.RecordBatch) -> pa.RecordBatch:
+        nodes = count_links(visitors, hosts, threshold)["node"]
+        component = pa.repeat(hosts["component"][0], len(nodes))
+        return pa.record_batch({"node": nodes, "other": component})
+
+    sizes = members.groupBy("component").agg(F.sum("weight").alias("n_rows"))
+    large = sizes.where(F.col("n_rows") > search.max_neighbours)
+    hosts = join_lookup(members, large, ["component"], "left_semi")
+    part = ["component", "is_core"]
+    angle = F.acos(F.least(F.coalesce("cosine", F.lit(-1.0)), F.lit(1.0)))
+    reach = F.cos(F.least(F.max(angle) + math.acos(threshold), F.lit(math.pi))) - 1e-6
+    # Members that cancel out have no centre. They reach everywhere, so any of them will do.
+    centre = F.first(F.when(F.isnull("cosine"), F.col("vector")).otherwise(F.col("centre")))
+    balls = store(hosts.groupBy("scope", *part).agg(centre.alias("centre"), reach.alias("reach")))
+
+    placed = points.join(members.select("node", "component"), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    schema = "component bigint, is_core boolean, node bigint"
+    near = _in_blocks(balls, placed, ["scope"], within_reach, schema, search.block_rows)
+    visitors = store(join_lookup(near, points.select("node", "vector"), ["node"], "inner"))
+    hosts = hosts.select(*part, "node", "vector", "weight")
+    return _in_blocks(visitors, hosts, part, tie, "node bigint, other bigint", search.block_rows)
+
+
 def _exact_degrees(members: DataFrame, threshold: float, search: Search) -> DataFrame:
     """Recount ``n_links`` within the component, where a list is full or the component is small.
 
     Members within half the threshold's angle of their component's centre, its *core*, are all
     linked with each other. They are compared only with the rest, so copies cost linear time.
+    The count leaves out a vector's own repeats.
     """
-    members = store(_with_core(members, threshold))
+
+    def count(queries: pa.RecordBatch, targets: pa.RecordBatch) -> pa.RecordBatch:
+        return count_links(queries, targets, threshold)
+
     is_core = F.col("is_core")
     is_full = F.col("n_links") >= search.max_neighbours
     is_recounted = is_core | is_full | (F.col("size") <= search.block_rows)
+    members = members.drop("scope", "centre", "cosine")
     meets_core = F.when(is_core, F.lit([False])).otherwise(F.lit([False, True]))
-    compared = _count_in_blocks(
+    compared = _in_blocks(
         members.where(is_recounted),
         members.withColumn("is_core", F.explode(meets_core)),
         ["component", "is_core"],
-        threshold,
+        count,
+        _COUNTS,
         search.block_rows,
     )
-    core = members.where(is_core).select("node", "component")
-    others_in_core = core.groupBy("component").agg((F.count("*") - 1).alias("n_links"))
+    core = members.where(is_core).groupBy("component").agg(F.sum("weight").alias("n_core"))
+    in_core = F.when(is_core, F.col("n_core") - F.col("weight")).otherwise(0)
     counts = union_all(
-        compared,
-        join_lookup(core, others_in_core, ["component"], "inner").select("node", "n_links"),
+        compared.select("node", "n_links"),
+        join_lookup(members, core, ["component"]).select("node", in_core),
         members.where(~is_recounted).select("node", "n_links"),
     )
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -281,18 +351,23 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
     centred = join_lookup(members, means.groupBy("component").agg(centre), ["component"], "inner")
     cosine = F.try_divide(dot("vector", "centre"), length * F.sqrt(dot("centre", "centre")))
-    is_core = cosine.between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
-    return centred.withColumn("is_core", F.coalesce(is_core, F.lit(False))).drop("centre")
-
-
-def _count_in_blocks(
-    queries: DataFrame, targets: DataFrame, keys: list[str], threshold: float, block_rows: int
+    is_core = F.col("cosine").between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
+    centred = centred.withColumn("cosine", cosine)
+    return centred.withColumn("is_core", F.coalesce(is_core, F.lit(False)))
+
+
+def _in_blocks(
+    queries: DataFrame,
+    targets: DataFrame,
+    keys: list[str],
+    compare: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    block_rows: int,
 ) -> DataFrame:
-    """Count each query's links among the targets with its ``keys``, in a row per block of them."""
+    """Return what ``compare`` makes of each block of queries and of targets with equal ``keys``."""
     is_query = F.col("is_query")
-    rows = union_all(
-        queries.select(*keys, "node", "vector", F.lit(True).alias("is_query")),
-        targets.select(*keys, "node", "vector", F.lit(False)),
+    rows = union_aligned(
+        queries.withColumn("is_query", F.lit(True)), targets.withColumn("is_query", F.lit(False))
     )
     grids = rows.groupBy(*keys).agg(
         F.ceil(F.count_if(is_query) / block_rows).alias("height"),
@@ -305,12 +380,9 @@ def _count_in_blocks(
     dealt = dealt.withColumn("across", F.explode(across))
     tile = F.when(is_query, own * width + F.col("across")).otherwise(F.col("across") * width + own)
 
-    def count(tile_rows: pa.Table) -> pa.Table:
+    def apply(tile_rows: pa.Table) -> pa.Table:
         [batch] = tile_rows.combine_chunks().to_batches()
         asking, asked = batch.filter(batch["is_query"]), batch.filter(pc.invert(batch["is_query"]))
-        is_filled = len(asking) and len(asked)
-        n = count_links(asking, asked, threshold) if is_filled else pa.repeat(0, len(asking))
-        return pa.table({"node": asking["node"], "n_links": n})
+        return pa.table(compare(asking, asked) if len(asking) and len(asked) else {})
 
-    tiles = dealt.withColumn("tile", tile).groupBy(*keys, "tile")
-    return tiles.applyInArrow(count, "node bigint, n_links bigint")
+    return dealt.withColumn("tile", tile).groupBy(*keys, "tile").applyInArrow(apply, schema)

@@ -73,11 +73,35 @@ def introduce(
     )
 
 
-def count_links(queries: pa.RecordBatch, targets: pa.RecordBatch, threshold: float) -> pa.Array:
-    """Return how many of the ``targets``, other than itself, each query is linked with."""
+def count_links(
+    queries: pa.RecordBatch, targets: pa.RecordBatch, threshold: float
+) -> pa.RecordBatch:
+    """Return each query ``node`` that is linked with ``targets`` other than itself.
+
+    ``n_vectors`` is their number, and ``n_links`` the sum of their ``weight``.
+    """
     is_link = unit_rows(queries["vector"]) @ unit_rows(targets["vector"]).T >= threshold
-    is_other = queries["node"].to_numpy()[:, None] != targets["node"].to_numpy()
-    return pa.array((is_link & is_other).sum(axis=1))
+    is_link &= queries["node"].to_numpy()[:, None] != targets["node"].to_numpy()
+    linked = np.flatnonzero(is_link.any(axis=1))
+    return pa.record_batch(
+        {
+            "node": queries["node"].take(linked),
+            "n_vectors": is_link[linked].sum(axis=1),
+            "n_links": is_link[linked] @ targets["weight"].to_numpy(),
+        }
+    )
+
+
+def within_reach(balls: pa.RecordBatch, points: pa.RecordBatch) -> pa.RecordBatch:
+    """Pair balls with each ``node`` of another component that lies in them.
+
+    A ball holds the vectors whose cosine to its ``centre`` is at least its ``reach``.
+    """
+    cosines = unit_rows(balls["centre"]) @ unit_rows(points["vector"]).T
+    is_outsider = balls["component"].to_numpy()[:, None] != points["component"].to_numpy()
+    ball, point = np.nonzero(is_outsider & (cosines >= balls["reach"].to_numpy()[:, None]))
+    found = balls.select(["component", "is_core"]).take(ball)
+    return found.append_column("node", points["node"].take(point))
 
 
 def _spanning_ties(is_link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

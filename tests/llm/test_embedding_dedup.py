@@ -66,6 +66,26 @@ def test_a_large_group_of_copies_does_not_end_the_search_for_plain_pairs(spark):
     assert {(row.n_links, row.component_id) for row in found[6_000:]} == {(2_999, 6_000)}
 
 
+@pytest.mark.parametrize("noise", [0, 1e-5])
+def test_groups_that_fill_their_own_lists_keep_their_links_to_each_other(spark, noise):
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((30, 64)) / 8
+    groups = np.repeat(np.vstack([centres, turned(rng, centres, 0.931)]), 20, axis=0)
+    groups += noise * rng.standard_normal(groups.shape)
+    rows = in_one_label(groups, rng.standard_normal((500, 64)))
+    search = Search(n_neighbours=3, max_neighbours=12, n_trees=1, block_rows=32)
+    found = embedding_groups(vectors(spark, rows), 0.93, search)
+    assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 0.93)])
+
+
+def test_a_ring_without_a_centre_and_repeats_with_signed_zeros_equal_brute_force(spark):
+    angles = np.arange(10) * math.pi / 10
+    half = np.column_stack([np.cos(angles), np.sin(angles), np.zeros(10)])
+    rows = in_one_label(half, -half, half[:3], [[0.0, -0.0, 1.0], [-0.0, 0.0, 1.0]])
+    found = embedding_groups(vectors(spark, rows), 0.93, Search(max_neighbours=12))
+    assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 0.93)])
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [(vector, 1) for vector in unusable]
