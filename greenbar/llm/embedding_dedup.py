@@ -9,8 +9,8 @@ per vector and without the full lists, so that a large group of copies cannot ou
 
 Equal vectors take part as one, with their number as its weight. Lists stop growing at
 ``max_neighbours``, so a component of more rows may list only itself. The links that leave it are
-found exactly, by comparing it with every vector within its reach. The links of vectors with full
-lists are then counted within their component, block against block, and never written out as pairs.
+found exactly, by comparing it with every vector within its reach. All links within a component are
+then counted exactly, block against block, and never written out as pairs.
 """
 
 import math
@@ -83,18 +83,14 @@ def embedding_groups(vectors: DataFrame, threshold: float, search: Search = Sear
     distinct = store(equals.agg(*lowest, F.count("*").alias("weight")))
     points = distinct.drop("vec_id")
 
-    lists, ties, truth = _descend(points, threshold, search)
+    ties, truth = _descend(points, threshold, search)
     repeated = points.where("weight > 1").select("node", F.col("node").alias("other"))
     members = _members(points, union_all(ties, repeated), threshold)
     bridges = store(_bridges(points, members, threshold, search))
     if not bridges.isEmpty():
         ties = union_all(bridges, members.select("node", "component"))
         members = _members(points, ties, threshold)
-    listed = lists.select("node", F.inline("neighbours")).where(F.col("cosine") >= threshold)
-    listed = listed.join(points.selectExpr("node AS other", "weight"), "other")
-    listed = listed.groupBy("node").agg(F.sum("weight").alias("n_links"))
-    counted = members.join(listed, "node", "left").fillna(0, "n_links")
-    degrees = store(_exact_degrees(counted, threshold, search))
+    degrees = store(_exact_degrees(members, threshold, search))
     recall = _audited_recall(degrees, truth, search)
     if recall < search.min_recall:
         warnings.warn(f"The audit found a recall of only {recall:.3f}", stacklevel=2)
@@ -113,10 +109,8 @@ def embedding_groups(vectors: DataFrame, threshold: float, search: Search = Sear
     )
 
 
-def _descend(
-    points: DataFrame, threshold: float, search: Search
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the neighbour lists, pairs that span the components, and the audit's true counts."""
+def _descend(points: DataFrame, threshold: float, search: Search) -> tuple[DataFrame, DataFrame]:
+    """Return pairs that span the components, and the audit's true counts."""
     lists, truth, ties = None, None, []
     for number in range(search.max_rounds):
         if lists is None:
@@ -135,7 +129,7 @@ def _descend(
         settled, recall = _progress(lists, truth, threshold, search)
         if number and min(settled, recall) >= search.min_recall:
             break
-    return lists, union_all(*ties), truth
+    return union_all(*ties), truth
 
 
 def _leaves(points: DataFrame, seed: int, search: Search) -> DataFrame:
@@ -269,7 +263,7 @@ def _audited_recall(degrees: DataFrame, truth: DataFrame, search: Search) -> flo
 
 def _members(points: DataFrame, ties: DataFrame, threshold: float) -> DataFrame:
     """Return the tied vectors, each with its ``component`` and its place in it."""
-    components = connected_components(ties, "node", "other")
+    components = connected_components(ties, "node", "other").drop("size")
     return store(_with_core(store(points.join(components, "node")), threshold))
 
 
@@ -305,7 +299,7 @@ def _bridges(points: DataFrame, members: DataFrame, threshold: float, search: Se
 
 
 def _exact_degrees(members: DataFrame, threshold: float, search: Search) -> DataFrame:
-    """Recount ``n_links`` within the component, where a list is full or the component is small.
+    """Count every member's ``n_links`` within its component.
 
     Members within half the threshold's angle of their component's centre, its *core*, are all
     linked with each other. They are compared only with the rest, so copies cost linear time.
@@ -316,12 +310,10 @@ def _exact_degrees(members: DataFrame, threshold: float, search: Search) -> Data
         return count_links(queries, targets, threshold)
 
     is_core = F.col("is_core")
-    is_full = F.col("n_links") >= search.max_neighbours
-    is_recounted = is_core | is_full | (F.col("size") <= search.block_rows)
-    members = members.drop("scope", "centre", "cosine")
+    members = members.select("component", "is_core", "node", "vector", "weight")
     meets_core = F.when(is_core, F.lit([False])).otherwise(F.lit([False, True]))
     compared = _in_blocks(
-        members.where(is_recounted),
+        members,
         members.withColumn("is_core", F.explode(meets_core)),
         ["component", "is_core"],
         count,
@@ -333,7 +325,6 @@ def _exact_degrees(members: DataFrame, threshold: float, search: Search) -> Data
     counts = union_all(
         compared.select("node", "n_links"),
         join_lookup(members, core, ["component"]).select("node", in_core),
-        members.where(~is_recounted).select("node", "n_links"),
     )
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 

@@ -78,6 +78,15 @@ def test_groups_that_fill_their_own_lists_keep_their_links_to_each_other(spark,
     assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 0.93)])
 
 
+def test_the_fringe_of_a_large_component_is_counted_in_full(spark):
+    rng = np.random.default_rng(5)
+    centre = np.tile(rng.standard_normal(64), (300, 1))
+    group = centre + 0.02 * rng.standard_normal(centre.shape)
+    rows = in_one_label(group, turned(rng, centre[:20], 0.93))
+    found = embedding_groups(vectors(spark, rows), 0.93, Search(block_rows=32, max_rounds=1))
+    assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 0.93)])
+
+
 def test_a_ring_without_a_centre_and_repeats_with_signed_zeros_equal_brute_force(spark):
     angles = np.arange(10) * math.pi / 10
     half = np.column_stack([np.cos(angles), np.sin(angles), np.zeros(10)])
