@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -84,6 +85,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+class TextLookup:
+    """Numbers for a fixed set of short texts, in a hash table that lasts from call to call.
+
+    A text is found by its length and its two ends, and then compared in full. Of texts that agree
+    in these only the first is held, so the caller needs a way for those that are not found.
+    Look-ups are fastest if the texts that are asked for most come first.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, numbers: pa.ChunkedArray) -> None:
+        texts = texts.combine_chunks().cast(pa.string())
+        hashes = pd.Index(self._hashes(texts))
+        first = np.flatnonzero(~hashes.duplicated())
+        self._index = hashes[first]
+        self._texts = pa.concat_arrays([pa.array([""]), texts.take(first)])
+        self._numbers = np.insert(numbers.to_numpy()[first], 0, 0)
+
+    def look_up(self, texts: pa.Array) -> np.ndarray:
+        """Return each text's number, or 0 if it is not held. No text may be null."""
+        place = self._index.get_indexer(self._hashes(texts)) + 1
+        is_held = pc.equal(self._texts.take(place), texts).to_numpy(zero_copy_only=False)
+        return self._numbers[place] * is_held
+
+    @staticmethod
+    def _hashes(texts: pa.Array) -> np.ndarray:
+        data, offsets = utf8(texts)
+        eight_before = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+        lengths = np.diff(offsets).view(np.uint64)
+        foreign_bits = 64 - 8 * np.minimum(lengths, 8)
+        head = eight_before[offsets[:-1] + 8] << foreign_bits
+        tail = eight_before[offsets[1:]] >> foreign_bits
+        return mix(head + lengths) ^ tail
+
+
 class Memo:
     """Remembers the results of a costly function of arrays, in about ``max_bytes`` of memory.
 

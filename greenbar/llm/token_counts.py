@@ -1,27 +1,28 @@
 """Exact token counts without token ids.
 
 A text's count is the sum over its pre-tokens, and a corpus repeats few pre-tokens very often. So
-each distinct one is encoded once, and the numbers of pieces are joined to the documents'
-pre-token frequencies. The most frequent pre-tokens would be the hot keys of that join; they are
-broadcast and joined where the texts are read. Only the rare ones are shuffled.
+each distinct one is encoded once, and its number of pieces is multiplied by its frequency in each
+document. The most frequent pre-tokens would be the hot keys of a shuffle; they are broadcast and
+joined where the texts are read. Only the rare ones are shuffled, and encoded where equal ones meet.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from greenbar.llm.arrays import MEMO_SLICE_BYTES, list_per_row, records, slices
+from greenbar.llm.arrays import MEMO_SLICE_BYTES, TextLookup, list_per_row, records, slices
 from greenbar.llm.frames import share, store, text_function
-from greenbar.llm.tokenizer_files import PreTokenizer, encodings, load_tokenizer
-from greenbar.operators.joins import join_lookup
+from greenbar.llm.tokenizer_files import PreTokenizer, load_tokenizer, piece_counts
 
-# Together these bound the broadcast to about 20 MB.
+# Together these bound the broadcast to about 24 MB.
 MAX_FREQUENT = 500_000
 MAX_FREQUENT_BYTES = 32
+# Which pre-tokens are frequent shows in this many documents, however large the corpus is.
+SAMPLE_DOCS = 50_000
 
 
 def count_tokens(
@@ -30,18 +31,21 @@ def count_tokens(
     """Return each row's ``doc_id``, ``n_bytes`` and ``n_tokens`` under a byte-level tokenizer.
 
     No tokens are added, and a special token's string inside a text counts as that one token. At
-    most ``max_frequent`` pre-tokens are broadcast; the result does not depend on it.
+    most ``max_frequent`` pre-tokens are broadcast, chosen on about ``SAMPLE_DOCS`` documents. The
+    result does not depend on that choice: every pre-token of every text is counted.
 
     A null text counts as empty. Rows with null or repeated ids are each counted on their own.
     Other columns are ignored, and no rows give no rows.
     """
-    vocabulary = store(pre_token_table(docs, tokenizer_path))
-    splitter = PreTokenizer(load_tokenizer(tokenizer_path))
-    shared = share(docs.sparkSession, (splitter, _most_frequent(vocabulary, max_frequent)))
+    sample = docs.select("text").sample(SAMPLE_DOCS / max(docs.count(), SAMPLE_DOCS), seed=0)
+    repeated = store(pre_token_table(sample, tokenizer_path).where(F.col("occurrences") > 1))
+    frequent = _most_frequent(repeated, max_frequent).sort_by([("occurrences", "descending")])
+    lookup = TextLookup(frequent["pre_token"], frequent["n_pieces"])
+    tokenizer = load_tokenizer(tokenizer_path)
+    shared = share(docs.sparkSession, (PreTokenizer(tokenizer), lookup))
     tally = text_function(
         lambda texts: _tally(texts, *shared.value),
         "n_known bigint, rare array<struct<pre_token string, frequency bigint>>",
-        MEMO_SLICE_BYTES,
     )
     tallied = docs.select(
         "doc_id",
@@ -51,8 +55,7 @@ def count_tokens(
     row = F.monotonically_increasing_id().alias("row")
     tallied = store(tallied.select(row, "doc_id", "n_bytes", "tally.*"))
 
-    rare = join_lookup(tallied.select("row", F.inline("rare")), vocabulary, ["pre_token"], "inner")
-    sums = rare.groupBy("row").agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare"))
+    sums = _rare_sums(tallied.select("row", F.inline("rare")), tokenizer)
     n_tokens = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
     return tallied.join(sums, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
@@ -70,7 +73,7 @@ def pre_token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.record_batch(counts.flatten(), names=["pre_token", "n"])
 
     def n_pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(map(len, encodings(encoder.value, pre_tokens)), pa.int32())
+        return pa.array(piece_counts(encoder.value, pre_tokens))
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     counted = texts.mapInArrow(count, "pre_token string, n bigint")
@@ -90,23 +93,35 @@ def _most_frequent(vocabulary: DataFrame, n: int) -> pa.Table:
         n -= size
         if n >= 0:
             fitting.append(rarity_class)
-    return short.where(rarity.isin(fitting)).select("pre_token", "n_pieces").toArrow()
+    return short.where(rarity.isin(fitting)).toArrow()
 
 
-def _tally(texts: pa.Array, splitter: PreTokenizer, frequent: pa.Table) -> pa.StructArray:
+def _tally(texts: pa.Array, splitter: PreTokenizer, frequent: TextLookup) -> pa.StructArray:
     """Add up each text's frequent pre-tokens, and list the others with their frequencies."""
     pre_tokens, n_special = splitter.split(texts)
-    encoded = pre_tokens.flatten().dictionary_encode()
-    pairs = pre_tokens.value_parent_indices().to_numpy() << 32 | encoded.indices.to_numpy()
-    pairs, frequency = np.unique(pairs, return_counts=True)
-    row, code = pairs >> 32, pairs & 0xFFFFFFFF
-
-    found = pc.index_in(frequent["pre_token"], encoded.dictionary)
-    n_pieces = np.zeros(len(encoded.dictionary), np.int64)
-    n_pieces[found.drop_null().to_numpy()] = frequent["n_pieces"].filter(found.is_valid())
-    n_pieces = n_pieces[code]
-    n_known = np.bincount(row, frequency * n_pieces, len(texts)).astype(np.int64) + n_special
-
-    is_rare = n_pieces == 0
-    rare = records(pre_token=encoded.dictionary.take(code[is_rare]), frequency=frequency[is_rare])
-    return records(n_known=n_known, rare=list_per_row(row[is_rare], len(texts), rare))
+    row, pre_tokens = pre_tokens.value_parent_indices().to_numpy(), pre_tokens.flatten()
+    n_pieces = frequent.look_up(pre_tokens)
+    n_known = np.bincount(row, n_pieces, len(texts)).astype(np.int64) + n_special
+
+    others = np.flatnonzero(n_pieces == 0)
+    encoded = pre_tokens.take(others).dictionary_encode()
+    pairs, frequency = np.unique(row[others] << 32 | encoded.indices.to_numpy(), return_counts=True)
+    rare = records(pre_token=encoded.dictionary.take(pairs & 0xFFFFFFFF), frequency=frequency)
+    return records(n_known=n_known, rare=list_per_row(pairs >> 32, len(texts), rare))
+
+
+def _rare_sums(rare: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Return ``n_rare`` per ``row``: the pieces of each ``pre_token`` times its ``frequency``."""
+    encoder = share(rare.sparkSession, tokenizer)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = batch["pre_token"].dictionary_encode()
+            n_pieces = piece_counts(encoder.value, encoded.dictionary)[encoded.indices.to_numpy()]
+            n_rare = n_pieces * batch["frequency"].to_numpy()
+            yield pa.record_batch({"row": batch["row"], "n_rare": n_rare})
+
+    # Unlike a repartition, this lets Spark split a hot pre-token that is too long to be broadcast.
+    together = rare.hint("rebalance", "pre_token").sortWithinPartitions(F.xxhash64("pre_token"))
+    weighed = together.mapInArrow(weigh, "row bigint, n_rare bigint")
+    return weighed.groupBy("row").agg(F.sum("n_rare").alias("n_rare"))

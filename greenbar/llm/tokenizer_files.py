@@ -4,6 +4,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ _WHITE_SPACE_TEST = " It's  12 o'clock,\n\nDr. Müller\t- isn't it ?\x0b(yes)\x0
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # The endings that the byte-level pre-tokenizer takes together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[np.r_[:0x21, 0x7F:0xA1, 0xAD]] = np.arange(0x100, 0x144)
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -36,6 +40,14 @@ def encodings(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
         yield from tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
 
 
+def piece_counts(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
+    """Count the pieces of byte-level pre-tokens. They go straight to the library's merge model."""
+    data, offsets = utf8(pre_tokens)
+    letters, merge = _BYTE_LETTERS[data].tobytes().decode("utf-16-le"), tokenizer.model.tokenize
+    counts = (len(merge(letters[start:stop])) for start, stop in pairwise(offsets.tolist()))
+    return np.fromiter(counts, np.int32, len(pre_tokens))
+
+
 class TextEncoder:
     """Gives the ids of texts. If the tokenizer drops white space, each word is encoded once."""
 

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from greenbar.llm import token_counts
 from greenbar.llm.piece_encoding import PieceModel, decode_documents, encode_documents
 from greenbar.llm.tables import tokenizer_file
 from greenbar.llm.token_counts import count_tokens
-from greenbar.llm.tokenizer_files import PreTokenizer, load_tokenizer
+from greenbar.llm.tokenizer_files import PreTokenizer, load_tokenizer, piece_counts
 from tests.llm.corpus import ODD_TEXTS, documents, scrambled_texts, with_odd_rows
 from tests.support import assert_same_rows
 
@@ -64,6 +65,39 @@ def test_counts_equal_the_library_whatever_is_broadcast(scattered, max_frequent)
     assert_same_rows(count_tokens(documents(scattered, rows), BYTES, max_frequent), expected)
 
 
+def test_a_large_corpus_is_counted_in_full_without_being_split_twice(spark, monkeypatch, tmp_path):
+    marks = tmp_path / "a_dot_per_split_text"
+
+    class Marking(PreTokenizer):
+        def split(self, texts):
+            with marks.open("a") as file:
+                file.write("." * len(texts))
+            return super().split(texts)
+
+    monkeypatch.setattr(token_counts, "PreTokenizer", Marking)
+    texts = [f"page {n}" for n in range(150_000)]
+    docs = spark.range(len(texts)).selectExpr("id AS doc_id", "concat('page ', id) AS text")
+    found = count_tokens(docs, BYTES).toArrow().sort_by("doc_id")["n_tokens"]
+    assert found.to_pylist() == list(map(len, load_tokenizer(BYTES).encode_batch_fast(texts)))
+    assert len(texts) <= marks.stat().st_size < 1.5 * len(texts)
+
+
+def test_pre_tokens_that_differ_only_in_the_middle_keep_their_own_counts(scattered):
+    tokenizer = load_tokenizer(BYTES)
+    alike = [f" counterw{middle}ionalists" for middle in ("eight", "xqzjk", "aaxaa", "qqzqz")]
+    rows = list(enumerate([alike[0] * 3, alike[1] * 2, *alike, "=" * 99, "=" * 99]))
+    expected = [(n, len(text), len(tokenizer.encode(text))) for n, text in rows]
+    assert_same_rows(count_tokens(documents(scattered, rows), BYTES), expected)
+
+
+def test_piece_counts_equal_the_library_for_every_byte_of_utf8():
+    tokenizer = load_tokenizer(BYTES)
+    codes = [*range(0x800), *range(0x800, 0xD800, 61), *range(0xE000, 0x110000, 509)]
+    texts = [text for code in codes for text in (chr(code) * 3, f" {chr(code)}")]
+    expected = [len(tokenizer.encode(text)) for text in texts]
+    assert piece_counts(tokenizer, pa.array(texts)).tolist() == expected
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="standard split"):
         PreTokenizer(load_tokenizer(tokenizer_file("word_bpe_49k.json")))
