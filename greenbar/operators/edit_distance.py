staff_not_found_candidates: shuffle half as many copies of each name

Symptom: The search for near names wrote and read 265 MB of shuffle for 25 MB of input.
Evidence: Each customer name went into 6 buckets and each staff name into 42, so the bucket join alone took 3.64 million rows and 171 MB.
Fix: Cut names into three segments instead of four at first, which gives 3 and 19 buckets and still finds every pair. To keep the wider buckets cheap, a character fingerprint travels in place of a second copy of the text, and the join buffers the smaller side.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 910 -> 655 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 237 -> 220 MB; at 6 GB of input CPU 3882 -> 2866 s, shuffle 23.52 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 897 -> 617 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 237 -> 220 MB.

@@ -1,15 +1,17 @@
 """An exact join on edit distance, by the pigeonhole principle.
 
-A target is cut into two more segments than edits are allowed. The edits miss at least two of them,
-and a matching probe holds these unchanged in nearly the same places; they name the bucket. Within
-a bucket only the rest of the texts can differ, so a crowded one is split by cutting that rest in
-the same way.
+A target is cut into one more segment than edits are allowed. The edits miss at least one of them,
+and a matching probe holds it unchanged in nearly the same place; it names the bucket. Within a
+bucket only the rest of the texts can differ, so a crowded one is split by cutting that rest.
+
+These later cuts make one segment more, so that two are unedited. That divides more finely, but it
+copies each row about twice as often, which pays only for the rows of a crowd.
 """
 
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenbar.functions.names import gram_codes
@@ -26,7 +28,8 @@ from greenbar.operators.reshape import spread
 from greenbar.operators.unions import union_all
 from greenbar.workspace import materialize_all
 
-_UNEDITED_SEGMENTS = 2
+_UNEDITED_IN_FIRST_CUT = 1
+_UNEDITED_IN_LATER_CUTS = 2
 _GRAM_SIZE = 2
 
 
@@ -44,24 +47,28 @@ def edit_distance_pairs(
     Only texts with equal ``within`` columns are paired, and the other columns of both sides come
     along. Each side should hold a text once, and the probes should be the smaller side.
     """
-    left = _prepared(probes, probe, within, "_probe_bits")
-    right = _prepared(targets, target, within, "_target_bits")
+    left = _prepared(probes, probe, within, "probe")
+    right = _prepared(targets, target, within, "target")
 
     candidates = []
-    must_split = not within
+    n_unedited = 0 if within else _UNEDITED_IN_FIRST_CUT
     while True:
         left, right = materialize_all(left, right)
-        if must_split:
-            left = _finer_buckets(left, max_edits, growths=(-1, 0, 1))
-            right = _finer_buckets(right, max_edits, growths=(0,))
+        if n_unedited:
+            left = _finer_buckets(left, max_edits, n_unedited, growths=(-1, 0, 1))
+            right = _finer_buckets(right, max_edits, n_unedited, growths=(0,))
         crowded = _crowded_on_both_sides(left, right, max_edits, crowd)
         roomy = right if crowded is None else right.join(crowded, BUCKET, "left_anti")
-        candidates.append(_near_in_buckets(left, roomy, within, max_edits))
+        pairs = _near_in_buckets(left, roomy, within, max_edits)
+        if n_unedited == _UNEDITED_IN_LATER_CUTS:
+            # Only in a crowd are the rests so much shorter than the texts that shuffling both pays.
+            pairs = pairs.where(F.levenshtein("_rest", "_other_rest", max_edits) >= 0)
+        candidates.append(pairs)
         if crowded is None:
             break
         left = spread(left.join(crowded, BUCKET, "left_semi")).distinct()
         right = spread(right.join(crowded, BUCKET, "left_semi"))
-        must_split = True
+        n_unedited = _UNEDITED_IN_LATER_CUTS
 
     columns = dict.fromkeys([*probes.columns, *targets.columns])
     distance = F.levenshtein(probe, target, max_edits)
@@ -69,26 +76,38 @@ def edit_distance_pairs(
     return near.distinct().withColumn("distance", distance)
 
 
-def _prepared(texts: DataFrame, text: str, within: Sequence[str], bits: str) -> DataFrame:
+def _prepared(texts: DataFrame, text: str, within: Sequence[str], side: str) -> DataFrame:
     return spread(texts).withColumns(
         {
             BUCKET: first_bucket(within),
             "_rest": F.col(text),
-            bits: fingerprint(gram_codes(text, _GRAM_SIZE)),
+            f"_{side}_bits": fingerprint(gram_codes(text, _GRAM_SIZE)),
+            f"_{side}_parity": _character_parity(text),
         }
     )
 
 
+def _character_parity(text: str) -> Column:
+    """Return a 64-bit fingerprint in which every character flips the bit of its code point."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character))
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
+
+
 def _near_in_buckets(
     left: DataFrame, right: DataFrame, within: Sequence[str], max_edits: int
 ) -> DataFrame:
-    """Pair the rows of a bucket whose rests are near, after a look at their fingerprints."""
-    # An edit destroys at most as many grams as a gram has characters.
+    """Pair the rows of a bucket whose fingerprints allow their texts to be near."""
+    # An edit destroys at most as many grams as a gram has characters, and flips at most two bits.
     a, b = F.col("_probe_bits"), F.col("_target_bits")
     lost = F.greatest(F.bit_count(a), F.bit_count(b)) - F.bit_count(a.bitwiseAND(b))
-    others = right.withColumnRenamed("_rest", "_other_rest")
-    pairs = bucket_pairs(left, others, within, lost <= max_edits * _GRAM_SIZE)
-    return pairs.where(F.levenshtein("_rest", "_other_rest", max_edits) >= 0)
+    flipped = F.bit_count(F.col("_probe_parity").bitwiseXOR(F.col("_target_parity")))
+    promising = (flipped <= max_edits * 2) & (lost <= max_edits * _GRAM_SIZE)
+    # A merge join holds a bucket's second side in memory, so the probes go there.
+    return bucket_pairs(right.withColumnRenamed("_rest", "_other_rest"), left, within, promising)
 
 
 def _crowded_on_both_sides(
@@ -103,13 +122,13 @@ def _crowded_on_both_sides(
     return crowded_buckets(sides, F.least(F.count_if(is_probe), F.count_if(~is_probe)) > crowd)
 
 
-def _shapes(max_edits: int, growths: Sequence[int]) -> list[tuple[int, ...]]:
+def _shapes(max_edits: int, n_unedited: int, growths: Sequence[int]) -> list[tuple[int, ...]]:
     """List the ways in which the unedited segments of a target can lie in an edited text.
 
     A shape is the text's change in length, then the number and displacement of each such segment.
     Several edits in one segment displace the others just as if they fell in adjacent segments.
     """
-    segments = range(max_edits + _UNEDITED_SEGMENTS)
+    segments = range(max_edits + n_unedited)
     shapes = set()
     for edited in combinations(segments, max_edits):
         for changes in product(growths, repeat=max_edits):
@@ -122,12 +141,14 @@ def _shapes(max_edits: int, growths: Sequence[int]) -> list[tuple[int, ...]]:
     return sorted(shapes)
 
 
-def _finer_buckets(texts: DataFrame, max_edits: int, growths: Sequence[int]) -> DataFrame:
+def _finer_buckets(
+    texts: DataFrame, max_edits: int, n_unedited: int, growths: Sequence[int]
+) -> DataFrame:
     """Put each row in one finer bucket per shape, and keep what the shape leaves as ``_rest``."""
-    n_segments = max_edits + _UNEDITED_SEGMENTS
+    n_segments = max_edits + n_unedited
     text, shape, size = F.col("_rest"), F.col("_shape"), F.col("_target_length")
     places, key, rest, position = {}, [F.col(BUCKET), size], [], F.lit(1)
-    for index in range(1, 2 * _UNEDITED_SEGMENTS, 2):
+    for index in range(1, 2 * n_unedited, 2):
         segment, displacement = shape[index], shape[index + 1]
         for name, boundary in ((f"_start{index}", segment), (f"_stop{index}", segment + 1)):
             places[name] = quotient(boundary * size, n_segments).cast("int") + displacement + 1
@@ -136,7 +157,7 @@ def _finer_buckets(texts: DataFrame, max_edits: int, growths: Sequence[int]) ->
         rest.append(F.substr(text, position, start - position))
         position = stop
 
-    shapes = number_table(_shapes(max_edits, growths), "array<int>")
+    shapes = number_table(_shapes(max_edits, n_unedited, growths), "array<int>")
     return (
         texts.withColumn("_shape", F.explode(shapes))
         .withColumn("_target_length", F.length(text) - shape[0])

@@ -136,6 +136,21 @@ def plans_of(spark, job):
     return "\n".join(run.physicalPlanDescription().split("== Initial Plan ==")[0] for run in own)
 
 
+def shuffled_rows(spark, job):
+    """Run a job and return how many rows each of its shuffles was given."""
+    context, group = spark.sparkContext, str(uuid.uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job().write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = sorted({stage for run in runs for stage in run.stageIds})
+    return [n for stage in stages if (n := history.lastStageAttempt(stage).shuffleWriteRecords())]
+
+
 def check_together(request, check):
     """Run ``check`` on the ``query`` of every selected test that uses the requesting fixture.
 

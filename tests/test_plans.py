@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from greenbar.operators import joins
+from greenbar.operators.edit_distance import edit_distance_pairs
 from greenbar.plans.address import queries as address
 from greenbar.plans.address.legacy import address_updates, kept_master, kept_slots, match_addresses
 from greenbar.plans.address.slots import cleaned_slots
@@ -17,7 +18,7 @@ from greenbar.plans.steps.queries import due_phone_dates
 from greenbar.sources.stored import LookupTable
 from greenbar.sources.tables import ADDRESS_MASTER, PARTY_WIDE
 from greenbar.workspace import materialize
-from tests.support import RUN_DATE, executed_plan, plans_of
+from tests.support import RUN_DATE, executed_plan, plans_of, shuffled_rows
 
 BUILT_IN_STEPS = {
     *("FileScan", "ColumnarToRow", "Generate", "Filter", "Project", "Sort", "SortAggregate"),
@@ -115,3 +116,15 @@ def test_a_micro_batch_shuffles_only_its_own_master_rows(session, small_data_dir
     plan = executed_plan(match_addresses(batch, master.rows_for(batch)))
     between = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*?)FileScan", plan, re.DOTALL)[1]
     assert "Exchange" not in between and plan.count("FileScan") == plan.count("(1 paths)") == 1
+
+
+def near_texts(session, n_probes, n_targets):
+    """Search between distinct texts, of which only equal ones are near."""
+    text = F.md5(F.col("id").cast("string"))
+    probes = session.range(n_probes).select(text.alias("p")).distinct()
+    targets = session.range(n_targets).groupBy(text.alias("t")).count()
+    return edit_distance_pairs(probes, targets, "p", "t", max_edits=2)
+
+
+def test_search_within_two_edits_deals_a_target_into_three_buckets(session):
+    assert max(shuffled_rows(session, lambda: near_texts(session, 10, 1000))) < 4 * 1000

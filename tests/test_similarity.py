@@ -37,6 +37,19 @@ def test_edit_distance_pairs(spark, max_edits, crowd):
     assert_same_rows(edit_distance_pairs(*sides, "p", "t", max_edits, ["g"], crowd), expected)
 
 
+@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 8), (1, 1000), (2, 4), (2, 1000), (3, 1000)])
+def test_edit_distance_pairs_without_groups(spark, max_edits, crowd):
+    odd = [None, "", "", "a", "ab", "ab", "!a", "𠮷"]
+    probes, targets = ([text for _, text in variants(seed, 150)] + odd for seed in (4, 5))
+    expected = [
+        (probe, target, distance)
+        for probe, target in product(set(probes) - {None}, set(targets) - {None})
+        if (distance := edit_distance(probe, target)) <= max_edits
+    ]
+    sides = frame(spark, "p string", zip(probes)), frame(spark, "t string", zip(targets))
+    assert_same_rows(edit_distance_pairs(*sides, "p", "t", max_edits, crowd=crowd), expected)
+
+
 @pytest.mark.parametrize(("threshold", "crowd"), [(0.6, 2), (0.6, 1000), (0.3, 8), (0.9, 2)])
 def test_jaccard_pairs(spark, threshold, crowd):
     few_grams = [(3, text) for text in ("aaa", "aaaa", "aaaaa", "abab", "baba", "ab", "ab", None)]
