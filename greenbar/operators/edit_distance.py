staff_not_found_candidates: look for crowded buckets among the staff first

Symptom: Finding the crowded buckets shuffled 18 MB, even when there were none.
Evidence: The count took 1.36 million rows from both sides, although a bucket is crowded only if the much smaller staff side crowds it too.
Fix: Count the probes alone, and count the targets only in the buckets that the probes crowd.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 910 -> 655 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 237 -> 220 MB; at 6 GB of input CPU 3882 -> 2866 s, shuffle 23.52 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 897 -> 617 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 237 -> 220 MB.

@@ -113,13 +113,16 @@ def _near_in_buckets(
 def _crowded_on_both_sides(
     left: DataFrame, right: DataFrame, max_edits: int, crowd: int
 ) -> DataFrame | None:
-    """Find the buckets whose pairs outgrow their rows, and that a further cut can divide."""
+    """Find the buckets whose pairs outgrow their rows, and that a further cut can divide.
+
+    The targets, as the larger side, are counted only in the buckets that the probes crowd.
+    """
+    is_crowded = F.count("*") > crowd
+    crowded_by_probes = crowded_buckets(left, is_crowded)
+    if crowded_by_probes is None:
+        return None
     divisible = right.where(F.length("_rest") > max_edits)
-    sides = union_all(
-        left.select(BUCKET, F.lit(True).alias("is_probe")), divisible.select(BUCKET, F.lit(False))
-    )
-    is_probe = F.col("is_probe")
-    return crowded_buckets(sides, F.least(F.count_if(is_probe), F.count_if(~is_probe)) > crowd)
+    return crowded_buckets(divisible.join(crowded_by_probes, BUCKET, "left_semi"), is_crowded)
 
 
 def _shapes(max_edits: int, n_unedited: int, growths: Sequence[int]) -> list[tuple[int, ...]]:

@@ -128,3 +128,9 @@ def near_texts(session, n_probes, n_targets):
 
 def test_search_within_two_edits_deals_a_target_into_three_buckets(session):
     assert max(shuffled_rows(session, lambda: near_texts(session, 10, 1000))) < 4 * 1000
+
+
+@pytest.mark.parametrize("n_probes", [0, 10])
+def test_targets_are_not_counted_in_buckets_with_few_probes(session, n_probes):
+    shuffles = shuffled_rows(session, lambda: near_texts(session, n_probes, 1000))
+    assert sum(n_rows > 1000 for n_rows in shuffles) <= 1
