staff_not_found_candidates: don't reshuffle names that were just grouped

Symptom: All customer names were shuffled twice in a row before the search began.
Evidence: Grouping by name moved 11 MB, and spreading its result by all columns moved the same 369,031 names again, 12 MB.
Fix: Spread the texts by the columns that identify them, so that Spark keeps the grouping's partitions, at full width.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 910 -> 655 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 237 -> 220 MB; at 6 GB of input CPU 3882 -> 2866 s, shuffle 23.52 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 897 -> 617 s, shuffle 3.15 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 237 -> 220 MB.

@@ -77,7 +77,7 @@ def edit_distance_pairs(
 
 
 def _prepared(texts: DataFrame, text: str, within: Sequence[str], side: str) -> DataFrame:
-    return spread(texts).withColumns(
+    return spread(texts, [*within, text]).withColumns(
         {
             BUCKET: first_bucket(within),
             "_rest": F.col(text),

@@ -33,9 +33,13 @@ def unpivot_slots(
     return slots if key is None else filter_nonblank(slots, key, mode)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal distinct rows that are about to multiply out to all tasks, however few they are yet."""
-    return df.repartition(shuffle_partitions(df), *df.columns)
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal distinct rows that are about to multiply out to all tasks, however few they are yet.
+
+    ``keys`` may name columns that tell the rows apart. Rows that were just grouped by these are
+    not shuffled again.
+    """
+    return df.repartition(shuffle_partitions(df), *(keys or df.columns))
 
 
 def expand_range(

@@ -134,3 +134,7 @@ def test_search_within_two_edits_deals_a_target_into_three_buckets(session):
 def test_targets_are_not_counted_in_buckets_with_few_probes(session, n_probes):
     shuffles = shuffled_rows(session, lambda: near_texts(session, n_probes, 1000))
     assert sum(n_rows > 1000 for n_rows in shuffles) <= 1
+
+
+def test_targets_grouped_by_their_text_are_not_dealt_out_again(session):
+    assert shuffled_rows(session, lambda: near_texts(session, 10, 1000)).count(1000) == 1
