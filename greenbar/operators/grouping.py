@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenbar.workspace import shuffle_partitions
+
+_SLICES_PER_TASK = 20
+
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Return each combination of ``columns``, or of all columns, once; nulls are equal."""
@@ -21,6 +25,19 @@ def group_totals(df: DataFrame, group: Sequence[str], name: str = "n_records") -
     return df.groupBy(*group).agg(F.count("*").alias(name))
 
 
+def has_hot_key(df: DataFrame, key: str) -> Column:
+    """Return a test for the rows that would swamp a task if shuffled by ``key`` without reducing.
+
+    One pass counts the rows in hash slices of the key, whose number depends on the tasks alone. A
+    slice is hot above twice the even share, so no other key adds more than a tenth to a task.
+    """
+    n_slices = _SLICES_PER_TASK * shuffle_partitions(df)
+    key_slice = F.pmod(F.xxhash64(key), F.lit(n_slices))
+    counts = dict(group_totals(df.select(key_slice.alias("slice")), ["slice"]).collect())
+    limit = 2 * sum(counts.values()) / n_slices
+    return key_slice.isin([number for number, n_rows in counts.items() if n_rows > limit])
+
+
 def dedup_keep_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenbar.functions.text import cut_text
-from greenbar.operators.grouping import dedup_keep_first
+from greenbar.operators.grouping import dedup_keep_first, has_hot_key
 from greenbar.operators.runs import collapse_runs
+from greenbar.operators.unions import union_all
 from greenbar.plans.address.legacy import MASTER_ALIASES, kept_master
 from greenbar.plans.address.rules import (
     COMPARED,
@@ -45,10 +46,9 @@ def daily_updates(
 
     No loop over the days is needed. Until a reference is first updated, the master holds its
     original row. From then on it holds the address of the reference's previous day, cut to the
-    field widths: that day either stored it so or found it so. The window has a row per day.
+    field widths: that day either stored it so or found it so. The window has a row per day, and
+    comes before the join, while the days are still in order.
     """
-    slots = rules.eligible(cleaned_slots(party, ["rec_no", "load_date"]))
-    days = dedup_keep_first(slots, ["addref", "load_date"], SOURCE_ORDER)
     originals = (
         kept_master(master)
         .withColumnsRenamed(MASTER_ALIASES)
@@ -58,10 +58,16 @@ def daily_updates(
     as_stored = F.array(*(cut_text(name, UPDATE_RECORD[name].width) for name in COMPARED))
     by_day = Window.partitionBy("addref").orderBy("load_date")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    was_updated = F.bool_or(~address.eqNullSafe(original)).over(earlier_days)
-    that_morning = F.when(was_updated, F.lag(as_stored).over(by_day)).otherwise(original)
+    earlier = {
+        "lowest": F.min(address).over(earlier_days),
+        "highest": F.max(address).over(earlier_days),
+        "previous": F.lag(as_stored).over(by_day),
+    }
+    only_confirmed = (F.col("lowest") == original) & (F.col("highest") == original)
+    that_morning = F.when(only_confirmed, original).otherwise(F.coalesce("previous", original))
     return (
-        rules.completed(with_text_key(days))
+        rules.completed(_first_slots_by_day(party, rules))
+        .withColumns(earlier)
         .join(originals, "addref", "left")
         .withColumn("that_morning", that_morning)
         .where(~address.eqNullSafe(F.col("that_morning")))
@@ -69,6 +75,23 @@ def daily_updates(
     )
 
 
+def _first_slots_by_day(party: DataFrame, rules: AddressRules) -> DataFrame:
+    """Keep each day's first eligible slot per reference, shuffled by the reference's text alone.
+
+    The window and the join then need no shuffle of their own. References that flood the feed are
+    reduced to a slot per day beforehand, so that none of them swamps a task.
+    """
+
+    def first_by_day(slots: DataFrame) -> DataFrame:
+        return dedup_keep_first(slots, ["addref", "load_date"], SOURCE_ORDER)
+
+    references = rules.eligible(cleaned_slots(party, (), ["custno", "state_id", "addref"]))
+    is_hot = has_hot_key(references, "addref")
+    slots = rules.eligible(cleaned_slots(party, ["rec_no", "load_date"]))
+    thinned = union_all(slots.where(~is_hot), first_by_day(slots.where(is_hot)))
+    return first_by_day(with_text_key(thinned).repartition("addref"))
+
+
 def run_daily_replay(
     spark: SparkSession,
     party_path: str,

@@ -25,6 +25,7 @@ from tests.support import (
     host_record,
     party_row,
     rows_of,
+    shuffled_rows,
     visible,
     write_table,
 )
@@ -271,6 +272,46 @@ def test_replay_resumes_after_its_first_day(spark, inputs, tmp_path, monkeypatch
     assert_same_rows(days, [(1, 7, True), (1, 42, False), (3, 42, False)])
 
 
+def delivered(rec_no, day, *filled):
+    return party_row(rec_no, *filled, load_date=date(2024, 3, day))
+
+
+@pytest.mark.parametrize("flooding", [None, 1, 2])
+def test_replay_follows_ordinary_and_flooding_references_alike(scattered, flooding):
+    towns = {
+        None: [None, " ", "BIRCH", "BIRCH"],
+        1: ["ALDER", "BIRCH", "ALDER", "ALDER"],
+        2: [LONG_TOWN, "BIRCH", LONG_TOWN, LONG_TOWN],
+        3: [LONG_TOWN] * 4,
+    }
+    days = range(1, 5)
+    first = [delivered(d, d, *(slot(key, towns[key][d - 1]) for key in towns)) for d in days]
+    flood = [delivered(n, n % 4 + 1, slot(flooding, "LATER")) for n in range(10, 2010)]
+    known = [master_row(1, 1), master_row(2, 2, city=LONG_TOWN), master_row(3, 3, city=LONG_TOWN)]
+    updates = history.daily_updates(
+        frame(scattered, PARTY_WIDE.schema, flood + first * 2),
+        frame(scattered, ADDRESS_MASTER.schema, known * 2),
+    )
+    assert_same_rows(
+        updates.selectExpr("right(addref, 1)", "day(load_date)", "town", "is_new"),
+        [
+            *[("", 1, "", True), ("", 3, "BIRCH", False)],
+            *[("1", 2, "BIRCH", False), ("1", 3, "ALDER", False)],
+            *[("2", 2, "BIRCH", False), ("2", 3, LONG_TOWN, False), ("2", 4, LONG_TOWN, False)],
+        ],
+    )
+
+
+def test_replay_shuffles_ordinary_slots_once_and_a_flood_only_reduced(scattered):
+    records = [delivered(n, n % 3 + 1, slot(n), slot(0), slot(0)) for n in range(1, 1001)]
+    party = frame(scattered, PARTY_WIDE.schema, records)
+    known = frame(scattered, ADDRESS_MASTER.schema, [master_row(1, 1)])
+    *_, second, largest = sorted(
+        shuffled_rows(scattered, lambda: history.daily_updates(party.coalesce(2), known))
+    )
+    assert largest == 1003 and second < 500
+
+
 @pytest.fixture
 def host_files(tmp_path):
     raw = [
