address_master_dedup: shuffle the master once instead of twice

Symptom: Finding copies and conflicts wrote and read 57 MB of shuffle for 10 MB of input.
Evidence: Whole rows were shuffled by reference and address (28 MB) and again by reference (29 MB), and the first step removed only 3% of them.
Fix: Shuffle once by reference and do both groupings there. A count of the key column finds hot references, which keep the two steps so that their rows stay spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 227 -> 224 s, shuffle 0.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 569 -> 550 s, shuffle 3.42 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.36 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 232 -> 208 s, shuffle 0.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -9,7 +9,7 @@ from greenbar.functions.names import ascii_upper
 from greenbar.functions.text import clean_text
 from greenbar.operators.columns import clean_columns
 from greenbar.operators.edit_distance import edit_distance_pairs
-from greenbar.operators.grouping import dedup_keep_first, dedup_keep_last, group_totals
+from greenbar.operators.grouping import dedup_keep_first, dedup_keep_last, group_totals, has_hot_key
 from greenbar.operators.joins import join_lookup, join_match_merge
 from greenbar.operators.reshape import unpivot_slots
 from greenbar.operators.unions import union_aligned, union_all
@@ -63,12 +63,20 @@ def _profile(df: DataFrame, source: str, widths: Mapping[str, int]) -> DataFrame
 
 
 def master_duplicates(master: DataFrame) -> DataFrame:
-    """Return each reference's first row, with its number of rows and of different addresses."""
+    """Return each reference's first row, with its number of rows and of different addresses.
+
+    One shuffle by reference serves both the grouping by address and that by reference. Only hot
+    references take a shuffle for each, which spreads their addresses over all tasks.
+    """
+    rows = clean_columns(master, MASTER_FIELDS)
+    is_hot = has_hot_key(rows, "addref")
+    ordinary = rows.where(~is_hot).repartition("addref")
+    return union_all(_counted_first_rows(ordinary), _counted_first_rows(rows.where(is_hot)))
+
+
+def _counted_first_rows(rows: DataFrame) -> DataFrame:
     variants = dedup_keep_first(
-        clean_columns(master, MASTER_FIELDS),
-        ["addref", *MASTER_ADDRESS],
-        ["rec_no"],
-        F.count("*").alias("n_copies"),
+        rows, ["addref", *MASTER_ADDRESS], ["rec_no"], F.count("*").alias("n_copies")
     )
     counts = F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_variants")
     first = dedup_keep_first(variants, ["addref"], ["rec_no"], *counts)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from greenbar.functions.text import parse_number
-from greenbar.plans.address import history, legacy, master, parity, slots
+from greenbar.plans.address import history, legacy, master, parity, quality, slots
 from greenbar.plans.address.confirmation import run_update_confirmation
 from greenbar.plans.address.converted import converted_updates, run_converted_address_job
 from greenbar.plans.address.rekey import run_master_rekey
@@ -312,6 +312,28 @@ def test_replay_shuffles_ordinary_slots_once_and_a_flood_only_reduced(scattered)
     assert largest == 1003 and second < 500
 
 
+@pytest.mark.parametrize("n_flooding", [0, 2000])
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_master_duplicates_of_ordinary_and_hot_references(request, session, n_flooding):
+    rows = [master_row(n, n) for n in range(10, 1010)]
+    rows += [master_row(1, 1), master_row(1, 1, custno="EARLIER"), master_row(2, 1, city=" ALDER ")]
+    rows += [{"rec_no": 3}, {"rec_no": 4, "addref": " ", "city": ""}, {"rec_no": 5, "city": "X"}]
+    rows += [{"rec_no": 2000 + n, "zip": str(n // 2)} for n in range(n_flooding)]
+    known = frame(request.getfixturevalue(session), ADDRESS_MASTER.schema, rows)
+    address = ("ALDER", "JOH", "", "10000", "", "MALAYSIA")
+    expected = [(f"{n:011d}", n, "OWNER", *address, 1, 1) for n in range(10, 1010)]
+    expected += [("00000000001", 1, "EARLIER", *address, 3, 1)]
+    expected += [("", 3, *[""] * 7, 3 + n_flooding, 2 + n_flooding // 2)]
+    assert_same_rows(quality.master_duplicates(known), expected)
+
+
+def test_master_duplicates_shuffle_ordinary_rows_once_and_copies_only_reduced(scattered):
+    rows = [master_row(n, n if n <= 1000 else 0) for n in range(1, 3001)]
+    known = frame(scattered, ADDRESS_MASTER.schema, rows).coalesce(2)
+    *_, second, largest = sorted(shuffled_rows(scattered, lambda: quality.master_duplicates(known)))
+    assert largest <= 1000 and second < 500
+
+
 @pytest.fixture
 def host_files(tmp_path):
     raw = [
