@@ -148,7 +148,10 @@ def shuffled_rows(spark, job):
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = sorted({stage for run in runs for stage in run.stageIds})
-    return [n for stage in stages if (n := history.lastStageAttempt(stage).shuffleWriteRecords())]
+    # Skipped stages write nothing, and a long session soon forgets them.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    counts = (history.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in ran)
+    return [n_rows for n_rows in counts if n_rows]
 
 
 def check_together(request, check):
